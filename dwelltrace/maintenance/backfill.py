@@ -1,0 +1,25 @@
+"""Rebuilding the published tables from the event archive."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from dwelltrace.operators.segments import build_segments
+from dwelltrace.operators.sessions import summarize_sessions
+from dwelltrace.rules import DEFAULT_RULES, SessionRules
+from dwelltrace.tables.segments import SegmentsTable
+from dwelltrace.tables.sessions import SessionsTable
+from dwelltrace.tables.warehouse import Warehouse
+
+
+def backfill(
+    events: DataFrame, warehouse: Warehouse, clock_ms: int, rules: SessionRules = DEFAULT_RULES
+) -> tuple[SessionsTable, SegmentsTable]:
+    """Create the sessions and segments tables if absent and replace their whole content.
+
+    A second run gives the same tables.
+    """
+    sessions, segments = SessionsTable(warehouse, rules), SegmentsTable(warehouse)
+    sessions.replace_all(summarize_sessions(events, clock_ms, rules))
+    segments.replace_all(build_segments(events))
+    return sessions, segments
