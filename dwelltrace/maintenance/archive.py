@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import functions as F
 
 from dwelltrace import schemas
 from dwelltrace.functions.epoch import DAY_MS
+from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.scratch import materialize
 from dwelltrace.plans.skew import Lookup
-from dwelltrace.rules import DEFAULT_RULES, ENDED, SessionRules
+from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.tables.segments import SEGMENT_KEY, SegmentsTable
 from dwelltrace.tables.sessions import SessionsTable
+from dwelltrace.tables.table import Table
 from dwelltrace.tables.warehouse import Warehouse
 
 
@@ -24,32 +28,42 @@ class SessionArchive:
         self.archived_sessions = warehouse.dated_table(
             "archived_sessions",
             f"{schemas.SESSION}, event_count BIGINT",
+            key=["end_ms", "session_id"],
             time="end_ms",
             day="archive_day",
         )
         self.archived_segments = warehouse.dated_table(
             "archived_segments",
             f"{schemas.SEGMENT}, session_end_ms BIGINT",
+            key=["session_end_ms", *SEGMENT_KEY],
             time="session_end_ms",
             day="archive_day",
         )
 
-    def expire_and_move(self, clock_ms: int, retention_ms: int = DAY_MS) -> None:
+    def expire_and_move(
+        self, clock_ms: int, retention_ms: int = DAY_MS, forget_in: Sequence[Table] = ()
+    ) -> None:
         """End idle sessions, and move those idle beyond `retention_ms` with their segments.
 
         Rows reach the archive before they leave the live tables, and sessions leave last. So a
         run that fails loses nothing, and the next run completes it without moving anything twice.
-        Segments without a session row stay live.
+        Segments without a session row stay live. The moved sessions' rows in the tables
+        `forget_in`, such as a tracker's journal, are deleted.
         """
         is_due = F.col("end_ms") < clock_ms - retention_ms
-        expires = (F.col("status") != ENDED) & self.rules.is_idle(clock_ms)
-        outdated = materialize(self.sessions.table.read().where(is_due | expires))
+        stored = self.sessions.table.read()
+        outdated = materialize(stored.where(is_due | self.rules.expires(clock_ms)))
         ended = outdated.withColumn("status", self.rules.expired_status(clock_ms))
 
         due = ended.where(is_due)
-        owners = due.select("session_id", F.col("end_ms").alias("session_end_ms"))
-        moving = materialize(Lookup(owners, "session_id").attach(self.segments.read()))
-        self.archived_sessions.insert_missing(due, ["end_ms", "session_id"])
-        self.archived_segments.insert_missing(moving, ["session_end_ms", *SEGMENT_KEY])
-        self.segments.table.replace(moving, moving.limit(0), SEGMENT_KEY)
-        self.sessions.table.replace(outdated, ended.where(~is_due), ["session_id"])
+        ends = Lookup(due.selectExpr("session_id", "end_ms AS session_end_ms"), "session_id")
+        moving = materialize(ends.attach(self.segments.table.read()))
+        side_by_side(
+            due.sparkSession,
+            lambda: self.archived_sessions.insert_missing(due),
+            lambda: self.archived_segments.insert_missing(moving),
+        )
+        for table in forget_in:
+            table.delete(materialize(ends.attach(table.read(), "left_semi")))
+        self.segments.table.delete(moving)
+        self.sessions.table.replace(outdated, ended.where(~is_due))

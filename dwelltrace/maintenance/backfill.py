@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from dwelltrace.operators.segments import build_segments
-from dwelltrace.operators.sessions import summarize_sessions
+from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.tables.segments import SegmentsTable
 from dwelltrace.tables.sessions import SessionsTable
@@ -20,6 +19,9 @@ def backfill(
     A second run gives the same tables.
     """
     sessions, segments = SessionsTable(warehouse, rules), SegmentsTable(warehouse)
-    sessions.replace_all(summarize_sessions(events, clock_ms, rules))
-    segments.replace_all(build_segments(events))
+    side_by_side(
+        warehouse.spark,
+        lambda: sessions.rebuild(events, clock_ms),
+        lambda: segments.rebuild(events),
+    )
     return sessions, segments

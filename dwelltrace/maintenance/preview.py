@@ -5,11 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from dwelltrace.plans.ranking import first_ranked
+from dwelltrace.sources.files import SharedPath
 
 
-def preview_table(spark: SparkSession, name: str, order: Sequence[str], rows: int = 20) -> DataFrame:
+def register_files(spark: SparkSession, name: str, path: str, schema: str) -> None:
+    """Make existing Parquet files an external table, without touching them."""
+    location = str(SharedPath(spark, path))
+    spark.catalog.createTable(name, location, source="parquet", schema=StructType.fromDDL(schema))
+
+
+def preview_table(
+    spark: SparkSession, name: str, order: Sequence[str], rows: int = 20
+) -> DataFrame:
     """Print and return a table's first rows in a repeatable order, numbered by `row_no`."""
     first_rows = first_ranked(spark.table(name), rows, order, rank="row_no")
     print(name)

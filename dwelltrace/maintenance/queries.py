@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from dwelltrace.functions.epoch import SECOND_MS, WEEK_MS, utc_day
 from dwelltrace.maintenance.archive import SessionArchive
 from dwelltrace.maintenance.backfill import backfill
-from dwelltrace.maintenance.preview import preview_table
+from dwelltrace.maintenance.preview import preview_table, register_files
 from dwelltrace.operators.history import session_versions, sessions_as_of
-from dwelltrace.operators.segments import build_segments
 from dwelltrace.operators.timelines import repair_timelines
+from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.scratch import materialize, scratch_folder, unique_name
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
-from dwelltrace.schemas import SEGMENT_COLUMNS, SESSION_COLUMNS
+from dwelltrace.schemas import SEGMENT, SEGMENT_COLUMNS, SESSION, SESSION_COLUMNS
 from dwelltrace.sources import dataset
 from dwelltrace.sources.dataset import EVENTS_CLOCK_MS, SNAPSHOT_CLOCK_MS, TIMELINES_CLOCK_MS
+from dwelltrace.tables.arrivals import arrivals_of
 from dwelltrace.tables.segments import SEGMENT_KEY, SegmentsTable
 from dwelltrace.tables.sessions import SessionsTable
 from dwelltrace.tables.warehouse import Warehouse
@@ -54,12 +55,12 @@ def backfill_session_tables(
 def snapshot_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
     """Register the stored sessions and segments under names, and print the first rows of each."""
     previews = []
-    for source, stored, order in (
-        ("sessions", dataset.stored_sessions(spark, data_dir), ["session_id"]),
-        ("segments", dataset.stored_segments(spark, data_dir), SEGMENT_KEY),
+    for source, schema, order in (
+        ("sessions", SESSION, ["session_id"]),
+        ("segments", SEGMENT, SEGMENT_KEY),
     ):
         name = unique_name(f"stored_{source}")
-        stored.createTempView(name)
+        register_files(spark, name, dataset.table_path(data_dir, f"stored_{source}"), schema)
         previews.append(preview_table(spark, name, order, rows).withColumn("source", F.lit(source)))
     sessions, segments = previews
     return sessions.unionByName(segments, allowMissingColumns=True).select(
@@ -85,7 +86,8 @@ def merge_sessions(
     stored = dataset.stored_sessions(spark, data_dir)
     sessions = SessionsTable(Warehouse.scratch(spark))
     sessions.replace_all(stored)
-    sessions.absorb(dataset.events(spark, data_dir), clock_ms, f"archive until {clock_ms}")
+    with arrivals_of(dataset.events(spark, data_dir)) as arrivals:
+        sessions.absorb(arrivals, clock_ms, refresh_id=f"archive until {clock_ms}")
     origin = (
         F.when(F.col("refresh_id").isNull(), "stored")
         .when(F.col("was_stored"), "both")
@@ -115,10 +117,11 @@ def late_event_repair(
     """
     events = dataset.events(spark, data_dir)
     is_earlier = F.col("received_ms") < published_until_ms
-    before = materialize(build_segments(events.where(is_earlier)).select(*SEGMENT_COLUMNS))
     segments = SegmentsTable(Warehouse.scratch(spark))
-    segments.replace_all(before)
-    segments.absorb(events.where(~is_earlier), history=events)
+    segments.rebuild(events.where(is_earlier))
+    before = materialize(segments.read())
+    with arrivals_of(events.where(~is_earlier)) as arrivals:
+        segments.absorb(arrivals, history=events)
 
     content = F.struct("user_id", "activity_type", "start_ms", "end_ms")
     change_type = (
@@ -139,7 +142,10 @@ def session_change_log(
     """Publish each session's state after every refresh that touched it, as `session_history`."""
     versions = session_versions(dataset.events(spark, data_dir))
     history = (warehouse or Warehouse.scratch(spark)).table(
-        "session_history", versions.schema.toNullable().toDDL(), "refresh_ms", "session_id"
+        "session_history",
+        versions.schema.toNullable().toDDL(),
+        key=["session_id", "refresh_ms"],
+        time="refresh_ms",
     )
     history.replace_all(versions)
     return history.read()
@@ -160,8 +166,11 @@ def expire_and_archive_sessions(
     Returns every session, wherever it now lies, with the number of segments that lie with it.
     """
     archive = SessionArchive(Warehouse.scratch(spark))
-    archive.sessions.replace_all(dataset.stored_sessions(spark, data_dir))
-    archive.segments.replace_all(dataset.stored_segments(spark, data_dir))
+    side_by_side(
+        spark,
+        lambda: archive.sessions.replace_all(dataset.stored_sessions(spark, data_dir)),
+        lambda: archive.segments.replace_all(dataset.stored_segments(spark, data_dir)),
+    )
     archive.expire_and_move(clock_ms)
 
     def both(live: DataFrame, archived: DataFrame) -> DataFrame:

@@ -59,8 +59,9 @@ def _decisive_steps(steps: DataFrame) -> DataFrame:
     """Thin sessions out without losing any pattern of up to four steps.
 
     If a session contains a, b, c, d, it does so with its first a, the first b after that, its
-    last d and the last c before that. The first and last occurrences of its n activities cut it
-    into at most 2n stretches, and those four are each the first or last of their kind in one.
+    last d and the last c before that. The first and last occurrences of its n activities are
+    landmarks with fewer than 2n stretches between them, and each of those four steps is either a
+    landmark or the first or last of its kind in a stretch.
     """
     bounds = [F.min("segment_no").alias("first"), F.max("segment_no").alias("last")]
     landmarks = (
@@ -72,7 +73,7 @@ def _decisive_steps(steps: DataFrame) -> DataFrame:
     stretch = F.size(F.filter("landmarks", lambda landmark: landmark < F.col("segment_no")))
     return (
         salted_join(steps, landmarks, ["session_id"])
-        .groupBy("session_id", "item", stretch)
+        .groupBy("session_id", "item", stretch, F.array_contains("landmarks", F.col("segment_no")))
         .agg(*bounds)
         .select(
             "session_id",
@@ -96,7 +97,9 @@ def association_rules(
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     # The subsets of a set are the subsequences of its sorted list.
-    sets = _frequent_subsequences(baskets, frequent, min_sessions, max_length=3)
+    sets = _frequent_subsequences(baskets, frequent, min_sessions, max_length=3).withColumn(
+        "pattern", F.sort_array("pattern")
+    )
 
     singles = sets.where(F.size("pattern") == 1).select(
         F.get("pattern", 0).alias("consequent"), F.col("session_count").alias("with_consequent")

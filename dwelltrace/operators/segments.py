@@ -7,6 +7,8 @@ their session without gap or overlap. The end marker is an activity like any oth
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +35,16 @@ def _starts_run() -> Column:
     return ~F.col("activity_type").eqNullSafe(F.col("previous_activity"))
 
 
-def linked_segments(events: DataFrame, **measures: Measure) -> DataFrame:
+def linked_segments(
+    events: DataFrame, over_events: Mapping[str, Measure] | None = None, **measures: Measure
+) -> DataFrame:
     """Segments with their `length_ms`, `previous_activity` and `next_activity`.
 
     The neighbours are null at the ends of a session. `measures` add further columns over each
-    session's segments at no extra shuffle. Columns that a query does not use are not computed.
+    session's segments, and `over_events` over all its events, at no extra shuffle. Columns that
+    a query does not use are not computed.
     """
+    over_events = over_events or {}
     first_events = (
         in_session_order(events)
         .add(
@@ -47,6 +53,7 @@ def linked_segments(events: DataFrame, **measures: Measure) -> DataFrame:
             place=row_number(),
             session_events=group_sum(F.lit(1)),
             session_end_ms=group_max("ts_ms"),
+            **over_events,
         )
         .where(_starts_run())
         .add(
@@ -70,8 +77,10 @@ def linked_segments(events: DataFrame, **measures: Measure) -> DataFrame:
         (end_ms - F.col("ts_ms")).alias("length_ms"),
         (next_place - F.col("place")).alias("event_count"),
         F.coalesce("before_next_ms", "session_end_ms").alias("last_event_ms"),
+        F.col("seq").alias("first_seq"),
         "previous_activity",
         "next_activity",
+        *over_events,
         *measures,
     )
 

@@ -212,7 +212,7 @@ class OrderedGroups:
             .agg(*(measure.summary(sort_key).alias(name) for name, measure in named.items()))
             .withColumns({name: m.carry(name, across_chunks) for name, m in named.items()})
         )
-        # Sampled cuts make about skew.MAX_CHUNKS chunks at most, however large the input.
+        # Sampled cuts make about `skew.most_chunks` chunks at most, however large the input.
         return F.broadcast(carries) if is_sampled else carries
 
 
@@ -230,11 +230,10 @@ def _with_chunks(
     rows: DataFrame, cuts: DataFrame, by: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Number each row's chunk by a binary search of its group's cuts, unrolled for codegen."""
-    most_cuts = cuts.agg(F.max(F.size("_cuts"))).first()[0]
     frame = rows.join(cuts, list(by), "left").withColumns(
         {_IS_SPLIT: F.col("_cuts").isNotNull(), _CHUNK: F.lit(0)}
     )
-    for bit in reversed(range(most_cuts.bit_length())):
+    for bit in reversed(range(skew.most_chunks(rows.sparkSession).bit_length())):
         step = 1 << bit
         is_past = F.get("_cuts", F.col(_CHUNK) + (step - 1)) <= F.struct(*order)
         frame = frame.withColumn(_CHUNK, F.col(_CHUNK) + F.when(is_past, step).otherwise(0))

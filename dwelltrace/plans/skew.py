@@ -7,11 +7,11 @@ of bounded size. The sample only steers how work is spread; results never depend
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from dwelltrace.plans.scratch import materialize
 
@@ -20,10 +20,9 @@ MAX_BROADCAST_BYTES_SETTING = "spark.dwelltrace.maxBroadcastBytes"
 
 SAMPLES_PER_CHUNK = 16
 SAMPLES_PER_HOT_KEY = 4 * SAMPLES_PER_CHUNK
-MAX_CHUNKS = 32_768
 
-_DEFAULT_MIN_CHUNK_ROWS = 16_384
-_DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+_MAX_CHUNKS = 32_768
+_DEFAULTS = {MIN_CHUNK_ROWS_SETTING: 16_384, MAX_BROADCAST_BYTES_SETTING: 64 * 1024 * 1024}
 _CHUNKS_PER_PARTITION = 8
 _BYTES_PER_FIELD = 16
 
@@ -33,17 +32,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def chunk_sample(rows: DataFrame) -> DataFrame | None:
-    """About `SAMPLES_PER_CHUNK` rows per chunk, or None if `rows` are too few to hold a hot key.
+def most_chunks(spark: SparkSession) -> int:
+    """Into how many chunks an input is cut at most, whatever its size."""
+    return min(_CHUNKS_PER_PARTITION * shuffle_partitions(spark), _MAX_CHUNKS)
 
-    There are at most `MAX_CHUNKS` chunks, whatever the size of the input.
-    """
+
+def chunk_sample(rows: DataFrame) -> DataFrame | None:
+    """About `SAMPLES_PER_CHUNK` rows per chunk, or None if `rows` are too few for a hot key."""
     spark = rows.sparkSession
     total = rows.count()
-    min_chunk_rows = int(spark.conf.get(MIN_CHUNK_ROWS_SETTING, str(_DEFAULT_MIN_CHUNK_ROWS)))
-    chunks = min(
-        total // min_chunk_rows, _CHUNKS_PER_PARTITION * shuffle_partitions(spark), MAX_CHUNKS
-    )
+    chunks = min(total // _setting(spark, MIN_CHUNK_ROWS_SETTING), most_chunks(spark))
     wanted = chunks * SAMPLES_PER_CHUNK
     if wanted < SAMPLES_PER_HOT_KEY:
         return None
@@ -62,20 +60,6 @@ def pin(summary: DataFrame) -> DataFrame | None:
     return F.broadcast(summary.sparkSession.createDataFrame(table, summary.schema))
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure `rows` against `spark.dwelltrace.maxBroadcastBytes`. Nested rows never fit."""
-    fields = rows.schema.fields
-    if not all(isinstance(field.dataType, AtomicType) for field in fields):
-        return False
-    row_bytes = F.lit(_BYTES_PER_FIELD * (len(fields) + 1)).cast("long")
-    for field in fields:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
-    conf = rows.sparkSession.conf
-    limit = int(conf.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -117,19 +101,38 @@ def _salts_per_hot_key(sample: DataFrame, keys: list[str]) -> DataFrame:
 
 
 class Lookup:
-    """One row per key, measured once and then attached to any number of larger frames.
+    """One flat row per key, measured once and then attached to any number of larger frames.
 
-    It is broadcast if it fits, which spares the larger frame a shuffle, and joined with salt if
-    not. Since it is read several times, `rows` should be cached or materialized.
+    Up to `spark.dwelltrace.maxBroadcastBytes` it is broadcast, which spares the larger frame a
+    shuffle; beyond that it is joined with salt. Since it is read several times, `rows` should be
+    cached or materialized. Aggregates given as `totals` are computed in the same pass as the size.
     """
 
-    def __init__(self, rows: DataFrame, *keys: str) -> None:
+    def __init__(self, rows: DataFrame, *keys: str, **totals: Column) -> None:
         self.rows = rows
         self.keys = list(keys)
-        self._is_small = fits_broadcast(rows)
+        size, *values = rows.agg(F.sum(_row_bytes(rows)), *totals.values()).first()
+        self.totals = dict(zip(totals, values))
+        limit = _setting(rows.sparkSession, MAX_BROADCAST_BYTES_SETTING)
+        self._is_small = (size or 0) <= limit
+
+    def with_rows(self, rows: DataFrame) -> Lookup:
+        """Other values for some of the same keys, in no wider rows, without measuring again."""
+        narrowed = copy.copy(self)
+        narrowed.rows = rows
+        return narrowed
 
     def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Join `rows`, on the left, to this lookup."""
         if self._is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         return salted_join(rows, self.rows, self.keys, how)
+
+
+def _row_bytes(rows: DataFrame) -> Column:
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * (len(rows.columns) + 1)
+
+
+def _setting(spark: SparkSession, name: str) -> int:
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))

@@ -54,6 +54,10 @@ class SessionRules:
         """The status of a session with the columns `marked` and `end_ms`."""
         return F.when(F.col("marked") | self.is_idle(clock_ms), ENDED).otherwise(ACTIVE)
 
+    def expires(self, clock_ms: Column | int) -> Column:
+        """Whether a stored session is idle although its `status` does not say so yet."""
+        return (F.col("status") != ENDED) & self.is_idle(clock_ms)
+
     def expired_status(self, clock_ms: Column | int) -> Column:
         """A stored `status` brought up to the clock: idle sessions end, others stay as they are."""
         return F.when(self.is_idle(clock_ms), ENDED).otherwise(F.col("status"))

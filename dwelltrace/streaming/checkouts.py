@@ -11,9 +11,9 @@ from dwelltrace.functions.epoch import MINUTE_MS
 from dwelltrace.operators.segments import in_session_order
 from dwelltrace.plans.ordered import following
 from dwelltrace.plans.scratch import caching
-from dwelltrace.plans.skew import Lookup
 from dwelltrace.streaming.clock import keep_ticking, now_ms, without_ticks
 from dwelltrace.streaming.schedule import Schedule
+from dwelltrace.tables.arrivals import Touched
 from dwelltrace.tables.warehouse import Warehouse
 
 
@@ -37,13 +37,13 @@ class CheckoutOutcomes:
         self.clock_ms = clock_ms
         self.checkout = checkout
         self.purchase = purchase
-        self.steps = warehouse.table("checkout_steps", schemas.EVENT, "ts_ms", key="session_id")
+        self.steps = warehouse.table("checkout_steps", schemas.EVENT, key=["seq"], time="ts_ms")
         self.outcomes = warehouse.table(
             "checkout_outcomes",
             "seq BIGINT, session_id STRING, user_id STRING, checkout_ms BIGINT, "
             "purchase_ms BIGINT, outcome STRING",
+            key=["seq"],
             time="checkout_ms",
-            key="session_id",
         )
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -55,28 +55,27 @@ class CheckoutOutcomes:
         """Judge anew the checkouts that `steps` add or may complete, and those that are overdue."""
         clock_ms = now_ms(self.clock_ms)
         steps = without_ticks(steps)
-        self.steps.insert_missing(steps.distinct(), ["seq"])
+        self.steps.insert_missing(steps)
         overdue = self.outcomes.read().where(
             (F.col("outcome") == "pending") & self._is_overdue(clock_ms)
         )
-        times = steps.select("session_id", "ts_ms").union(overdue.select("session_id", "checkout_ms"))
+        times = steps.select("session_id", "ts_ms").union(
+            overdue.select("session_id", "checkout_ms")
+        )
+        ranges = times.groupBy("session_id").agg(
+            F.min("ts_ms").alias("since_ms"), F.max("ts_ms").alias("to_ms")
+        )
         with caching() as cache:
-            ranges = cache(
-                times.groupBy("session_id").agg(
-                    (F.min("ts_ms") - self.patience_ms).alias("from_ms"),
-                    F.max("ts_ms").alias("to_ms"),
-                )
-            )
-            earliest_ms = ranges.agg(F.min("from_ms")).first()[0]
-            if earliest_ms is None:
+            touched = Touched(cache(ranges), "session_id")
+            if touched.is_empty:
                 return
             nearby = cache(
-                Lookup(ranges, "session_id")
-                .attach(self.steps.read().where(F.col("ts_ms") >= earliest_ms))
-                .where(F.col("ts_ms").between(F.col("from_ms"), F.col("to_ms") + self.patience_ms))
+                touched.tails(self.steps.read(), "ts_ms", margin_ms=self.patience_ms).where(
+                    F.col("ts_ms") <= F.col("to_ms") + self.patience_ms
+                )
             )
             judged = self._judge(nearby, clock_ms).where(F.col("checkout_ms") <= F.col("to_ms"))
-            self.outcomes.upsert(judged, ["seq"])
+            self.outcomes.upsert(judged)
 
     def _judge(self, steps: DataFrame, clock_ms: int) -> DataFrame:
         """Find each checkout's next purchase in one ordered pass, without pairing them all."""

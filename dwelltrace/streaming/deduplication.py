@@ -40,7 +40,7 @@ class Deduplication:
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.unique_events = warehouse.dated_table(
-            "unique_events", schemas.EVENT, time="received_ms", day="arrival_day"
+            "unique_events", schemas.EVENT, key=["seq"], time="received_ms", day="arrival_day"
         )
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -48,4 +48,4 @@ class Deduplication:
         return schedule.start(first_copies(events), self._write, mode="update")
 
     def _write(self, events: DataFrame, _refresh_id: str) -> None:
-        self.unique_events.insert_missing(events, ["seq"])
+        self.unique_events.insert_missing(events)

@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace.functions.epoch import MINUTE_MS, floor_to
 from dwelltrace.plans.scratch import caching
-from dwelltrace.plans.skew import Lookup
 from dwelltrace.plans.spans import chain_spans
 from dwelltrace.streaming.schedule import Schedule
+from dwelltrace.tables.arrivals import Touched
 from dwelltrace.tables.table import Table
 from dwelltrace.tables.warehouse import Warehouse
 
@@ -34,20 +34,13 @@ def _rebuild_episodes(
         return rows.groupBy(key).agg(F.min("start_ms").alias("since_ms"))
 
     with caching() as cache:
-        touched = Lookup(cache(first_starts(new_spans)), key)
-        outdated = cache(
-            touched.attach(episodes.read()).where(F.col("end_ms") >= F.col("since_ms") - gap_ms)
-        )
-        since = cache(first_starts(outdated.unionByName(new_spans, allowMissingColumns=True)))
-        earliest_ms = since.agg(F.min("since_ms")).first()[0]
-        if earliest_ms is None:
+        touched = Touched(cache(first_starts(new_spans)), key)
+        if touched.is_empty:
             return
-        tails = cache(
-            Lookup(since, key)
-            .attach(spans.read().where(F.col("start_ms") >= earliest_ms))
-            .where(F.col("start_ms") >= F.col("since_ms"))
-        )
-        episodes.replace(outdated, build(tails), [key, "start_ms"])
+        outdated = cache(touched.tails(episodes.read(), "end_ms", margin_ms=gap_ms))
+        reopened = cache(first_starts(outdated.unionByName(new_spans, allowMissingColumns=True)))
+        tails = cache(Touched(reopened, key).tails(spans.read(), "start_ms"))
+        episodes.replace(outdated, build(tails))
 
 
 class UserVisits:
@@ -59,11 +52,16 @@ class UserVisits:
         self.spans = warehouse.table(
             "visit_spans",
             f"{bounds}, session_id STRING, refresh_id STRING",
+            key=["refresh_id", "user_id", "session_id", "start_ms"],
             time="start_ms",
-            key="user_id",
+            bucket_by="user_id",
         )
         self.visits = warehouse.table(
-            "visits", f"{bounds}, session_count BIGINT", time="end_ms", key="user_id"
+            "visits",
+            f"{bounds}, session_count BIGINT",
+            key=["user_id", "start_ms"],
+            time="end_ms",
+            bucket_by="user_id",
         )
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -87,7 +85,7 @@ class UserVisits:
                     F.lit(refresh_id).alias("refresh_id"),
                 )
             )
-            self.spans.insert_missing(spans, ["refresh_id", "user_id", "session_id", "start_ms"])
+            self.spans.insert_missing(spans)
             _rebuild_episodes(self.visits, self.spans, spans, "user_id", self.gap_ms, self._chain)
 
     def _chain(self, spans: DataFrame) -> DataFrame:
@@ -113,15 +111,15 @@ class FloodAlerts:
         self.minutes = warehouse.table(
             "flood_minutes",
             "session_id STRING, start_ms BIGINT, event_count BIGINT",
+            key=["start_ms", "session_id", "event_count"],
             time="start_ms",
-            key="session_id",
         )
         self.alerts = warehouse.table(
             "flood_alerts",
             "session_id STRING, start_ms BIGINT, end_ms BIGINT, minute_count BIGINT, "
             "event_count BIGINT, peak_events BIGINT",
+            key=["session_id", "start_ms"],
             time="end_ms",
-            key="session_id",
         )
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -134,7 +132,7 @@ class FloodAlerts:
         return schedule.start(flooding, self._raise, mode="update")
 
     def _raise(self, minutes: DataFrame, _refresh_id: str) -> None:
-        self.minutes.insert_missing(minutes, ["start_ms", "session_id", "event_count"])
+        self.minutes.insert_missing(minutes)
         _rebuild_episodes(self.alerts, self.minutes, minutes, "session_id", 0, self._chain)
 
     @staticmethod

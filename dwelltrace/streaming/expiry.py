@@ -66,8 +66,8 @@ class IdleExpiry:
         self.notices = warehouse.table(
             "expiry_notices",
             "session_id STRING, expired_ms BIGINT, end_ms BIGINT",
+            key=["expired_ms", "session_id"],
             time="expired_ms",
-            key="session_id",
         )
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -75,4 +75,4 @@ class IdleExpiry:
         return schedule.start(expiries(events, self.rules, self.disorder_ms), self._write)
 
     def _write(self, notices: DataFrame, _refresh_id: str) -> None:
-        self.notices.insert_missing(without_ticks(notices), ["expired_ms", "session_id"])
+        self.notices.insert_missing(without_ticks(notices))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dwelltrace import schemas
 from dwelltrace.functions.epoch import HOUR_MS, floor_to
 from dwelltrace.operators.decode import accepted_events, rejected_messages, validate_messages
+from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.sources.broker import subscribe
 from dwelltrace.streaming.schedule import Schedule
@@ -26,14 +27,12 @@ class MessageIngest:
 
     def __init__(self, warehouse: Warehouse, rules: SessionRules = DEFAULT_RULES) -> None:
         self.rules = rules
-        self.archive = warehouse.dated_table(
-            "archive", f"{schemas.EVENT}, topic STRING", time="received_ms", day="arrival_day"
-        )
-        self.quarantine = warehouse.dated_table(
-            "quarantine",
-            f"{schemas.MESSAGE}, reject_reason STRING",
-            time="received_ms",
-            day="arrival_day",
+        self.archive, self.quarantine = (
+            warehouse.dated_table(name, schema, key=["seq"], time="received_ms", day="arrival_day")
+            for name, schema in (
+                ("archive", f"{schemas.EVENT}, topic STRING"),
+                ("quarantine", f"{schemas.MESSAGE}, reject_reason STRING"),
+            )
         )
 
     def start(
@@ -44,8 +43,11 @@ class MessageIngest:
 
     def _land(self, validated: DataFrame, _refresh_id: str) -> None:
         events = accepted_events(validated, self.rules, keep=["topic"])
-        self.archive.insert_missing(events.distinct(), ["seq"])
-        self.quarantine.insert_missing(rejected_messages(validated).distinct(), ["seq"])
+        side_by_side(
+            validated.sparkSession,
+            lambda: self.archive.insert_missing(events),
+            lambda: self.quarantine.insert_missing(rejected_messages(validated)),
+        )
 
     def hourly_counts(self) -> DataFrame:
         """What has landed, per topic and hour of arrival."""

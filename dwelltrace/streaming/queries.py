@@ -12,6 +12,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwelltrace.plans.scratch import scratch_folder
 from dwelltrace.plans.skew import salted_join
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.sources import dataset
@@ -30,8 +31,8 @@ from dwelltrace.streaming.windows import ActivityWindows
 from dwelltrace.tables.warehouse import Warehouse
 
 
-def _to_the_end(warehouse: Warehouse) -> Schedule:
-    return Schedule(warehouse.path("checkpoint"), interval_ms=None)
+def _to_the_end(spark: SparkSession) -> Schedule:
+    return Schedule(scratch_folder(spark, "checkpoint"), interval_ms=None)
 
 
 def stream_session_tracker(
@@ -40,15 +41,17 @@ def stream_session_tracker(
     topics: Sequence[str] | None = None,
     rules: SessionRules = DEFAULT_RULES,
     clock_ms: int = MESSAGES_CLOCK_MS,
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
     """Keep the sessions and segments tables current from one stream of raw messages.
 
-    Returns each segment beside its session. `python -m dwelltrace track` runs the same job live.
+    Returns each segment beside its session. `python -m dwelltrace track` runs the same job on a
+    live stream, every five seconds and from its checkpoint.
     """
-    warehouse = Warehouse.scratch(spark)
+    warehouse = warehouse or Warehouse.scratch(spark)
     tracker = SessionTracker(warehouse, rules=rules, clock_ms=clock_ms, preview_rows=20)
     messages = replay(dataset.messages(spark, data_dir))
-    tracker.start_on_messages(messages, _to_the_end(warehouse), topics).awaitTermination()
+    tracker.start_on_messages(messages, _to_the_end(spark), topics).awaitTermination()
     sessions = tracker.sessions.read().withColumnsRenamed(
         {name: f"session_{name}" for name in ("user_id", "start_ms", "end_ms")}
     )
@@ -59,19 +62,17 @@ def stream_sessions_table(
     spark: SparkSession, data_dir: str, clock_ms: int = MESSAGES_CLOCK_MS
 ) -> DataFrame:
     """Keep a table of every session seen so far current from raw messages."""
-    warehouse = Warehouse.scratch(spark)
-    tracker = SessionTracker(warehouse, ["sessions"], clock_ms=clock_ms)
+    tracker = SessionTracker(Warehouse.scratch(spark), ["sessions"], clock_ms=clock_ms)
     messages = replay(dataset.messages(spark, data_dir))
-    tracker.start_on_messages(messages, _to_the_end(warehouse)).awaitTermination()
+    tracker.start_on_messages(messages, _to_the_end(spark)).awaitTermination()
     return tracker.sessions.read()
 
 
 def stream_segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of all segments current from raw messages, sorting late ones into place."""
-    warehouse = Warehouse.scratch(spark)
-    tracker = SessionTracker(warehouse, ["segments"])
+    tracker = SessionTracker(Warehouse.scratch(spark), ["segments"])
     messages = replay(dataset.messages(spark, data_dir))
-    tracker.start_on_messages(messages, _to_the_end(warehouse)).awaitTermination()
+    tracker.start_on_messages(messages, _to_the_end(spark)).awaitTermination()
     return tracker.segments.read()
 
 
@@ -79,10 +80,9 @@ def stream_timelines(
     spark: SparkSession, data_dir: str, clock_ms: int = EVENTS_CLOCK_MS
 ) -> DataFrame:
     """Keep each session's nested timeline current as its events arrive in any order."""
-    warehouse = Warehouse.scratch(spark)
-    tracker = SessionTracker(warehouse, TABLES, clock_ms=clock_ms)
+    tracker = SessionTracker(Warehouse.scratch(spark), TABLES, clock_ms=clock_ms)
     events = replay(dataset.events(spark, data_dir))
-    tracker.start(events, _to_the_end(warehouse)).awaitTermination()
+    tracker.start(events, _to_the_end(spark)).awaitTermination()
     return tracker.timelines.read()
 
 
@@ -95,7 +95,7 @@ def stream_restart(
     """
     warehouse = Warehouse.scratch(spark)
     events = replay(dataset.events(spark, data_dir))
-    schedule = _to_the_end(warehouse)
+    schedule = _to_the_end(spark)
     for run in (replace(schedule, stop_after=lambda _: True), schedule):
         tracker = SessionTracker(warehouse, clock_ms=clock_ms)
         tracker.start(events, run).awaitTermination()
@@ -108,10 +108,11 @@ def archive_to_stream_handover(
 ) -> DataFrame:
     """Seed the sessions table from the archive, then carry on from the message stream."""
     warehouse = Warehouse.scratch(spark)
-    tracker = SessionTracker(warehouse, ["sessions"], clock_ms=clock_ms)
-    tracker.seed(dataset.events(spark, data_dir))
+    archive = dataset.events(spark, data_dir)
+    tracker = SessionTracker(warehouse, ["sessions"], clock_ms=clock_ms, archive=archive)
+    tracker.seed()
     messages = replay(dataset.messages(spark, data_dir))
-    tracker.start_on_messages(messages, _to_the_end(warehouse)).awaitTermination()
+    tracker.start_on_messages(messages, _to_the_end(spark)).awaitTermination()
     return tracker.sessions.read("event_count")
 
 
@@ -121,11 +122,12 @@ def live_clock_tracking(spark: SparkSession, data_dir: str, interval_ms: int = 5
     The job has no end of its own. Here it is stopped after the first refresh that found the
     replayed topics silent, and the sessions table is returned as it then stands.
     """
-    warehouse = Warehouse.scratch(spark)
-    tracker = SessionTracker(warehouse)
+    tracker = SessionTracker(Warehouse.scratch(spark))
     messages = replay(dataset.messages(spark, data_dir))
     until_silent = Schedule(
-        warehouse.path("checkpoint"), interval_ms, lambda rows: without_ticks(rows).isEmpty()
+        scratch_folder(spark, "checkpoint"),
+        interval_ms,
+        stop_after=lambda rows: without_ticks(rows).isEmpty(),
     )
     tracker.start_on_messages(messages, until_silent).awaitTermination()
     return tracker.sessions.read("event_count")
@@ -135,10 +137,9 @@ def stream_ingest(
     spark: SparkSession, data_dir: str, topics: Sequence[str] = ("web", "app")
 ) -> DataFrame:
     """Land the subscribed topics in the archive and in quarantine, and count them by the hour."""
-    warehouse = Warehouse.scratch(spark)
-    job = MessageIngest(warehouse)
+    job = MessageIngest(Warehouse.scratch(spark))
     messages = replay(dataset.messages(spark, data_dir))
-    job.start(messages, _to_the_end(warehouse), topics).awaitTermination()
+    job.start(messages, _to_the_end(spark), topics).awaitTermination()
     return job.hourly_counts()
 
 
@@ -146,11 +147,10 @@ def stream_idle_expiry(
     spark: SparkSession, data_dir: str, clock_ms: int = EVENTS_CLOCK_MS
 ) -> DataFrame:
     """Write a notice each time a session falls silent, for the refreshes up to `clock_ms`."""
-    warehouse = Warehouse.scratch(spark)
-    job = IdleExpiry(warehouse)
+    job = IdleExpiry(Warehouse.scratch(spark))
     arrived = dataset.events(spark, data_dir).where(F.col("received_ms") < clock_ms)
     events = replay(closed_at(arrived, clock_ms), order=["received_ms", "seq"])
-    job.start(events, _to_the_end(warehouse)).awaitTermination()
+    job.start(events, _to_the_end(spark)).awaitTermination()
     return job.notices.read()
 
 
@@ -158,9 +158,8 @@ def stream_retire_sessions(
     spark: SparkSession, data_dir: str, clock_ms: int = EVENTS_CLOCK_MS
 ) -> DataFrame:
     """Write out and forget sessions after 30 minutes of absence; add those open at `clock_ms`."""
-    warehouse = Warehouse.scratch(spark)
-    job = SessionRetirement(warehouse)
-    schedule = _to_the_end(warehouse)
+    job = SessionRetirement(Warehouse.scratch(spark))
+    schedule = _to_the_end(spark)
     arrived = closed_at(dataset.events(spark, data_dir), clock_ms)
     job.start(replay(arrived, order=["received_ms", "seq"]), schedule).awaitTermination()
     job.publish_open(schedule)
@@ -170,33 +169,29 @@ def stream_retire_sessions(
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove resent events from the stream, keeping the first arrival of each."""
-    warehouse = Warehouse.scratch(spark)
-    job = Deduplication(warehouse)
-    job.start(replay(dataset.events(spark, data_dir)), _to_the_end(warehouse)).awaitTermination()
+    job = Deduplication(Warehouse.scratch(spark))
+    job.start(replay(dataset.events(spark, data_dir)), _to_the_end(spark)).awaitTermination()
     return job.unique_events.read()
 
 
 def stream_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count events, sessions and users per activity in ten-minute windows, every five minutes."""
-    warehouse = Warehouse.scratch(spark)
-    job = ActivityWindows(warehouse)
-    job.start(replay(dataset.events(spark, data_dir)), _to_the_end(warehouse)).awaitTermination()
+    job = ActivityWindows(Warehouse.scratch(spark))
+    job.start(replay(dataset.events(spark, data_dir)), _to_the_end(spark)).awaitTermination()
     return job.windows.read()
 
 
 def stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each user's events into visits by inactivity alone, across session ids."""
-    warehouse = Warehouse.scratch(spark)
-    job = UserVisits(warehouse)
-    job.start(replay(dataset.events(spark, data_dir)), _to_the_end(warehouse)).awaitTermination()
+    job = UserVisits(Warehouse.scratch(spark))
+    job.start(replay(dataset.events(spark, data_dir)), _to_the_end(spark)).awaitTermination()
     return job.visits.read()
 
 
 def stream_flood_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise one alert per episode in which a session sends 20 or more events a minute."""
-    warehouse = Warehouse.scratch(spark)
-    job = FloodAlerts(warehouse)
-    job.start(replay(dataset.events(spark, data_dir)), _to_the_end(warehouse)).awaitTermination()
+    job = FloodAlerts(Warehouse.scratch(spark))
+    job.start(replay(dataset.events(spark, data_dir)), _to_the_end(spark)).awaitTermination()
     return job.alerts.read().drop("end_ms")
 
 
@@ -204,7 +199,6 @@ def stream_checkout_outcomes(
     spark: SparkSession, data_dir: str, clock_ms: int = EVENTS_CLOCK_MS
 ) -> DataFrame:
     """Match each checkout to the purchase that follows it, and report abandoned ones."""
-    warehouse = Warehouse.scratch(spark)
-    job = CheckoutOutcomes(warehouse, clock_ms=clock_ms)
-    job.start(replay(dataset.events(spark, data_dir)), _to_the_end(warehouse)).awaitTermination()
+    job = CheckoutOutcomes(Warehouse.scratch(spark), clock_ms=clock_ms)
+    job.start(replay(dataset.events(spark, data_dir)), _to_the_end(spark)).awaitTermination()
     return job.outcomes.read()

@@ -12,6 +12,7 @@ from dwelltrace.streaming.clock import without_ticks
 from dwelltrace.streaming.schedule import Schedule
 from dwelltrace.tables.warehouse import Warehouse
 
+_KEY = ("last_received_ms", "session_id")
 _TOTALS = (
     "first_received_ms BIGINT, last_received_ms BIGINT, start_ms BIGINT, end_ms BIGINT, "
     "event_count BIGINT, marked BOOLEAN"
@@ -31,15 +32,15 @@ class SessionRetirement:
     def __init__(
         self,
         warehouse: Warehouse,
-        absence_ms: int = 30 * MINUTE_MS,
         rules: SessionRules = DEFAULT_RULES,
         disorder_ms: int = 0,
+        absence_ms: int = 30 * MINUTE_MS,
     ) -> None:
         self.absence_ms = absence_ms
         self.rules = rules
         self.disorder_ms = disorder_ms
         self.retired, self.open = (
-            warehouse.table(name, f"session_id STRING, {_TOTALS}", "last_received_ms", "session_id")
+            warehouse.table(name, f"session_id STRING, {_TOTALS}", _KEY, time="last_received_ms")
             for name in ("retired_sessions", "open_sessions")
         )
 
@@ -61,7 +62,7 @@ class SessionRetirement:
         return schedule.start(records.select(*self.retired.columns), self._write)
 
     def _write(self, records: DataFrame, _refresh_id: str) -> None:
-        self.retired.insert_missing(without_ticks(records), ["last_received_ms", "session_id"])
+        self.retired.insert_missing(without_ticks(records))
 
     def publish_open(self, schedule: Schedule) -> None:
         """Replace the `open_sessions` table by the records held as state at the last checkpoint."""

@@ -15,15 +15,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace import schemas
 from dwelltrace.operators.decode import decode_messages
-from dwelltrace.operators.segments import build_segments
-from dwelltrace.operators.sessions import summarize_sessions
 from dwelltrace.operators.timelines import nest_timelines
+from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.sources.broker import subscribe
 from dwelltrace.streaming.clock import keep_ticking, now_ms, without_ticks
 from dwelltrace.streaming.schedule import Schedule
+from dwelltrace.tables.arrivals import arrivals_of
 from dwelltrace.tables.segments import SegmentsTable
 from dwelltrace.tables.sessions import SessionsTable
+from dwelltrace.tables.table import Table
 from dwelltrace.tables.timelines import TimelinesTable
 from dwelltrace.tables.warehouse import Warehouse
 
@@ -44,6 +45,8 @@ class SessionTracker:
         rules: When sessions end.
         clock_ms: A fixed time against which to judge idleness, instead of the wall clock.
         preview_rows: How many rows of each table to print after a refresh.
+        archive: The events from before the stream, if the tables start from those. Late events
+            are sorted in among them.
     """
 
     def __init__(
@@ -53,6 +56,7 @@ class SessionTracker:
         rules: SessionRules = DEFAULT_RULES,
         clock_ms: int | None = None,
         preview_rows: int = 0,
+        archive: DataFrame | None = None,
     ) -> None:
         if not tables or not set(tables) <= set(TABLES):
             raise ValueError(f"tables must be some of {TABLES}, got {tables}")
@@ -61,20 +65,22 @@ class SessionTracker:
         self.rules = rules
         self.clock_ms = clock_ms
         self.preview_rows = preview_rows
+        self.archive = archive
         self.journal = warehouse.table(
-            "journal", f"{schemas.EVENT}, refresh_id STRING", time="ts_ms", key="session_id"
+            "journal", f"{schemas.EVENT}, refresh_id STRING", key=_DELIVERY_KEY, time="ts_ms"
         )
         self.sessions = SessionsTable(warehouse, rules) if "sessions" in tables else None
         self.segments = SegmentsTable(warehouse) if "segments" in tables else None
         self.timelines = TimelinesTable(warehouse, rules) if "timelines" in tables else None
 
-    def seed(self, archive: DataFrame) -> None:
-        """Replace the tables by those of archived events, for a stream to carry on from."""
+    def seed(self) -> None:
+        """Replace the tables by those of the archive, for a stream to carry on from."""
+        if self.archive is None:
+            raise ValueError("a tracker without an archive has nothing to be seeded from")
         if self.sessions:
-            self.sessions.replace_all(summarize_sessions(archive, now_ms(self.clock_ms), self.rules))
+            self.sessions.rebuild(self.archive, now_ms(self.clock_ms))
         if self.segments:
-            self.journal.replace_all(archive.withColumn("refresh_id", F.lit("archive")))
-            self.segments.replace_all(build_segments(archive))
+            self.segments.rebuild(self.archive)
         if self.timelines:
             timelines = nest_timelines(self.sessions.read(), self.segments.read())
             self.timelines.table.replace_all(timelines)
@@ -92,21 +98,33 @@ class SessionTracker:
     def refresh(self, events: DataFrame, refresh_id: str) -> None:
         """Bring every table up to date. Repeating the last refresh, even a failed one, is safe."""
         clock_ms = now_ms(self.clock_ms)
-        arrivals = self._record(without_ticks(events), refresh_id)
-        if self.sessions:
-            self.sessions.absorb(arrivals, clock_ms, refresh_id)
-        if self.segments:
-            self.segments.absorb(arrivals, self.journal.read())
-        if self.timelines:
-            self.timelines.follow(self.sessions.read(), self.segments.read(), arrivals, clock_ms)
+        with arrivals_of(self._record(events, refresh_id), self.rules) as arrivals:
+            updates = []
+            if self.sessions:
+                updates.append(lambda: self.sessions.absorb(arrivals, clock_ms, refresh_id))
+            if self.segments:
+                updates.append(lambda: self.segments.absorb(arrivals, self._history()))
+            side_by_side(events.sparkSession, *updates)
+            if self.timelines:
+                sessions, segments = self.sessions.read(), self.segments.read()
+                self.timelines.follow(arrivals, sessions, segments, clock_ms)
         if self.preview_rows:
             self._preview()
 
+    def supporting_tables(self) -> list[Table]:
+        """The tables beside sessions and segments from which archived sessions are to go."""
+        return [self.journal, *([self.timelines.table] if self.timelines else [])]
+
+    def _history(self) -> DataFrame:
+        if self.archive is None:
+            return self.journal.read()
+        return self.journal.read().unionByName(self.archive, allowMissingColumns=True)
+
     def _record(self, events: DataFrame, refresh_id: str) -> DataFrame:
         """Add events to the journal; return those that no earlier refresh has delivered."""
-        deliveries = events.distinct().withColumn("refresh_id", F.lit(refresh_id))
-        self.journal.insert_missing(deliveries, _DELIVERY_KEY)
-        return self.journal.read_near(events).where(F.col("refresh_id") == refresh_id)
+        deliveries = without_ticks(events).withColumn("refresh_id", F.lit(refresh_id))
+        recorded = self.journal.insert_missing(deliveries)
+        return recorded.where(F.col("refresh_id") == refresh_id)
 
     def _preview(self) -> None:
         for published in filter(None, (self.sessions, self.segments, self.timelines)):

@@ -35,15 +35,17 @@ class ActivityWindows:
             "activity_visitors",
             "refresh_id STRING, step_ms BIGINT, activity_type STRING, session_id STRING, "
             "user_id STRING, event_count BIGINT",
+            key=["refresh_id", *_VISITOR_KEY],
             time="step_ms",
-            key="step_ms",
+            bucket_by="step_ms",
         )
         self.windows = warehouse.table(
             "activity_windows",
             "window_start_ms BIGINT, activity_type STRING, event_count BIGINT, "
             "session_count BIGINT, user_count BIGINT",
+            key=_WINDOW_KEY,
             time="window_start_ms",
-            key="window_start_ms",
+            bucket_by="window_start_ms",
         )
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
@@ -58,7 +60,7 @@ class ActivityWindows:
                 .groupBy(F.lit(refresh_id).alias("refresh_id"), *_VISITOR_KEY)
                 .agg(F.count("*").alias("event_count"))
             )
-            self.visitors.insert_missing(seen, ["refresh_id", *_VISITOR_KEY])
+            self.visitors.insert_missing(seen)
 
             touched = cache(self._in_windows(seen).select(*_WINDOW_KEY).distinct())
             steps = touched.select(self._slide("window_start_ms", +1).alias("step_ms"))
@@ -73,7 +75,7 @@ class ActivityWindows:
                     F.count_distinct("user_id").alias("user_count"),
                 )
             )
-            self.windows.upsert(counts, _WINDOW_KEY)
+            self.windows.upsert(counts)
 
     def _in_windows(self, visitors: DataFrame) -> DataFrame:
         return visitors.withColumn("window_start_ms", self._slide("step_ms", -1))

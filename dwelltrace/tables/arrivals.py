@@ -1,0 +1,59 @@
+"""What a set of new events touches, worked out once for all the tables that absorb them."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dwelltrace.operators.sessions import session_states
+from dwelltrace.plans.scratch import caching
+from dwelltrace.plans.skew import Lookup
+from dwelltrace.rules import DEFAULT_RULES, SessionRules
+
+
+class Touched(Lookup):
+    """Keys that have changed, each from its own time `since_ms` on."""
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        super().__init__(rows, key, earliest_ms=F.min("since_ms"))
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether no key has changed."""
+        return self.totals["earliest_ms"] is None
+
+    def tails(self, rows: DataFrame, time: str, margin_ms: int = 0) -> DataFrame:
+        """Each key's rows whose `time` is at most `margin_ms` before its `since_ms`, or later.
+
+        The earliest time of all is pushed down to the scan, which then skips older files.
+        """
+        if self.is_empty:
+            return self.attach(rows.limit(0))
+        recent = rows.where(F.col(time) >= self.totals["earliest_ms"] - margin_ms)
+        return self.attach(recent).where(F.col(time) >= F.col("since_ms") - margin_ms)
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """New events by session.
+
+    Attributes:
+        states: Each session's state from these events alone.
+        sessions: The same sessions, touched since their earliest new event time.
+    """
+
+    states: DataFrame
+    sessions: Touched
+
+
+@contextmanager
+def arrivals_of(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> Iterator[Arrivals]:
+    """Summarize new events, and keep the summary cached for the length of the block."""
+    with caching() as cache:
+        states = cache(session_states(events, rules))
+        since = states.select("session_id", F.col("start_ms").alias("since_ms"))
+        yield Arrivals(states, Touched(since, "session_id"))

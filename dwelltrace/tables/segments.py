@@ -10,75 +10,88 @@ from dwelltrace.operators.segments import build_segments, combine_segments, link
 from dwelltrace.plans.ordered import group_max
 from dwelltrace.plans.scratch import caching
 from dwelltrace.plans.skew import Lookup
+from dwelltrace.tables.arrivals import Arrivals
 from dwelltrace.tables.warehouse import Warehouse
 
 SEGMENT_KEY = ("session_id", "segment_no")
 
+_SCHEMA = f"{schemas.SEGMENT}, first_seq BIGINT"
+_BEFORE_ANY_SEQ = -(2**62)
+
 
 class SegmentsTable:
-    """Segments, partitioned by their start, so that a long session spreads over partitions."""
+    """Segments, partitioned by their start, so that a long session spreads over partitions.
+
+    Beside the published columns, a row holds the `first_seq` of its first event, with which it can
+    stand in for that event.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.table("segments", schemas.SEGMENT, time="start_ms", key="session_id")
+        self.table = warehouse.table("segments", _SCHEMA, key=SEGMENT_KEY, time="start_ms")
 
     def read(self) -> DataFrame:
-        """The current segments."""
-        return self.table.read()
+        """The published columns."""
+        return self.table.read().select(*schemas.SEGMENT_COLUMNS)
+
+    def rebuild(self, events: DataFrame) -> None:
+        """Start over from the segments of `events`."""
+        self.table.replace_all(linked_segments(events))
 
     def replace_all(self, segments: DataFrame) -> None:
-        """Start over from the given segments."""
-        self.table.replace_all(segments)
+        """Start over from finished segments whose events are no longer kept."""
+        self.table.replace_all(_without_events(segments))
 
-    def absorb(self, arrivals: DataFrame, history: DataFrame) -> None:
-        """Sort new and late events into place; `history` holds all events, these included.
+    def absorb(self, arrivals: Arrivals, history: DataFrame) -> None:
+        """Sort new and late events into place; `history` holds them and the older events.
 
         Only the tail of a touched session is rebuilt: from the last segment that starts before
-        its earliest arrival. That segment stands in for all earlier events, so a session whose
-        events come in order costs the same however long it is. Repeating a call changes nothing.
+        its earliest arrival. So the work of rebuilding does not grow with the length of a session
+        whose events come in order. Where `history` lacks older events, their segments remain but
+        may be cut short. Repeating a call changes nothing.
         """
+        touched = arrivals.sessions
+        if touched.is_empty:
+            return
+        is_earlier = F.col("start_ms") < F.col("since_ms")
+        kept_count = F.max(F.when(is_earlier, F.col("segment_no") - 1).otherwise(0))
+        kept = touched.with_rows(
+            touched.attach(self.read()).groupBy("session_id").agg(kept_count.alias("kept_count"))
+        )
         with caching() as cache:
-            since = cache(arrivals.groupBy("session_id").agg(F.min("ts_ms").alias("since_ms")))
-            earliest_ms = since.agg(F.min("since_ms")).first()[0]
-            if earliest_ms is None:
-                return
-            touched = Lookup(since, "session_id")
-            anchors = cache(_anchors(touched.attach(self.read())))
-            kept = Lookup(anchors.select("session_id", "kept_count"), "session_id")
-            outdated = kept.attach(self.read()).where(F.col("segment_no") > F.col("kept_count"))
-
+            outdated = cache(kept.attach(self.table.read()).where("segment_no > kept_count"))
+            first_events = outdated.withColumnsRenamed({"start_ms": "ts_ms", "first_seq": "seq"})
             tails = cache(
-                touched.attach(history.where(F.col("ts_ms") >= earliest_ms))
-                .where(F.col("ts_ms") >= F.col("since_ms"))
+                touched.tails(history, "ts_ms")
                 .select("session_id", "user_id", "activity_type", "ts_ms", "seq")
-                .unionByName(anchors.dropna(subset="ts_ms"), allowMissingColumns=True)
+                .unionByName(first_events.drop("segment_no"), allowMissingColumns=True)
             )
-            fresh = linked_segments(tails, kept_count=group_max("kept_count")).withColumn(
-                "segment_no", F.col("segment_no") + F.coalesce("kept_count", F.lit(0))
-            )
-            self.table.replace(outdated, fresh, SEGMENT_KEY)
+            self.table.replace(outdated, _continued_segments(tails))
 
     def extend(self, events: DataFrame) -> None:
-        """Merge the segments of `events` into the stored ones, whose own events are gone.
+        """Merge the segments of `events` into stored ones whose own events are gone.
 
         See `combine_segments` for what that means for late events.
         """
         with caching() as cache:
             newer = cache(build_segments(events).select(*schemas.SEGMENT_COLUMNS))
-            touched = Lookup(newer.where(F.col("segment_no") == 1).select("session_id"), "session_id")
-            older = cache(touched.attach(self.read(), "left_semi"))
-            self.table.replace(older, combine_segments(older, newer), SEGMENT_KEY)
-
-
-def _anchors(stored: DataFrame) -> DataFrame:
-    """Per session, the first event of its last segment before `since_ms`, or nulls if it has none.
-
-    `kept_count` is the number of segments before that one.
-    """
-    segment = F.struct("segment_no", "user_id", "activity_type", "start_ms")
-    anchor = F.max(F.when(F.col("start_ms") < F.col("since_ms"), segment))
-    return stored.groupBy("session_id").agg(
-        anchor["user_id"].alias("user_id"),
-        anchor["activity_type"].alias("activity_type"),
-        anchor["start_ms"].alias("ts_ms"),
-        F.coalesce(anchor["segment_no"] - 1, F.lit(0)).alias("kept_count"),
+            touched = Lookup(newer.where("segment_no = 1").select("session_id"), "session_id")
+            older = cache(touched.attach(self.table.read(), "left_semi"))
+            self.table.replace(older, _without_events(combine_segments(older, newer)))
+
+
+def _without_events(segments: DataFrame) -> DataFrame:
+    """Give segments a `first_seq` that keeps their order and precedes that of any event."""
+    return segments.withColumn("first_seq", F.col("segment_no") + _BEFORE_ANY_SEQ)
+
+
+def _continued_segments(tails: DataFrame) -> DataFrame:
+    """The segments of sessions' tails, numbered on from `kept_count`. No session ends earlier."""
+    stored = {"kept_count": group_max("kept_count"), "stored_end_ms": group_max("end_ms")}
+    segments = linked_segments(tails, over_events=stored)
+    last_end_ms = F.when(F.col("next_activity").isNull(), F.col("stored_end_ms"))
+    return segments.withColumns(
+        {
+            "segment_no": F.col("segment_no") + F.coalesce("kept_count", F.lit(0)),
+            "end_ms": F.greatest("end_ms", last_end_ms),
+        }
     )

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwelltrace import schemas
-from dwelltrace.operators.sessions import combine_states, session_states
+from dwelltrace.operators.sessions import combine_states, summarize_sessions
 from dwelltrace.plans.scratch import caching
-from dwelltrace.plans.skew import Lookup
 from dwelltrace.rules import DEFAULT_RULES, ENDED, SessionRules
+from dwelltrace.tables.arrivals import Arrivals
 from dwelltrace.tables.warehouse import Warehouse
 
 _SCHEMA = (
@@ -27,13 +27,17 @@ class SessionsTable:
     """
 
     def __init__(self, warehouse: Warehouse, rules: SessionRules = DEFAULT_RULES) -> None:
-        self.table = warehouse.table("sessions", _SCHEMA, time="end_ms", key="session_id")
+        self.table = warehouse.table("sessions", _SCHEMA, key=["session_id"], time="end_ms")
         self.rules = rules
 
     def read(self, *extra_columns: str) -> DataFrame:
         """The published columns, and any others such as `event_count`."""
         return self.table.read().select(*schemas.SESSION_COLUMNS, *extra_columns)
 
+    def rebuild(self, events: DataFrame, clock_ms: int) -> None:
+        """Start over from the sessions of `events`, with their status at `clock_ms`."""
+        self.replace_all(summarize_sessions(events, clock_ms, self.rules))
+
     def replace_all(self, sessions: DataFrame) -> None:
         """Start over from finished session rows. Any event absorbed later is newer than they are.
 
@@ -49,24 +53,28 @@ class SessionsTable:
         }
         self.table.replace_all(sessions.withColumns(state))
 
-    def absorb(self, events: DataFrame, clock_ms: int, refresh_id: str) -> None:
-        """Insert, widen or reopen the sessions of `events`, and end all that are idle by now.
+    def absorb(self, arrivals: Arrivals, clock_ms: int, refresh_id: str) -> None:
+        """Insert, widen or reopen the sessions of `arrivals`, and end all that are idle by now.
 
         `refresh_id` names this set of events. A call that is repeated under the same name, as
         after a failure, counts none of them twice.
         """
+        has_events = F.col("since_ms").isNotNull()
         with caching() as cache:
-            arrivals = cache(session_states(events, self.rules))
-            touched = Lookup(arrivals.select("session_id", F.lit(True).alias("touched")), "session_id")
-            has_events = F.col("touched").isNotNull()
-            expires = (F.col("status") != ENDED) & self.rules.is_idle(clock_ms)
-            outdated = cache(touched.attach(self.table.read(), "left").where(has_events | expires))
+            stored = arrivals.sessions.attach(self.table.read(), "left")
+            outdated = cache(stored.where(has_events | self.rules.expires(clock_ms)))
 
-            absorbed_before = outdated.where(F.col("refresh_id") == refresh_id)
-            pending = arrivals.join(absorbed_before, "session_id", "left_anti")
-            merged = combine_states(
-                outdated.where(has_events).unionByName(pending, allowMissingColumns=True)
-            ).withColumns({"status": self.rules.status(clock_ms), "refresh_id": F.lit(refresh_id)})
+            # A session has two rows here at most: the stored state and that of its arrivals.
+            is_absorbed = F.col("refresh_id").eqNullSafe(refresh_id)
+            was_absorbed = F.max(is_absorbed).over(Window.partitionBy("session_id"))
+            states = (
+                outdated.where(has_events)
+                .unionByName(arrivals.states, allowMissingColumns=True)
+                .withColumn("counts", is_absorbed | ~was_absorbed)
+            )
+            merged = combine_states(states.where("counts")).withColumns(
+                {"status": self.rules.status(clock_ms), "refresh_id": F.lit(refresh_id)}
+            )
             expired = outdated.where(~has_events).withColumn("status", F.lit(ENDED))
             fresh = merged.unionByName(expired, allowMissingColumns=True)
-            self.table.replace(outdated, fresh, ["session_id"])
+            self.table.replace(outdated, fresh)

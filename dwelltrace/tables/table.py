@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +28,10 @@ class Table:
         name: The name under which it can be queried.
         location: Its folder. Partitions found there become part of it.
         schema: Its columns, without the partition columns.
+        key: The columns that identify a row; null equals null in them.
         partitioning: Each partition column with the never-null number or date that fills it.
         sort_by: The order of rows within a file, which lets readers skip row groups.
+        compact_after: After how many appends to a partition its files are merged, if ever.
     """
 
     def __init__(
@@ -37,23 +40,34 @@ class Table:
         name: str,
         location: str,
         schema: str,
+        key: Sequence[str],
         partitioning: Mapping[str, Column],
         sort_by: Sequence[str] = (),
+        compact_after: int | None = None,
     ) -> None:
         self.spark = spark
         self.name = name
         self.location = SharedPath(spark, location)
+        self.key = list(key)
+        layout = spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>")))
+        self.columns = layout.columns
+        self._schema = layout.schema
+        self._stored_schema = layout.withColumns(dict(partitioning)).schema.toNullable()
         self._partitioning = dict(partitioning)
+        self._partition_name = F.concat_ws(
+            "/", *(F.concat(F.lit(f"{column}="), column) for column in partitioning)
+        )
         self._sort_by = list(sort_by)
-        layout = spark.range(0).select(F.inline(F.from_json(F.lit(""), f"ARRAY<STRUCT<{schema}>>")))
-        self.columns = layout.columns
-        self._schema = layout.withColumns(self._partitioning).schema
+        self._compact_after = compact_after
+        self._appends: Counter[str] = Counter()
         self._staging = self.location / "_staging"
-        self._open()
+        self._may_be_torn = True
+        self._register()
+        self._finish_interrupted_exchange()
 
     def read(self) -> DataFrame:
         """The current rows, by the table's name."""
-        return self.spark.table(self.name).select(*self.columns)
+        return self._relation().select(*self.columns)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The current rows of only those partitions that `rows` would belong to."""
@@ -61,37 +75,42 @@ class Table:
 
     def partitions(self) -> set[str]:
         """The table's partitions, each as `column=value/…`."""
+        self._finish_interrupted_exchange()
         return {row[0] for row in self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()}
 
-    def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Append the rows whose `key` is not stored yet, so that repeating the call adds nothing.
+    def insert_missing(self, rows: DataFrame) -> DataFrame:
+        """Append the distinct rows whose key is not stored yet; a repeated call adds nothing.
 
         Rows of equal key must belong to the same partition. Only the partitions of `rows`, and in
-        them only the range of the first key column, are searched.
+        them only the range of the first key column, are searched. Returns what that part of the
+        table holds afterwards.
         """
-        if self.partitions():
-            partitions, low, high = (
-                rows.withColumns(self._partitioning)
-                .agg(F.collect_set(self._partition_name()), F.min(key[0]), F.max(key[0]))
-                .first()
-            )
-            if not partitions:
-                return
-            stored = self._read_partitions(partitions).where(F.col(key[0]).between(low, high))
-            rows = _without(rows, stored, key)
-        self._insert(rows, overwrite=False)
-
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert `rows` in place of stored ones of equal `key`, which must share their partition."""
-        with caching() as cache:
-            cache(rows)
-            self._exchange(rows, rows, key)
-
-    def replace(self, outdated: DataFrame, fresh: DataFrame, key: Sequence[str]) -> None:
-        """Remove the stored rows `outdated`, each identified by `key`, and insert `fresh`."""
-        with caching() as cache:
-            outdated, fresh = (cache(rows.select(*self.columns)) for rows in (outdated, fresh))
-            self._exchange(outdated, fresh, key)
+        rows, lead = rows.select(*self.columns), F.col(self.key[0])
+        partitions, low, high = (
+            rows.withColumns(self._partitioning)
+            .agg(F.collect_set(self._partition_name), F.min(lead), F.max(lead))
+            .first()
+        )
+        if partitions:
+            missing = rows.distinct()
+            if self.partitions().intersection(partitions):
+                stored = self._read_partitions(partitions).where(lead.between(low, high))
+                missing = self._without(missing, stored)
+            self._insert(missing, overwrite=False)
+            self._compact_if_due(partitions)
+        return self._read_partitions(partitions).where(lead.between(low, high))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Put `rows` in place of the stored ones of equal key, which must share their partition."""
+        self._exchange(None, rows)
+
+    def replace(self, outdated: DataFrame, fresh: DataFrame) -> None:
+        """Remove the stored rows `outdated`, which should be cached, and insert `fresh`."""
+        self._exchange(outdated, fresh)
+
+    def delete(self, outdated: DataFrame) -> None:
+        """Remove the stored rows `outdated`, which should be cached."""
+        self._exchange(outdated, outdated.limit(0))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
@@ -100,23 +119,28 @@ class Table:
         else:
             self._insert(rows, overwrite=False)
 
-    def _open(self) -> None:
+    def _register(self) -> None:
         if self.spark.catalog.tableExists(self.name):
             self._check_definition()
         else:
             self.location.make_folder()
             self._sql(
-                f"CREATE EXTERNAL TABLE IF NOT EXISTS IDENTIFIER(:name) "
-                f"({self._schema.toNullable().toDDL()}) USING parquet "
+                "CREATE EXTERNAL TABLE IF NOT EXISTS IDENTIFIER(:name) "
+                f"({self._stored_schema.toDDL()}) USING parquet "
                 f"OPTIONS ({_OVERWRITE_MODE} 'dynamic') "
                 f"PARTITIONED BY ({', '.join(self._partitioning)}) LOCATION :location",
                 location=str(self.location),
             )
         if self.location.names():
             self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
-        for name in self._staging.names():
-            if (self._staging / name / _READY).exists():
-                self._publish(self._staging / name)
+        # Hadoop would commit the files of an application that died along with those of the next
+        # write, unless that write has another attempt number.
+        if attempts := (self.location / "_temporary").names():
+            self._sql(
+                "ALTER TABLE IDENTIFIER(:name) SET SERDEPROPERTIES "
+                f"('mapreduce.job.application.attempt.id' = '{max(map(int, attempts)) + 1}')"
+            )
+            self.spark.catalog.refreshTable(self.name)
 
     def _check_definition(self) -> None:
         """Refuse a table of the same name that writing to would damage."""
@@ -125,39 +149,58 @@ class Table:
             str(SharedPath(self.spark, found.get("location", "."))) != str(self.location)
             or found.get("storage_properties", {}).get(_OVERWRITE_MODE) != "dynamic"
             or found.get("partition_columns") != list(self._partitioning)
-            or [column["name"] for column in found["columns"]] != self._schema.names
+            or [column["name"] for column in found["columns"]] != self._stored_schema.names
         ):
             raise ValueError(f"table {self.name} exists with another location or definition")
 
-    def _exchange(self, outdated: DataFrame, fresh: DataFrame, key: Sequence[str]) -> None:
+    def _exchange(self, outdated: DataFrame | None, fresh: DataFrame) -> None:
         stored = self.partitions()
         if not stored:
             self._insert(fresh, overwrite=False)
             return
-        name = self._partition_name()
-        touched, filled = (
-            outdated.select(*self.columns, F.lit(False).alias("_is_fresh"))
-            .union(fresh.select(*self.columns, F.lit(True)))
-            .withColumns(self._partitioning)
-            .agg(F.collect_set(name), F.collect_set(F.when(F.col("_is_fresh"), name)))
-            .first()
-        )
-        if stored.intersection(touched):
-            kept = _without(self._read_partitions(touched), outdated, key)
-            self._rewrite(kept.union(fresh.select(*self.columns)), set(touched) - set(filled))
-        elif filled:
-            self._insert(fresh, overwrite=False)
+        with caching() as cache:
+            fresh = cache(fresh.select(*self.columns))
+            outdated = fresh if outdated is None else outdated.select(*self.columns)
+            name = self._partition_name
+            touched, filled = (
+                outdated.withColumn("_is_fresh", F.lit(False))
+                .union(fresh.withColumn("_is_fresh", F.lit(True)))
+                .withColumns(self._partitioning)
+                .agg(F.collect_set(name), F.collect_set(F.when(F.col("_is_fresh"), name)))
+                .first()
+            )
+            if stored.intersection(touched):
+                kept = self._without(self._read_partitions(touched), outdated)
+                self._rewrite(kept.union(fresh), may_empty=set(touched) - set(filled))
+            elif filled:
+                self._insert(fresh, overwrite=False)
+
+    def _compact_if_due(self, appended_to: Sequence[str]) -> None:
+        if self._compact_after is None:
+            return
+        self._appends.update(appended_to)
+        if due := [name for name in appended_to if self._appends[name] % self._compact_after == 0]:
+            self._rewrite(self._read_partitions(due), may_empty=set())
 
     def _rewrite(self, rows: DataFrame, may_empty: set[str]) -> None:
         """Replace the partitions of `rows`, and clear those of `may_empty` that get no row."""
         work = self._staging.new_work_folder(unique_name("rewrite"))
         rows.select(*self.columns).write.parquet(str(work / "rows"))
+        self._may_be_torn = True
         (work / _READY).write_text(json.dumps(sorted(may_empty)))
         self._publish(work)
+        self._may_be_torn = False
         work.discard()
 
+    def _finish_interrupted_exchange(self) -> None:
+        if self._may_be_torn:
+            for name in self._staging.names():
+                if (self._staging / name / _READY).exists():
+                    self._publish(self._staging / name)
+            self._may_be_torn = False
+
     def _publish(self, work: SharedPath) -> None:
-        rows = self.spark.read.schema(self.read().schema).parquet(str(work / "rows"))
+        rows = self.spark.read.schema(self._schema).parquet(str(work / "rows"))
         self._insert(rows, overwrite=True)
         if may_empty := set(json.loads((work / _READY).read_text())):
             for partition in sorted(may_empty - self._partitions_of(rows)):
@@ -167,8 +210,7 @@ class Table:
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         """Write each value under its own column name, splitting large partitions over tasks."""
         (
-            rows.withColumns(self._partitioning)
-            .select(*self._schema.names)
+            rows.select(*self.columns, *(c.alias(name) for name, c in self._partitioning.items()))
             .hint("rebalance", *self._partitioning)
             .sortWithinPartitions(*self._partitioning, *self._sort_by)
             .write.insertInto(self.name, overwrite=overwrite)
@@ -180,23 +222,22 @@ class Table:
         self._sql(f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) SELECT {nulls} LIMIT 0")
         self._sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({spec})")
 
-    def _partition_name(self) -> Column:
-        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._partitioning))
+    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        other_keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in self.key))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in self.key]
+        return rows.join(other_keys, same_key, "left_anti")
 
     def _partitions_of(self, rows: DataFrame) -> set[str]:
         placed = rows.withColumns(self._partitioning)
-        return set(placed.agg(F.collect_set(self._partition_name())).first()[0])
+        return set(placed.agg(F.collect_set(self._partition_name)).first()[0])
 
     def _read_partitions(self, partitions: Iterable[str]) -> DataFrame:
-        wanted = self._partition_name().isin(sorted(partitions))
-        return self.spark.table(self.name).where(wanted).select(*self.columns)
+        wanted = self._partition_name.isin(sorted(partitions))
+        return self._relation().where(wanted).select(*self.columns)
+
+    def _relation(self) -> DataFrame:
+        self._finish_interrupted_exchange()
+        return self.spark.table(self.name)
 
     def _sql(self, statement: str, **values: str) -> DataFrame:
         return self.spark.sql(statement, args={"name": self.name, **values})
-
-
-def _without(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key, in which null equals null, is not among those of `others`."""
-    other_keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key]
-    return rows.join(other_keys, same_key, "left_anti")

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dwelltrace import schemas
 from dwelltrace.operators.timelines import nest_timelines
 from dwelltrace.plans.scratch import caching
-from dwelltrace.plans.skew import Lookup
 from dwelltrace.rules import DEFAULT_RULES, ENDED, SessionRules
+from dwelltrace.tables.arrivals import Arrivals
 from dwelltrace.tables.warehouse import Warehouse
 
 
@@ -16,7 +17,7 @@ class TimelinesTable:
     """A nested copy of the sessions and segments tables, for readers of whole sessions."""
 
     def __init__(self, warehouse: Warehouse, rules: SessionRules = DEFAULT_RULES) -> None:
-        self.table = warehouse.table("timelines", schemas.TIMELINE, time="end_ms", key="session_id")
+        self.table = warehouse.table("timelines", schemas.TIMELINE, ["session_id"], time="end_ms")
         self.rules = rules
 
     def read(self) -> DataFrame:
@@ -24,15 +25,16 @@ class TimelinesTable:
         return self.table.read()
 
     def follow(
-        self, sessions: DataFrame, segments: DataFrame, arrivals: DataFrame, clock_ms: int
+        self, arrivals: Arrivals, sessions: DataFrame, segments: DataFrame, clock_ms: int
     ) -> None:
-        """Nest anew the sessions that `arrivals` touched or that have fallen idle by now."""
-        stored = self.read()
-        expiring = stored.where((stored["status"] != ENDED) & self.rules.is_idle(clock_ms))
+        """Nest the sessions of `arrivals` anew, and end the timelines that are idle by now."""
+        touched, has_events = arrivals.sessions, F.col("since_ms").isNotNull()
         with caching() as cache:
-            ids = cache(arrivals.select("session_id").union(expiring.select("session_id")).distinct())
-            changed = Lookup(ids, "session_id")
-            fresh = nest_timelines(
-                changed.attach(sessions, "left_semi"), changed.attach(segments, "left_semi")
+            stored = touched.attach(self.read(), "left")
+            outdated = cache(stored.where(has_events | self.rules.expires(clock_ms)))
+            nested = nest_timelines(
+                touched.attach(sessions, "left_semi"), touched.attach(segments, "left_semi")
             )
-            self.table.replace(changed.attach(stored, "left_semi"), fresh, ["session_id"])
+            expired = outdated.where(~has_events).withColumn("status", F.lit(ENDED))
+            fresh = nested.unionByName(expired.drop("since_ms"))
+            self.table.replace(outdated, fresh)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
@@ -15,6 +15,7 @@ from dwelltrace.tables.table import Table
 # Times before 2000 or after 2099 come from broken clocks. They share the first and the last
 # period, so that a faulty producer cannot create partitions without end.
 _PLAUSIBLE_MS = (946_684_800_000, 4_102_444_800_000)
+_APPENDS_PER_COMPACTION = 200
 
 
 @dataclass(frozen=True)
@@ -50,14 +51,18 @@ class Warehouse:
         """The folder of a table, or of anything else that is kept with the tables."""
         return self.locations.get(name) or f"{self.root.rstrip('/')}/{name}"
 
-    def table(self, name: str, schema: str, time: str, key: str) -> Table:
-        """Open a table partitioned by the period of the column `time` and the bucket of `key`."""
+    def table(
+        self, name: str, schema: str, key: Sequence[str], time: str, bucket_by: str = "session_id"
+    ) -> Table:
+        """Open a table partitioned by the period of the column `time`, and by bucket."""
         partitioning = {"period_ms": floor_to(clamp(time, *_PLAUSIBLE_MS), self.period_ms)}
         if self.buckets > 1:
-            partitioning["bucket"] = F.pmod(F.xxhash64(key), F.lit(self.buckets))
-        return Table(self.spark, self.prefix + name, self.path(name), schema, partitioning, [time])
+            partitioning["bucket"] = F.pmod(F.xxhash64(bucket_by), F.lit(self.buckets))
+        return self._open(name, schema, key, partitioning, [time], _APPENDS_PER_COMPACTION)
 
-    def dated_table(self, name: str, schema: str, time: str, day: str) -> Table:
-        """Open an archive partitioned by `day`, the UTC date of the column `time`."""
-        partitioning = {day: utc_day(time)}
-        return Table(self.spark, self.prefix + name, self.path(name), schema, partitioning, [time])
+    def dated_table(self, name: str, schema: str, key: Sequence[str], time: str, day: str) -> Table:
+        """Open an archive split by `day`, the UTC date of `time`. Its files are never merged."""
+        return self._open(name, schema, key, {day: utc_day(time)}, [time])
+
+    def _open(self, name: str, *definition) -> Table:
+        return Table(self.spark, self.prefix + name, self.path(name), *definition)
