@@ -67,8 +67,8 @@ def _track(args: Namespace) -> None:
 def _ingest(args: Namespace) -> None:
     """Land a message stream in the event archive and in quarantine."""
     warehouse = _warehouse(args)
-    job = MessageIngest(warehouse, _rules(args))
-    job.start(_messages(args), _schedule(args, warehouse, "ingest"), args.topics).awaitTermination()
+    job = MessageIngest(warehouse, args.topics, _rules(args))
+    job.start(_messages(args), _schedule(args, warehouse, "ingest")).awaitTermination()
 
 
 def _watch(args: Namespace) -> None:

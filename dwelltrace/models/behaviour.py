@@ -37,12 +37,13 @@ def cluster_sessions(events: DataFrame, clusters: int = 6, activities: int = 10)
     clustered = with_cluster(sessions, "session_id", clusters, tries=2, maxIter=40, tol=1e-3)
 
     axes = range(len(shares))
-    means = clustered.groupBy("cluster_no").agg(
-        F.array(*(F.avg(F.col("mix")[axis]) for axis in axes)).alias("mean")
-    )
+    # Decimals add up the same in any order, which keeps the distances equal from run to run.
+    mean = F.array(*(F.avg(F.col("mix")[axis].cast("decimal(18, 17)")) for axis in axes))
+    means = clustered.groupBy("cluster_no").agg(mean.cast("array<double>").alias("mean"))
     squares = ((F.col("mix")[axis] - F.col("mean")[axis]) ** 2 for axis in axes)
+    distance = F.sqrt(sum(squares, F.lit(0)))
     return clustered.join(F.broadcast(means), "cluster_no").select(
-        "session_id", "event_count", "cluster_no", F.sqrt(sum(squares, F.lit(0))).alias("distance")
+        "session_id", "event_count", "cluster_no", distance.alias("distance")
     )
 
 

@@ -49,7 +49,7 @@ class CheckoutOutcomes:
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of events."""
         steps = events.where(F.col("activity_type").isin(self.checkout, self.purchase))
-        return schedule.start(keep_ticking(steps, schedule, self.clock_ms), self._refresh)
+        return schedule.start(keep_ticking(steps, self.clock_ms), self._refresh)
 
     def _refresh(self, steps: DataFrame, _refresh_id: str) -> None:
         """Judge anew the checkouts that `steps` add or may complete, and those that are overdue."""

@@ -11,17 +11,19 @@ import time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.streaming.schedule import Schedule
-
 
 def now_ms(clock_ms: int | None = None) -> int:
     """The fixed time `clock_ms` or, without one, the wall clock."""
     return time.time_ns() // 1_000_000 if clock_ms is None else clock_ms
 
 
-def keep_ticking(events: DataFrame, schedule: Schedule, clock_ms: int | None) -> DataFrame:
-    """Make a job that follows the wall clock refresh at every interval, with or without events."""
-    if clock_ms is not None or schedule.interval_ms is None:
+def keep_ticking(events: DataFrame, clock_ms: int | None) -> DataFrame:
+    """Make a job that follows the wall clock refresh at every interval, with or without events.
+
+    The ticks are a second source, so a checkpoint serves either such a job or one with a fixed
+    `clock_ms`, not both.
+    """
+    if clock_ms is not None:
         return events
     ticks = events.sparkSession.readStream.format("rate-micro-batch").load(rowsPerBatch=1)
     return events.unionByName(ticks.select(), allowMissingColumns=True)

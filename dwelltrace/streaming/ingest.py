@@ -25,7 +25,13 @@ class MessageIngest:
     earlier copy however old it is. The job needs no state for that.
     """
 
-    def __init__(self, warehouse: Warehouse, rules: SessionRules = DEFAULT_RULES) -> None:
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        topics: Sequence[str] | None = None,
+        rules: SessionRules = DEFAULT_RULES,
+    ) -> None:
+        self.topics = topics
         self.rules = rules
         self.archive, self.quarantine = (
             warehouse.dated_table(name, schema, key=["seq"], time="received_ms", day="arrival_day")
@@ -35,11 +41,9 @@ class MessageIngest:
             )
         )
 
-    def start(
-        self, messages: DataFrame, schedule: Schedule, topics: Sequence[str] | None = None
-    ) -> StreamingQuery:
-        """Follow the given topics of a stream of raw messages."""
-        return schedule.start(validate_messages(subscribe(messages, topics)), self._land)
+    def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:
+        """Follow the job's topics, by default all, in a stream of raw messages."""
+        return schedule.start(validate_messages(subscribe(messages, self.topics)), self._land)
 
     def _land(self, validated: DataFrame, _refresh_id: str) -> None:
         events = accepted_events(validated, self.rules, keep=["topic"])

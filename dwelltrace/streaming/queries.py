@@ -70,7 +70,7 @@ def stream_sessions_table(
 
 def stream_segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of all segments current from raw messages, sorting late ones into place."""
-    tracker = SessionTracker(Warehouse.scratch(spark), ["segments"])
+    tracker = SessionTracker(Warehouse.scratch(spark), ["segments"], clock_ms=MESSAGES_CLOCK_MS)
     messages = replay(dataset.messages(spark, data_dir))
     tracker.start_on_messages(messages, _to_the_end(spark)).awaitTermination()
     return tracker.segments.read()
@@ -137,9 +137,9 @@ def stream_ingest(
     spark: SparkSession, data_dir: str, topics: Sequence[str] = ("web", "app")
 ) -> DataFrame:
     """Land the subscribed topics in the archive and in quarantine, and count them by the hour."""
-    job = MessageIngest(Warehouse.scratch(spark))
+    job = MessageIngest(Warehouse.scratch(spark), topics)
     messages = replay(dataset.messages(spark, data_dir))
-    job.start(messages, _to_the_end(spark), topics).awaitTermination()
+    job.start(messages, _to_the_end(spark)).awaitTermination()
     return job.hourly_counts()
 
 
@@ -163,8 +163,7 @@ def stream_retire_sessions(
     arrived = closed_at(dataset.events(spark, data_dir), clock_ms)
     job.start(replay(arrived, order=["received_ms", "seq"]), schedule).awaitTermination()
     job.publish_open(schedule)
-    retired = job.retired.read().withColumn("retired", F.lit(True))
-    return retired.unionByName(job.open.read().withColumn("retired", F.lit(False)))
+    return job.all_records()
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

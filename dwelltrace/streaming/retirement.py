@@ -69,3 +69,8 @@ class SessionRetirement:
         state = self.open.spark.read.format("statestore").load(schedule.checkpoint)
         records = state.select(F.col("value").cast(_STATE)).select("value.*")
         self.open.replace_all(without_ticks(records))
+
+    def all_records(self) -> DataFrame:
+        """The retired records and the published open ones, told apart by `retired`."""
+        retired = self.retired.read().withColumn("retired", F.lit(True))
+        return retired.unionByName(self.open.read().withColumn("retired", F.lit(False)))

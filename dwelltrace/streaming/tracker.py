@@ -87,7 +87,7 @@ class SessionTracker:
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of decoded events."""
-        return schedule.start(keep_ticking(events, schedule, self.clock_ms), self.refresh)
+        return schedule.start(keep_ticking(events, self.clock_ms), self.refresh)
 
     def start_on_messages(
         self, messages: DataFrame, schedule: Schedule, topics: Sequence[str] | None = None

@@ -91,14 +91,15 @@ class Table:
             .agg(F.collect_set(self._partition_name), F.min(lead), F.max(lead))
             .first()
         )
+        in_range = lead.between(low, high) | lead.isNull()
         if partitions:
             missing = rows.distinct()
             if self.partitions().intersection(partitions):
-                stored = self._read_partitions(partitions).where(lead.between(low, high))
+                stored = self._read_partitions(partitions).where(in_range)
                 missing = self._without(missing, stored)
             self._insert(missing, overwrite=False)
             self._compact_if_due(partitions)
-        return self._read_partitions(partitions).where(lead.between(low, high))
+        return self._read_partitions(partitions).where(in_range)
 
     def upsert(self, rows: DataFrame) -> None:
         """Put `rows` in place of the stored ones of equal key, which must share their partition."""

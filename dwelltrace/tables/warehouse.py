@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -10,12 +11,14 @@ from pyspark.sql import functions as F
 
 from dwelltrace.functions.epoch import DAY_MS, clamp, floor_to, utc_day
 from dwelltrace.plans.scratch import shared_folder, unique_name
+from dwelltrace.sources.files import SharedPath
 from dwelltrace.tables.table import Table
 
 # Times before 2000 or after 2099 come from broken clocks. They share the first and the last
 # period, so that a faulty producer cannot create partitions without end.
 _PLAUSIBLE_MS = (946_684_800_000, 4_102_444_800_000)
-_APPENDS_PER_COMPACTION = 200
+# The years 1600 to 9999, whose dates every catalog can hold.
+_DATABLE_MS = (-11_676_096_000_000, 253_402_300_799_999)
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,7 @@ class Warehouse:
         locations: Folders for the tables that should not lie under `root`, by name.
         period_ms: The span of time that one partition covers.
         buckets: Into how many partitions, by a hash of the key, each period is divided.
+        compact_after: After how many appends the small files of a partition are merged.
     """
 
     spark: SparkSession
@@ -40,6 +44,7 @@ class Warehouse:
     locations: Mapping[str, str] = field(default_factory=dict)
     period_ms: int = DAY_MS
     buckets: int = 1
+    compact_after: int = 200
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -55,14 +60,31 @@ class Warehouse:
         self, name: str, schema: str, key: Sequence[str], time: str, bucket_by: str = "session_id"
     ) -> Table:
         """Open a table partitioned by the period of the column `time`, and by bucket."""
+        self._pin_layout(name)
         partitioning = {"period_ms": floor_to(clamp(time, *_PLAUSIBLE_MS), self.period_ms)}
         if self.buckets > 1:
             partitioning["bucket"] = F.pmod(F.xxhash64(bucket_by), F.lit(self.buckets))
-        return self._open(name, schema, key, partitioning, [time], _APPENDS_PER_COMPACTION)
+        return Table(
+            self.spark,
+            self.prefix + name,
+            self.path(name),
+            schema,
+            key,
+            partitioning,
+            sort_by=[time],
+            compact_after=self.compact_after,
+        )
 
     def dated_table(self, name: str, schema: str, key: Sequence[str], time: str, day: str) -> Table:
         """Open an archive split by `day`, the UTC date of `time`. Its files are never merged."""
-        return self._open(name, schema, key, {day: utc_day(time)}, [time])
+        by_day = {day: utc_day(clamp(time, *_DATABLE_MS))}
+        return Table(self.spark, self.prefix + name, self.path(name), schema, key, by_day, [time])
 
-    def _open(self, name: str, *definition) -> Table:
-        return Table(self.spark, self.prefix + name, self.path(name), *definition)
+    def _pin_layout(self, name: str) -> None:
+        """Note the layout beside a new table. Under another one its rows would not be found."""
+        layout = {"period_ms": self.period_ms, "buckets": self.buckets}
+        note = SharedPath(self.spark, self.path(name)) / "_layout.json"
+        if not note.exists():
+            note.write_text(json.dumps(layout))
+        elif (stored := json.loads(note.read_text())) != layout:
+            raise ValueError(f"table {name} exists with another layout: {stored}")
