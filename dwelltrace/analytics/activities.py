@@ -49,8 +49,9 @@ def hourly_time(events: DataFrame) -> DataFrame:
     and last hour, and a running count tells how many segments cover the hours between in full.
     """
     hours = materialize(events.select(floor_div("ts_ms", HOUR_MS).alias("hour")).distinct())
-    places = materialize(OrderedGroups.of_distinct(hours, [], "hour").add(place=row_number()).rows)
-    changes = Lookup(places, "hour").attach(materialize(_hourly_changes(linked_segments(events))))
+    numbered = OrderedGroups.of_distinct(hours, [], "hour").add(place=row_number())
+    places = Lookup(numbered.rows, "hour")
+    changes = places.attach(materialize(_hourly_changes(linked_segments(events))))
     changes = (
         OrderedGroups.of_distinct(changes.drop("hour"), ["activity_type"], "place")
         .add(open_after=running_sum(F.col("opened") - F.col("closed")), next=following("place"))
@@ -65,7 +66,8 @@ def hourly_time(events: DataFrame) -> DataFrame:
 
     in_full = F.col("open_after") - at_change("opened")
     total_ms = in_full * HOUR_MS + at_change("partial_ms")
-    return covered.where(total_ms > 0).join(places, "place").select(
+    spent = covered.where(total_ms > 0).join(places.rows, "place")
+    return spent.select(
         (F.col("hour") * HOUR_MS).alias("hour_ms"),
         "activity_type",
         total_ms.alias("total_ms"),

@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.operators.segments import EVENT_ORDER, linked_segments
+from dwelltrace.operators.segments import EVENT_ORDER, linked_segments, starts_segment
 from dwelltrace.plans.ordered import group_sum, running_count
 from dwelltrace.plans.ranking import exact_percentiles, first_ranked
 from dwelltrace.plans.scratch import materialize
@@ -24,7 +24,7 @@ def common_journeys(events: DataFrame, count: int = 100, long_text: int = 100_00
     just that length for it to make the list. So the result is exact, yet the text of a huge
     session is not built only to be discarded.
     """
-    text_length = group_sum(F.length("activity_type") + len(_SEPARATOR))
+    text_length = group_sum(F.when(starts_segment(), F.length("activity_type") + len(_SEPARATOR)))
     is_short = F.col("text_length") <= long_text
     sessions = materialize(
         linked_segments(events, text_length=text_length)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwelltrace.functions.epoch import MINUTE_MS, SECOND_MS, floor_div, floor_to, utc_day
-from dwelltrace.operators.segments import in_session_order
-from dwelltrace.plans.ordered import OrderedGroups, group_sum, previous, running_sum
+from dwelltrace.operators.segments import with_previous_event
+from dwelltrace.plans.ordered import OrderedGroups, group_sum, running_sum
 from dwelltrace.plans.ranking import exact_percentiles
 from dwelltrace.plans.scratch import materialize
 from dwelltrace.rules import DEFAULT_RULES, ENDED, SessionRules
@@ -48,8 +48,7 @@ def most_engaged(
     """
     gap_ms = F.col("ts_ms") - F.col("previous_ms")
     sessions = (
-        in_session_order(events)
-        .add(previous_ms=previous("ts_ms"))
+        with_previous_event(events)
         .rows.groupBy("session_id")
         .agg(
             utc_day(F.min("ts_ms")).alias("start_day"),

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dwelltrace import catalog, schemas
 from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.maintenance.archive import SessionArchive
-from dwelltrace.maintenance.backfill import backfill
+from dwelltrace.maintenance.migration import implied_events
 from dwelltrace.operators.decode import decode_messages
+from dwelltrace.plans.scratch import materialize
 from dwelltrace.quality.audit import audit_tables
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.session import build_session
@@ -26,10 +27,9 @@ from dwelltrace.streaming.expiry import IdleExpiry
 from dwelltrace.streaming.ingest import MessageIngest
 from dwelltrace.streaming.retirement import SessionRetirement
 from dwelltrace.streaming.schedule import Schedule
-from dwelltrace.streaming.tracker import DEFAULT_TABLES, TABLES, SessionTracker
+from dwelltrace.streaming.tracker import SessionTracker
 from dwelltrace.streaming.windows import ActivityWindows
-from dwelltrace.tables.segments import SegmentsTable
-from dwelltrace.tables.sessions import SessionsTable
+from dwelltrace.tables.published import DEFAULT_TABLES, TABLES, PublishedTables
 from dwelltrace.tables.warehouse import Warehouse
 
 _EVENT_JOBS = {
@@ -58,7 +58,7 @@ def _track(args: Namespace) -> None:
         _rules(args),
         args.clock_ms,
         args.preview_rows,
-        archive=_events(args) if args.events else None,
+        args.drop_redeliveries,
     )
     schedule = _schedule(args, warehouse, "track")
     tracker.start_on_messages(_messages(args), schedule, args.topics).awaitTermination()
@@ -81,7 +81,17 @@ def _watch(args: Namespace) -> None:
 
 def _backfill(args: Namespace) -> None:
     """Rebuild the sessions and segments tables from archived events."""
-    backfill(_events(args), _warehouse(args), now_ms(args.clock_ms), _rules(args))
+    _seed(args, _read(args, args.events, schemas.EVENT))
+
+
+def _migrate(args: Namespace) -> None:
+    """Start the tables from an earlier job's sessions and segments, repairing their flaws."""
+    sessions = _read(args, args.sessions, schemas.SESSION)
+    _seed(args, materialize(implied_events(sessions, _read(args, args.segments, schemas.SEGMENT))))
+
+
+def _seed(args: Namespace, events: DataFrame) -> None:
+    SessionTracker(_warehouse(args), args.tables, _rules(args), args.clock_ms).seed(events)
 
 
 def _archive(args: Namespace) -> None:
@@ -94,8 +104,8 @@ def _archive(args: Namespace) -> None:
 
 def _audit(args: Namespace) -> int:
     """Count the flaws in the published tables; exit with status 1 if there are any."""
-    warehouse = _warehouse(args)
-    issues = audit_tables(SessionsTable(warehouse).read(), SegmentsTable(warehouse).read())
+    tables = PublishedTables(_warehouse(args))
+    issues = audit_tables(tables.sessions.read(), tables.segments.read())
     counts = sorted(issues.groupBy("issue").count().collect())
     for issue, sessions in counts:
         print(f"{issue}: {sessions}")
@@ -129,11 +139,11 @@ def _rules(args: Namespace) -> SessionRules:
 
 def _warehouse(args: Namespace) -> Warehouse:
     locations = dict(args.location or ())
-    return Warehouse(_spark(args), args.root, args.prefix, locations, args.period_ms, args.buckets)
+    return Warehouse(_spark(args), args.root, args.prefix, locations, args.period_ms)
 
 
-def _events(args: Namespace) -> DataFrame:
-    return _spark(args).read.schema(schemas.EVENT).parquet(args.events)
+def _read(args: Namespace, path: str, schema: str) -> DataFrame:
+    return _spark(args).read.schema(schema).parquet(path)
 
 
 def _messages(args: Namespace) -> DataFrame:
@@ -168,7 +178,9 @@ def _parser() -> ArgumentParser:
     streaming = (_stream_options, _table_options, _rule_options)
     track = command("track", _track, *streaming, _kept_tables_option)
     track.add_argument("--preview-rows", type=int, default=20, help="rows to print per refresh")
-    track.add_argument("--events", help="the archive that the tables were backfilled from")
+    track.add_argument(
+        "--drop-redeliveries", action="store_true", help="count a repeated message only once"
+    )
 
     command("ingest", _ingest, *streaming)
 
@@ -178,10 +190,15 @@ def _parser() -> ArgumentParser:
         "--disorder-ms", type=int, default=60_000, help="how far arrival times may run backwards"
     )
 
-    rebuild = command("backfill", _backfill, _table_options, _rule_options)
-    rebuild.add_argument("--events", required=True, help="Parquet file or folder of events")
+    maintenance = (_table_options, _rule_options, _kept_tables_option)
+    backfill = command("backfill", _backfill, *maintenance)
+    backfill.add_argument("--events", required=True, help="Parquet file or folder of events")
+
+    migrate = command("migrate", _migrate, *maintenance)
+    migrate.add_argument("--sessions", required=True, help="Parquet file or folder of sessions")
+    migrate.add_argument("--segments", required=True, help="Parquet file or folder of segments")
 
-    archive = command("archive", _archive, _table_options, _rule_options, _kept_tables_option)
+    archive = command("archive", _archive, *maintenance)
     archive.add_argument(
         "--retention-ms", type=int, default=DAY_MS, help="idle time after which a session moves"
     )
@@ -215,7 +232,6 @@ def _table_options(parser: ArgumentParser) -> None:
     add("--location", nargs=2, action="append", metavar=("TABLE", "FOLDER"), help="repeatable")
     add("--prefix", default="", help="put before each table's name in the catalog")
     add("--period-ms", type=int, default=DAY_MS, help="the time that one partition covers")
-    add("--buckets", type=int, default=1, help="partitions per period")
 
 
 def _rule_options(parser: ArgumentParser) -> None:

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import functions as F
 
 from dwelltrace import schemas
 from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.plans.concurrency import side_by_side
-from dwelltrace.plans.scratch import materialize
 from dwelltrace.plans.skew import Lookup
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.tables.segments import SEGMENT_KEY, SegmentsTable
@@ -50,20 +50,22 @@ class SessionArchive:
         Segments without a session row stay live. The moved sessions' rows in the tables
         `forget_in`, such as a tracker's journal, are deleted.
         """
+        live = self.sessions.table
         is_due = F.col("end_ms") < clock_ms - retention_ms
-        stored = self.sessions.table.read()
-        outdated = materialize(stored.where(is_due | self.rules.expires(clock_ms)))
-        ended = outdated.withColumn("status", self.rules.expired_status(clock_ms))
-
-        due = ended.where(is_due)
-        ends = Lookup(due.selectExpr("session_id", "end_ms AS session_end_ms"), "session_id")
-        moving = materialize(ends.attach(self.segments.table.read()))
+        status = self.rules.expired_status(clock_ms)
+        outdated = Lookup(
+            self.sessions.read("event_count").where(is_due | self.rules.expires(clock_ms)),
+            "session_id",
+            periods=F.collect_set(live.partitioning.of("end_ms")),
+        )
+        due = outdated.rows.where(is_due).withColumn("status", status)
+        ends = outdated.narrowed(due.selectExpr("session_id", "end_ms AS session_end_ms"))
         side_by_side(
-            due.sparkSession,
+            live.spark,
             lambda: self.archived_sessions.insert_missing(due),
-            lambda: self.archived_segments.insert_missing(moving),
+            lambda: self.archived_segments.insert_missing(ends.attach(self.segments.read())),
         )
-        for table in forget_in:
-            table.delete(materialize(ends.attach(table.read(), "left_semi")))
-        self.segments.table.delete(moving)
-        self.sessions.table.replace(outdated, ended.where(~is_due))
+        deletions = (partial(table.delete, ends) for table in (self.segments.table, *forget_in))
+        side_by_side(live.spark, *deletions)
+        periods = outdated.totals["periods"]
+        live.overwrite(periods, live.read(periods).where(~is_due).withColumn("status", status))

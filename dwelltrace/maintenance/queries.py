@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from dwelltrace.functions.epoch import SECOND_MS, WEEK_MS, utc_day
 from dwelltrace.maintenance.archive import SessionArchive
-from dwelltrace.maintenance.backfill import backfill
+from dwelltrace.maintenance.migration import implied_events
 from dwelltrace.maintenance.preview import preview_table, register_files
 from dwelltrace.operators.history import session_versions, sessions_as_of
 from dwelltrace.operators.timelines import repair_timelines
@@ -21,7 +21,7 @@ from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.schemas import SEGMENT, SEGMENT_COLUMNS, SESSION, SESSION_COLUMNS
 from dwelltrace.sources import dataset
 from dwelltrace.sources.dataset import EVENTS_CLOCK_MS, SNAPSHOT_CLOCK_MS, TIMELINES_CLOCK_MS
-from dwelltrace.tables.arrivals import arrivals_of
+from dwelltrace.tables.published import PublishedTables
 from dwelltrace.tables.segments import SEGMENT_KEY, SegmentsTable
 from dwelltrace.tables.sessions import SessionsTable
 from dwelltrace.tables.warehouse import Warehouse
@@ -37,10 +37,27 @@ def backfill_session_tables(
     rules: SessionRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Rebuild both published tables from the archive; return each session with segment totals."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    sessions, segments = backfill(dataset.events(spark, data_dir), warehouse, clock_ms, rules)
+    tables = PublishedTables(warehouse or Warehouse.scratch(spark), rules=rules)
+    tables.rebuild(dataset.events(spark, data_dir), clock_ms)
+    return _sessions_with_segment_totals(tables)
+
+
+def migrate_stored_tables(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    clock_ms: int = SNAPSHOT_CLOCK_MS,
+) -> DataFrame:
+    """Publish sound tables from the flawed stored ones; return each session with segment totals."""
+    tables = PublishedTables(warehouse or Warehouse.scratch(spark))
+    stored = dataset.stored_sessions(spark, data_dir), dataset.stored_segments(spark, data_dir)
+    tables.rebuild(materialize(implied_events(*stored)), clock_ms)
+    return _sessions_with_segment_totals(tables)
+
+
+def _sessions_with_segment_totals(tables: PublishedTables) -> DataFrame:
     totals = (
-        segments.read()
+        tables.segments.read()
         .groupBy("session_id")
         .agg(
             F.count("*").alias("segment_count"),
@@ -49,7 +66,7 @@ def backfill_session_tables(
             F.sum(F.col("end_ms") - F.col("start_ms")).alias("segment_ms"),
         )
     )
-    return sessions.read().join(totals, "session_id")
+    return tables.sessions.read().join(totals, "session_id")
 
 
 def snapshot_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
@@ -86,15 +103,15 @@ def merge_sessions(
     stored = dataset.stored_sessions(spark, data_dir)
     sessions = SessionsTable(Warehouse.scratch(spark))
     sessions.replace_all(stored)
-    with arrivals_of(dataset.events(spark, data_dir)) as arrivals:
-        sessions.absorb(arrivals, clock_ms, refresh_id=f"archive until {clock_ms}")
+    events = dataset.events(spark, data_dir)
+    sessions.absorb(sessions.changes(events, clock_ms, refresh_id=f"archive until {clock_ms}"))
     origin = (
-        F.when(F.col("refresh_id").isNull(), "stored")
+        F.when(F.col("event_count") == 0, "stored")
         .when(F.col("was_stored"), "both")
         .otherwise("new")
     )
     return (
-        sessions.read("refresh_id")
+        sessions.read("event_count")
         .join(stored.select("session_id", F.lit(True).alias("was_stored")), "session_id", "left")
         .select(*SESSION_COLUMNS, origin.alias("origin"))
     )
@@ -117,11 +134,14 @@ def late_event_repair(
     """
     events = dataset.events(spark, data_dir)
     is_earlier = F.col("received_ms") < published_until_ms
-    segments = SegmentsTable(Warehouse.scratch(spark))
-    segments.rebuild(events.where(is_earlier))
-    before = materialize(segments.read())
-    with arrivals_of(events.where(~is_earlier)) as arrivals:
-        segments.absorb(arrivals, history=events)
+    tables = PublishedTables(Warehouse.scratch(spark))
+    tables.rebuild(events.where(is_earlier), published_until_ms)
+    before, changes = side_by_side(
+        spark,
+        lambda: materialize(tables.segments.read()),
+        lambda: tables.sessions.changes(events.where(~is_earlier), EVENTS_CLOCK_MS, "repair"),
+    )
+    tables.absorb(changes, history=lambda _: events)
 
     content = F.struct("user_id", "activity_type", "start_ms", "end_ms")
     change_type = (
@@ -130,7 +150,7 @@ def late_event_repair(
         .otherwise("changed")
     )
     return (
-        segments.read()
+        tables.segments.read()
         .join(before.select(*SEGMENT_KEY, content.alias("before")), list(SEGMENT_KEY), "left")
         .select(*SEGMENT_COLUMNS, change_type.alias("change_type"))
     )

@@ -9,8 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.operators.segments import linked_segments
-from dwelltrace.plans.ordered import group_sum
+from dwelltrace.operators.segments import linked_segments, starts_segment
+from dwelltrace.plans.ordered import group_count
 from dwelltrace.plans.scratch import materialize
 from dwelltrace.plans.skew import Lookup, salted_join, shuffle_partitions
 
@@ -26,7 +26,7 @@ def frequent_sequences(
     segments that matter, whose number depends on the frequent activities, not on their length.
     """
     steps = materialize(
-        linked_segments(events, session_segments=group_sum(F.lit(1))).select(
+        linked_segments(events, session_segments=group_count(starts_segment())).select(
             "session_id",
             "segment_no",
             "activity_type",
@@ -165,13 +165,11 @@ def _frequent_subsequences(
         if length == 1:
             counts = frequent.withColumnRenamed("item", step)
         else:
-            counts = materialize(
-                matches.groupBy(*steps)
-                .agg(F.sum("sessions").alias("session_count"))
-                .where(F.col("session_count") >= min_sessions)
-            )
-        if 1 < length < max_length:
-            matches = Lookup(counts.select(*steps), *steps).attach(matches, "left_semi")
+            counts = matches.groupBy(*steps).agg(F.sum("sessions").alias("session_count"))
+            patterns = Lookup(counts.where(F.col("session_count") >= min_sessions), *steps)
+            counts = patterns.rows
+            if length < max_length:
+                matches = patterns.attach(matches, "left_semi")
         after_match = F.array_position("rest", F.col(step)).cast("int") + 1
         matches = matches.withColumn("rest", F.slice("rest", after_match, F.size("rest")))
         found.append(counts.select(F.array(*steps).alias("items"), "session_count"))

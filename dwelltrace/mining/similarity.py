@@ -13,8 +13,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.operators.segments import linked_segments
-from dwelltrace.plans.ordered import OrderedGroups, group_sum, row_number
+from dwelltrace.operators.segments import linked_segments, starts_segment
+from dwelltrace.plans.ordered import OrderedGroups, group_count, group_sum, row_number
 from dwelltrace.plans.ranges import explode_range
 from dwelltrace.plans.scratch import materialize
 from dwelltrace.plans.skew import salted_join
@@ -32,7 +32,7 @@ def similar_session_pairs(
     and one with equal signatures never. No false pair is returned.
     """
     triples = materialize(
-        linked_segments(events, session_segments=group_sum(F.lit(1)))
+        linked_segments(events, session_segments=group_count(starts_segment()))
         .where(F.col("session_segments") >= min_triples + 2)
         .select("session_id", *_TRIPLE)
         .dropna()

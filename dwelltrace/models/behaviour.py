@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace.models.training import most_common_activities, with_cluster
-from dwelltrace.operators.segments import in_session_order
-from dwelltrace.plans.ordered import OrderedGroups, previous, running_sum
+from dwelltrace.operators.segments import with_previous_event
+from dwelltrace.plans.ordered import OrderedGroups, running_sum
 from dwelltrace.plans.ranking import exact_percentiles
 from dwelltrace.plans.scratch import materialize
 from dwelltrace.plans.skew import Lookup, with_group_totals
@@ -86,7 +86,8 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
         .add(up_to=running_sum("count"))
         .rows.select("usualness", (F.col("up_to") - F.col("count") + 1).alias("rank_no"))
     )
-    return Lookup(materialize(ranks), "usualness").attach(scores).select(
+    ranked = Lookup(ranks, "usualness").attach(scores)
+    return ranked.select(
         "session_id",
         "rank_no",
         (-F.col("usualness") / _UNIT).alias("anomaly_score"),
@@ -99,8 +100,7 @@ def _session_traits(events: DataFrame) -> DataFrame:
     gap_ms = F.col("ts_ms") - F.col("previous_ms")
     pace = F.when(gap_ms > 0, F.log(gap_ms))
     steps = materialize(
-        in_session_order(events)
-        .add(previous_ms=previous("ts_ms"), previous_activity=previous("activity_type"))
+        with_previous_event(events)
         .rows.groupBy(
             "session_id",
             F.xxhash64("previous_activity").alias("origin"),
@@ -122,7 +122,7 @@ def _session_traits(events: DataFrame) -> DataFrame:
     mean_pace = F.try_divide(F.sum("pace_sum"), F.sum("pauses"))
     variance = F.try_divide(F.sum("pace_squares"), F.sum("pauses")) - mean_pace**2
     return (
-        Lookup(materialize(surprises), "origin", "target")
+        Lookup(surprises, "origin", "target")
         .attach(steps)
         .groupBy("session_id")
         .agg(

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace.models.training import most_common_activities, with_probability
-from dwelltrace.operators.segments import in_session_order
-from dwelltrace.plans.ordered import previous, row_number
+from dwelltrace.operators.segments import in_session_order, with_previous_event
+from dwelltrace.plans.ordered import row_number
 from dwelltrace.plans.scratch import materialize
 from dwelltrace.rules import DEFAULT_RULES
 
@@ -65,8 +65,7 @@ def bot_scores(events: DataFrame, labels: DataFrame, train_until_ms: int) -> Dat
         .otherwise("test")
     )
     sessions = materialize(
-        in_session_order(events)
-        .add(previous_ms=previous("ts_ms"), previous_activity=previous("activity_type"))
+        with_previous_event(events)
         .rows.groupBy("session_id")
         .agg(F.min("ts_ms").alias("start_ms"), F.array(*traits).alias("traits"))
         .join(labels, "session_id", "left")

@@ -30,16 +30,14 @@ def embed_activities(events: DataFrame, dimensions: int = 128) -> DataFrame:
         .groupBy("activity_type", F.xxhash64("side", "neighbour").alias("context"))
         .count()
     )
-    names = materialize(pairs.groupBy("activity_type").agg(F.sum("count").alias("of_name")))
-    contexts = materialize(
-        pairs.groupBy("context").agg((F.sum("count") ** _CONTEXT_SMOOTHING).alias("weight"))
-    )
-    expected_share = F.col("weight") / contexts.agg(F.sum("weight")).scalar()
+    names = pairs.groupBy("activity_type").agg(F.sum("count").alias("of_name"))
+    weights = pairs.groupBy("context").agg((F.sum("count") ** _CONTEXT_SMOOTHING).alias("weight"))
+    contexts = Lookup(weights, "context")
+    expected_share = F.col("weight") / contexts.rows.agg(F.sum("weight")).scalar()
     association = F.greatest(F.log(F.col("count") / F.col("of_name") / expected_share), F.lit(0.0))
     entries = F.map_from_entries(F.collect_list(F.struct("axis", "value")))
     sparse = (
-        Lookup(contexts, "context")
-        .attach(Lookup(names, "activity_type").attach(pairs))
+        contexts.attach(Lookup(names, "activity_type").attach(pairs))
         .withColumn("value", association * F.signum("context"))
         .groupBy("activity_type", "of_name", F.pmod("context", F.lit(dimensions)).alias("axis"))
         .agg(F.sum("value").alias("value"))

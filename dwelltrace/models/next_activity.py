@@ -60,14 +60,10 @@ def _learn(moves: DataFrame) -> tuple[Lookup, Lookup]:
         "activity_type", "next_activity", (F.col("moves") / F.col("total")).alias("share")
     )
     best = F.min(F.struct((-F.col("share")).alias("rank"), "next_activity"))
-    by_activity = Lookup(
-        materialize(
-            usual.groupBy("activity_type").agg(
-                best["next_activity"].alias("usual_guess"), F.max("share").alias("usual_chance")
-            )
-        ),
-        "activity_type",
+    guesses = usual.groupBy("activity_type").agg(
+        best["next_activity"].alias("usual_guess"), F.max("share").alias("usual_chance")
     )
+    by_activity = Lookup(guesses, "activity_type")
 
     evidence = F.col("count") + _PRIOR_WEIGHT * F.col("share")
     best = F.min(F.struct((-evidence).alias("rank"), "next_activity"))
@@ -83,5 +79,5 @@ def _learn(moves: DataFrame) -> tuple[Lookup, Lookup]:
     convincing = by_activity.attach(contexts).where(
         F.col("evidence") >= _PRIOR_WEIGHT * F.col("usual_chance")
     )
-    by_context = materialize(convincing.select(*_CONTEXT, "context_guess", "context_chance"))
+    by_context = convincing.select(*_CONTEXT, "context_guess", "context_chance")
     return by_activity, Lookup(by_context, *_CONTEXT)

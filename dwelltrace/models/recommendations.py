@@ -29,15 +29,14 @@ def recommend_activities(events: DataFrame, count: int = 5, tastes: int = 32) ->
     """
     tried = materialize(events.select("user_id", "activity_type").dropna().distinct())
     users = materialize(_with_taste(tried, tastes))
-    charts = materialize(_charts(tried, users))
+    charts = Lookup(_charts(tried, users), "chart", "place")
 
     lists = users.withColumn("chart", F.explode(F.array("cluster_no", F.lit(_EVERYONE))))
     places = explode_range(lists, "place", F.lit(1), F.col("tried_count") + count)
     sizes = users.groupBy("cluster_no").agg(F.count("*").alias("members"))
     best_first = Window.partitionBy("user_id").orderBy(F.desc("score"), "activity_type")
     return (
-        Lookup(charts, "chart", "place")
-        .attach(places)
+        charts.attach(places)
         .join(F.broadcast(sizes), "cluster_no")
         .groupBy("user_id", "activity_type")
         .agg(F.max(F.col("votes") / (F.col("members") + 1)).alias("score"))

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.plans.scratch import caching
+from dwelltrace.plans.scratch import cached
 from dwelltrace.plans.skew import shuffle_partitions
 
 # Tasks finish in any order, which moves the last bits of a sum. Scores are cut off above those.
@@ -57,8 +57,7 @@ def with_cluster(rows: DataFrame, key: str, clusters: int, tries: int = 1, **opt
     row_count = rows.count()
     if row_count == 0:
         return rows.withColumn("cluster_no", F.lit(0))
-    with caching() as cache:
-        points = cache(_in_fixed_layout(rows.select(key, "features"), key, row_count))
+    with cached(_in_fixed_layout(rows.select(key, "features"), key, row_count)) as points:
         models = [
             KMeans(k=clusters, seed=seed, predictionCol="cluster_no", **options).fit(points)
             for seed in range(tries)

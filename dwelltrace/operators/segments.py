@@ -7,8 +7,6 @@ their session without gap or overlap. The end marker is an activity like any oth
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +16,9 @@ from dwelltrace.plans.ordered import (
     following,
     group_max,
     group_sum,
-    previous,
+    next_row_number,
     row_number,
+    running_count,
 )
 from dwelltrace.schemas import SEGMENT_COLUMNS
 
@@ -31,56 +30,60 @@ def in_session_order(events: DataFrame) -> OrderedGroups:
     return OrderedGroups.of(events, ["session_id"], EVENT_ORDER)
 
 
-def _starts_run() -> Column:
+def with_previous_event(events: DataFrame, largest_session: int | None = None) -> OrderedGroups:
+    """Like `in_session_order`, with each event's `previous_ms` and `previous_activity`.
+
+    `largest_session` is a bound on the events of one session, if one is known.
+    """
+    lags = {"previous_ms": "ts_ms", "previous_activity": "activity_type"}
+    return OrderedGroups.of(
+        events, ["session_id"], EVENT_ORDER, lags=lags, largest_group=largest_session
+    )
+
+
+def starts_segment() -> Column:
+    """Whether an event of `with_previous_event` is the first of its segment."""
     return ~F.col("activity_type").eqNullSafe(F.col("previous_activity"))
 
 
 def linked_segments(
-    events: DataFrame, over_events: Mapping[str, Measure] | None = None, **measures: Measure
+    events: DataFrame, largest_session: int | None = None, **measures: Measure
 ) -> DataFrame:
     """Segments with their `length_ms`, `previous_activity` and `next_activity`.
 
-    The neighbours are null at the ends of a session. `measures` add further columns over each
-    session's segments, and `over_events` over all its events, at no extra shuffle. Columns that
+    The neighbours are null at the ends of a session. `measures` are taken over each session's
+    events at no extra shuffle, and a segment gets their values at its first event. Columns that
     a query does not use are not computed.
     """
-    over_events = over_events or {}
-    first_events = (
-        in_session_order(events)
-        .add(
-            previous_activity=previous("activity_type"),
-            previous_ms=previous("ts_ms"),
-            place=row_number(),
-            session_events=group_sum(F.lit(1)),
-            session_end_ms=group_max("ts_ms"),
-            **over_events,
-        )
-        .where(_starts_run())
-        .add(
-            segment_no=row_number(),
-            next_activity=following("activity_type"),
-            next_ms=following("ts_ms"),
-            next_place=following("place"),
-            before_next_ms=following("previous_ms"),
-            **measures,
-        )
+    is_first = starts_segment()
+
+    def of_next_segment(column: str) -> Measure:
+        return following(F.when(is_first, F.col(column)))
+
+    measured = with_previous_event(events, largest_session).add(
+        segment_no=running_count(is_first),
+        next_activity=of_next_segment("activity_type"),
+        next_ms=of_next_segment("ts_ms"),
+        before_next_ms=of_next_segment("previous_ms"),
+        session_end_ms=group_max("ts_ms"),
+        place=row_number(),
+        next_place=next_row_number(is_first),
+        session_events=group_sum(F.lit(1)),
+        **measures,
     )
-    end_ms = F.coalesce("next_ms", "session_end_ms")
-    next_place = F.coalesce("next_place", F.col("session_events") + 1)
-    return first_events.rows.select(
+    return measured.rows.where(is_first).selectExpr(
         "session_id",
         "segment_no",
         "user_id",
         "activity_type",
-        F.col("ts_ms").alias("start_ms"),
-        end_ms.alias("end_ms"),
-        (end_ms - F.col("ts_ms")).alias("length_ms"),
-        (next_place - F.col("place")).alias("event_count"),
-        F.coalesce("before_next_ms", "session_end_ms").alias("last_event_ms"),
-        F.col("seq").alias("first_seq"),
+        "ts_ms AS start_ms",
+        "coalesce(next_ms, session_end_ms) AS end_ms",
+        "coalesce(next_ms, session_end_ms) - ts_ms AS length_ms",
+        "coalesce(next_place, session_events + 1) - place AS event_count",
+        "coalesce(before_next_ms, session_end_ms) AS last_event_ms",
+        "seq AS first_seq",
         "previous_activity",
         "next_activity",
-        *over_events,
         *measures,
     )
 
@@ -93,19 +96,26 @@ def build_segments(events: DataFrame) -> DataFrame:
 def combine_segments(older: DataFrame, newer: DataFrame) -> DataFrame:
     """Pool two sets of segments by start time and merge neighbours of equal activity.
 
-    This needs no raw events. It equals a rebuild from them as long as the newer segments start
-    after the older ones end; a segment that falls inside an older one cuts that one short.
+    This needs no raw events: each segment stands in for its first one. The result equals a rebuild
+    from the events as long as the newer segments start after the older ones end; a segment that
+    falls inside an older one cuts that one short.
     """
-    pool = (
-        older.select(*SEGMENT_COLUMNS, F.lit(0).alias("generation"))
-        .unionByName(newer.select(*SEGMENT_COLUMNS, F.lit(1).alias("generation")))
-        .withColumnRenamed("segment_no", "old_no")
-    )
-    return (
-        OrderedGroups.of(pool, ["session_id"], ["start_ms", "generation", "old_no"])
-        .add(previous_activity=previous("activity_type"), session_end_ms=group_max("end_ms"))
-        .where(_starts_run())
-        .add(segment_no=row_number(), next_ms=following("start_ms"))
-        .rows.withColumn("end_ms", F.coalesce("next_ms", "session_end_ms"))
-        .select(*SEGMENT_COLUMNS)
-    )
+    first_events = [
+        segments.select(
+            "session_id",
+            "user_id",
+            "activity_type",
+            F.col("start_ms").alias("ts_ms"),
+            F.struct(F.lit(generation).alias("generation"), "segment_no").alias("seq"),
+            "end_ms",
+        )
+        for generation, segments in enumerate((older, newer))
+    ]
+    merged = linked_segments(DataFrame.union(*first_events), last_ms=group_max("end_ms"))
+    return lasting_until(merged, "last_ms").select(*SEGMENT_COLUMNS)
+
+
+def lasting_until(segments: DataFrame, end_ms: str) -> DataFrame:
+    """Let the last of each session's `linked_segments` end at the column `end_ms`."""
+    is_last = F.col("next_activity").isNull()
+    return segments.withColumn("end_ms", F.when(is_last, F.col(end_ms)).otherwise(F.col("end_ms")))

@@ -25,9 +25,12 @@ def first_of_newest_batch(seq: str) -> Column:
 
 
 def session_states(
-    events: DataFrame, rules: SessionRules = DEFAULT_RULES, by: Sequence[str] = ("session_id",)
+    events: DataFrame,
+    rules: SessionRules = DEFAULT_RULES,
+    by: Sequence[str] = ("session_id",),
+    **aggregates: Column,
 ) -> DataFrame:
-    """One state per session, or per value of the columns `by`.
+    """One state per session, or per value of the columns `by`, with any further `aggregates`.
 
     Columns beside the keys:
         start_ms, end_ms, event_count: The bounds and the number of all its events.
@@ -45,10 +48,12 @@ def session_states(
             "marker_batch_id": F.when(rules.is_marker(), F.col("batch_id")),
         }
     )
-    return combine_states(single_events, by)
+    return combine_states(single_events, by, **aggregates)
 
 
-def combine_states(states: DataFrame, by: Sequence[str] = ("session_id",)) -> DataFrame:
+def combine_states(
+    states: DataFrame, by: Sequence[str] = ("session_id",), **aggregates: Column
+) -> DataFrame:
     """Combine states that cover different events. Their order and grouping do not matter."""
     first_arrival = first_of_newest_batch("first_seq")
     return states.groupBy(*by).agg(
@@ -60,6 +65,7 @@ def combine_states(states: DataFrame, by: Sequence[str] = ("session_id",)) -> Da
         first_arrival["first_seq"].alias("first_seq"),
         F.max("marker_batch_id").alias("marker_batch_id"),
         F.max("marker_batch_id").eqNullSafe(F.max("batch_id")).alias("marked"),
+        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
 
 

@@ -7,17 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.operators.segments import in_session_order
-from dwelltrace.plans.ordered import OrderedGroups, previous, running_count
+from dwelltrace.operators.segments import with_previous_event
+from dwelltrace.plans.ordered import running_count
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 
 
-def _with_previous_event(events: DataFrame) -> OrderedGroups:
-    return in_session_order(events).add(
-        previous_ms=previous("ts_ms"), previous_activity=previous("activity_type")
-    )
-
-
 def split_into_stretches(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:
     """One row per stretch of continuous activity, so that pauses do not inflate durations.
 
@@ -27,7 +21,7 @@ def split_into_stretches(events: DataFrame, rules: SessionRules = DEFAULT_RULES)
     gap_ms = F.col("ts_ms") - F.col("previous_ms")
     goes_on_after_marker = rules.is_marker("previous_activity") & ~rules.is_marker()
     begins = F.col("previous_ms").isNull() | (gap_ms > rules.timeout_ms) | goes_on_after_marker
-    numbered = _with_previous_event(events).add(stretch_no=running_count(begins))
+    numbered = with_previous_event(events).add(stretch_no=running_count(begins))
     return numbered.rows.groupBy("session_id", "stretch_no").agg(
         F.max(F.when(begins, F.col("user_id"))).alias("user_id"),
         F.min("ts_ms").alias("start_ms"),
@@ -50,7 +44,7 @@ def compare_timeouts(
     gap_ms = F.when(~rules.is_marker("previous_activity"), F.col("ts_ms") - F.col("previous_ms"))
     candidates = {f"over_{timeout}": timeout for timeout in timeouts_ms}
     per_session = (
-        _with_previous_event(events)
+        with_previous_event(events)
         .rows.groupBy("session_id")
         .agg(*(F.count_if(gap_ms > timeout).alias(name) for name, timeout in candidates.items()))
     )

@@ -51,9 +51,8 @@ def solve_fixed_point(
         in_one_block = (rows.withColumn("block", F.lit(0)) for rows in (equations, links))
         return materialize(_solve_blocks(*in_one_block))
 
-    blocks = materialize(_assign_blocks(nodes, node_count, block_size))
-    own_block = Lookup(blocks, "node")
-    other_block = Lookup(blocks.toDF("neighbour", "other_block"), "neighbour")
+    own_block = Lookup(_assign_blocks(nodes, node_count, block_size), "node")
+    other_block = Lookup(own_block.rows.toDF("neighbour", "other_block"), "neighbour")
     equations = materialize(own_block.attach(equations))
     links = materialize(other_block.attach(own_block.attach(materialize(links))))
     inner = links.where(F.col("block") == F.col("other_block"))

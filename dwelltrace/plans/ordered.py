@@ -3,29 +3,31 @@
 A plain window sorts a whole group in one task. `OrderedGroups` cuts large groups into chunks of
 consecutive rows and runs the window within each chunk. It then condenses every chunk into one
 summary row, runs a second window over those few rows, and hands each chunk what the others
-contribute: the value just before it, the sum so far and so on. The result equals that of the
-plain window, and when no group is large the plan is the plain window.
+contribute: the next value, the sum so far and so on. The result equals that of the plain window,
+and when no group is large the plan is the plain window.
 
     numbered = (
         OrderedGroups.of(events, by=["session_id"], order=["ts_ms", "seq"])
-        .add(place=row_number(), previous_ms=previous("ts_ms"))
+        .add(place=row_number(), next_ms=following("ts_ms"))
         .rows
     )
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dwelltrace.functions.epoch import floor_div
+from dwelltrace.functions.epoch import as_column, floor_div
 from dwelltrace.plans import skew
+from dwelltrace.plans.scratch import materialize
 
 _CHUNK = "_chunk"
 _IS_SPLIT = "_is_split"
+_PLACE_IN_CHUNK = "_place"
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)
@@ -45,7 +47,7 @@ class Measure:
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
-    carry: Callable[[str, WindowSpec], Column]
+    carry: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
 
 
@@ -57,7 +59,7 @@ def _cumulative(aggregate, value: Column | str, frame: tuple[int, int], combine)
     return Measure(
         within=lambda window: aggregate(value).over(window.rowsBetween(*frame)),
         summary=lambda _: aggregate(value),
-        carry=lambda name, window: aggregate(name).over(window.rowsBetween(*_EARLIER)),
+        carry=lambda summary, window: aggregate(summary).over(window.rowsBetween(*_EARLIER)),
         combine=combine,
     )
 
@@ -66,36 +68,55 @@ def _overall(aggregate, value: Column | str) -> Measure:
     return Measure(
         within=lambda window: aggregate(value).over(window.rowsBetween(*_WHOLE)),
         summary=lambda _: aggregate(value),
-        carry=lambda name, window: aggregate(name).over(window.rowsBetween(*_WHOLE)),
+        carry=lambda summary, window: aggregate(summary).over(window.rowsBetween(*_WHOLE)),
         combine=lambda within, carry: F.coalesce(carry, within),
     )
 
 
-def _neighbour(function: str, edge, column: str) -> Measure:
-    def nearest(name: str, window: WindowSpec) -> Column:
-        return F.expr(f"{function}(`{name}`) IGNORE NULLS").over(window)
+def _nearest(lag_or_lead: str, value: Column, window: WindowSpec) -> Column:
+    offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
+    return F.call_function(lag_or_lead, value, offset, default, ignore_nulls).over(window)
 
+
+def _neighbour(lag_or_lead: str, at_edge, value: Column) -> Measure:
     return Measure(
-        within=lambda window: nearest(column, window),
-        summary=lambda sort_key: edge(column, F.when(F.col(column).isNotNull(), sort_key)),
-        carry=nearest,
+        within=lambda window: _nearest(lag_or_lead, value, window),
+        summary=lambda sort_key: at_edge(value, F.when(value.isNotNull(), sort_key)),
+        carry=lambda summary, window: _nearest(lag_or_lead, summary, window),
         combine=F.coalesce,
     )
 
 
-def previous(column: str) -> Measure:
-    """The nearest earlier value of `column` that is not null."""
-    return _neighbour("lag", F.max_by, column)
+def previous(value: Column | str) -> Measure:
+    """The nearest earlier value that is not null."""
+    return _neighbour("lag", F.max_by, as_column(value))
 
 
-def following(column: str) -> Measure:
-    """The nearest later value of `column` that is not null."""
-    return _neighbour("lead", F.min_by, column)
+def following(value: Column | str) -> Measure:
+    """The nearest later value that is not null."""
+    return _neighbour("lead", F.min_by, as_column(value))
 
 
 def row_number() -> Measure:
     """The row's place in its group, from 1."""
-    return running_sum(F.lit(1))
+    return replace(running_sum(F.lit(1)), within=lambda _: F.col(_PLACE_IN_CHUNK))
+
+
+def next_row_number(condition: Column) -> Measure:
+    """The place of the nearest later row that meets `condition`; null if there is none."""
+    place = F.when(condition, F.col(_PLACE_IN_CHUNK))
+
+    def carry(summary: Column, window: WindowSpec) -> Column:
+        offset = F.sum(summary["rows"]).over(window.rowsBetween(*_EARLIER))
+        beyond = _nearest("lead", _plus(summary["first"], offset), window)
+        return F.struct(offset.alias("offset"), beyond.alias("beyond"))
+
+    return Measure(
+        within=lambda window: _nearest("lead", place, window),
+        summary=lambda _: F.struct(F.count("*").alias("rows"), F.min(place).alias("first")),
+        carry=carry,
+        combine=lambda within, carry: F.coalesce(_plus(within, carry["offset"]), carry["beyond"]),
+    )
 
 
 def running_sum(value: Column | str) -> Measure:
@@ -128,6 +149,11 @@ def group_sum(value: Column | str) -> Measure:
     return _overall(F.sum, value)
 
 
+def group_count(condition: Column) -> Measure:
+    """How many rows of the row's whole group meet `condition`."""
+    return group_sum(F.when(condition, 1).otherwise(0))
+
+
 def group_max(value: Column | str) -> Measure:
     """The greatest value in the row's whole group."""
     return _overall(F.max, value)
@@ -137,7 +163,8 @@ def group_max(value: Column | str) -> Measure:
 class OrderedGroups:
     """Rows grouped by never-null keys, in ascending order, with large groups cut into chunks.
 
-    Successive calls to `add` and `where` share one shuffle and one sort.
+    Successive calls to `add` and `where` share one shuffle and one sort. Each `add` reads the cut
+    groups once more for their summaries.
     """
 
     _frame: DataFrame
@@ -151,21 +178,40 @@ class OrderedGroups:
         rows: DataFrame,
         by: Sequence[str],
         order: Sequence[str],
+        *,
+        lags: Mapping[str, str] | None = None,
         sample_from: DataFrame | None = None,
+        largest_group: int | None = None,
     ) -> OrderedGroups:
-        """Cut hot groups at sort keys drawn from a sample.
+        """Cut hot groups after rows drawn from a sample, which is taken ahead of the query.
 
         The cuts use the whole sort key, so even a flood of rows with one timestamp is divided.
-        Sampling reads `rows` ahead of the query; where they are costly to compute, `sample_from`
-        names a cheaper frame in which the `by` and `order` columns are distributed alike.
+
+        Args:
+            rows: The rows. Those that tie in `order` must be interchangeable.
+            by: The columns that name a group.
+            order: The columns that order a group.
+            lags: Columns to add, each with the never-null column whose value in the row before it
+                gets. Unlike `previous` they need no summaries: the row before a chunk is a cut.
+            sample_from: For costly `rows`, a cheaper frame in which the `by` and `order` columns
+                are distributed alike.
+            largest_group: For costly `rows`, a bound on the size of a group. If that rules out a
+                hot one, no sample is drawn; otherwise `rows` are materialized first.
         """
-        by, order = tuple(by), tuple(order)
-        source = rows if sample_from is None else sample_from
-        sample = skew.chunk_sample(source.select(*by, *order))
-        cuts = None if sample is None else skew.pin(_cuts_per_hot_group(sample, by, order))
+        lags = lags or {}
+        if lags and sample_from is not None:
+            raise ValueError("lags need a sample of the rows themselves")
+
+        cuts = None
+        if largest_group is None or skew.may_be_hot(rows.sparkSession, largest_group):
+            rows = rows if largest_group is None else materialize(rows)
+            cuts = _draw_cuts(rows if sample_from is None else sample_from, by, order, lags)
         if cuts is None:
-            return cls(rows, by, order)
-        return cls(_with_chunks(rows, cuts, by, order), by, order, (_IS_SPLIT, _CHUNK))
+            return cls(rows, tuple(by), tuple(order))._numbered(lags)
+
+        chunked = _with_chunks(rows, cuts, by, order)
+        groups = cls(chunked, tuple(by), tuple(order), (_IS_SPLIT, _CHUNK))._numbered(lags)
+        return groups._across_cuts(cuts, lags) if lags else groups
 
     @classmethod
     def of_distinct(
@@ -175,31 +221,50 @@ class OrderedGroups:
 
         No chunk exceeds `width` rows and no sample is needed. `by` may be empty.
         """
-        return cls(rows.withColumn(_CHUNK, floor_div(order, width)), tuple(by), (order,), (_CHUNK,))
+        chunked = rows.withColumn(_CHUNK, floor_div(order, width))
+        return cls(chunked, tuple(by), (order,), (_CHUNK,))._numbered({})
 
     @property
     def rows(self) -> DataFrame:
         """The rows with everything added so far."""
-        return self._frame.drop(*self._chunk_columns)
+        return self._frame.drop(_PLACE_IN_CHUNK, *self._chunk_columns)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; measures added afterwards see only those."""
-        return replace(self, _frame=self._frame.where(condition))
+        return replace(self, _frame=self._frame.where(condition))._numbered({})
 
     def add(self, **measures: Measure) -> OrderedGroups:
         """Add or replace one column per measure."""
-        chunk_key = [*self._by, *self._chunk_columns]
-        window = Window.partitionBy(*chunk_key).orderBy(*self._order)
+        window = self._window()
         frame = self._frame.withColumns({n: m.within(window) for n, m in measures.items()})
         if self._chunk_columns:
             combined = {n: m.combine(F.col(n), F.col(f"_carry_{n}")) for n, m in measures.items()}
             frame = (
-                frame.join(self._carries(measures), chunk_key, "left")
+                frame.join(self._carries(measures), [*self._by, *self._chunk_columns], "left")
                 .withColumns(combined)
                 .select(*frame.columns)
             )
         return replace(self, _frame=frame)
 
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self._by, *self._chunk_columns).orderBy(*self._order)
+
+    def _numbered(self, lags: Mapping[str, str]) -> OrderedGroups:
+        window = self._window()
+        added = {name: F.lag(column).over(window) for name, column in lags.items()}
+        added[_PLACE_IN_CHUNK] = F.row_number().over(window).cast("long")
+        return replace(self, _frame=self._frame.withColumns(added))
+
+    def _across_cuts(self, cuts: DataFrame, lags: Mapping[str, str]) -> OrderedGroups:
+        """Complete the lags of each chunk's first row from the cut before it."""
+        cut_before = F.get("_cuts", F.col(_CHUNK) - 1)
+        frame = (
+            self._frame.join(cuts, list(self._by), "left")
+            .withColumns({name: F.coalesce(name, cut_before[name]) for name in lags})
+            .select(*self._frame.columns)
+        )
+        return replace(self, _frame=frame)
+
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:
         """One row per chunk of a cut group, with what the group's other chunks contribute."""
         is_sampled = _IS_SPLIT in self._chunk_columns
@@ -210,17 +275,25 @@ class OrderedGroups:
         carries = (
             cut_rows.groupBy(*self._by, *self._chunk_columns)
             .agg(*(measure.summary(sort_key).alias(name) for name, measure in named.items()))
-            .withColumns({name: m.carry(name, across_chunks) for name, m in named.items()})
+            .withColumns({name: m.carry(F.col(name), across_chunks) for name, m in named.items()})
         )
         # Sampled cuts make about `skew.most_chunks` chunks at most, however large the input.
         return F.broadcast(carries) if is_sampled else carries
 
 
-def _cuts_per_hot_group(sample: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+def _draw_cuts(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], lags: Mapping[str, str]
+) -> DataFrame | None:
+    """Per hot group, the sorted `_cuts`: the rows with which its chunks end. None without any."""
+    lagged = (F.col(column).alias(name) for name, column in lags.items())
+    cut = F.struct(F.struct(*order).alias("_key"), *lagged)
+    sample = skew.chunk_sample(rows.select(*dict.fromkeys([*by, *order, *lags.values()])))
+    if sample is None:
+        return None
     step = skew.SAMPLES_PER_CHUNK
-    return (
+    return skew.pin(
         sample.groupBy(*by)
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("_cuts"))
+        .agg(F.sort_array(F.collect_list(cut)).alias("_cuts"))
         .where(F.size("_cuts") >= skew.SAMPLES_PER_HOT_KEY)
         .withColumn("_cuts", F.filter("_cuts", lambda _, index: index % step == step // 2))
     )
@@ -233,8 +306,9 @@ def _with_chunks(
     frame = rows.join(cuts, list(by), "left").withColumns(
         {_IS_SPLIT: F.col("_cuts").isNotNull(), _CHUNK: F.lit(0)}
     )
+    chunk, sort_key = F.col(_CHUNK), F.struct(*order)
     for bit in reversed(range(skew.most_chunks(rows.sparkSession).bit_length())):
         step = 1 << bit
-        is_past = F.get("_cuts", F.col(_CHUNK) + (step - 1)) <= F.struct(*order)
-        frame = frame.withColumn(_CHUNK, F.col(_CHUNK) + F.when(is_past, step).otherwise(0))
+        is_past = F.get("_cuts", chunk + (step - 1))["_key"] < sort_key
+        frame = frame.withColumn(_CHUNK, chunk + F.when(is_past, step).otherwise(0))
     return frame.select(*rows.columns, _IS_SPLIT, _CHUNK)

@@ -5,10 +5,11 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,17 +42,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def caching() -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Provide a function that caches frames until the end of the block."""
-    frames: list[DataFrame] = []
+def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and compute small aggregates over all the rows in the same pass."""
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    return materialize(rows.observe(observation, *named)), observation.get
 
-    def cache(rows: DataFrame) -> DataFrame:
-        frames.append(rows.persist())
-        return rows
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` cached until the end of the block."""
     try:
-        yield cache
+        yield rows.persist()
     finally:
-        for rows in reversed(frames):
-            rows.unpersist()
+        rows.unpersist()

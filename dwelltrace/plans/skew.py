@@ -13,13 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwelltrace.plans.scratch import materialize
+from dwelltrace.plans.scratch import materialize, materialize_with_totals
 
 MIN_CHUNK_ROWS_SETTING = "spark.dwelltrace.minChunkRows"
 MAX_BROADCAST_BYTES_SETTING = "spark.dwelltrace.maxBroadcastBytes"
 
+CHUNKS_PER_HOT_KEY = 4
 SAMPLES_PER_CHUNK = 16
-SAMPLES_PER_HOT_KEY = 4 * SAMPLES_PER_CHUNK
+SAMPLES_PER_HOT_KEY = CHUNKS_PER_HOT_KEY * SAMPLES_PER_CHUNK
 
 _MAX_CHUNKS = 32_768
 _DEFAULTS = {MIN_CHUNK_ROWS_SETTING: 16_384, MAX_BROADCAST_BYTES_SETTING: 64 * 1024 * 1024}
@@ -37,15 +38,24 @@ def most_chunks(spark: SparkSession) -> int:
     return min(_CHUNKS_PER_PARTITION * shuffle_partitions(spark), _MAX_CHUNKS)
 
 
+def may_be_hot(spark: SparkSession, row_count: int) -> bool:
+    """Whether so many rows are worth dividing, should they all share one key."""
+    return row_count >= CHUNKS_PER_HOT_KEY * _setting(spark, MIN_CHUNK_ROWS_SETTING)
+
+
+def may_broadcast(spark: SparkSession, byte_count: int) -> bool:
+    """Whether data of this size may be sent to every executor."""
+    return byte_count <= _setting(spark, MAX_BROADCAST_BYTES_SETTING)
+
+
 def chunk_sample(rows: DataFrame) -> DataFrame | None:
     """About `SAMPLES_PER_CHUNK` rows per chunk, or None if `rows` are too few for a hot key."""
     spark = rows.sparkSession
     total = rows.count()
-    chunks = min(total // _setting(spark, MIN_CHUNK_ROWS_SETTING), most_chunks(spark))
-    wanted = chunks * SAMPLES_PER_CHUNK
-    if wanted < SAMPLES_PER_HOT_KEY:
+    if not may_be_hot(spark, total):
         return None
-    return rows.sample(fraction=min(1.0, wanted / total), seed=0)
+    chunks = min(total // _setting(spark, MIN_CHUNK_ROWS_SETTING), most_chunks(spark))
+    return rows.sample(fraction=min(1.0, chunks * SAMPLES_PER_CHUNK / total), seed=0)
 
 
 def pin(summary: DataFrame) -> DataFrame | None:
@@ -84,11 +94,43 @@ def salted_join(
     return spread.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+class Lookup:
+    """Few rows per key, computed and measured once, then attached to any number of larger frames.
+
+    Up to `spark.dwelltrace.maxBroadcastBytes` it is broadcast, which spares the larger frame a
+    shuffle; beyond that it is joined with salt.
+
+    Attributes:
+        rows: The materialized rows. Their columns are scalars or lists of numbers.
+        totals: The values of the aggregates given by keyword, from the same pass as the size.
+        is_empty: Whether there is no row.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str, **totals: Column) -> None:
+        size = F.sum(_row_bytes(rows))
+        self.rows, self.totals = materialize_with_totals(rows, _bytes=size, **totals)
+        self._keys = list(keys)
+        self._bytes = self.totals.pop("_bytes") or 0
+        self.is_empty = self._bytes == 0
+
+    def narrowed(self, rows: DataFrame) -> Lookup:
+        """A lookup of `rows` that are no more and no wider than these, without measuring again."""
+        narrowed = copy.copy(self)
+        narrowed.rows = rows
+        return narrowed
+
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `rows`, on the left, to this lookup."""
+        if may_broadcast(rows.sparkSession, self._bytes):
+            return rows.join(F.broadcast(self.rows), self._keys, how)
+        return salted_join(rows, self.rows, self._keys, how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's whole group, without bringing the group into one task."""
     rows = materialize(rows)
     per_group = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
-    return salted_join(rows, per_group, keys)
+    return Lookup(per_group, *keys).attach(rows)
 
 
 def _salts_per_hot_key(sample: DataFrame, keys: list[str]) -> DataFrame:
@@ -100,38 +142,11 @@ def _salts_per_hot_key(sample: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-class Lookup:
-    """One flat row per key, measured once and then attached to any number of larger frames.
-
-    Up to `spark.dwelltrace.maxBroadcastBytes` it is broadcast, which spares the larger frame a
-    shuffle; beyond that it is joined with salt. Since it is read several times, `rows` should be
-    cached or materialized. Aggregates given as `totals` are computed in the same pass as the size.
-    """
-
-    def __init__(self, rows: DataFrame, *keys: str, **totals: Column) -> None:
-        self.rows = rows
-        self.keys = list(keys)
-        size, *values = rows.agg(F.sum(_row_bytes(rows)), *totals.values()).first()
-        self.totals = dict(zip(totals, values))
-        limit = _setting(rows.sparkSession, MAX_BROADCAST_BYTES_SETTING)
-        self._is_small = (size or 0) <= limit
-
-    def with_rows(self, rows: DataFrame) -> Lookup:
-        """Other values for some of the same keys, in no wider rows, without measuring again."""
-        narrowed = copy.copy(self)
-        narrowed.rows = rows
-        return narrowed
-
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join `rows`, on the left, to this lookup."""
-        if self._is_small:
-            return rows.join(F.broadcast(self.rows), self.keys, how)
-        return salted_join(rows, self.rows, self.keys, how)
-
-
 def _row_bytes(rows: DataFrame) -> Column:
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * (len(rows.columns) + 1)
+    lists = [name for name, data_type in rows.dtypes if data_type.startswith("array")]
+    fields = sum((F.greatest(F.size(name), F.lit(0)) for name in lists), len(rows.columns) + 1)
+    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * fields
 
 
 def _setting(spark: SparkSession, name: str) -> int:

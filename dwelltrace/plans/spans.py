@@ -12,14 +12,21 @@ from dwelltrace.plans.ranges import explode_range
 from dwelltrace.plans.scratch import materialize
 
 
-def chain_spans(spans: DataFrame, key: str, gap_ms: int, ties: Sequence[str] = ()) -> DataFrame:
+def chain_spans(
+    spans: DataFrame,
+    key: str,
+    gap_ms: int,
+    ties: Sequence[str] = (),
+    largest_group: int | None = None,
+) -> DataFrame:
     """Add `chain_no`, shared by the spans of a key that follow each other within `gap_ms`.
 
-    `ties` are the columns that tell apart a key's spans of equal start.
+    `ties` are the columns that tell apart a key's spans of equal start, and `largest_group` is a
+    bound on the spans of one key, if one is known.
     """
-    continues = F.col("start_ms") - F.col("_reach_ms") <= gap_ms
+    continues = F.col("start_ms") - gap_ms <= F.col("_reach_ms")
     return (
-        OrderedGroups.of(spans, [key], ["start_ms", *ties])
+        OrderedGroups.of(spans, [key], ["start_ms", *ties], largest_group=largest_group)
         .add(_reach_ms=earlier_max("end_ms"))
         .add(chain_no=running_count(~continues.eqNullSafe(True)))
         .rows.drop("_reach_ms")

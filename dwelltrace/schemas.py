@@ -21,3 +21,6 @@ SESSION_LABEL = "session_id STRING, is_bot BOOLEAN"
 
 SESSION_COLUMNS = ("session_id", "user_id", "start_ms", "end_ms", "status")
 SEGMENT_COLUMNS = ("session_id", "segment_no", "user_id", "activity_type", "start_ms", "end_ms")
+
+# Rows that stand in for events which are no longer kept count their `seq` up from here.
+BEFORE_ANY_SEQ = -(2**62)

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from dwelltrace import schemas
 from dwelltrace.functions.epoch import MINUTE_MS
 from dwelltrace.operators.segments import in_session_order
+from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.ordered import following
-from dwelltrace.plans.scratch import caching
+from dwelltrace.plans.skew import Lookup
 from dwelltrace.streaming.clock import keep_ticking, now_ms, without_ticks
 from dwelltrace.streaming.schedule import Schedule
-from dwelltrace.tables.arrivals import Touched
 from dwelltrace.tables.warehouse import Warehouse
 
 
@@ -45,6 +45,7 @@ class CheckoutOutcomes:
             key=["seq"],
             time="checkout_ms",
         )
+        self._periods = warehouse.periods
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of events."""
@@ -53,29 +54,35 @@ class CheckoutOutcomes:
 
     def _refresh(self, steps: DataFrame, _refresh_id: str) -> None:
         """Judge anew the checkouts that `steps` add or may complete, and those that are overdue."""
-        clock_ms = now_ms(self.clock_ms)
-        steps = without_ticks(steps)
-        self.steps.insert_missing(steps)
+        clock_ms, steps = now_ms(self.clock_ms), without_ticks(steps)
+        _, touched = side_by_side(
+            steps.sparkSession,
+            lambda: self.steps.insert_missing(steps),
+            lambda: self._touched_sessions(steps, clock_ms),
+        )
+        if touched.is_empty:
+            return
+
+        periods, length_ms = touched.totals["periods"], self._periods.length_ms
+        ahead = range(0, self.patience_ms + length_ms, length_ms)
+        nearby = self.steps.read({period + offset for period in periods for offset in ahead})
+        judged = self._judge(touched.attach(nearby, "left_semi"), clock_ms)
+        self.outcomes.overwrite(
+            periods,
+            touched.attach(self.outcomes.read(periods), "left_anti"),
+            judged.where(self._periods.of("checkout_ms").isin(periods)),
+        )
+
+    def _touched_sessions(self, steps: DataFrame, clock_ms: int) -> Lookup:
+        """The sessions whose outcomes may change, and as a total the `periods` of those."""
+        reached = F.explode(self._periods.leading_up_to("ts_ms", self.patience_ms))
         overdue = self.outcomes.read().where(
             (F.col("outcome") == "pending") & self._is_overdue(clock_ms)
         )
-        times = steps.select("session_id", "ts_ms").union(
-            overdue.select("session_id", "checkout_ms")
-        )
-        ranges = times.groupBy("session_id").agg(
-            F.min("ts_ms").alias("since_ms"), F.max("ts_ms").alias("to_ms")
+        places = steps.select("session_id", reached.alias("period")).union(
+            overdue.select("session_id", self._periods.of("checkout_ms"))
         )
-        with caching() as cache:
-            touched = Touched(cache(ranges), "session_id")
-            if touched.is_empty:
-                return
-            nearby = cache(
-                touched.tails(self.steps.read(), "ts_ms", margin_ms=self.patience_ms).where(
-                    F.col("ts_ms") <= F.col("to_ms") + self.patience_ms
-                )
-            )
-            judged = self._judge(nearby, clock_ms).where(F.col("checkout_ms") <= F.col("to_ms"))
-            self.outcomes.upsert(judged)
+        return Lookup(places.distinct(), "session_id", periods=F.collect_set("period"))
 
     def _judge(self, steps: DataFrame, clock_ms: int) -> DataFrame:
         """Find each checkout's next purchase in one ordered pass, without pairing them all."""
@@ -83,8 +90,8 @@ class CheckoutOutcomes:
         in_time = F.col("next_ms") - F.col("checkout_ms") <= self.patience_ms
         outcome = F.when(in_time, "purchased").when(self._is_overdue(clock_ms), "abandoned")
         return (
-            in_session_order(steps.withColumn("purchase_ms", purchase_ms))
-            .add(next_ms=following("purchase_ms"))
+            in_session_order(steps)
+            .add(next_ms=following(purchase_ms))
             .rows.where(F.col("activity_type") == self.checkout)
             .withColumnRenamed("ts_ms", "checkout_ms")
             .withColumn("purchase_ms", F.when(in_time, F.col("next_ms")))

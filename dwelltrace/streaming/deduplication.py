@@ -45,7 +45,4 @@ class Deduplication:
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of events in order of arrival."""
-        return schedule.start(first_copies(events), self._write, mode="update")
-
-    def _write(self, events: DataFrame, _refresh_id: str) -> None:
-        self.unique_events.insert_missing(events)
+        return schedule.start(first_copies(events), self.unique_events.append_once, mode="update")

@@ -2,67 +2,94 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace.functions.epoch import MINUTE_MS, floor_to
-from dwelltrace.plans.scratch import caching
+from dwelltrace.plans.concurrency import side_by_side
+from dwelltrace.plans.scratch import materialize_with_totals
+from dwelltrace.plans.skew import Lookup
 from dwelltrace.plans.spans import chain_spans
 from dwelltrace.streaming.schedule import Schedule
-from dwelltrace.tables.arrivals import Touched
 from dwelltrace.tables.table import Table
 from dwelltrace.tables.warehouse import Warehouse
 
 
-def _rebuild_episodes(
-    episodes: Table,
-    spans: Table,
-    new_spans: DataFrame,
-    key: str,
-    gap_ms: int,
-    build: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Replace each touched key's episodes from the first one that a new span can reach.
+class _Episodes(ABC):
+    """Chains the spans of a key that follow each other within `gap_ms` into episodes.
 
-    `spans` holds all spans, the new ones included, and `build` chains spans into episodes.
+    Spans are only ever added. Both tables have the columns `start_ms`, `end_ms` and `event_count`;
+    the spans are partitioned by their start and the episodes by their end.
     """
 
-    def first_starts(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(key).agg(F.min("start_ms").alias("since_ms"))
-
-    with caching() as cache:
-        touched = Touched(cache(first_starts(new_spans)), key)
-        if touched.is_empty:
+    def __init__(self, spans: Table, episodes: Table, key: str, gap_ms: int) -> None:
+        self.gap_ms = gap_ms
+        self._spans = spans
+        self._episodes = episodes
+        self._key = key
+
+    @abstractmethod
+    def _chain(self, spans: DataFrame, largest_group: int) -> DataFrame:
+        """The episodes of `spans`, of which no key has more than `largest_group`."""
+
+    def _absorb(self, new_spans: DataFrame, refresh_id: str) -> None:
+        """Store new spans and rebuild the episodes within their reach. Safe to repeat."""
+        end_periods = F.collect_set(self._episodes.partitioning.of("end_ms"))
+        new_spans, new = materialize_with_totals(new_spans, periods=end_periods)
+        if not new["periods"]:
             return
-        outdated = cache(touched.tails(episodes.read(), "end_ms", margin_ms=gap_ms))
-        reopened = cache(first_starts(outdated.unionByName(new_spans, allowMissingColumns=True)))
-        tails = cache(Touched(reopened, key).tails(spans.read(), "start_ms"))
-        episodes.replace(outdated, build(tails))
+
+        def find_outdated() -> tuple[Lookup, set[int]]:
+            outdated, old = materialize_with_totals(self._near(new_spans), periods=end_periods)
+            both = outdated.unionByName(new_spans, allowMissingColumns=True)
+            return self._ranges(both), {*old["periods"], *new["periods"]}
+
+        (rebuilt, periods), _ = side_by_side(
+            new_spans.sparkSession,
+            find_outdated,
+            lambda: self._spans.append_once(new_spans, refresh_id),
+        )
+        in_range = F.expr("(start_ms BETWEEN from_ms AND to_ms) IS TRUE")
+        spans = rebuilt.attach(self._spans.read_since(rebuilt.totals["from_ms"])).where(in_range)
+        kept = rebuilt.attach(self._episodes.read(periods), "left").where(~in_range)
+        self._episodes.overwrite(periods, kept, self._chain(spans, rebuilt.totals["most_events"]))
+
+    def _near(self, spans: DataFrame) -> DataFrame:
+        """The stored episodes that come within the gap of the range of their key's `spans`."""
+        touched = self._ranges(spans)
+        recent = self._episodes.read_since(touched.totals["from_ms"] - self.gap_ms)
+        return touched.attach(recent).where(
+            (F.col("end_ms") >= F.col("from_ms") - self.gap_ms)
+            & (F.col("start_ms") - self.gap_ms <= F.col("to_ms"))
+        )
+
+    def _ranges(self, spans: DataFrame) -> Lookup:
+        ranges = spans.groupBy(self._key).agg(
+            F.min("start_ms").alias("from_ms"),
+            F.max("end_ms").alias("to_ms"),
+            F.sum("event_count").alias("events"),
+        )
+        return Lookup(ranges, self._key, from_ms=F.min("from_ms"), most_events=F.max("events"))
 
 
-class UserVisits:
+class UserVisits(_Episodes):
     """Keeps the `visits` table: each user's events, split only by pauses longer than `gap_ms`."""
 
     def __init__(self, warehouse: Warehouse, gap_ms: int = 30 * MINUTE_MS) -> None:
-        self.gap_ms = gap_ms
         bounds = "user_id STRING, start_ms BIGINT, end_ms BIGINT, event_count BIGINT"
-        self.spans = warehouse.table(
+        spans = warehouse.table(
             "visit_spans",
             f"{bounds}, session_id STRING, refresh_id STRING",
             key=["refresh_id", "user_id", "session_id", "start_ms"],
             time="start_ms",
-            bucket_by="user_id",
         )
         self.visits = warehouse.table(
-            "visits",
-            f"{bounds}, session_count BIGINT",
-            key=["user_id", "start_ms"],
-            time="end_ms",
-            bucket_by="user_id",
+            "visits", f"{bounds}, session_count BIGINT", key=["user_id", "start_ms"], time="end_ms"
         )
+        super().__init__(spans, self.visits, "user_id", gap_ms)
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of events."""
@@ -74,22 +101,21 @@ class UserVisits:
         No pause within one slot of the gap's length can split a visit, so a session's events in
         such a slot are kept as a single span.
         """
-        with caching() as cache:
-            spans = cache(
-                events.dropna(subset="user_id")
-                .groupBy("user_id", "session_id", floor_to("ts_ms", self.gap_ms).alias("slot_ms"))
-                .agg(
-                    F.min("ts_ms").alias("start_ms"),
-                    F.max("ts_ms").alias("end_ms"),
-                    F.count("*").alias("event_count"),
-                    F.lit(refresh_id).alias("refresh_id"),
-                )
+        spans = (
+            events.dropna(subset="user_id")
+            .groupBy("user_id", "session_id", floor_to("ts_ms", self.gap_ms).alias("slot_ms"))
+            .agg(
+                F.min("ts_ms").alias("start_ms"),
+                F.max("ts_ms").alias("end_ms"),
+                F.count("*").alias("event_count"),
+                F.lit(refresh_id).alias("refresh_id"),
             )
-            self.spans.insert_missing(spans)
-            _rebuild_episodes(self.visits, self.spans, spans, "user_id", self.gap_ms, self._chain)
+        )
+        self._absorb(spans, refresh_id)
 
-    def _chain(self, spans: DataFrame) -> DataFrame:
-        chained = chain_spans(spans, "user_id", self.gap_ms, ties=["session_id", "refresh_id"])
+    def _chain(self, spans: DataFrame, largest_group: int) -> DataFrame:
+        ties = ["session_id", "refresh_id"]
+        chained = chain_spans(spans, "user_id", self.gap_ms, ties, largest_group)
         return chained.groupBy("user_id", "chain_no").agg(
             F.min("start_ms").alias("start_ms"),
             F.max("end_ms").alias("end_ms"),
@@ -98,7 +124,7 @@ class UserVisits:
         )
 
 
-class FloodAlerts:
+class FloodAlerts(_Episodes):
     """Keeps the `flood_alerts` table: runs of minutes in which a session sent too many events.
 
     Spark's state store counts each session's events per minute and passes on only the minutes
@@ -108,19 +134,20 @@ class FloodAlerts:
 
     def __init__(self, warehouse: Warehouse, threshold: int = 20) -> None:
         self.threshold = threshold
-        self.minutes = warehouse.table(
+        bounds = "session_id STRING, start_ms BIGINT, end_ms BIGINT"
+        counts_so_far = warehouse.table(
             "flood_minutes",
-            "session_id STRING, start_ms BIGINT, event_count BIGINT",
+            f"{bounds}, event_count BIGINT",
             key=["start_ms", "session_id", "event_count"],
             time="start_ms",
         )
         self.alerts = warehouse.table(
             "flood_alerts",
-            "session_id STRING, start_ms BIGINT, end_ms BIGINT, minute_count BIGINT, "
-            "event_count BIGINT, peak_events BIGINT",
+            f"{bounds}, minute_count BIGINT, event_count BIGINT, peak_events BIGINT",
             key=["session_id", "start_ms"],
             time="end_ms",
         )
+        super().__init__(counts_so_far, self.alerts, "session_id", gap_ms=0)
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of events."""
@@ -128,28 +155,19 @@ class FloodAlerts:
             events.groupBy("session_id", floor_to("ts_ms", MINUTE_MS).alias("start_ms"))
             .agg(F.count("*").alias("event_count"))
             .where(F.col("event_count") >= self.threshold)
+            .withColumn("end_ms", F.col("start_ms") + MINUTE_MS)
         )
-        return schedule.start(flooding, self._raise, mode="update")
+        return schedule.start(flooding, self._absorb, mode="update")
 
-    def _raise(self, minutes: DataFrame, _refresh_id: str) -> None:
-        self.minutes.insert_missing(minutes)
-        _rebuild_episodes(self.alerts, self.minutes, minutes, "session_id", 0, self._chain)
-
-    @staticmethod
-    def _chain(counts_so_far: DataFrame) -> DataFrame:
-        minutes = (
-            counts_so_far.groupBy("session_id", "start_ms")
-            .agg(F.max("event_count").alias("event_count"))
-            .withColumn("end_ms", F.col("start_ms") + MINUTE_MS)
+    def _chain(self, spans: DataFrame, largest_group: int) -> DataFrame:
+        minutes = spans.groupBy("session_id", "start_ms", "end_ms").agg(
+            F.max("event_count").alias("event_count")
         )
-        return (
-            chain_spans(minutes, "session_id", gap_ms=0)
-            .groupBy("session_id", "chain_no")
-            .agg(
-                F.min("start_ms").alias("start_ms"),
-                F.max("end_ms").alias("end_ms"),
-                F.count("*").alias("minute_count"),
-                F.sum("event_count").alias("event_count"),
-                F.max("event_count").alias("peak_events"),
-            )
+        chained = chain_spans(minutes, "session_id", self.gap_ms, largest_group=largest_group)
+        return chained.groupBy("session_id", "chain_no").agg(
+            F.min("start_ms").alias("start_ms"),
+            F.max("end_ms").alias("end_ms"),
+            F.count("*").alias("minute_count"),
+            F.sum("event_count").alias("event_count"),
+            F.max("event_count").alias("peak_events"),
         )

@@ -74,5 +74,5 @@ class IdleExpiry:
         """Follow a stream of events, and possibly ticks, in order of arrival."""
         return schedule.start(expiries(events, self.rules, self.disorder_ms), self._write)
 
-    def _write(self, notices: DataFrame, _refresh_id: str) -> None:
-        self.notices.insert_missing(without_ticks(notices))
+    def _write(self, notices: DataFrame, refresh_id: str) -> None:
+        self.notices.append_once(without_ticks(notices), refresh_id)

@@ -26,8 +26,9 @@ from dwelltrace.streaming.expiry import IdleExpiry
 from dwelltrace.streaming.ingest import MessageIngest
 from dwelltrace.streaming.retirement import SessionRetirement
 from dwelltrace.streaming.schedule import Schedule
-from dwelltrace.streaming.tracker import TABLES, SessionTracker
+from dwelltrace.streaming.tracker import SessionTracker
 from dwelltrace.streaming.windows import ActivityWindows
+from dwelltrace.tables.published import TABLES
 from dwelltrace.tables.warehouse import Warehouse
 
 
@@ -70,7 +71,7 @@ def stream_sessions_table(
 
 def stream_segments_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of all segments current from raw messages, sorting late ones into place."""
-    tracker = SessionTracker(Warehouse.scratch(spark), ["segments"], clock_ms=MESSAGES_CLOCK_MS)
+    tracker = SessionTracker(Warehouse.scratch(spark), clock_ms=MESSAGES_CLOCK_MS)
     messages = replay(dataset.messages(spark, data_dir))
     tracker.start_on_messages(messages, _to_the_end(spark)).awaitTermination()
     return tracker.segments.read()
@@ -108,9 +109,8 @@ def archive_to_stream_handover(
 ) -> DataFrame:
     """Seed the sessions table from the archive, then carry on from the message stream."""
     warehouse = Warehouse.scratch(spark)
-    archive = dataset.events(spark, data_dir)
-    tracker = SessionTracker(warehouse, ["sessions"], clock_ms=clock_ms, archive=archive)
-    tracker.seed()
+    tracker = SessionTracker(warehouse, ["sessions"], clock_ms=clock_ms, drop_redeliveries=True)
+    tracker.seed(dataset.events(spark, data_dir))
     messages = replay(dataset.messages(spark, data_dir))
     tracker.start_on_messages(messages, _to_the_end(spark)).awaitTermination()
     return tracker.sessions.read("event_count")
@@ -130,7 +130,7 @@ def live_clock_tracking(spark: SparkSession, data_dir: str, interval_ms: int = 5
         stop_after=lambda rows: without_ticks(rows).isEmpty(),
     )
     tracker.start_on_messages(messages, until_silent).awaitTermination()
-    return tracker.sessions.read("event_count")
+    return tracker.sessions.read()
 
 
 def stream_ingest(

@@ -61,8 +61,8 @@ class SessionRetirement:
         )
         return schedule.start(records.select(*self.retired.columns), self._write)
 
-    def _write(self, records: DataFrame, _refresh_id: str) -> None:
-        self.retired.insert_missing(without_ticks(records))
+    def _write(self, records: DataFrame, refresh_id: str) -> None:
+        self.retired.append_once(without_ticks(records), refresh_id)
 
     def publish_open(self, schedule: Schedule) -> None:
         """Replace the `open_sessions` table by the records held as state at the last checkpoint."""

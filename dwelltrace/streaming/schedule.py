@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from dwelltrace.plans.scratch import unique_name
+from dwelltrace.plans.scratch import cached, unique_name
 
 Refresh = Callable[[DataFrame, str], None]
 
@@ -23,6 +23,7 @@ _STREAM_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -73,12 +74,12 @@ class Schedule:
 def _cached_in(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
     """Hand a micro-batch to the job's own session; the stream's has adaptive execution off."""
     view = unique_name("micro_batch")
-    batch.persist().createGlobalTempView(view)
-    try:
-        yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
-        batch.unpersist()
+    with cached(batch):
+        batch.createGlobalTempView(view)
+        try:
+            yield spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        finally:
+            spark.catalog.dropGlobalTempView(view)
 
 
 @contextmanager

@@ -1,8 +1,8 @@
 """The tracking job: one stream keeps the sessions, segments and timelines tables current.
 
 The tables are the job's state, so it holds nothing in memory between refreshes however many
-sessions it has seen. Each refresh records its events in the `journal` table, which drops
-messages that were delivered twice and lets events of any lateness be sorted into place.
+sessions it has seen. Each refresh also records its events in the `journal` table, among which
+events of any lateness can be sorted into place.
 """
 
 from __future__ import annotations
@@ -15,38 +15,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace import schemas
 from dwelltrace.operators.decode import decode_messages
-from dwelltrace.operators.timelines import nest_timelines
 from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.sources.broker import subscribe
 from dwelltrace.streaming.clock import keep_ticking, now_ms, without_ticks
 from dwelltrace.streaming.schedule import Schedule
-from dwelltrace.tables.arrivals import arrivals_of
-from dwelltrace.tables.segments import SegmentsTable
-from dwelltrace.tables.sessions import SessionsTable
+from dwelltrace.tables.changes import SessionChanges
+from dwelltrace.tables.published import DEFAULT_TABLES, PublishedTables
 from dwelltrace.tables.table import Table
-from dwelltrace.tables.timelines import TimelinesTable
 from dwelltrace.tables.warehouse import Warehouse
 
-TABLES = ("sessions", "segments", "timelines")
-DEFAULT_TABLES = ("sessions", "segments")
-
 # An archive and a broker number their events independently, so `seq` alone does not tell a
 # repeated delivery from another event.
 _DELIVERY_KEY = ("seq", "received_ms", "session_id")
 
 
-class SessionTracker:
-    """The tables of one tracking job, created if absent.
+class SessionTracker(PublishedTables):
+    """The published tables together with the stream that feeds them.
 
     Args:
         warehouse: Where the tables lie.
-        tables: Which of `TABLES` to keep; timelines need the other two.
+        tables: Which tables to keep; see `PublishedTables`.
         rules: When sessions end.
         clock_ms: A fixed time against which to judge idleness, instead of the wall clock.
         preview_rows: How many rows of each table to print after a refresh.
-        archive: The events from before the stream, if the tables start from those. Late events
-            are sorted in among them.
+        drop_redeliveries: Whether to search the journal for messages that the broker delivers
+            again. They would raise a session's `event_count`, but never change anything else.
     """
 
     def __init__(
@@ -56,34 +50,23 @@ class SessionTracker:
         rules: SessionRules = DEFAULT_RULES,
         clock_ms: int | None = None,
         preview_rows: int = 0,
-        archive: DataFrame | None = None,
+        drop_redeliveries: bool = False,
     ) -> None:
-        if not tables or not set(tables) <= set(TABLES):
-            raise ValueError(f"tables must be some of {TABLES}, got {tables}")
-        if "timelines" in tables and set(tables) != set(TABLES):
-            raise ValueError("timelines are built from the sessions and the segments table")
-        self.rules = rules
+        super().__init__(warehouse, tables, rules)
         self.clock_ms = clock_ms
         self.preview_rows = preview_rows
-        self.archive = archive
+        self.drop_redeliveries = drop_redeliveries
         self.journal = warehouse.table(
             "journal", f"{schemas.EVENT}, refresh_id STRING", key=_DELIVERY_KEY, time="ts_ms"
         )
-        self.sessions = SessionsTable(warehouse, rules) if "sessions" in tables else None
-        self.segments = SegmentsTable(warehouse) if "segments" in tables else None
-        self.timelines = TimelinesTable(warehouse, rules) if "timelines" in tables else None
-
-    def seed(self) -> None:
-        """Replace the tables by those of the archive, for a stream to carry on from."""
-        if self.archive is None:
-            raise ValueError("a tracker without an archive has nothing to be seeded from")
-        if self.sessions:
-            self.sessions.rebuild(self.archive, now_ms(self.clock_ms))
+
+    def seed(self, events: DataFrame) -> None:
+        """Replace the tables by those of earlier events, for a stream to carry on from."""
+        steps = [lambda: self.rebuild(events, now_ms(self.clock_ms))]
         if self.segments:
-            self.segments.rebuild(self.archive)
-        if self.timelines:
-            timelines = nest_timelines(self.sessions.read(), self.segments.read())
-            self.timelines.table.replace_all(timelines)
+            entries = events.withColumn("refresh_id", F.lit(None).cast("string"))
+            steps.append(lambda: self.journal.replace_all(entries))
+        side_by_side(self.spark, *steps)
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of decoded events."""
@@ -97,36 +80,21 @@ class SessionTracker:
 
     def refresh(self, events: DataFrame, refresh_id: str) -> None:
         """Bring every table up to date. Repeating the last refresh, even a failed one, is safe."""
-        clock_ms = now_ms(self.clock_ms)
-        with arrivals_of(self._record(events, refresh_id), self.rules) as arrivals:
-            updates = []
-            if self.sessions:
-                updates.append(lambda: self.sessions.absorb(arrivals, clock_ms, refresh_id))
-            if self.segments:
-                updates.append(lambda: self.segments.absorb(arrivals, self._history()))
-            side_by_side(events.sparkSession, *updates)
-            if self.timelines:
-                sessions, segments = self.sessions.read(), self.segments.read()
-                self.timelines.follow(arrivals, sessions, segments, clock_ms)
+        self.absorb(self._record(without_ticks(events), refresh_id), self.journal.read)
         if self.preview_rows:
-            self._preview()
+            self.preview(self.preview_rows)
 
     def supporting_tables(self) -> list[Table]:
         """The tables beside sessions and segments from which archived sessions are to go."""
         return [self.journal, *([self.timelines.table] if self.timelines else [])]
 
-    def _history(self) -> DataFrame:
-        if self.archive is None:
-            return self.journal.read()
-        return self.journal.read().unionByName(self.archive, allowMissingColumns=True)
-
-    def _record(self, events: DataFrame, refresh_id: str) -> DataFrame:
-        """Add events to the journal; return those that no earlier refresh has delivered."""
-        deliveries = without_ticks(events).withColumn("refresh_id", F.lit(refresh_id))
-        recorded = self.journal.insert_missing(deliveries)
-        return recorded.where(F.col("refresh_id") == refresh_id)
-
-    def _preview(self) -> None:
-        for published in filter(None, (self.sessions, self.segments, self.timelines)):
-            print(published.table.name)
-            published.read().show(self.preview_rows)
+    def _record(self, events: DataFrame, refresh_id: str) -> SessionChanges:
+        """Add events to the journal, where it is needed, and work out what they change."""
+        entries = events.withColumn("refresh_id", F.lit(refresh_id))
+        steps = []
+        if self.drop_redeliveries:
+            events = self.journal.insert_missing(entries).where(F.col("refresh_id") == refresh_id)
+        elif self.segments:
+            steps.append(lambda: self.journal.append(entries))
+        steps.append(lambda: self.sessions.changes(events, now_ms(self.clock_ms), refresh_id))
+        return side_by_side(self.spark, *steps)[-1]

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace.functions.epoch import MINUTE_MS, floor_to
-from dwelltrace.plans.scratch import caching
+from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.skew import Lookup
 from dwelltrace.streaming.schedule import Schedule
 from dwelltrace.tables.warehouse import Warehouse
 
 _WINDOW_KEY = ("window_start_ms", "activity_type")
-_VISITOR_KEY = ("step_ms", "activity_type", "session_id", "user_id")
+_VISITOR_KEY = ("refresh_id", "step_ms", "activity_type", "session_id", "user_id")
 
 
 class ActivityWindows:
@@ -29,15 +29,13 @@ class ActivityWindows:
     ) -> None:
         if slide_ms <= 0 or length_ms <= 0 or length_ms % slide_ms:
             raise ValueError("length_ms must be a positive multiple of slide_ms")
-        self.length_ms = length_ms
         self.slide_ms = slide_ms
         self.visitors = warehouse.table(
             "activity_visitors",
             "refresh_id STRING, step_ms BIGINT, activity_type STRING, session_id STRING, "
             "user_id STRING, event_count BIGINT",
-            key=["refresh_id", *_VISITOR_KEY],
+            key=_VISITOR_KEY,
             time="step_ms",
-            bucket_by="step_ms",
         )
         self.windows = warehouse.table(
             "activity_windows",
@@ -45,8 +43,9 @@ class ActivityWindows:
             "session_count BIGINT, user_count BIGINT",
             key=_WINDOW_KEY,
             time="window_start_ms",
-            bucket_by="window_start_ms",
         )
+        self._periods = warehouse.periods
+        self._step_offsets = range(0, length_ms, slide_ms)
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of events."""
@@ -54,33 +53,40 @@ class ActivityWindows:
 
     def refresh(self, events: DataFrame, refresh_id: str) -> None:
         """Count the windows of `events` anew. Repeating a refresh changes nothing."""
-        with caching() as cache:
-            seen = cache(
-                events.withColumn("step_ms", floor_to("ts_ms", self.slide_ms))
-                .groupBy(F.lit(refresh_id).alias("refresh_id"), *_VISITOR_KEY)
-                .agg(F.count("*").alias("event_count"))
-            )
-            self.visitors.insert_missing(seen)
+        events = events.withColumns(
+            {"refresh_id": F.lit(refresh_id), "step_ms": floor_to("ts_ms", self.slide_ms)}
+        )
+        seen = events.groupBy(*_VISITOR_KEY).agg(F.count("*").alias("event_count"))
+        _, touched = side_by_side(
+            events.sparkSession,
+            lambda: self.visitors.append_once(seen, refresh_id),
+            lambda: self._touched_windows(events),
+        )
 
-            touched = cache(self._in_windows(seen).select(*_WINDOW_KEY).distinct())
-            steps = touched.select(self._slide("window_start_ms", +1).alias("step_ms"))
-            visitors = self._in_windows(self.visitors.read_near(steps))
-            counts = (
-                Lookup(touched, *_WINDOW_KEY)
-                .attach(visitors, "left_semi")
-                .groupBy(*_WINDOW_KEY)
-                .agg(
-                    F.sum("event_count").alias("event_count"),
-                    F.count_distinct("session_id").alias("session_count"),
-                    F.count_distinct("user_id").alias("user_count"),
-                )
+        visitors = self.visitors.read(set().union(*touched.totals.values()))
+        counts = (
+            touched.attach(self._in_windows(visitors), "left_semi")
+            .groupBy(*_WINDOW_KEY)
+            .agg(
+                F.sum("event_count").alias("event_count"),
+                F.count_distinct("session_id").alias("session_count"),
+                F.count_distinct("user_id").alias("user_count"),
             )
-            self.windows.upsert(counts)
+        )
+        periods = touched.totals["after_0"]
+        kept = touched.attach(self.windows.read(periods), "left_anti")
+        self.windows.overwrite(periods, kept, counts)
 
-    def _in_windows(self, visitors: DataFrame) -> DataFrame:
-        return visitors.withColumn("window_start_ms", self._slide("step_ms", -1))
+    def _touched_windows(self, events: DataFrame) -> Lookup:
+        """The windows of `events`; each total lists the periods of one of their steps."""
+        step_periods = {
+            f"after_{offset}": F.collect_set(self._periods.of(F.col("window_start_ms") + offset))
+            for offset in self._step_offsets
+        }
+        windows = self._in_windows(events).select(*_WINDOW_KEY).distinct()
+        return Lookup(windows, *_WINDOW_KEY, **step_periods)
 
-    def _slide(self, column: str, direction: int) -> Column:
-        """One row for each step of a window's length, forwards or backwards from `column`."""
-        offsets = range(0, self.length_ms, self.slide_ms)
-        return F.explode(F.array(*(F.col(column) + direction * offset for offset in offsets)))
+    def _in_windows(self, steps: DataFrame) -> DataFrame:
+        """Repeat each row for every window that covers its step."""
+        starts = F.array(*(F.col("step_ms") - offset for offset in self._step_offsets))
+        return steps.withColumn("window_start_ms", F.explode(starts))

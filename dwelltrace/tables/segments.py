@@ -2,32 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace import schemas
-from dwelltrace.operators.segments import build_segments, combine_segments, linked_segments
-from dwelltrace.plans.ordered import group_max
-from dwelltrace.plans.scratch import caching
+from dwelltrace.operators.segments import combine_segments, lasting_until, linked_segments
+from dwelltrace.plans.ordered import running_max
+from dwelltrace.plans.scratch import materialize_with_totals
 from dwelltrace.plans.skew import Lookup
-from dwelltrace.tables.arrivals import Arrivals
+from dwelltrace.tables.changes import SessionChanges
 from dwelltrace.tables.warehouse import Warehouse
 
 SEGMENT_KEY = ("session_id", "segment_no")
 
+# Given some periods, at least all events whose time lies in one of them.
+History = Callable[[Collection[int]], DataFrame]
+
 _SCHEMA = f"{schemas.SEGMENT}, first_seq BIGINT"
-_BEFORE_ANY_SEQ = -(2**62)
 
 
 class SegmentsTable:
-    """Segments, partitioned by their start, so that a long session spreads over partitions.
+    """Segments, partitioned by their end, so that a running session changes only the newest.
 
     Beside the published columns, a row holds the `first_seq` of its first event, with which it can
     stand in for that event.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.table = warehouse.table("segments", _SCHEMA, key=SEGMENT_KEY, time="start_ms")
+        self.table = warehouse.table("segments", _SCHEMA, key=SEGMENT_KEY, time="end_ms")
+        self._periods = warehouse.periods
 
     def read(self) -> DataFrame:
         """The published columns."""
@@ -38,60 +43,63 @@ class SegmentsTable:
         self.table.replace_all(linked_segments(events))
 
     def replace_all(self, segments: DataFrame) -> None:
-        """Start over from finished segments whose events are no longer kept."""
+        """Start over from finished segments whose events are no longer kept; see `extend`."""
         self.table.replace_all(_without_events(segments))
 
-    def absorb(self, arrivals: Arrivals, history: DataFrame) -> None:
+    def absorb(self, changes: SessionChanges, history: History) -> None:
         """Sort new and late events into place; `history` holds them and the older events.
 
-        Only the tail of a touched session is rebuilt: from the last segment that starts before
-        its earliest arrival. So the work of rebuilding does not grow with the length of a session
-        whose events come in order. Where `history` lacks older events, their segments remain but
-        may be cut short. Repeating a call changes nothing.
+        Only the tail of a changed session is read and rebuilt: from the last segment that starts
+        before its earliest new event. So the work does not grow with the length of a session whose
+        events come in order. Where `history` lacks older events, their segments remain but may be
+        cut short. Neither repeated events nor a repeated call change anything.
         """
-        touched = arrivals.sessions
-        if touched.is_empty:
+        cut_ms = F.least("since_ms", "previous_end_ms")
+        periods = changes.event_periods(cut_ms)
+        if not periods:
             return
-        is_earlier = F.col("start_ms") < F.col("since_ms")
-        kept_count = F.max(F.when(is_earlier, F.col("segment_no") - 1).otherwise(0))
-        kept = touched.with_rows(
-            touched.attach(self.read()).groupBy("session_id").agg(kept_count.alias("kept_count"))
+        touched = changes.with_events(
+            "since_ms", cut_ms.alias("cut_ms"), F.col("end_ms").alias("last_ms")
+        )
+        stored = touched.attach(self.table.read(periods), "left")
+        is_outdated = F.expr("(end_ms >= cut_ms) IS TRUE")
+
+        shared = ("session_id", "user_id", "activity_type", "last_ms")
+        first_events = stored.where(is_outdated).selectExpr(
+            *shared,
+            "start_ms AS ts_ms",
+            "first_seq AS seq",
+            "if(start_ms < cut_ms, segment_no - 1, 0) AS kept_count",
         )
-        with caching() as cache:
-            outdated = cache(kept.attach(self.table.read()).where("segment_no > kept_count"))
-            first_events = outdated.withColumnsRenamed({"start_ms": "ts_ms", "first_seq": "seq"})
-            tails = cache(
-                touched.tails(history, "ts_ms")
-                .select("session_id", "user_id", "activity_type", "ts_ms", "seq")
-                .unionByName(first_events.drop("segment_no"), allowMissingColumns=True)
-            )
-            self.table.replace(outdated, _continued_segments(tails))
+        events = touched.attach(history(periods)).where("ts_ms >= since_ms")
+        tails = linked_segments(
+            first_events.union(events.selectExpr(*shared, "ts_ms", "seq", "0L AS kept_count")),
+            changes.longest_tail,
+            kept_count=running_max("kept_count"),
+            last_ms=running_max("last_ms"),
+        )
+        fresh = lasting_until(tails, "last_ms").withColumn(
+            "segment_no", F.col("kept_count") + F.col("segment_no")
+        )
+        self.table.overwrite(periods, stored.where(~is_outdated), fresh)
 
     def extend(self, events: DataFrame) -> None:
         """Merge the segments of `events` into stored ones whose own events are gone.
 
         See `combine_segments` for what that means for late events.
         """
-        with caching() as cache:
-            newer = cache(build_segments(events).select(*schemas.SEGMENT_COLUMNS))
-            touched = Lookup(newer.where("segment_no = 1").select("session_id"), "session_id")
-            older = cache(touched.attach(self.table.read(), "left_semi"))
-            self.table.replace(older, _without_events(combine_segments(older, newer)))
+        bounds = {name: F.collect_set(self._periods.of(name)) for name in ("start_ms", "end_ms")}
+        newer = linked_segments(events).select(*schemas.SEGMENT_COLUMNS)
+        newer, newer_bounds = materialize_with_totals(newer, **bounds)
+        touched = Lookup(newer.where("segment_no = 1").select("session_id"), "session_id")
+        older = touched.attach(self.read(), "left_semi")
+        older, older_bounds = materialize_with_totals(older, **bounds)
+
+        periods = set().union(*newer_bounds.values(), *older_bounds.values())
+        kept = touched.attach(self.table.read(periods), "left_anti")
+        self.table.overwrite(periods, kept, _without_events(combine_segments(older, newer)))
 
 
 def _without_events(segments: DataFrame) -> DataFrame:
     """Give segments a `first_seq` that keeps their order and precedes that of any event."""
-    return segments.withColumn("first_seq", F.col("segment_no") + _BEFORE_ANY_SEQ)
-
-
-def _continued_segments(tails: DataFrame) -> DataFrame:
-    """The segments of sessions' tails, numbered on from `kept_count`. No session ends earlier."""
-    stored = {"kept_count": group_max("kept_count"), "stored_end_ms": group_max("end_ms")}
-    segments = linked_segments(tails, over_events=stored)
-    last_end_ms = F.when(F.col("next_activity").isNull(), F.col("stored_end_ms"))
-    return segments.withColumns(
-        {
-            "segment_no": F.col("segment_no") + F.coalesce("kept_count", F.lit(0)),
-            "end_ms": F.greatest("end_ms", last_end_ms),
-        }
-    )
+    return segments.withColumn("first_seq", F.col("segment_no") + schemas.BEFORE_ANY_SEQ)

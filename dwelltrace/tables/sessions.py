@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace import schemas
-from dwelltrace.operators.sessions import combine_states, summarize_sessions
-from dwelltrace.plans.scratch import caching
-from dwelltrace.rules import DEFAULT_RULES, ENDED, SessionRules
-from dwelltrace.tables.arrivals import Arrivals
+from dwelltrace.operators.sessions import combine_states, session_states
+from dwelltrace.plans.skew import Lookup
+from dwelltrace.rules import DEFAULT_RULES, SessionRules
+from dwelltrace.tables.changes import SessionChanges
 from dwelltrace.tables.warehouse import Warehouse
 
 _SCHEMA = (
     f"{schemas.SESSION}, event_count BIGINT, batch_id BIGINT, first_seq BIGINT, "
-    "marker_batch_id BIGINT, refresh_id STRING"
+    "marker_batch_id BIGINT, periods ARRAY<BIGINT>, refresh_id STRING, previous_end_ms BIGINT"
 )
 _BEFORE_ANY_BATCH = -(2**63)
 
@@ -22,13 +22,17 @@ _BEFORE_ANY_BATCH = -(2**63)
 class SessionsTable:
     """Sessions, partitioned by the time of their last event so that old ones are left alone.
 
-    Beside the published columns, a row holds what is needed to merge further events into it, and
-    the `refresh_id` of the last merge that did so.
+    Beside the published columns and those of `session_states`, a row holds:
+        periods: The periods in which the session has events. Its rows in the other tables lie in
+            these partitions, so a refresh does not search for them.
+        refresh_id: The last refresh that changed it.
+        previous_end_ms: Its `end_ms` before that refresh; null if it was new.
     """
 
     def __init__(self, warehouse: Warehouse, rules: SessionRules = DEFAULT_RULES) -> None:
         self.table = warehouse.table("sessions", _SCHEMA, key=["session_id"], time="end_ms")
         self.rules = rules
+        self._periods = warehouse.periods
 
     def read(self, *extra_columns: str) -> DataFrame:
         """The published columns, and any others such as `event_count`."""
@@ -36,45 +40,60 @@ class SessionsTable:
 
     def rebuild(self, events: DataFrame, clock_ms: int) -> None:
         """Start over from the sessions of `events`, with their status at `clock_ms`."""
-        self.replace_all(summarize_sessions(events, clock_ms, self.rules))
+        self._start_from(self._states(events).withColumn("status", self.rules.status(clock_ms)))
 
     def replace_all(self, sessions: DataFrame) -> None:
-        """Start over from finished session rows. Any event absorbed later is newer than they are.
+        """Start over from finished session rows, whose events are neither kept nor counted."""
+        periods = F.array(self._periods.of("end_ms"))
+        self._start_from(sessions.withColumns({"event_count": F.lit(0), "periods": periods}))
 
-        Without an `event_count` column, only the events absorbed from now on are counted.
+    def changes(self, events: DataFrame, clock_ms: int, refresh_id: str) -> SessionChanges:
+        """The sessions that `events` insert, widen or reopen, and those idle at `clock_ms`.
+
+        `refresh_id` names this set of events. If the table has taken them in already, as before a
+        failure, the same changes come back and no event is counted twice.
         """
-        counted = F.col("event_count") if "event_count" in sessions.columns else F.lit(0)
+        arrived = Lookup(self._states(events), "session_id")
+        new = arrived.rows.selectExpr("*", "start_ms AS since_ms", "event_count AS new_events")
+        is_repeat = F.col("refresh_id") == refresh_id
+        stored = (
+            arrived.narrowed(arrived.rows.selectExpr("session_id", "true AS has_events"))
+            .attach(self.table.read(), "left")
+            .where(F.col("has_events") | is_repeat | self.rules.expires(clock_ms))
+        )
+        end_before = F.when(is_repeat, F.col("previous_end_ms")).otherwise(F.col("end_ms"))
+        stored = stored.withColumn("previous_end_ms", end_before)
+
+        # A session has two rows here at most: its stored state and that of its new events.
+        merged = combine_states(
+            stored.unionByName(new, allowMissingColumns=True),
+            periods=F.array_distinct(F.flatten(F.collect_list("periods"))),
+            counted=F.max(F.when(is_repeat, F.col("event_count"))),
+            **{name: F.max(name) for name in ("previous_end_ms", "since_ms", "new_events")},
+        )
+        settled = {
+            "event_count": F.coalesce("counted", "event_count"),
+            "status": self.rules.status(clock_ms),
+            "refresh_id": F.lit(refresh_id),
+        }
+        return SessionChanges(merged.withColumns(settled), self._periods)
+
+    def absorb(self, changes: SessionChanges) -> None:
+        """Put the changed sessions in place of the stored ones."""
+        kept = changes.attach(self.table.read(changes.end_periods), "left_anti")
+        self.table.overwrite(changes.end_periods, kept, changes.rows)
+
+    def _states(self, events: DataFrame) -> DataFrame:
+        return session_states(events, self.rules, periods=F.collect_set(self._periods.of("ts_ms")))
+
+    def _start_from(self, sessions: DataFrame) -> None:
+        """Replace the table by `sessions`. Any event absorbed later counts as newer than theirs."""
         state = {
-            "event_count": counted.cast("long"),
+            "event_count": F.col("event_count").cast("long"),
             "batch_id": F.lit(_BEFORE_ANY_BATCH),
             "first_seq": F.lit(None).cast("long"),
             "marker_batch_id": F.lit(None).cast("long"),
             "refresh_id": F.lit(None).cast("string"),
+            "previous_end_ms": F.lit(None).cast("long"),
         }
         self.table.replace_all(sessions.withColumns(state))
-
-    def absorb(self, arrivals: Arrivals, clock_ms: int, refresh_id: str) -> None:
-        """Insert, widen or reopen the sessions of `arrivals`, and end all that are idle by now.
-
-        `refresh_id` names this set of events. A call that is repeated under the same name, as
-        after a failure, counts none of them twice.
-        """
-        has_events = F.col("since_ms").isNotNull()
-        with caching() as cache:
-            stored = arrivals.sessions.attach(self.table.read(), "left")
-            outdated = cache(stored.where(has_events | self.rules.expires(clock_ms)))
-
-            # A session has two rows here at most: the stored state and that of its arrivals.
-            is_absorbed = F.col("refresh_id").eqNullSafe(refresh_id)
-            was_absorbed = F.max(is_absorbed).over(Window.partitionBy("session_id"))
-            states = (
-                outdated.where(has_events)
-                .unionByName(arrivals.states, allowMissingColumns=True)
-                .withColumn("counts", is_absorbed | ~was_absorbed)
-            )
-            merged = combine_states(states.where("counts")).withColumns(
-                {"status": self.rules.status(clock_ms), "refresh_id": F.lit(refresh_id)}
-            )
-            expired = outdated.where(~has_events).withColumn("status", F.lit(ENDED))
-            fresh = merged.unionByName(expired, allowMissingColumns=True)
-            self.table.replace(outdated, fresh)

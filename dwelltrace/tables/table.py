@@ -1,37 +1,45 @@
-"""A partitioned external Parquet table that is changed one set of partitions at a time."""
+"""An external Parquet table, partitioned by time, whose writes are safe to repeat."""
 
 from __future__ import annotations
 
 import json
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from dwelltrace.plans.scratch import caching, unique_name
+from dwelltrace.plans.scratch import unique_name
+from dwelltrace.plans.skew import Lookup, may_broadcast
 from dwelltrace.sources.files import SharedPath
+from dwelltrace.tables.partitioning import Days, Periods
+
+Partitions = Collection[int] | Collection[date]
 
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _READY = "ready.json"
+_BYTES_PER_DIGEST = 16
 
 
 class Table:
     """A catalog table at a given location, created if absent. It takes one writer at a time.
 
-    Parquet files cannot be edited, so a change rewrites the partitions it touches and no others.
-    Their new content is first staged in full beside the table. If the application dies while the
-    partitions are being exchanged, the next one to open the table finishes the exchange.
+    Parquet files cannot be edited, so a change overwrites the partitions it touches and no others.
+    Spark does not do that atomically, so their new content is first staged beside the table. If
+    the application dies during the overwrite, the next one to open the table repeats it.
 
     Args:
         spark: The session whose catalog holds the table.
         name: The name under which it can be queried.
         location: Its folder. Partitions found there become part of it.
-        schema: Its columns, without the partition columns.
+        schema: Its columns, without the partition column.
         key: The columns that identify a row; null equals null in them.
-        partitioning: Each partition column with the never-null number or date that fills it.
-        sort_by: The order of rows within a file, which lets readers skip row groups.
-        compact_after: After how many appends to a partition its files are merged, if ever.
+        time: The never-null column by which rows are partitioned, and sorted within files.
+        partitioning: How that time is divided.
+        compact_after: Every so many appends, the files of the partitions at hand are merged.
     """
 
     def __init__(
@@ -41,43 +49,67 @@ class Table:
         location: str,
         schema: str,
         key: Sequence[str],
-        partitioning: Mapping[str, Column],
-        sort_by: Sequence[str] = (),
+        time: str,
+        partitioning: Periods | Days,
         compact_after: int | None = None,
     ) -> None:
         self.spark = spark
         self.name = name
         self.location = SharedPath(spark, location)
+        self.columns = StructType.fromDDL(schema).names
         self.key = list(key)
-        layout = spark.range(0).select(F.inline(F.lit(None).cast(f"ARRAY<STRUCT<{schema}>>")))
-        self.columns = layout.columns
-        self._schema = layout.schema
-        self._stored_schema = layout.withColumns(dict(partitioning)).schema.toNullable()
-        self._partitioning = dict(partitioning)
-        self._partition_name = F.concat_ws(
-            "/", *(F.concat(F.lit(f"{column}="), column) for column in partitioning)
-        )
-        self._sort_by = list(sort_by)
+        self.time = time
+        self.partitioning = partitioning
+        self._schema = schema
+        self._partition = partitioning.of(time)
         self._compact_after = compact_after
-        self._appends: Counter[str] = Counter()
+        self._appends = 0
+        self._last_refresh_id: str | None = None
         self._staging = self.location / "_staging"
         self._may_be_torn = True
-        self._register()
-        self._finish_interrupted_exchange()
+        self._create_if_absent()
+        self._recover()
 
-    def read(self) -> DataFrame:
-        """The current rows, by the table's name."""
-        return self._relation().select(*self.columns)
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
+        """The current rows, by the table's name: all of them, or those of some partitions."""
+        rows = self._relation()
+        if partitions is not None:
+            rows = rows.where(F.col(self.partitioning.column).isin(self._stored_among(partitions)))
+        return rows.select(*self.columns)
 
-    def read_near(self, rows: DataFrame) -> DataFrame:
-        """The current rows of only those partitions that `rows` would belong to."""
-        return self._read_partitions(self._partitions_of(rows))
+    def read_since(self, ms: int) -> DataFrame:
+        """The rows whose time is `ms` or later, without opening the earlier partitions."""
+        is_recent = F.col(self.partitioning.column) >= self.partitioning.of(F.lit(ms))
+        return self._relation().where(is_recent & (F.col(self.time) >= ms)).select(*self.columns)
 
     def partitions(self) -> set[str]:
-        """The table's partitions, each as `column=value/…`."""
-        self._finish_interrupted_exchange()
+        """The table's partitions, each as `column=value`."""
+        self._recover()
         return {row[0] for row in self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()}
 
+    def append(self, rows: DataFrame) -> None:
+        """Add `rows`, whatever is stored."""
+        self._appends += 1
+        is_due = self._compact_after is not None and self._appends % self._compact_after == 0
+        to_compact = self._partitions_of(rows) if is_due else ()
+        with self._writing():
+            self._insert(rows, overwrite=False)
+        if to_compact:
+            self.overwrite(to_compact, self.read(to_compact))
+
+    def append_once(self, rows: DataFrame, refresh_id: str) -> None:
+        """Add the rows of a stream's refresh, whose keys occur in no other refresh.
+
+        Only the last refresh can come again, so the table is searched for its rows just at the
+        start of a run or under a repeated id.
+        """
+        may_be_stored = self._last_refresh_id in (None, refresh_id) and self.partitions()
+        self._last_refresh_id = refresh_id
+        if may_be_stored:
+            self.insert_missing(rows)
+        else:
+            self.append(rows)
+
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Append the distinct rows whose key is not stored yet; a repeated call adds nothing.
 
@@ -86,53 +118,97 @@ class Table:
         table holds afterwards.
         """
         rows, lead = rows.select(*self.columns), F.col(self.key[0])
-        partitions, low, high = (
-            rows.withColumns(self._partitioning)
-            .agg(F.collect_set(self._partition_name), F.min(lead), F.max(lead))
-            .first()
-        )
+        partitions, low, high, count = rows.agg(
+            F.collect_set(self._partition), F.min(lead), F.max(lead), F.count("*")
+        ).first()
         in_range = lead.between(low, high) | lead.isNull()
+        if self._stored_among(partitions):
+            self.append(self._missing(rows, count, self.read(partitions).where(in_range)))
+        elif count:
+            self.append(rows.distinct())
+        return self.read(partitions).where(in_range)
+
+    def overwrite(self, partitions: Partitions, *parts: DataFrame) -> None:
+        """Make the rows of `parts`, which may read this table, the content of `partitions`."""
         if partitions:
-            missing = rows.distinct()
-            if self.partitions().intersection(partitions):
-                stored = self._read_partitions(partitions).where(in_range)
-                missing = self._without(missing, stored)
-            self._insert(missing, overwrite=False)
-            self._compact_if_due(partitions)
-        return self._read_partitions(partitions).where(in_range)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Put `rows` in place of the stored ones of equal key, which must share their partition."""
-        self._exchange(None, rows)
-
-    def replace(self, outdated: DataFrame, fresh: DataFrame) -> None:
-        """Remove the stored rows `outdated`, which should be cached, and insert `fresh`."""
-        self._exchange(outdated, fresh)
-
-    def delete(self, outdated: DataFrame) -> None:
-        """Remove the stored rows `outdated`, which should be cached."""
-        self._exchange(outdated, outdated.limit(0))
+            rows = reduce(DataFrame.union, (part.select(*self.columns) for part in parts))
+            self._exchange(self._names(partitions), rows)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
-        if stored := self.partitions():
-            self._rewrite(rows, may_empty=stored)
-        else:
-            self._insert(rows, overwrite=False)
+        self._exchange(self.partitions(), rows.select(*self.columns))
+
+    def delete(self, keys: Lookup) -> None:
+        """Remove the rows that match `keys`."""
+        partitions = self._partitions_of(keys.attach(self.read(), "left_semi"))
+        self.overwrite(partitions, keys.attach(self.read(partitions), "left_anti"))
+
+    def _missing(self, rows: DataFrame, count: int, stored: DataFrame) -> DataFrame:
+        """The distinct `rows` not in `stored`, which is thinned out before it is shuffled."""
+        if may_broadcast(self.spark, count * _BYTES_PER_DIGEST):
+            digest = F.xxhash64(*self.key)
+            wanted = F.broadcast(rows.select(digest.alias("_digest")))
+            stored = stored.join(wanted, digest == F.col("_digest"), "left_semi")
+        stored_keys = stored.select(*(F.col(name).alias(f"_stored_{name}") for name in self.key))
+        same_key = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in self.key]
+        return rows.distinct().join(stored_keys, same_key, "left_anti")
+
+    def _exchange(self, replaced: set[str], rows: DataFrame) -> None:
+        stored = self.partitions()
+        if not replaced & stored:
+            self.append(rows)
+            return
 
-    def _register(self) -> None:
-        if self.spark.catalog.tableExists(self.name):
-            self._check_definition()
-        else:
-            self.location.make_folder()
-            self._sql(
-                "CREATE EXTERNAL TABLE IF NOT EXISTS IDENTIFIER(:name) "
-                f"({self._stored_schema.toDDL()}) USING parquet "
-                f"OPTIONS ({_OVERWRITE_MODE} 'dynamic') "
-                f"PARTITIONED BY ({', '.join(self._partitioning)}) LOCATION :location",
-                location=str(self.location),
-            )
-        if self.location.names():
+        work, staged = self._staging.new_work_folder(unique_name("overwrite")), Observation()
+        rows = rows.observe(staged, F.collect_set(self._partition).alias("partitions"))
+        rows.write.parquet(str(work / "rows"))
+        filled = self._names(staged.get["partitions"])
+        if others := (filled & stored) - replaced:
+            work.discard()
+            raise ValueError(f"rows would overwrite other partitions of {self.name}: {others}")
+        emptied = sorted((replaced & stored) - filled)
+        with self._writing():
+            (work / _READY).write_text(json.dumps({"emptied": emptied}))
+            self._publish(work)
+        work.discard()
+
+    def _publish(self, work: SharedPath) -> None:
+        rows = self.spark.read.schema(self._schema).parquet(str(work / "rows"))
+        self._insert(rows, overwrite=True)
+        for partition in json.loads((work / _READY).read_text())["emptied"]:
+            self._clear(partition)
+        (work / _READY).move_to(work / "published.json")
+
+    def _clear(self, partition: str) -> None:
+        spec = "{} = '{}'".format(*partition.split("="))
+        nulls = ", ".join(["NULL"] * len(self.columns))
+        self._sql(f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) SELECT {nulls} LIMIT 0")
+        self._sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({spec})")
+
+    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+        """Write each value under its own column name, splitting large partitions over tasks."""
+        column = self.partitioning.column
+        (
+            rows.select(*self.columns, self._partition.alias(column))
+            .hint("rebalance", column)
+            .sortWithinPartitions(column, self.time)
+            .write.insertInto(self.name, overwrite=overwrite)
+        )
+
+    @contextmanager
+    def _writing(self) -> Iterator[None]:
+        self._recover()
+        try:
+            yield
+        except BaseException:
+            self._may_be_torn = True
+            raise
+
+    def _recover(self) -> None:
+        """Catch up with the folder, on opening the table and after a write has failed."""
+        if not self._may_be_torn:
+            return
+        if any("=" in name for name in self.location.names()):
             self._sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS")
         # Hadoop would commit the files of an application that died along with those of the next
         # write, unless that write has another attempt number.
@@ -142,102 +218,43 @@ class Table:
                 f"('mapreduce.job.application.attempt.id' = '{max(map(int, attempts)) + 1}')"
             )
             self.spark.catalog.refreshTable(self.name)
+        for name in self._staging.names():
+            if (self._staging / name / _READY).exists():
+                self._publish(self._staging / name)
+        self._may_be_torn = False
 
-    def _check_definition(self) -> None:
-        """Refuse a table of the same name that writing to would damage."""
+    def _create_if_absent(self) -> None:
+        column = self.partitioning.column
+        if not self.spark.catalog.tableExists(self.name):
+            self.location.make_folder()
+            self._sql(
+                "CREATE EXTERNAL TABLE IF NOT EXISTS IDENTIFIER(:name) "
+                f"({self._schema}, {column} {self.partitioning.sql_type}) USING parquet "
+                f"OPTIONS ({_OVERWRITE_MODE} 'dynamic') PARTITIONED BY ({column}) LOCATION :path",
+                path=str(self.location),
+            )
+            return
         found = json.loads(self._sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON").first()[0])
         if (
             str(SharedPath(self.spark, found.get("location", "."))) != str(self.location)
             or found.get("storage_properties", {}).get(_OVERWRITE_MODE) != "dynamic"
-            or found.get("partition_columns") != list(self._partitioning)
-            or [column["name"] for column in found["columns"]] != self._stored_schema.names
+            or found.get("partition_columns") != [column]
+            or [field["name"] for field in found["columns"]] != [*self.columns, column]
         ):
             raise ValueError(f"table {self.name} exists with another location or definition")
 
-    def _exchange(self, outdated: DataFrame | None, fresh: DataFrame) -> None:
-        stored = self.partitions()
-        if not stored:
-            self._insert(fresh, overwrite=False)
-            return
-        with caching() as cache:
-            fresh = cache(fresh.select(*self.columns))
-            outdated = fresh if outdated is None else outdated.select(*self.columns)
-            name = self._partition_name
-            touched, filled = (
-                outdated.withColumn("_is_fresh", F.lit(False))
-                .union(fresh.withColumn("_is_fresh", F.lit(True)))
-                .withColumns(self._partitioning)
-                .agg(F.collect_set(name), F.collect_set(F.when(F.col("_is_fresh"), name)))
-                .first()
-            )
-            if stored.intersection(touched):
-                kept = self._without(self._read_partitions(touched), outdated)
-                self._rewrite(kept.union(fresh), may_empty=set(touched) - set(filled))
-            elif filled:
-                self._insert(fresh, overwrite=False)
-
-    def _compact_if_due(self, appended_to: Sequence[str]) -> None:
-        if self._compact_after is None:
-            return
-        self._appends.update(appended_to)
-        if due := [name for name in appended_to if self._appends[name] % self._compact_after == 0]:
-            self._rewrite(self._read_partitions(due), may_empty=set())
-
-    def _rewrite(self, rows: DataFrame, may_empty: set[str]) -> None:
-        """Replace the partitions of `rows`, and clear those of `may_empty` that get no row."""
-        work = self._staging.new_work_folder(unique_name("rewrite"))
-        rows.select(*self.columns).write.parquet(str(work / "rows"))
-        self._may_be_torn = True
-        (work / _READY).write_text(json.dumps(sorted(may_empty)))
-        self._publish(work)
-        self._may_be_torn = False
-        work.discard()
-
-    def _finish_interrupted_exchange(self) -> None:
-        if self._may_be_torn:
-            for name in self._staging.names():
-                if (self._staging / name / _READY).exists():
-                    self._publish(self._staging / name)
-            self._may_be_torn = False
-
-    def _publish(self, work: SharedPath) -> None:
-        rows = self.spark.read.schema(self._schema).parquet(str(work / "rows"))
-        self._insert(rows, overwrite=True)
-        if may_empty := set(json.loads((work / _READY).read_text())):
-            for partition in sorted(may_empty - self._partitions_of(rows)):
-                self._clear(partition)
-        (work / _READY).move_to(work / "published.json")
+    def _partitions_of(self, rows: DataFrame) -> Partitions:
+        return rows.agg(F.collect_set(self._partition)).first()[0]
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        """Write each value under its own column name, splitting large partitions over tasks."""
-        (
-            rows.select(*self.columns, *(c.alias(name) for name, c in self._partitioning.items()))
-            .hint("rebalance", *self._partitioning)
-            .sortWithinPartitions(*self._partitioning, *self._sort_by)
-            .write.insertInto(self.name, overwrite=overwrite)
-        )
+    def _names(self, partitions: Partitions) -> set[str]:
+        return {f"{self.partitioning.column}={value}" for value in partitions}
 
-    def _clear(self, partition: str) -> None:
-        spec = ", ".join("{} = '{}'".format(*part.split("=")) for part in partition.split("/"))
-        nulls = ", ".join(["NULL"] * len(self.columns))
-        self._sql(f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) SELECT {nulls} LIMIT 0")
-        self._sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({spec})")
-
-    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
-        other_keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in self.key))
-        same_key = [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in self.key]
-        return rows.join(other_keys, same_key, "left_anti")
-
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        placed = rows.withColumns(self._partitioning)
-        return set(placed.agg(F.collect_set(self._partition_name)).first()[0])
-
-    def _read_partitions(self, partitions: Iterable[str]) -> DataFrame:
-        wanted = self._partition_name.isin(sorted(partitions))
-        return self._relation().where(wanted).select(*self.columns)
+    def _stored_among(self, partitions: Partitions) -> list:
+        stored = self.partitions()
+        return sorted(value for value in partitions if self._names([value]) <= stored)
 
     def _relation(self) -> DataFrame:
-        self._finish_interrupted_exchange()
+        self._recover()
         return self.spark.table(self.name)
 
     def _sql(self, statement: str, **values: str) -> DataFrame:

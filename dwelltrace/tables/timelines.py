@@ -7,34 +7,32 @@ from pyspark.sql import functions as F
 
 from dwelltrace import schemas
 from dwelltrace.operators.timelines import nest_timelines
-from dwelltrace.plans.scratch import caching
-from dwelltrace.rules import DEFAULT_RULES, ENDED, SessionRules
-from dwelltrace.tables.arrivals import Arrivals
+from dwelltrace.tables.changes import SessionChanges
+from dwelltrace.tables.segments import SegmentsTable
 from dwelltrace.tables.warehouse import Warehouse
 
 
 class TimelinesTable:
     """A nested copy of the sessions and segments tables, for readers of whole sessions."""
 
-    def __init__(self, warehouse: Warehouse, rules: SessionRules = DEFAULT_RULES) -> None:
+    def __init__(self, warehouse: Warehouse) -> None:
         self.table = warehouse.table("timelines", schemas.TIMELINE, ["session_id"], time="end_ms")
-        self.rules = rules
 
     def read(self) -> DataFrame:
         """Each session's newest timeline."""
         return self.table.read()
 
-    def follow(
-        self, arrivals: Arrivals, sessions: DataFrame, segments: DataFrame, clock_ms: int
-    ) -> None:
-        """Nest the sessions of `arrivals` anew, and end the timelines that are idle by now."""
-        touched, has_events = arrivals.sessions, F.col("since_ms").isNotNull()
-        with caching() as cache:
-            stored = touched.attach(self.read(), "left")
-            outdated = cache(stored.where(has_events | self.rules.expires(clock_ms)))
-            nested = nest_timelines(
-                touched.attach(sessions, "left_semi"), touched.attach(segments, "left_semi")
-            )
-            expired = outdated.where(~has_events).withColumn("status", F.lit(ENDED))
-            fresh = nested.unionByName(expired.drop("since_ms"))
-            self.table.replace(outdated, fresh)
+    def absorb(self, changes: SessionChanges, segments: SegmentsTable) -> None:
+        """Nest the sessions with new events anew, once `segments` has absorbed those.
+
+        A session that only timed out keeps its list.
+        """
+        updates = changes.rows.selectExpr("session_id", "since_ms", "status AS new_status")
+        stored = changes.narrowed(updates).attach(self.table.read(changes.end_periods), "left")
+        status = F.coalesce("new_status", "status")
+        kept = stored.where("since_ms IS NULL").withColumn("status", status)
+
+        sessions = changes.with_events("user_id", "start_ms", "end_ms", "status")
+        nearby = segments.table.read(changes.event_periods("start_ms"))
+        nested = nest_timelines(sessions.rows, sessions.attach(nearby, "left_semi"))
+        self.table.overwrite(changes.end_periods, kept, nested)

@@ -7,26 +7,20 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from dwelltrace.functions.epoch import DAY_MS, clamp, floor_to, utc_day
+from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.plans.scratch import shared_folder, unique_name
 from dwelltrace.sources.files import SharedPath
+from dwelltrace.tables.partitioning import Days, Periods
 from dwelltrace.tables.table import Table
 
-# Times before 2000 or after 2099 come from broken clocks. They share the first and the last
-# period, so that a faulty producer cannot create partitions without end.
-_PLAUSIBLE_MS = (946_684_800_000, 4_102_444_800_000)
-# The years 1600 to 9999, whose dates every catalog can hold.
-_DATABLE_MS = (-11_676_096_000_000, 253_402_300_799_999)
-
 
 @dataclass(frozen=True)
 class Warehouse:
     """A folder of tables.
 
-    A refresh rewrites the partitions that it touches. Choose `period_ms` and `buckets` so that one
-    partition is cheap to rewrite, and keep them for the life of the tables.
+    A refresh rewrites the partitions that it touches. Choose `period_ms` so that one partition is
+    cheap to rewrite, and keep it for the life of the tables.
 
     Attributes:
         spark: The session whose catalog lists the tables.
@@ -34,8 +28,7 @@ class Warehouse:
         prefix: Put before each name in the catalog, for example `analytics.` for a database.
         locations: Folders for the tables that should not lie under `root`, by name.
         period_ms: The span of time that one partition covers.
-        buckets: Into how many partitions, by a hash of the key, each period is divided.
-        compact_after: After how many appends the small files of a partition are merged.
+        compact_after: After how many appends to a table its newest small files are merged.
     """
 
     spark: SparkSession
@@ -43,46 +36,40 @@ class Warehouse:
     prefix: str = ""
     locations: Mapping[str, str] = field(default_factory=dict)
     period_ms: int = DAY_MS
-    buckets: int = 1
     compact_after: int = 200
 
+    def __post_init__(self) -> None:
+        if self.period_ms <= 0:
+            raise ValueError(f"period_ms must be positive, got {self.period_ms}")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared folder, with names that no other run uses."""
         name = unique_name("run")
         return cls(spark, f"{shared_folder(spark)}/{name}", prefix=f"{name}_")
 
+    @property
+    def periods(self) -> Periods:
+        """The partitioning that all tables but the archives share."""
+        return Periods(self.period_ms)
+
     def path(self, name: str) -> str:
         """The folder of a table, or of anything else that is kept with the tables."""
         return self.locations.get(name) or f"{self.root.rstrip('/')}/{name}"
 
-    def table(
-        self, name: str, schema: str, key: Sequence[str], time: str, bucket_by: str = "session_id"
-    ) -> Table:
-        """Open a table partitioned by the period of the column `time`, and by bucket."""
+    def table(self, name: str, schema: str, key: Sequence[str], time: str) -> Table:
+        """Open a table partitioned by the period of the column `time`."""
         self._pin_layout(name)
-        partitioning = {"period_ms": floor_to(clamp(time, *_PLAUSIBLE_MS), self.period_ms)}
-        if self.buckets > 1:
-            partitioning["bucket"] = F.pmod(F.xxhash64(bucket_by), F.lit(self.buckets))
-        return Table(
-            self.spark,
-            self.prefix + name,
-            self.path(name),
-            schema,
-            key,
-            partitioning,
-            sort_by=[time],
-            compact_after=self.compact_after,
-        )
+        place = (self.spark, self.prefix + name, self.path(name))
+        return Table(*place, schema, key, time, self.periods, self.compact_after)
 
     def dated_table(self, name: str, schema: str, key: Sequence[str], time: str, day: str) -> Table:
         """Open an archive split by `day`, the UTC date of `time`. Its files are never merged."""
-        by_day = {day: utc_day(clamp(time, *_DATABLE_MS))}
-        return Table(self.spark, self.prefix + name, self.path(name), schema, key, by_day, [time])
+        return Table(self.spark, self.prefix + name, self.path(name), schema, key, time, Days(day))
 
     def _pin_layout(self, name: str) -> None:
-        """Note the layout beside a new table. Under another one its rows would not be found."""
-        layout = {"period_ms": self.period_ms, "buckets": self.buckets}
+        """Note the period beside a new table. Under another one its rows would not be found."""
+        layout = {"period_ms": self.period_ms}
         note = SharedPath(self.spark, self.path(name)) / "_layout.json"
         if not note.exists():
             note.write_text(json.dumps(layout))

@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         local_cores=4,
         settings={
             "spark.driver.memory": "6g",
+            # Thousands of tiny plans run once each, so the optimizing compiler never pays off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.shuffle.partitions": "3",

@@ -34,9 +34,10 @@ def test_ingest_backfill_track_audit_and_archive(spark, warehouse, tables, tmp_p
     assert table("sessions", "status", "event_count") == [("end", 2)]
 
     stream = _stream(spark, tmp_path / "new", events[2:])
-    main(["track", *tables, *archive, *stream, "--clock-ms", "90000", "--timeout-ms", "90000"])
+    main(["track", *tables, *stream, "--clock-ms", "90000", "--timeout-ms", "90000"])
     assert table("sessions", "status", "event_count") == [("active", 3)]
-    assert table("segments", "start_ms", "activity_type") == [(0, "view"), (10, "click"), (20, "view")]
+    timeline = table("segments", "start_ms", "activity_type")
+    assert timeline == [(0, "view"), (10, "click"), (20, "view")]
     assert list((tmp_path / "elsewhere").glob("*/*.parquet"))
     assert main(["audit", *tables]) == 0
 
@@ -45,6 +46,13 @@ def test_ingest_backfill_track_audit_and_archive(spark, warehouse, tables, tmp_p
     assert len(table("archived_segments")) == 3
 
 
+def test_migrate_publishes_tables_that_pass_the_audit(spark, warehouse, tables, awkward_dir):
+    stored = [f"--{name}={awkward_dir}/stored_{name}.parquet" for name in ("sessions", "segments")]
+    assert main(["migrate", *tables, *stored]) == 0
+    assert not spark.table(warehouse.prefix + "segments").isEmpty()
+    assert main(["audit", *tables]) == 0
+
+
 def test_watch_runs_a_job_on_decoded_messages(spark, warehouse, tables, tmp_path):
     main(["watch", "visits", *tables, *_stream(spark, tmp_path / "inbox", script("a@0 b@5"))])
     assert rows_of(spark.table(warehouse.prefix + "visits"), "start_ms", "end_ms") == [(0, 5)]

@@ -9,35 +9,39 @@ import pytest
 from dwelltrace import schemas
 from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.maintenance.archive import SessionArchive
-from dwelltrace.maintenance.backfill import backfill
+from dwelltrace.maintenance.migration import implied_events
 from dwelltrace.maintenance.queries import snapshot_preview
 from dwelltrace.quality.audit import audit_tables
+from dwelltrace.sources import dataset
 from dwelltrace.sources.dataset import SNAPSHOT_CLOCK_MS
 from dwelltrace.streaming.tracker import SessionTracker
-from dwelltrace.tables.arrivals import arrivals_of
-from dwelltrace.tables.segments import SegmentsTable
+from dwelltrace.tables.published import PublishedTables
 from dwelltrace.tables.sessions import SessionsTable
-from dwelltrace.tables.table import Table
 from tests.support import event_frame, rows_of, script
 
 
 def test_backfill_replaces_everything_with_sound_tables(spark, warehouse):
-    backfill(event_frame(spark, script(f"view@{SNAPSHOT_CLOCK_MS}", "gone")), warehouse, 0)
+    tables = PublishedTables(warehouse)
+    sessions, segments = tables.sessions, tables.segments
+    tables.rebuild(event_frame(spark, script(f"view@{SNAPSHOT_CLOCK_MS}", "gone")), 0)
     for _ in range(2):
-        sessions, segments = backfill(event_frame(spark, script("view@1 end@9")), warehouse, 0)
+        tables.rebuild(event_frame(spark, script("view@1 end@9")), 0)
         assert rows_of(sessions.read()) == [("s", "u", 1, 9, "end")]
         assert rows_of(segments.read()) == [("s", 1, "u", "view", 1, 9), ("s", 2, "u", "end", 9, 9)]
     assert audit_tables(sessions.read(), segments.read()).isEmpty()
 
 
 def test_merging_inserts_widens_reopens_and_expires_and_can_be_repeated(spark, warehouse):
-    stored = [("reopens", "a", 5, 6, "end"), ("idle", "b", -9, -1, "active"), ("as is", "c", 9, 1, "end")]
+    stored = [
+        ("reopens", "a", 5, 6, "end"),
+        ("idle", "b", -9, -1, "active"),
+        ("as is", "c", 9, 1, "end"),
+    ]
     sessions = SessionsTable(warehouse)
     sessions.replace_all(spark.createDataFrame(stored, schemas.SESSION))
     events = event_frame(spark, script("a@1 a@8", "reopens") + script("end@3", "new", 2))
     for _ in range(2):
-        with arrivals_of(events) as arrivals:
-            sessions.absorb(arrivals, clock_ms=60_000, refresh_id="same load")
+        sessions.absorb(sessions.changes(events, clock_ms=60_000, refresh_id="same load"))
         assert rows_of(sessions.read("event_count")) == [
             ("as is", "c", 9, 1, "end", 0),
             ("idle", "b", -9, -1, "end", 0),
@@ -47,13 +51,11 @@ def test_merging_inserts_widens_reopens_and_expires_and_can_be_repeated(spark, w
 
 
 def test_segments_whose_events_are_gone_survive_a_late_event(spark, warehouse):
-    stored = [("s", 1, "u", "a", 0, 10), ("s", 2, "u", "b", 10, 10), ("s", 3, "u", "c", 10, 40)]
-    segments = SegmentsTable(warehouse)
-    segments.replace_all(spark.createDataFrame(stored, schemas.SEGMENT))
+    tables = PublishedTables(warehouse)
+    tables.rebuild(event_frame(spark, script("a@0 b@10 c@10 c@40")), 0)
     late = event_frame(spark, script("x@5"))
-    with arrivals_of(late) as arrivals:
-        segments.absorb(arrivals, history=late)
-    assert rows_of(segments.read(), "segment_no", "activity_type", "start_ms", "end_ms") == [
+    tables.absorb(tables.sessions.changes(late, 0, "late"), history=lambda _: late)
+    assert rows_of(tables.segments.read(), "segment_no", "activity_type", "start_ms", "end_ms") == [
         (1, "a", 0, 5),
         (2, "x", 5, 10),
         (3, "b", 10, 10),
@@ -61,6 +63,18 @@ def test_segments_whose_events_are_gone_survive_a_late_event(spark, warehouse):
     ]
 
 
+def test_migrated_tables_are_sound_and_stay_so_as_events_arrive(spark, warehouse, awkward_dir):
+    sessions = dataset.stored_sessions(spark, awkward_dir)
+    segments = dataset.stored_segments(spark, awkward_dir)
+    assert audit_tables(sessions, segments).select("issue").distinct().count() == 7
+
+    tracker = SessionTracker(warehouse, clock_ms=SNAPSHOT_CLOCK_MS)
+    tracker.seed(implied_events(sessions, segments))
+    assert audit_tables(tracker.sessions.read(), tracker.segments.read()).isEmpty()
+    tracker.refresh(dataset.events(spark, awkward_dir), "first")
+    assert audit_tables(tracker.sessions.read(), tracker.segments.read()).isEmpty()
+
+
 def test_archiving_completes_after_a_failure_and_moves_nothing_twice(spark, warehouse, monkeypatch):
     clock_ms = SNAPSHOT_CLOCK_MS
     old = script(f"a@{clock_ms - 3 * DAY_MS} b@{clock_ms - DAY_MS - 1}", "old")
@@ -70,7 +84,7 @@ def test_archiving_completes_after_a_failure_and_moves_nothing_twice(spark, ware
 
     archive = SessionArchive(warehouse)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Table, "replace", lambda *_: 1 / 0)
+        patch.setattr(archive.sessions.table, "overwrite", lambda *_: 1 / 0)
         archive.expire_and_move(clock_ms)
     for _ in range(2):
         archive.expire_and_move(clock_ms, forget_in=tracker.supporting_tables())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from dwelltrace.plans import ordered, skew
 from dwelltrace.plans.ordered import OrderedGroups
-from tests.support import rows_of, settings
+from tests.support import physical_plan, rows_of, settings
 
 
 def _rows() -> list[tuple]:
@@ -67,6 +67,22 @@ def test_groups_cut_at_sampled_rows(spark, as_if_huge):
     assert _by_spark(groups) == _by_looping(lambda row: row[0], lambda row: row[1:3])
 
 
+@pytest.mark.parametrize("largest_group", [None, 3, 900])
+def test_lags_and_next_places_reach_across_cuts(spark, as_if_huge, largest_group):
+    expected = []
+    for _, group in itertools.groupby(sorted(_rows()), lambda row: row[0]):
+        _, _, seqs, values, notes = zip(*group)
+        noted = [place for place, note in enumerate(notes, start=1) if note]
+        for place, (seq, before) in enumerate(zip(seqs, (None, *values)), start=1):
+            expected.append((seq, before, next((n for n in noted if n > place), None)))
+
+    groups = OrderedGroups.of(
+        _frame(spark), ["key"], ["at", "seq"], lags={"before": "value"}, largest_group=largest_group
+    ).add(next_noted=ordered.next_row_number(F.col("note").isNotNull()))
+    assert rows_of(groups.rows, "seq", "before", "next_noted") == sorted(expected)
+    assert ("_chunk" in physical_plan(groups.rows)) == (largest_group != 3)
+
+
 @pytest.mark.parametrize("by", [["key"], []])
 def test_groups_cut_into_ranges(spark, by):
     groups = OrderedGroups.of_distinct(_frame(spark), by, "seq", width=37)

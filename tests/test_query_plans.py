@@ -50,10 +50,18 @@ def test_splitting_a_hot_session_reads_no_unused_column(spark, awkward_dir, as_i
     assert read == {"session_id", "activity_type", "ts_ms", "seq"}
 
 
-def test_reading_near_some_rows_prunes_partitions(spark, warehouse):
+@pytest.mark.parametrize(("name", "scans"), [("timeout_sensitivity", 1), ("activity_segments", 2)])
+def test_splitting_a_hot_session_takes_at_most_one_more_scan(
+    spark, awkward_dir, as_if_huge, name, scans
+):
+    plan = _plan(spark, name, awkward_dir)
+    assert "_chunk" in plan
+    assert plan.count("FileScan") == scans
+
+
+def test_reading_part_of_a_table_prunes_partitions(spark, warehouse):
     table = warehouse.table("times", "id BIGINT", key=["id"], time="id")
-    times = spark.range(EVENTS_CLOCK_MS, EVENTS_CLOCK_MS + 3 * DAY_MS, DAY_MS // 2)
-    table.replace_all(times)
-    near = table.read_near(times.where(f"id = {EVENTS_CLOCK_MS}"))
-    assert re.search(r"PartitionFilters: \[[^]]*period_ms", physical_plan(near))
-    assert near.count() == 2
+    table.replace_all(spark.range(EVENTS_CLOCK_MS, EVENTS_CLOCK_MS + 3 * DAY_MS, DAY_MS // 2))
+    for part in (table.read([EVENTS_CLOCK_MS]), table.read_since(EVENTS_CLOCK_MS + 2 * DAY_MS)):
+        assert re.search(r"PartitionFilters: \[[^]]*period_ms", physical_plan(part))
+        assert part.count() == 2

@@ -57,7 +57,7 @@ def runs(spark, tmp_path) -> Runs:
 
 @pytest.fixture
 def warehouse(warehouse):
-    return replace(warehouse, period_ms=WEEK_MS, buckets=2)
+    return replace(warehouse, period_ms=WEEK_MS)
 
 
 @pytest.fixture

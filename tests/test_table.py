@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from dwelltrace.functions.epoch import DAY_MS
+from dwelltrace.plans.skew import Lookup
 from dwelltrace.tables.table import Table
 from tests.support import rows_of
 
@@ -25,6 +26,16 @@ def _rows(spark, *rows):
     return spark.createDataFrame(list(rows), _SCHEMA)
 
 
+def _move_a_to_tuesday(spark, table: Table) -> None:
+    days = [_MONDAY, _TUESDAY]
+    kept = table.read(days).where("session_id != 'a'")
+    table.overwrite(days, kept, _rows(spark, ("a", _TUESDAY, "new")))
+
+
+def _delete(spark, table: Table, row: tuple) -> None:
+    table.delete(Lookup(_rows(spark, row).select("session_id"), "session_id"))
+
+
 def _files(warehouse, pattern: str = "period_ms=*") -> set[Path]:
     return set(Path(warehouse.path("notes")).glob(f"{pattern}/*.parquet"))
 
@@ -48,21 +59,25 @@ def test_values_are_written_under_their_own_column_names(spark, table):
     assert table.partitions() == {f"period_ms={_WEDNESDAY}"}
 
 
-def test_upsert_leaves_the_files_of_other_partitions_alone(spark, warehouse, table):
+def test_overwriting_leaves_the_files_of_other_partitions_alone(spark, warehouse, table):
     mondays = _files(warehouse, f"period_ms={_MONDAY}")
-    table.upsert(_rows(spark, ("b", _TUESDAY, "new"), ("d", _WEDNESDAY, "new")))
+    days = [_TUESDAY, _WEDNESDAY]
+    fresh = _rows(spark, ("b", _TUESDAY, "new"), ("d", _WEDNESDAY, "new"))
+    table.overwrite(days, table.read(days).where("session_id != 'b'"), fresh)
     notes = dict(rows_of(table.read(), "session_id", "note"))
     assert notes == {"a": "old", "b": "new", "c": "old", "d": "new"}
     assert _files(warehouse, f"period_ms={_MONDAY}") == mondays
     assert not list(Path(warehouse.path("notes"), "_staging").iterdir())
 
 
-@pytest.mark.parametrize("buckets", [1, 3])
-def test_a_row_that_moves_leaves_nothing_behind(spark, warehouse, buckets):
-    warehouse = replace(warehouse, buckets=buckets)
-    table = _open(warehouse)
-    table.replace_all(_rows(spark, *_FIRST_ROWS))
-    table.replace(_rows(spark, _FIRST_ROWS[0]), _rows(spark, ("a", _TUESDAY, "new")))
+def test_rows_may_not_overwrite_a_partition_that_was_not_named(spark, table):
+    with pytest.raises(ValueError, match="other partitions"):
+        table.overwrite([_MONDAY], _rows(spark, ("a", _TUESDAY, "new")))
+    assert rows_of(table.read()) == _FIRST_ROWS
+
+
+def test_a_row_that_moves_leaves_nothing_behind(spark, warehouse, table):
+    _move_a_to_tuesday(spark, table)
     expected = [("a", _TUESDAY, "new"), *_FIRST_ROWS[1:]]
     assert rows_of(table.read()) == expected
     assert rows_of(spark.read.parquet(warehouse.path("notes")), *table.columns) == expected
@@ -75,6 +90,14 @@ def test_missing_rows_are_inserted_once_even_with_a_null_key(spark, table):
     assert rows_of(table.read()) == [(None, _MONDAY, "new"), *_FIRST_ROWS]
 
 
+def test_a_refresh_is_appended_once_whether_it_recurs_in_this_run_or_the_next(spark, warehouse):
+    table = _open(warehouse)
+    for number in (0, 0, 1, 2, 2):
+        table.append_once(_rows(spark, _FIRST_ROWS[number]), f"refresh {number}")
+    _open(warehouse).append_once(_rows(spark, _FIRST_ROWS[2]), "refresh 2")
+    assert rows_of(table.read()) == _FIRST_ROWS
+
+
 def test_broken_clocks_share_two_partitions(spark, table):
     times = [-(2**63), -1, 0, 1_743_000_000, 10**15, 2**63 - 1]
     table.replace_all(_rows(spark, *((str(time), time, "") for time in times)))
@@ -87,7 +110,7 @@ def test_a_new_catalog_finds_the_stored_rows(spark, warehouse, table):
 
 
 def test_another_table_of_the_same_name_is_refused(warehouse, table, tmp_path):
-    for other in (replace(warehouse, root=str(tmp_path / "other")), replace(warehouse, buckets=2)):
+    for other in (replace(warehouse, root=str(tmp_path / "new")), replace(warehouse, period_ms=9)):
         with pytest.raises(ValueError, match="exists with another"):
             _open(other)
 
@@ -107,11 +130,11 @@ def test_an_exchange_that_died_halfway_is_finished(spark, warehouse, table, monk
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "_insert", die_between_delete_and_rename)
-        table.replace(_rows(spark, _FIRST_ROWS[0]), _rows(spark, ("a", _TUESDAY, "new")))
+        _move_a_to_tuesday(spark, table)
 
     table = _open(warehouse) if reopen else table
     assert rows_of(table.read()) == [("a", _TUESDAY, "new"), *_FIRST_ROWS[1:]]
-    table.delete(_rows(spark, _FIRST_ROWS[1]))
+    _delete(spark, table, _FIRST_ROWS[1])
     assert rows_of(_open(warehouse).read(), "session_id") == [("a",), ("c",)]
 
 
@@ -137,6 +160,6 @@ def test_a_location_may_hold_spaces_and_quotes(spark, warehouse, tmp_path):
     warehouse = replace(warehouse, locations={"notes": str(tmp_path / "team's notes")})
     _open(warehouse).replace_all(_rows(spark, *_FIRST_ROWS))
     reopened = _open(warehouse)
-    reopened.delete(_rows(spark, _FIRST_ROWS[0]))
+    _delete(spark, reopened, _FIRST_ROWS[0])
     assert rows_of(reopened.read()) == _FIRST_ROWS[1:]
     assert len(_files(warehouse)) == 1

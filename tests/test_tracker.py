@@ -19,10 +19,21 @@ from dwelltrace.sources.dataset import EVENTS_CLOCK_MS
 from dwelltrace.streaming import tracker as tracker_module
 from dwelltrace.streaming.clock import now_ms
 from dwelltrace.streaming.schedule import Schedule
-from dwelltrace.streaming.tracker import TABLES, SessionTracker
+from dwelltrace.streaming.tracker import SessionTracker
+from dwelltrace.tables.published import TABLES
 from dwelltrace.tables.segments import SegmentsTable
 from dwelltrace.tables.sessions import SessionsTable
-from tests.support import Event, Inbox, Message, as_message, event_frame, rows_of, script, stored_events
+from dwelltrace.tables.timelines import TimelinesTable
+from tests.support import (
+    Event,
+    Inbox,
+    Message,
+    as_message,
+    event_frame,
+    rows_of,
+    script,
+    stored_events,
+)
 
 
 def _assert_equals_batch(spark, tracker: SessionTracker, events: list[Event]) -> None:
@@ -31,7 +42,8 @@ def _assert_equals_batch(spark, tracker: SessionTracker, events: list[Event]) ->
     assert rows_of(tracker.sessions.read("event_count")) == sessions
     assert rows_of(tracker.segments.read()) == rows_of(build_segments(frame), *SEGMENT_COLUMNS)
     if tracker.timelines:
-        assert rows_of(tracker.timelines.read()) == rows_of(build_timelines(frame, tracker.clock_ms))
+        timelines = build_timelines(frame, tracker.clock_ms)
+        assert rows_of(tracker.timelines.read()) == rows_of(timelines)
 
 
 def test_any_order_of_overlapping_deliveries_gives_the_batch_result(
@@ -40,27 +52,62 @@ def test_any_order_of_overlapping_deliveries_gives_the_batch_result(
     events = stored_events(awkward_dir)
     random.Random(0).shuffle(events)
     inbox = Inbox(spark, tmp_path / "inbox").deliver(events[:1_500], events[1_000:] + events[-9:])
-    warehouse = replace(warehouse, period_ms=WEEK_MS, buckets=2)
-    tracker = SessionTracker(warehouse, TABLES, clock_ms=EVENTS_CLOCK_MS)
+    warehouse = replace(warehouse, period_ms=WEEK_MS)
+    tracker = SessionTracker(warehouse, TABLES, clock_ms=EVENTS_CLOCK_MS, drop_redeliveries=True)
     tracker.start(inbox.stream, Schedule(str(tmp_path / "checkpoint"), None)).awaitTermination()
     _assert_equals_batch(spark, tracker, events)
 
 
-@pytest.mark.parametrize("failing_table", [SessionsTable, SegmentsTable])
-def test_a_refresh_that_reached_only_one_table_is_completed_by_the_next_run(
+def test_random_sessions_across_periods_equal_the_batch_result_after_every_refresh(
+    spark, warehouse
+):
+    rng, events = random.Random(11), []
+    tracker = SessionTracker(replace(warehouse, period_ms=3), TABLES)
+    for batch_id in range(3):
+        batch = [
+            Event(
+                seq=len(events) + n,
+                session_id=f"s{rng.randrange(400)}",
+                user_id=rng.choice(["u", "v", None]),
+                activity_type=rng.choice(["a", "a", "b", "end"]),
+                ts_ms=EVENTS_CLOCK_MS + rng.randrange(6 + 4 * batch_id),
+                batch_id=batch_id,
+            )
+            for n in range(900)
+        ]
+        events += batch
+        tracker.clock_ms = EVENTS_CLOCK_MS + 60_000 + 3 * batch_id
+        for _ in range(2 if batch_id == 1 else 1):
+            tracker.refresh(event_frame(spark, batch), f"batch {batch_id}")
+        _assert_equals_batch(spark, tracker, events)
+
+
+def test_redelivered_messages_change_only_the_count(spark, warehouse):
+    events = script("view@0 click@5 / end@9")
+    tracker = SessionTracker(warehouse, clock_ms=0)
+    tracker.refresh(event_frame(spark, events), "first")
+    before = rows_of(tracker.sessions.read()), rows_of(tracker.segments.read())
+    tracker.refresh(event_frame(spark, events[:2] * 2), "second")
+    assert (rows_of(tracker.sessions.read()), rows_of(tracker.segments.read())) == before
+
+
+@pytest.mark.parametrize("failing_table", [SessionsTable, SegmentsTable, TimelinesTable])
+def test_a_refresh_that_missed_a_table_is_completed_by_the_next_run(
     spark, warehouse, tmp_path, monkeypatch, failing_table
 ):
     events = script("view@0 view@20 / click@10 end@30") + script(" / view@5", "new", first_seq=10)
-    inbox = Inbox(spark, tmp_path / "inbox").deliver(events[:2])
+    events += script("view@1 click@2 / view@40", "in order", 20) + script("view@-1", "idle", 30)
+    first, second = ([event for event in events if event.batch_id == n] for n in (0, 1))
+    inbox = Inbox(spark, tmp_path / "inbox").deliver(first)
     schedule = Schedule(str(tmp_path / "checkpoint"), interval_ms=None)
 
-    def run() -> SessionTracker:
-        tracker = SessionTracker(warehouse, clock_ms=0)
+    def run(clock_ms: int = 60_000) -> SessionTracker:
+        tracker = SessionTracker(warehouse, TABLES, clock_ms=clock_ms)
         tracker.start(inbox.stream, schedule).awaitTermination()
         return tracker
 
-    run()
-    inbox.deliver(events[2:])
+    run(clock_ms=0)
+    inbox.deliver(second)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(failing_table, "absorb", lambda *_: 1 / 0)
         run()
@@ -74,7 +121,8 @@ def test_a_stopped_job_goes_on_with_the_unread_input(spark, tmp_path):
     def note(rows, refresh_id):
         seen.append((refresh_id, rows.first().activity_type))
 
-    replace(schedule, stop_after=lambda _: len(seen) == 2).start(inbox.stream, note).awaitTermination()
+    stops_early = replace(schedule, stop_after=lambda _: len(seen) == 2)
+    stops_early.start(inbox.stream, note).awaitTermination()
     assert [activity for _, activity in seen] == ["a", "b"]
     schedule.start(inbox.stream, note).awaitTermination()
     assert seen[0] not in seen[1:]
@@ -93,28 +141,33 @@ def test_only_valid_messages_of_the_chosen_topics_count(spark, warehouse, tmp_pa
     assert capsys.readouterr().out.count("shown-in-preview") == 2
 
 
-def test_events_in_order_leave_a_long_sessions_old_partitions_alone(spark, warehouse):
-    days = [EVENTS_CLOCK_MS + n * DAY_MS for n in range(4)]
+def test_events_in_order_neither_read_nor_write_a_long_sessions_old_partitions(spark, warehouse):
+    days = [EVENTS_CLOCK_MS + n * DAY_MS for n in range(5)]
     events = script(" / ".join(f"step{n}@{ms}" for n, ms in enumerate(days)))
+    events += script("view@0", "broken clock", first_seq=9)
     tracker = SessionTracker(warehouse, clock_ms=days[-1])
-    tracker.refresh(event_frame(spark, events[:3]), "first")
+    tracker.refresh(event_frame(spark, events[:4]), "first")
 
     def files_of_first_days() -> set[Path]:
         root = Path(warehouse.root)
-        return {file for ms in days[:2] for file in root.glob(f"*/period_ms={ms}/*.parquet")}
-
-    before = files_of_first_days()
-    tracker.refresh(event_frame(spark, events[3:]), "second")
-    assert len(before) == 4
-    assert files_of_first_days() == before
+        return {file for ms in days[:3] for file in root.glob(f"*/period_ms={ms}/*.parquet")}
+
+    contents = {file: file.read_bytes() for file in files_of_first_days()}
+    assert len(contents) == 5
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    tracker.refresh(event_frame(spark, events[4:]), "second")
+    assert files_of_first_days() == set(contents)
+    for file, content in contents.items():
+        file.write_bytes(content)
     _assert_equals_batch(spark, tracker, events)
 
 
 def test_a_late_event_is_sorted_in_among_archived_ones(spark, warehouse):
     # The archive numbers its batches higher than the stream does, and one seq occurs in both.
     archive = [event._replace(batch_id=99) for event in script("view@0 view@20 end@30")]
-    tracker = SessionTracker(warehouse, TABLES, clock_ms=0, archive=event_frame(spark, archive))
-    tracker.seed()
+    tracker = SessionTracker(warehouse, TABLES, clock_ms=0)
+    tracker.seed(event_frame(spark, archive))
     _assert_equals_batch(spark, tracker, archive)
 
     late = Event(1, "s", "v", "click", 10, received_ms=5_000, batch_id=1)
@@ -140,7 +193,7 @@ def test_sessions_end_by_the_wall_clock_while_no_event_arrives(
     assert statuses == [["active", "active"], ["end", "end"]]
 
 
-def test_a_job_that_has_caught_up_can_go_on_live_from_the_same_checkpoint(spark, warehouse, tmp_path):
+def test_a_job_that_has_caught_up_goes_on_live_from_its_checkpoint(spark, warehouse, tmp_path):
     events = script("view@0 / click@10")
     inbox = Inbox(spark, tmp_path / "inbox").deliver(events[:1])
     tracker, checkpoint = SessionTracker(warehouse, ["sessions"]), str(tmp_path / "checkpoint")
@@ -150,7 +203,7 @@ def test_a_job_that_has_caught_up_can_go_on_live_from_the_same_checkpoint(spark,
     assert rows_of(tracker.sessions.read("event_count")) == [("s", "u", 0, 10, "end", 2)]
 
 
-@pytest.mark.parametrize("tables", [[], ["visits"], ["sessions", "timelines"]])
+@pytest.mark.parametrize("tables", [[], ["visits"], ["segments"], ["sessions", "timelines"]])
 def test_impossible_choices_of_tables_are_refused(warehouse, tables):
     with pytest.raises(ValueError):
         SessionTracker(warehouse, tables)
