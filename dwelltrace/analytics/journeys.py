@@ -80,9 +80,11 @@ def funnel(
     lie between. Each step joins only that activity's events to one row per remaining session.
     """
     place = F.struct(*EVENT_ORDER)
+    events = events.select("session_id", "activity_type", *EVENT_ORDER)
+    later_steps = materialize(events.where(F.col("activity_type").isin(list(steps[1:]))))
     reached: list[DataFrame] = []
     for step_no, activity in enumerate(steps, start=1):
-        tries = events.where(F.col("activity_type") == activity).select("session_id", *EVENT_ORDER)
+        tries = (later_steps if reached else events).where(F.col("activity_type") == activity)
         step_ms = F.lit(None).cast("long")
         if reached:
             before = reached[-1].select("session_id", F.col("at").alias("before"))

@@ -45,6 +45,11 @@ def overlapping_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return users.parallel_sessions(session_summary(spark, data_dir))
 
 
+def session_overlap_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count for each session how many others of its user ran at the same time."""
+    return users.parallel_session_counts(session_summary(spark, data_dir))
+
+
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many users of each starting week come back in later weeks."""
     return users.weekly_retention(dataset.events(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dwelltrace.functions.epoch import WEEK_MS, monday_of, utc_day
 from dwelltrace.plans.ordered import OrderedGroups, earlier_max, running_count
 from dwelltrace.plans.scratch import materialize
-from dwelltrace.plans.spans import overlapping_spans
+from dwelltrace.plans.spans import count_overlaps, overlapping_spans
 
 _ACTIVE_PERIODS_DAYS = (1, 7, 28)
 
@@ -115,6 +115,12 @@ def parallel_sessions(sessions: DataFrame) -> DataFrame:
     )
 
 
+def parallel_session_counts(sessions: DataFrame) -> DataFrame:
+    """Each session that ran beside others of its user, with their number. No pair is formed."""
+    counted = count_overlaps(_sessions_of_users(sessions), "user_id", "session_id")
+    return counted.select("session_id", "user_id", F.col("partners").alias("parallel_sessions"))
+
+
 def _active_dates(events: DataFrame, date: Column) -> DataFrame:
     """The distinct dates of each user. However busy a user is, the calendar bounds their rows."""
     return events.dropna(subset="user_id").select("user_id", date.alias("date")).distinct()

@@ -60,6 +60,8 @@ def _track(args: Namespace) -> None:
         args.preview_rows,
         args.drop_redeliveries,
     )
+    if args.views:
+        tracker.create_views(*args.views)
     schedule = _schedule(args, warehouse, "track")
     tracker.start_on_messages(_messages(args), schedule, args.topics).awaitTermination()
 
@@ -97,9 +99,14 @@ def _seed(args: Namespace, events: DataFrame) -> None:
 def _archive(args: Namespace) -> None:
     """End idle sessions and move long-ended ones out of the live tables."""
     warehouse = _warehouse(args)
-    derived = SessionTracker(warehouse, args.tables).supporting_tables()
-    archive = SessionArchive(warehouse, _rules(args))
-    archive.expire_and_move(now_ms(args.clock_ms), args.retention_ms, forget_in=derived)
+    archive = SessionArchive(warehouse, SessionTracker(warehouse, args.tables, _rules(args)))
+    archive.expire_and_move(now_ms(args.clock_ms), args.retention_ms)
+
+
+def _purge(args: Namespace) -> None:
+    """Delete the listed sessions from the live tables and the journal."""
+    sessions = _read(args, args.sessions, "session_id STRING")
+    SessionTracker(_warehouse(args), args.tables).forget(sessions)
 
 
 def _audit(args: Namespace) -> int:
@@ -181,6 +188,9 @@ def _parser() -> ArgumentParser:
     track.add_argument(
         "--drop-redeliveries", action="store_true", help="count a repeated message only once"
     )
+    track.add_argument(
+        "--views", nargs=2, metavar=("SESSIONS", "SEGMENTS"), help="views with camelCase columns"
+    )
 
     command("ingest", _ingest, *streaming)
 
@@ -203,6 +213,9 @@ def _parser() -> ArgumentParser:
         "--retention-ms", type=int, default=DAY_MS, help="idle time after which a session moves"
     )
 
+    purge = command("purge", _purge, _table_options, _kept_tables_option)
+    purge.add_argument("--sessions", required=True, help="Parquet data with a session_id column")
+
     command("audit", _audit, _table_options)
 
     query = command("query", _query)

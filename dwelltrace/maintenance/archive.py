@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import functions as F
@@ -11,20 +10,16 @@ from dwelltrace import schemas
 from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.skew import Lookup
-from dwelltrace.rules import DEFAULT_RULES, SessionRules
-from dwelltrace.tables.segments import SEGMENT_KEY, SegmentsTable
-from dwelltrace.tables.sessions import SessionsTable
-from dwelltrace.tables.table import Table
+from dwelltrace.tables.published import PublishedTables
+from dwelltrace.tables.segments import SEGMENT_KEY
 from dwelltrace.tables.warehouse import Warehouse
 
 
 class SessionArchive:
-    """The live tables and their archives, which are split by the day on which a session ended."""
+    """The archives in `warehouse` of the `live` tables, split by the day a session ended on."""
 
-    def __init__(self, warehouse: Warehouse, rules: SessionRules = DEFAULT_RULES) -> None:
-        self.rules = rules
-        self.sessions = SessionsTable(warehouse, rules)
-        self.segments = SegmentsTable(warehouse)
+    def __init__(self, warehouse: Warehouse, live: PublishedTables) -> None:
+        self.live = live
         self.archived_sessions = warehouse.dated_table(
             "archived_sessions",
             f"{schemas.SESSION}, event_count BIGINT",
@@ -40,32 +35,32 @@ class SessionArchive:
             day="archive_day",
         )
 
-    def expire_and_move(
-        self, clock_ms: int, retention_ms: int = DAY_MS, forget_in: Sequence[Table] = ()
-    ) -> None:
+    def expire_and_move(self, clock_ms: int, retention_ms: int = DAY_MS) -> None:
         """End idle sessions, and move those idle beyond `retention_ms` with their segments.
 
         Rows reach the archive before they leave the live tables, and sessions leave last. So a
         run that fails loses nothing, and the next run completes it without moving anything twice.
-        Segments without a session row stay live. The moved sessions' rows in the tables
-        `forget_in`, such as a tracker's journal, are deleted.
+        Segments without a session row stay live. The moved sessions' timelines and journal
+        entries are deleted, and a later event of theirs starts the session afresh.
         """
-        live = self.sessions.table
+        live, sessions = self.live, self.live.sessions.table
         is_due = F.col("end_ms") < clock_ms - retention_ms
-        status = self.rules.expired_status(clock_ms)
+        status = live.rules.expired_status(clock_ms)
         outdated = Lookup(
-            self.sessions.read("event_count").where(is_due | self.rules.expires(clock_ms)),
+            live.sessions.read("event_count").where(is_due | live.rules.expires(clock_ms)),
             "session_id",
-            periods=F.collect_set(live.partitioning.of("end_ms")),
+            periods=F.collect_set(sessions.partitioning.of("end_ms")),
         )
         due = outdated.rows.where(is_due).withColumn("status", status)
         ends = outdated.narrowed(due.selectExpr("session_id", "end_ms AS session_end_ms"))
-        side_by_side(
-            live.spark,
-            lambda: self.archived_sessions.insert_missing(due),
-            lambda: self.archived_segments.insert_missing(ends.attach(self.segments.read())),
-        )
-        deletions = (partial(table.delete, ends) for table in (self.segments.table, *forget_in))
-        side_by_side(live.spark, *deletions)
+
+        copies = [partial(self.archived_sessions.insert_missing, due)]
+        if live.segments:
+            moving = ends.attach(live.segments.read())
+            copies.append(partial(self.archived_segments.insert_missing, moving))
+        side_by_side(live.spark, *copies)
+        side_by_side(live.spark, *(partial(table.delete, ends) for table in live.derived_tables()))
+
         periods = outdated.totals["periods"]
-        live.overwrite(periods, live.read(periods).where(~is_due).withColumn("status", status))
+        staying = sessions.read(periods).where(~is_due)
+        sessions.overwrite(periods, staying.withColumn("status", status))

@@ -55,6 +55,16 @@ def migrate_stored_tables(
     return _sessions_with_segment_totals(tables)
 
 
+def purge_bot_sessions(
+    spark: SparkSession, data_dir: str, clock_ms: int = EVENTS_CLOCK_MS
+) -> DataFrame:
+    """Publish both tables, delete the sessions labelled as bots, and return what is left."""
+    tables = PublishedTables(Warehouse.scratch(spark))
+    tables.rebuild(dataset.events(spark, data_dir), clock_ms)
+    tables.forget(dataset.session_labels(spark, data_dir).where("is_bot"))
+    return _sessions_with_segment_totals(tables)
+
+
 def _sessions_with_segment_totals(tables: PublishedTables) -> DataFrame:
     totals = (
         tables.segments.read()
@@ -66,7 +76,7 @@ def _sessions_with_segment_totals(tables: PublishedTables) -> DataFrame:
             F.sum(F.col("end_ms") - F.col("start_ms")).alias("segment_ms"),
         )
     )
-    return tables.sessions.read().join(totals, "session_id")
+    return tables.sessions.read().join(totals, "session_id", "full")
 
 
 def snapshot_preview(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
@@ -185,12 +195,14 @@ def expire_and_archive_sessions(
 
     Returns every session, wherever it now lies, with the number of segments that lie with it.
     """
-    archive = SessionArchive(Warehouse.scratch(spark))
+    warehouse = Warehouse.scratch(spark)
+    tables = PublishedTables(warehouse)
     side_by_side(
         spark,
-        lambda: archive.sessions.replace_all(dataset.stored_sessions(spark, data_dir)),
-        lambda: archive.segments.replace_all(dataset.stored_segments(spark, data_dir)),
+        lambda: tables.sessions.replace_all(dataset.stored_sessions(spark, data_dir)),
+        lambda: tables.segments.replace_all(dataset.stored_segments(spark, data_dir)),
     )
+    archive = SessionArchive(warehouse, tables)
     archive.expire_and_move(clock_ms)
 
     def both(live: DataFrame, archived: DataFrame) -> DataFrame:
@@ -198,9 +210,9 @@ def expire_and_archive_sessions(
             archived.select(*live.columns, F.lit(True).alias("archived"))
         )
 
-    counts = both(archive.segments.read(), archive.archived_segments.read())
+    counts = both(tables.segments.read(), archive.archived_segments.read())
     return (
-        both(archive.sessions.read(), archive.archived_sessions.read())
+        both(tables.sessions.read(), archive.archived_sessions.read())
         .join(counts.groupBy("session_id", "archived").count(), ["session_id", "archived"], "left")
         .select(
             *SESSION_COLUMNS,

@@ -96,7 +96,8 @@ class ActivityChain:
         links = _in_systems(self._shares().where(~is_goal), count + 1).join(
             F.broadcast(removed), ["system", "node"], "left_anti"
         )
-        equations = _in_systems(self._nodes, count + 1).withColumn("constant", is_goal.cast("double"))
+        equations = _in_systems(self._nodes, count + 1)
+        equations = equations.withColumn("constant", is_goal.cast("double"))
         chance = F.sum(F.col("value") * F.col("entries")) / F.sum("entries")
         chances = (
             self._solve(equations, links)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwelltrace.mining.markov import ActivityChain
 from dwelltrace.mining.patterns import association_rules, frequent_sequences
-from dwelltrace.mining.similarity import similar_session_pairs
+from dwelltrace.mining.similarity import Scripts
 from dwelltrace.sources import dataset
 
 
@@ -37,4 +37,9 @@ def activity_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of long sessions that follow nearly the same script."""
-    return similar_session_pairs(dataset.events(spark, data_dir))
+    return Scripts(dataset.events(spark, data_dir)).similar_pairs()
+
+
+def script_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group long sessions that follow nearly the same script, one family per likely robot."""
+    return Scripts(dataset.events(spark, data_dir)).families()

@@ -1,64 +1,121 @@
-"""Pairs of sessions that follow nearly the same script, a sign of automated traffic.
+"""Sessions that follow nearly the same script, a sign of automated traffic.
 
 A session's signature is its set of triples of consecutive activities. Sessions with equal
 signatures form a *script* and are compared only once. MinHash bands (Broder, 1997) propose pairs
-of scripts, and their similarity is then computed exactly. A signature is always a set of rows,
-never one value, so a session may be of any length.
+of scripts, and their similarity is then computed exactly. A signature is held as rows or as pages
+of bounded size, never as one value, so a session may be of any length.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace.operators.segments import linked_segments, starts_segment
+from dwelltrace.plans.components import connected_components
 from dwelltrace.plans.ordered import OrderedGroups, group_count, group_sum, row_number
 from dwelltrace.plans.ranges import explode_range
 from dwelltrace.plans.scratch import materialize
-from dwelltrace.plans.skew import salted_join
+from dwelltrace.plans.skew import Lookup, salted_join
+from dwelltrace.plans.spans import overlapping_spans
 
 _TRIPLE = ("previous_activity", "activity_type", "next_activity")
 _HASHES_PER_BAND = 8
 
 
-def similar_session_pairs(
-    events: DataFrame, min_similarity: float = 0.8, min_triples: int = 20, miss_rate: float = 0.002
-) -> DataFrame:
-    """Pairs of sessions with at least `min_triples` triples and this Jaccard similarity.
+class Scripts:
+    """The scripts that sessions follow, and which of them are alike. Reads the events once.
 
-    A pair just at the threshold is missed with the chance `miss_rate`, a closer pair less often,
-    and one with equal signatures never. No false pair is returned.
+    Two scripts just at the threshold are missed with the chance `miss_rate` and closer ones less
+    often. Sessions with equal signatures are never missed, and no false match is returned.
+
+    Args:
+        events: The events.
+        min_similarity: The Jaccard similarity from which two signatures are alike.
+        min_triples: Sessions with fewer distinct triples are too short to be compared.
+        miss_rate: See above.
+        page_size: About how many triples of two signatures are compared in one row.
     """
-    triples = materialize(
-        linked_segments(events, session_segments=group_count(starts_segment()))
-        .where(F.col("session_segments") >= min_triples + 2)
-        .select("session_id", *_TRIPLE)
-        .dropna()
-        .distinct()
-    )
-    members = materialize(_script_members(triples, min_triples))
-    examples = members.where(F.col("member_no") == 1).drop("member_no")
-    scripts = materialize(salted_join(triples, examples, ["session_id"]).drop("session_id"))
 
-    found_per_band = min(min_similarity**_HASHES_PER_BAND, 1 - miss_rate)
-    bands = math.ceil(math.log(miss_rate) / math.log1p(-found_per_band))
-    similar = _compare(_candidates(scripts, bands, min_similarity), scripts).where(
-        F.col("similarity") >= min_similarity
-    )
-    identical = examples.where(F.col("members") > 1).select(
-        *(F.col("script").alias(f"script_{side}") for side in "ab"),
-        *(F.col("members").alias(f"members_{side}") for side in "ab"),
-        F.col("size").alias("shared_triples"),
-        F.lit(1.0).alias("similarity"),
-    )
-    return _session_pairs(similar.select(*identical.columns).union(identical), members)
+    def __init__(
+        self,
+        events: DataFrame,
+        min_similarity: float = 0.8,
+        min_triples: int = 20,
+        miss_rate: float = 0.002,
+        page_size: int = 4_096,
+    ) -> None:
+        triples = materialize(
+            linked_segments(events, session_segments=group_count(starts_segment()))
+            .where(F.col("session_segments") >= min_triples + 2)
+            .dropna(subset=list(_TRIPLE))
+            .select("session_id", F.xxhash64(*_TRIPLE).alias("triple"))
+            .distinct()
+        )
+        self._members = materialize(_script_members(triples, min_triples))
+        self._scripts = self._members.where(F.col("member_no") == 1)
+        signatures = materialize(
+            salted_join(triples, self._scripts, ["session_id"]).select("script", "size", "triple")
+        )
+        candidates = _candidates(signatures, min_similarity, miss_rate)
+        self._alike = _compare(candidates, signatures, page_size).where(
+            F.col("similarity") >= min_similarity
+        )
+
+    def similar_pairs(self) -> DataFrame:
+        """Each pair of similar sessions, spelled out evenly over the tasks.
+
+        A script that n sessions follow gives about n * n / 2 rows; `families` stays linear.
+        """
+        identical = self._scripts.where(F.col("members") > 1).selectExpr(
+            "script AS script_a", "script AS script_b", "size AS shared_triples", "1D AS similarity"
+        )
+        counts = Lookup(self._scripts.select("script", "members"), "script")
+
+        def with_sessions(pairs: DataFrame, side: str, first_no: Column) -> DataFrame:
+            counted = counts.attach(pairs.withColumn("script", F.col(f"script_{side}")))
+            names = self._members.selectExpr("script", "member_no", f"session_id AS id_{side}")
+            numbered = explode_range(counted, "member_no", first_no, F.col("members"))
+            return numbered.drop("members").join(names, ["script", "member_no"])
+
+        pairs = with_sessions(materialize(self._alike).unionByName(identical), "a", F.lit(1))
+        pairs = with_sessions(pairs, "b", F.expr("if(script_a = script_b, member_no + 1, 1)"))
+        return pairs.select(
+            F.least("id_a", "id_b").alias("session_a"),
+            F.greatest("id_a", "id_b").alias("session_b"),
+            "shared_triples",
+            "similarity",
+        )
+
+    def families(self) -> DataFrame:
+        """One row per session that has a similar one, with the family that such links form.
+
+        `family_id` is the family's least session id, `family_size` its number of sessions and
+        `script_count` its number of different signatures.
+        """
+        roots = connected_components(self._alike, "script_a", "script_b").toDF("script", "family")
+        scripts = materialize(
+            self._scripts.join(roots, "script", "left").withColumn(
+                "family", F.coalesce("family", "script")
+            )
+        )
+        families = scripts.groupBy("family").agg(
+            F.min("session_id").alias("family_id"),
+            F.sum("members").alias("family_size"),
+            F.count("*").alias("script_count"),
+        )
+        related = Lookup(families.where(F.col("family_size") > 1), "family")
+        by_script = related.attach(scripts.select("script", "family"))
+        return salted_join(self._members, by_script, ["script"]).select(
+            "session_id", "family_id", "family_size", "script_count"
+        )
 
 
 def _script_members(triples: DataFrame, min_triples: int) -> DataFrame:
     """Each session's `script`, a 128-bit digest of its signature, and its number within it."""
-    digest = F.concat_ws(":", *(F.bit_xor(F.xxhash64(F.lit(half), *_TRIPLE)) for half in (1, 2)))
+    digest = F.concat_ws(":", F.bit_xor("triple"), F.bit_xor(F.xxhash64("triple")))
     sessions = materialize(
         triples.groupBy("session_id")
         .agg(digest.alias("script"), F.count("*").alias("size"))
@@ -71,64 +128,48 @@ def _script_members(triples: DataFrame, min_triples: int) -> DataFrame:
     )
 
 
-def _candidates(scripts: DataFrame, bands: int, min_similarity: float) -> DataFrame:
-    """Pairs of scripts that agree in a whole band and are close enough in size to be similar."""
+def _candidates(signatures: DataFrame, min_similarity: float, miss_rate: float) -> DataFrame:
+    """Pairs of scripts that agree in a whole band and are close enough in size to be similar.
+
+    Within a bucket, each script spans the sizes from its own to the largest that it can match.
+    Only overlapping spans are paired.
+    """
+    found_per_band = min(min_similarity**_HASHES_PER_BAND, 1 - miss_rate)
+    bands = math.ceil(math.log(miss_rate) / math.log1p(-found_per_band))
     least_hashes = [F.min(F.xxhash64("triple", "band", F.lit(i))) for i in range(_HASHES_PER_BAND)]
     buckets = materialize(
-        scripts.withColumn("triple", F.xxhash64(*_TRIPLE))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("script", "size", "members", "band")
+        signatures.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .groupBy("script", "size", "band")
         .agg(F.xxhash64(*least_hashes).alias("bucket"))
     )
-    numbered = materialize(
-        OrderedGroups.of(buckets, ["bucket"], ["size", "script"])
-        .add(place=row_number(), places=group_sum(F.lit(1)))
-        .rows.where(F.col("places") > 1)
-    )
-
-    def side(rows: DataFrame, name: str, place: str) -> DataFrame:
-        own = (F.col(column).alias(f"{column}_{name}") for column in ("script", "size", "members"))
-        return rows.select("bucket", F.col(place).alias("place"), *own)
-
-    with_partners = explode_range(numbered, "partner", F.col("place") + 1, F.col("places"))
-    return materialize(
-        side(with_partners, "a", "partner")
-        .join(side(numbered, "b", "place"), ["bucket", "place"])
-        .where(F.col("size_a") / F.col("size_b") >= min_similarity)
-        .drop("bucket", "place")
+    spans = buckets.withColumn("too_large", F.ceil(F.col("size") / min_similarity) + 1)
+    return (
+        overlapping_spans(spans, "bucket", "script", start="size", end="too_large")
+        .select("earlier.script", "earlier.size", "later.script", "later.size")
+        .toDF("script_a", "size_a", "script_b", "size_b")
         .distinct()
     )
 
 
-def _compare(candidates: DataFrame, scripts: DataFrame) -> DataFrame:
-    triples_a, triples_b = (
-        scripts.select(F.col("script").alias(f"script_{side}"), *_TRIPLE) for side in "ab"
-    )
-    in_either = F.col("size_a") + F.col("size_b") - F.col("shared_triples")
-    return (
-        salted_join(candidates, triples_a, ["script_a"])
-        .join(triples_b, ["script_b", *_TRIPLE])
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("shared_triples"))
-        .withColumn("similarity", F.col("shared_triples") / in_either)
+def _compare(candidates: DataFrame, signatures: DataFrame, page_size: int) -> DataFrame:
+    """The exact `shared_triples` and `similarity` of each candidate pair, page by page."""
+    pairs = materialize(candidates.withColumn("pages", F.ceil(F.col("size_b") / page_size)))
+    layouts = pairs.select(F.explode(F.array("script_a", "script_b")).alias("script"), "pages")
+    pages = Lookup(
+        salted_join(signatures, layouts.distinct(), ["script"])
+        .groupBy("script", "pages", F.pmod("triple", "pages").alias("page"))
+        .agg(F.collect_list("triple").alias("triples")),
+        "script",
+        "pages",
+        "page",
     )
-
-
-def _session_pairs(script_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Spell pairs of scripts out as pairs of their sessions, spread evenly over the tasks."""
-    is_one_script = F.col("script_a") == F.col("script_b")
-    first_partner = F.when(is_one_script, F.col("no_a") + 1).otherwise(1)
-    pairs = explode_range(script_pairs, "no_a", F.lit(1), F.col("members_a"))
-    pairs = explode_range(_name_session(pairs, members, "a"), "no_b", first_partner, F.col("members_b"))
-    return _name_session(pairs, members, "b").select(
-        F.least("id_a", "id_b").alias("session_a"),
-        F.greatest("id_a", "id_b").alias("session_b"),
-        "shared_triples",
-        "similarity",
+    paged = pairs.withColumn("page", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)))
+    for side in "ab":
+        paged = pages.attach(paged.withColumn("script", F.col(f"script_{side}")))
+        paged = paged.withColumnRenamed("triples", f"triples_{side}")
+
+    shared = F.sum(F.size(F.array_intersect("triples_a", "triples_b")))
+    in_either = F.max(F.col("size_a") + F.col("size_b")) - shared
+    return paged.groupBy("script_a", "script_b").agg(
+        shared.alias("shared_triples"), (shared / in_either).alias("similarity")
     )
-
-
-def _name_session(pairs: DataFrame, members: DataFrame, side: str) -> DataFrame:
-    key = [f"script_{side}", f"no_{side}"]
-    names = members.select("script", "member_no", "session_id").toDF(*key, f"id_{side}")
-    return pairs.join(names, key)

@@ -69,7 +69,8 @@ def anomaly_scores(events: DataFrame) -> DataFrame:
         .withColumn("value", F.round(F.col("value") * _UNIT).cast("long"))
     )
     norms = exact_percentiles(values, ["trait"], "value", low=25, median=50, high=75)
-    spread = F.greatest((F.col("high") - F.col("low")) / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
+    quartile_range = F.col("high") - F.col("low")
+    spread = F.greatest(quartile_range / _NORMAL_QUARTILE_RANGE, F.lit(_LEAST_SPREAD))
     deviation = F.round((F.col("value") - F.col("median")) / spread * _UNIT).cast("long")
     main = F.max(F.struct(F.abs(deviation), "trait", deviation.alias("deviation")))
     scores = materialize(

@@ -38,7 +38,8 @@ def predict_next_activities(events: DataFrame, train_until_ms: int) -> DataFrame
         )
     )
     by_activity, by_context = _learn(moves.where("is_training"))
-    unseen = by_activity.attach(by_context.attach(moves.where(~F.col("is_training")), "left"), "left")
+    unseen = moves.where(~F.col("is_training"))
+    unseen = by_activity.attach(by_context.attach(unseen, "left"), "left")
 
     first_guess, second_guess = _BLIND_GUESSES
     blind = F.when(F.col("activity_type") == first_guess, second_guess).otherwise(first_guess)

@@ -62,5 +62,5 @@ def with_cluster(rows: DataFrame, key: str, clusters: int, tries: int = 1, **opt
             KMeans(k=clusters, seed=seed, predictionCol="cluster_no", **options).fit(points)
             for seed in range(tries)
         ]
-    best = min(models, key=lambda model: round(model.summary.trainingCost / row_count, SCORE_DIGITS))
+    best = min(models, key=lambda fit: round(fit.summary.trainingCost / row_count, SCORE_DIGITS))
     return best.transform(rows)

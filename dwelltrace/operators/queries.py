@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.operators import decode, history, stretches, timelines, users
+from dwelltrace.operators.clocks import correct_times
 from dwelltrace.operators.mapping import as_events
+from dwelltrace.operators.salvage import salvage_events
 from dwelltrace.operators.sampling import sample_whole_sessions
 from dwelltrace.operators.segments import build_segments
 from dwelltrace.operators.sessions import summarize_sessions
@@ -26,13 +28,13 @@ from dwelltrace.sources.json_lines import (
 
 def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw JSON messages into typed events, dropping the invalid ones."""
-    return decode.decode_messages(dataset.messages(spark, data_dir)).drop("batch_id")
+    return decode.decode_messages(dataset.messages_to_parse(spark, data_dir)).drop("batch_id")
 
 
 def rejected_events(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write each message that cannot become an event to a quarantine folder, with the reason."""
     folder = folder or scratch_folder(spark, "quarantine")
-    validated = decode.validate_messages(dataset.messages(spark, data_dir))
+    validated = decode.validate_messages(dataset.messages_to_parse(spark, data_dir))
     rejects = decode.rejected_messages(validated).select(
         "seq", "topic", "msg_value", "reject_reason"
     )
@@ -40,6 +42,17 @@ def rejected_events(spark: SparkSession, data_dir: str, folder: str | None = Non
     return spark.read.schema(rejects.schema).parquet(folder)
 
 
+def recover_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the events of rejected messages that only bend the format."""
+    validated = decode.validate_messages(dataset.messages_to_parse(spark, data_dir))
+    return salvage_events(decode.rejected_messages(validated))
+
+
+def correct_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace event times that are unset, in seconds or ahead of their arrival."""
+    return correct_times(dataset.events(spark, data_dir))
+
+
 def session_summary(
     spark: SparkSession, data_dir: str, clock_ms: int = dataset.EVENTS_CLOCK_MS
 ) -> DataFrame:

@@ -27,7 +27,7 @@ from dwelltrace.plans.scratch import materialize
 
 _CHUNK = "_chunk"
 _IS_SPLIT = "_is_split"
-_PLACE_IN_CHUNK = "_place"
+_PLACE_IN_CHUNK = "_place_in_chunk"
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 _EARLIER = (Window.unboundedPreceding, -1)

@@ -1,4 +1,4 @@
-"""Time spans from `start_ms` to `end_ms`: chaining those that are close, pairing overlaps."""
+"""Spans from a start to an end: chaining those that are close, counting and pairing overlaps."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.plans.ordered import OrderedGroups, earlier_max, running_count
+from dwelltrace.plans.ordered import OrderedGroups, earlier_max, running_count, running_sum
 from dwelltrace.plans.ranges import explode_range
 from dwelltrace.plans.scratch import materialize
 
@@ -33,25 +33,41 @@ def chain_spans(
     )
 
 
-def overlapping_spans(spans: DataFrame, key: str, span_id: str) -> DataFrame:
-    """Each pair of a key's spans that overlap for a positive time, as `earlier` and `later`.
+def overlapping_spans(
+    spans: DataFrame, key: str, span_id: str, start: str = "start_ms", end: str = "end_ms"
+) -> DataFrame:
+    """Each pair of a key's spans whose overlap is positive, as `earlier` and `later`.
 
     With a key's spans numbered by start, the later partners of a span are exactly the next few
     numbers: those that start before it ends. So only true pairs are ever formed, and the work
     grows with the result rather than with the square of the group.
     """
-    span = F.struct(span_id, "start_ms", "end_ms")
-    edges = F.array(
-        F.struct(F.col("end_ms").alias("at_ms"), F.lit(False).alias("is_start")),
-        F.struct(F.col("start_ms").alias("at_ms"), F.lit(True).alias("is_start")),
-    )
-    points = spans.where(F.col("end_ms") > F.col("start_ms")).select("*", F.inline(edges))
-    numbered = materialize(
-        OrderedGroups.of(points, [key], ["at_ms", "is_start", span_id])
-        .add(starts=running_count(F.col("is_start")))
-        .rows.groupBy(key, span_id, "start_ms", "end_ms")
-        .agg(F.min("starts").alias("number"), F.max("starts").alias("last_partner"))
-    )
+    span = F.struct(span_id, start, end)
+    numbered = materialize(count_overlaps(spans, key, span_id, start, end))
     earlier = explode_range(numbered, "partner", F.col("number") + 1, F.col("last_partner"))
     later = numbered.select(key, F.col("number").alias("partner"), span.alias("later"))
     return earlier.join(later, [key, "partner"]).select(key, span.alias("earlier"), "later")
+
+
+def count_overlaps(
+    spans: DataFrame, key: str, span_id: str, start: str = "start_ms", end: str = "end_ms"
+) -> DataFrame:
+    """The spans that overlap others of their key, with the number of those `partners`.
+
+    One sweep over starts and ends counts the spans that start before each one ends, less those
+    that end before it starts. It also gives each span its `number` by start, and the number of
+    the `last_partner`.
+    """
+    edges = F.posexplode(F.array(end, start)).alias("_is_start", "_at")
+    points = spans.where(F.col(end) > F.col(start)).select(key, span_id, start, end, edges)
+    return (
+        OrderedGroups.of(points, [key], ["_at", "_is_start", span_id])
+        .add(started=running_sum("_is_start"), ended=running_sum(1 - F.col("_is_start")))
+        .rows.groupBy(key, span_id, start, end)
+        .agg(
+            F.min("started").alias("number"),
+            F.max("started").alias("last_partner"),
+            (F.max("started") - F.min("ended") - 1).alias("partners"),
+        )
+        .where(F.col("partners") > 0)
+    )

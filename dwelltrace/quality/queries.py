@@ -19,7 +19,7 @@ def audit_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which JSON fields and types producers send, and since when, to catch schema drift."""
-    return field_census(dataset.messages(spark, data_dir))
+    return field_census(dataset.messages_to_parse(spark, data_dir))
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ def dwell_quantiles(segments: DataFrame, rank_error: float = 0.0005) -> DataFram
         F.count("*").alias("segment_count"),
         F.min(length_ms).alias("min_ms"),
         F.max(length_ms).alias("max_ms"),
-        *(quantiles[index].alias(f"p{percent}_ms") for index, percent in enumerate(_DWELL_PERCENTS)),
+        *(quantiles[i].alias(f"p{percent}_ms") for i, percent in enumerate(_DWELL_PERCENTS)),
     )
 
 
@@ -51,7 +51,8 @@ def heavy_hitters(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_hitters + 1))
     return (
-        sketches.select("id_kind", F.inline(leaders).alias("id_value", "approx_events"), "total_events")
+        sketches.select("id_kind", F.inline(leaders), "total_events")
+        .toDF("id_kind", "id_value", "approx_events", "total_events")
         .dropna(subset="id_value")
         .where(F.col("approx_events") >= 0.75 * min_share * F.col("total_events"))
     )

@@ -20,13 +20,8 @@ def kafka_messages(
 
     `options` go to the connector, for example `startingOffsets` or `maxOffsetsPerTrigger`.
     """
-    records = (
-        spark.readStream.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", ",".join(topics))
-        .options(**options)
-        .load()
-    )
+    subscription = {"kafka.bootstrap.servers": servers, "subscribe": ",".join(topics)}
+    records = spark.readStream.load(format="kafka", **subscription, **options)
     return from_kafka_records(records, topics)
 
 

@@ -26,6 +26,7 @@ _STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
+_ONE_START_AT_A_TIME = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -85,14 +86,15 @@ def _cached_in(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply those of `settings` that the session leaves open; a starting stream copies them."""
-    left_open = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in left_open:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
+    with _ONE_START_AT_A_TIME:
+        left_open = [key for key in settings if spark.conf.get(key, None) is None]
         for key in left_open:
-            spark.conf.unset(key)
+            spark.conf.set(key, settings[key])
+        try:
+            yield
+        finally:
+            for key in left_open:
+                spark.conf.unset(key)
 
 
 def _request_stop(query: StreamingQuery) -> None:

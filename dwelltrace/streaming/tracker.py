@@ -84,9 +84,9 @@ class SessionTracker(PublishedTables):
         if self.preview_rows:
             self.preview(self.preview_rows)
 
-    def supporting_tables(self) -> list[Table]:
-        """The tables beside sessions and segments from which archived sessions are to go."""
-        return [self.journal, *([self.timelines.table] if self.timelines else [])]
+    def derived_tables(self) -> list[Table]:
+        """The tables that hold rows of a session beside the sessions table, the journal too."""
+        return [*super().derived_tables(), self.journal]
 
     def _record(self, events: DataFrame, refresh_id: str) -> SessionChanges:
         """Add events to the journal, where it is needed, and work out what they change."""

@@ -39,7 +39,7 @@ class SessionChanges(Lookup):
         return self.narrowed(self.rows.dropna(subset="since_ms").select("session_id", *columns))
 
     def event_periods(self, from_ms: Column | str) -> set[int]:
-        """The periods, from that of `from_ms` on, in which the sessions with new events have any."""
+        """The `periods` of the sessions with new events, each from that of its `from_ms` on."""
         if not self.longest_tail:
             return set()
         periods = self.with_events(

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from dwelltrace.operators.timelines import nest_timelines
 from dwelltrace.plans.concurrency import side_by_side
+from dwelltrace.plans.skew import Lookup
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
+from dwelltrace.sources.json_lines import SEGMENT_JSON, SESSION_JSON
 from dwelltrace.tables.changes import SessionChanges
 from dwelltrace.tables.segments import History, SegmentsTable
 from dwelltrace.tables.sessions import SessionsTable
+from dwelltrace.tables.table import Table
 from dwelltrace.tables.timelines import TimelinesTable
 from dwelltrace.tables.warehouse import Warehouse
 
@@ -67,6 +71,29 @@ class PublishedTables:
 
         side_by_side(self.spark, lambda: self.sessions.absorb(changes), segments_then_timelines)
 
+    def forget(self, sessions: DataFrame) -> None:
+        """Delete every row with a `session_id` of `sessions`, rewriting only where there is one.
+
+        The sessions table goes last, so a list that was drawn from it is still whole if the call
+        has to be repeated.
+        """
+        keys = Lookup(sessions.select("session_id").distinct(), "session_id")
+        side_by_side(self.spark, *(partial(table.delete, keys) for table in self.derived_tables()))
+        self.sessions.table.delete(keys)
+
+    def derived_tables(self) -> list[Table]:
+        """The tables that hold rows of a session beside the sessions table."""
+        return [kept.table for kept in (self.segments, self.timelines) if kept]
+
+    def create_views(self, sessions_view: str, segments_view: str) -> None:
+        """Also offer both tables under the field names of the JSON formats, like `startTime`."""
+        for view, kept, json_format in (
+            (sessions_view, self.sessions, SESSION_JSON),
+            (segments_view, self.segments, SEGMENT_JSON),
+        ):
+            if kept:
+                kept.table.create_view(view, json_format.keys)
+
     def preview(self, rows: int) -> None:
         """Print some rows of each table under its name."""
         for published in filter(None, (self.sessions, self.segments, self.timelines)):

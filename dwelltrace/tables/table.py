@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
@@ -87,6 +87,11 @@ class Table:
         self._recover()
         return {row[0] for row in self._sql("SHOW PARTITIONS IDENTIFIER(:name)").collect()}
 
+    def create_view(self, view: str, names: Mapping[str, str]) -> None:
+        """Make some columns available under other `names`, in a view of the catalog."""
+        columns = ", ".join(f"{column} AS {name}" for column, name in names.items())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {self.name}")
+
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, whatever is stored."""
         self._appends += 1

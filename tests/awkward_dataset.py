@@ -100,12 +100,14 @@ def _snapshot(rng: random.Random, clock_ms: int) -> tuple[list[tuple], list[tupl
     """Sessions and segments with the flaws that an earlier job may have left in them."""
     sessions, segments = [], []
     for session_id in ["hot", "only stored", "also only stored", *_SESSIONS[:60]]:
-        times = [clock_ms - rng.choice([0, 30_000, 30_001, DAY_MS - 30_000, 2 * DAY_MS, -5 * WEEK_MS])]
+        idle_ms = rng.choice([0, 30_000, 30_001, DAY_MS - 30_000, 2 * DAY_MS, -5 * WEEK_MS])
+        times = [clock_ms - idle_ms]
         for _ in range(150 if session_id == "hot" else rng.randint(1, 5)):
             times.insert(0, times[0] - rng.choice(_PAUSES_MS))
         bounds = (times[0], times[-1]) if rng.random() < 0.9 else (times[-1], times[0])
         if rng.random() < 0.9:
-            sessions.append((session_id, rng.choice(_USERS), *bounds, rng.choice(["active", "end"])))
+            user_id, status = rng.choice(_USERS), rng.choice(["active", "end"])
+            sessions.append((session_id, user_id, *bounds, status))
         for number, (start_ms, end_ms) in enumerate(zip(times, times[1:]), start=1):
             if rng.random() < 0.9:
                 end_ms += rng.choice([0] * 15 + [-1, 70_000])

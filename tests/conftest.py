@@ -7,12 +7,11 @@ from pathlib import Path
 
 import pytest
 
-from dwelltrace.plans import skew
 from dwelltrace.plans.scratch import unique_name
 from dwelltrace.session import build_session
 from dwelltrace.tables.warehouse import Warehouse
 from tests.awkward_dataset import write_awkward_dataset
-from tests.support import settings
+from tests.support import AS_IF_HUGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -51,8 +50,7 @@ def awkward_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_huge(spark):
     """Take the paths meant for huge inputs: split small hot keys, and broadcast no lookup."""
-    limits = {skew.MIN_CHUNK_ROWS_SETTING: "4", skew.MAX_BROADCAST_BYTES_SETTING: "0"}
-    with settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, AS_IF_HUGE):
         yield
 
 

@@ -6,6 +6,7 @@ import io
 import itertools
 import json
 import os
+import threading
 from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -20,6 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwelltrace import schemas
 from dwelltrace.definitions import definition
+from dwelltrace.plans import skew
+
+AS_IF_HUGE = {
+    skew.MIN_CHUNK_ROWS_SETTING: "4",
+    skew.MAX_BROADCAST_BYTES_SETTING: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+_STDOUT_LOCK = threading.Lock()
 
 
 class Event(NamedTuple):
@@ -42,7 +51,7 @@ class Message(NamedTuple):
     msg_value: str | None
 
 
-_TEXT_COLUMNS = {"session_id", "user_id", "activity_type", "status", "topic", "msg_key", "msg_value"}
+_TEXT_COLUMNS = "session_id user_id activity_type status topic msg_key msg_value".split()
 
 
 def arrow_fields(columns: Iterable[str]) -> list[pa.Field]:
@@ -93,7 +102,8 @@ def paths_of(events: Iterable[Event]) -> dict[str, list[str]]:
 
 
 def stored_events(data_dir: str | Path) -> list[Event]:
-    return [Event(**row) for row in pq.read_table(f"{data_dir}/activity_events.parquet").to_pylist()]
+    table = pq.read_table(f"{data_dir}/activity_events.parquet")
+    return [Event(**row) for row in table.to_pylist()]
 
 
 def event_frame(spark: SparkSession, events: Iterable[Event]) -> DataFrame:
@@ -111,7 +121,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT_LOCK, redirect_stdout(io.StringIO()) as printed:
         frame.explain()
     return printed.getvalue()
 
@@ -172,6 +182,7 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path
     actual_rows = sorted(result.toArrow().to_pylist(), key=exact_part)
     expected_rows = sorted(expected.to_pylist(), key=exact_part)
     assert list(map(exact_part, actual_rows)) == list(map(exact_part, expected_rows))
-    for column in floats:
-        close = pytest.approx([row[column] for row in expected_rows], rel=1e-9)
-        assert [row[column] for row in actual_rows] == close
+    for actual, wanted in zip(actual_rows, expected_rows):
+        for column in floats:
+            value = wanted[column]
+            assert actual[column] == (None if value is None else pytest.approx(value, rel=1e-9))

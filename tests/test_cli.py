@@ -53,6 +53,20 @@ def test_migrate_publishes_tables_that_pass_the_audit(spark, warehouse, tables,
     assert main(["audit", *tables]) == 0
 
 
+def test_track_offers_views_and_purge_leaves_no_trace(spark, warehouse, tables, tmp_path):
+    tables += ["--tables", "sessions", "segments", "timelines"]
+    views = [warehouse.prefix + name for name in ("session_view", "segment_view")]
+    stream = _stream(spark, tmp_path / "inbox", script("a@1 a@2") + script("b@3", "gone", 2))
+    main(["track", *tables, *stream, "--views", *views])
+    assert rows_of(spark.table(views[0]), "sessionId", "startTime") == [("gone", 3), ("s", 1)]
+
+    spark.sql("SELECT 'gone' AS session_id").write.parquet(str(tmp_path / "unwanted"))
+    main(["purge", *tables, "--sessions", str(tmp_path / "unwanted")])
+    assert rows_of(spark.table(views[1]), "activityType", "endTime") == [("a", 2)]
+    for name in ("sessions", "segments", "timelines", "journal"):
+        assert set(rows_of(spark.read.parquet(warehouse.path(name)), "session_id")) == {("s",)}
+
+
 def test_watch_runs_a_job_on_decoded_messages(spark, warehouse, tables, tmp_path):
     main(["watch", "visits", *tables, *_stream(spark, tmp_path / "inbox", script("a@0 b@5"))])
     assert rows_of(spark.table(warehouse.prefix + "visits"), "start_ms", "end_ms") == [(0, 5)]

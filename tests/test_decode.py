@@ -8,6 +8,7 @@ import random
 import pytest
 
 from dwelltrace.operators.decode import decode_messages, rejected_messages, validate_messages
+from dwelltrace.operators.salvage import salvage_events
 from dwelltrace.quality.messages import field_census
 from tests.support import Message, message_frame, rows_of
 
@@ -125,6 +126,31 @@ def test_randomly_corrupted_messages_decode_as_with_pythons_parser(spark):
     assert rows_of(decoded, "seq", "session_id", "user_id", "activity_type", "ts_ms") == expected
 
 
+def test_salvage_forgives_the_form_but_guesses_nothing(spark):
+    # Deliberately bent and corrupted messages, made up for the test.
+    plain = ("s", None, "view", 1000)
+    expected = {
+        _VALID.replace('"', "'"): plain,
+        f"{_VALID} retry=2": plain,
+        f"[{_VALID}]": plain,
+        _with_time('"1000"'): plain,
+        _with_time("1000.9"): plain,
+        _with_time("1e3"): plain,
+        _with_time("-0.5"): ("s", None, "view", -1),
+        _with_time("1.743379344721e12"): ("s", None, "view", 1_743_379_344_721),
+        '{"sessionId":10,"userId":7,' + _REST + "}": ("10", "7", "view", 1000),
+    }
+    hopeless = [None, "", "null", "17", "{}", "[]", _VALID[:-1], _VALID[:-2], _VALID * 2]
+    hopeless += [f"[{_VALID},{_VALID}]", '{"userId":{"id":7},' + _VALID[1:]]
+    hopeless += [_VALID.replace('"view"', "true"), _VALID.replace('"s"', "1.5")]
+    hopeless += map(_with_time, ["true", '"soon"', '""', "NaN", "1e99", str(2**63)])
+
+    texts = [*expected, *hopeless]
+    salvaged = salvage_events(rejected_messages(validate_messages(_messages(spark, texts))))
+    found = rows_of(salvaged, "seq", "session_id", "user_id", "activity_type", "ts_ms")
+    assert {texts[seq]: tuple(event) for seq, *event in found} == expected
+
+
 def test_census_tells_every_json_type_apart(spark):
     text = '{"a":"1","b":1,"c":1.0,"d":1e2,"e":9223372036854775808,"f":true,"g":null,"":[],"A":{}}'
     census = field_census(_messages(spark, [text, text + "x", "{}"]))

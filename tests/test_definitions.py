@@ -2,26 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from dwelltrace.catalog import all_queries, area_queries
 from dwelltrace.definitions import has_definition
-from tests.support import assert_matches_definition, physical_plan
+from tests.support import AS_IF_HUGE, assert_matches_definition, physical_plan, settings
 
-_DEFINED = {name: query for name, query in all_queries().items() if has_definition(name)}
+_QUERIES = all_queries()
+_DEFINED = [name for name in _QUERIES if has_definition(name)]
 _BATCH = [name for name in _DEFINED if name not in area_queries("streaming")]
 
 
-@pytest.mark.parametrize("name", _DEFINED)
-def test_on_the_sample_dataset(spark, data_root, name):
+def _check_at_once(request, test: Callable, check: Callable[[str], None]) -> dict[str, Future]:
+    """Run `check` for the selected cases of `test`. On little data one query leaves cores idle."""
+    cases = [item for item in request.session.items if item.function is test]
+    names = [case.callspec.params["name"] for case in cases]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
+@pytest.fixture(scope="module")
+def on_sample(request, spark, data_root) -> dict[str, Future]:
     data_dir = str(data_root / "sf0.001")
-    assert_matches_definition(_DEFINED[name](spark, data_dir), name, data_dir)
+
+    def check(name: str) -> None:
+        assert_matches_definition(_QUERIES[name](spark, data_dir), name, data_dir)
+
+    return _check_at_once(request, test_on_the_sample_dataset, check)
+
+
+@pytest.mark.parametrize("name", _DEFINED)
+def test_on_the_sample_dataset(on_sample, name):
+    on_sample[name].result()
+
+
+@pytest.fixture(scope="module")
+def on_awkward_rows(request, spark, awkward_dir) -> dict[str, Future]:
+    def check(name: str) -> None:
+        result = _QUERIES[name](spark, awkward_dir)
+        plan = physical_plan(result)
+        for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+            assert operator not in plan
+        assert_matches_definition(result, name, awkward_dir)
+
+    with settings(spark, AS_IF_HUGE):
+        return _check_at_once(request, test_on_awkward_rows_with_hot_keys_split, check)
 
 
 @pytest.mark.parametrize("name", _BATCH)
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_dir, as_if_huge, name):
-    result = _DEFINED[name](spark, awkward_dir)
-    plan = physical_plan(result)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
-    assert_matches_definition(result, name, awkward_dir)
+def test_on_awkward_rows_with_hot_keys_split(on_awkward_rows, name):
+    on_awkward_rows[name].result()
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, awkward_dir, tmp_path_factory) -> dict[str, Future]:
+    data_dir = tmp_path_factory.mktemp("empty")
+    for file in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_table(file).slice(0, 0), data_dir / file.name)
+
+    def check(name: str) -> None:
+        result = _QUERIES[name](spark, str(data_dir))
+        if has_definition(name):
+            assert_matches_definition(result, name, data_dir)
+        else:
+            assert len(result.collect()) == (7 * 24 if name == "traffic_forecast" else 0)
+
+    return _check_at_once(request, test_on_empty_tables, check)
+
+
+@pytest.mark.parametrize("name", _QUERIES)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -82,14 +82,14 @@ def test_archiving_completes_after_a_failure_and_moves_nothing_twice(spark, ware
     tracker = SessionTracker(warehouse, clock_ms=0)
     tracker.refresh(event_frame(spark, old + recent), "first")
 
-    archive = SessionArchive(warehouse)
+    archive = SessionArchive(warehouse, tracker)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(archive.sessions.table, "overwrite", lambda *_: 1 / 0)
+        patch.setattr(tracker.sessions.table, "overwrite", lambda *_: 1 / 0)
         archive.expire_and_move(clock_ms)
     for _ in range(2):
-        archive.expire_and_move(clock_ms, forget_in=tracker.supporting_tables())
-        assert rows_of(archive.sessions.read(), "session_id", "status") == [("recent", "end")]
-        assert rows_of(archive.segments.read(), "session_id") == [("recent",)]
+        archive.expire_and_move(clock_ms)
+        assert rows_of(tracker.sessions.read(), "session_id", "status") == [("recent", "end")]
+        assert rows_of(tracker.segments.read(), "session_id") == [("recent",)]
         assert rows_of(tracker.journal.read(), "session_id") == [("recent",)]
         assert rows_of(archive.archived_sessions.read(), "session_id", "status") == [("old", "end")]
         assert rows_of(archive.archived_segments.read(), "segment_no") == [(1,), (2,)]

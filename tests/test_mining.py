@@ -13,7 +13,7 @@ from dwelltrace.analytics.journeys import common_journeys
 from dwelltrace.mining.markov import ActivityChain
 from dwelltrace.mining.patterns import frequent_sequences
 from dwelltrace.mining.queries import similar_sessions
-from dwelltrace.mining.similarity import similar_session_pairs
+from dwelltrace.mining.similarity import Scripts
 from tests.support import event_frame, paths_of, rows_of, stored_events, walks
 
 _STEPS = 3_000
@@ -83,7 +83,8 @@ def test_removal_effects(chains):
 def test_thinning_long_sessions_loses_no_sequence(spark):
     rng = random.Random(8)
     weights = (40, 40, 3, 2, 1)
-    events = walks({f"s{n}": rng.choices("abcde", weights, k=rng.randint(1, 40)) for n in range(50)})
+    paths = {f"s{n}": rng.choices("abcde", weights, k=rng.randint(1, 40)) for n in range(50)}
+    events = walks(paths)
     support = Counter(
         pattern
         for path in paths_of(events).values()
@@ -129,10 +130,24 @@ def test_similar_sessions_among_copies_and_variants(spark, as_if_huge):
     paths |= {f"variant{n}": route[rng.randrange(9) : rng.randrange(40, 60)] for n in range(40)}
     paths |= {"": route[:45] * 2, "short": route[:9], "short too": route[:9]}
     events = walks(paths)
-    found = rows_of(similar_session_pairs(event_frame(spark, events)))
+    found = rows_of(Scripts(event_frame(spark, events), page_size=14).similar_pairs())
     _assert_finds_the_pairs(found, _pairs_by_comparing_all(events))
 
 
+def test_families_join_sessions_through_a_chain_of_similar_ones(spark):
+    route = [f"step{n}" for n in range(200)]
+    paths = {f"drift{n}": route[2 * n : 2 * n + 42] for n in range(8)}
+    paths |= {"again": route[:42], "twin": route[100:130], "": route[100:130], "lone": route[150:]}
+    events = walks(paths)
+    assert ("drift0", "drift7") not in {pair[:2] for pair in _pairs_by_comparing_all(events)}
+    assert rows_of(Scripts(event_frame(spark, events)).families()) == [
+        ("", "", 2, 1),
+        ("again", "again", 9, 8),
+        *((f"drift{n}", "again", 9, 8) for n in range(8)),
+        ("twin", "", 2, 1),
+    ]
+
+
 def test_similar_sessions_in_the_sample_dataset(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     found = rows_of(similar_sessions(spark, data_dir))

@@ -41,7 +41,8 @@ def _area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
 
 
 def test_next_activity_is_predicted_at_least_as_well_as_by_the_usual_successor(spark, data_dir):
-    moves = database(data_dir).sql(definition("linked_segments")).df().dropna(subset="next_activity")
+    moves = database(data_dir).sql(definition("linked_segments")).df()
+    moves = moves.dropna(subset="next_activity")
     is_training = moves.groupby("session_id").start_ms.transform("min") < HELD_OUT_FROM_MS
     usual = moves[is_training].groupby("activity_type").next_activity.agg(lambda s: s.mode()[0])
     held_out = moves[~is_training]
@@ -105,7 +106,8 @@ def test_bot_scores_ignore_held_out_labels_and_survive_having_none(spark, awkwar
     scored = bot_scores(events, labels, HELD_OUT_FROM_MS)
     training_labels = scored.where("data_split = 'train'").select(*labels.columns)
     rescored = bot_scores(events.repartition(5), training_labels, HELD_OUT_FROM_MS)
-    assert rows_of(rescored, "session_id", "bot_score") == rows_of(scored, "session_id", "bot_score")
+    columns = ("session_id", "bot_score")
+    assert rows_of(rescored, *columns) == rows_of(scored, *columns)
     assert set(rows_of(bot_scores(events, labels.limit(0), 0), "bot_score")) == {(0.5,)}
 
 
@@ -159,7 +161,8 @@ def test_forecast_halves_the_error_of_a_constant_without_seeing_the_week(spark,
     constant = hours.between(-504, -1).sum() / 504
     forecast = queries.traffic_forecast(spark, data_dir).orderBy("hour_ms").toPandas()
     assert forecast.actual_sessions.tolist() == actual.tolist()
-    assert (forecast.forecast_sessions - actual).abs().median() <= (constant - actual).abs().median() / 2
+    error = (forecast.forecast_sessions - actual).abs().median()
+    assert error <= (constant - actual).abs().median() / 2
 
     past = dataset.events(spark, data_dir).where(F.col("received_ms") < HELD_OUT_FROM_MS)
     blind = forecast_arrivals(past, HELD_OUT_FROM_MS).orderBy("hour_ms").toPandas()
@@ -188,7 +191,8 @@ def test_recommendations_hit_twice_as_often_as_the_most_popular(spark, data_dir,
 def test_users_who_have_tried_nearly_everything_get_what_is_left(spark):
     tried = {"all": "abcdefg", "most": "abcde", "": "g", None: "z"}
     events = [Event(0, "s", user, activity, 0) for user, own in tried.items() for activity in own]
-    suggested = rows_of(recommend_activities(event_frame(spark, events)), "user_id", "activity_type")
+    recommendations = recommend_activities(event_frame(spark, events))
+    suggested = rows_of(recommendations, "user_id", "activity_type")
     assert suggested == [*(("", activity) for activity in "abcde"), ("most", "f"), ("most", "g")]
 
 

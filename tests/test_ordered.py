@@ -20,7 +20,8 @@ def _rows() -> list[tuple]:
     for seq in rng.sample(range(-600, 600), 900):
         key = rng.choice(["hot", "stuck", f"cold{rng.randrange(40)}"])
         note = f"n{seq}" if rng.random() < (0.01 if key == "stuck" else 0.5) else None
-        rows.append((key, 0 if key == "stuck" else rng.randrange(50), seq, rng.randint(-9, 9), note))
+        at = 0 if key == "stuck" else rng.randrange(50)
+        rows.append((key, at, seq, rng.randint(-9, 9), note))
     return rows
 
 
@@ -96,12 +97,13 @@ def test_later_measures_see_only_the_kept_rows(spark, as_if_huge):
         .where(F.col("place") % 100 == 1)
         .add(kept_no=ordered.row_number(), next_place=ordered.following("place"))
     )
-    rows = rows_of(kept.rows.where("key = 'stuck' AND place < 200"), "kept_no", "place", "next_place")
-    assert rows == [(1, 1, 101), (2, 101, 201)]
+    first = kept.rows.where("key = 'stuck' AND place < 200")
+    assert rows_of(first, "kept_no", "place", "next_place") == [(1, 1, 101), (2, 101, 201)]
 
 
 def test_no_task_gets_much_more_than_its_share_of_a_hot_key_with_a_stuck_clock(spark):
-    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id div 10) AS key", "id % 1 AS at", "id")
+    key = "if(id % 3 = 0, -1, id div 10) AS key"
+    rows = spark.range(60_000).selectExpr(key, "id % 1 AS at", "id")
     many_tasks = {
         "spark.sql.shuffle.partitions": "24",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -24,7 +24,7 @@ from tests.support import physical_plan, rows_of, settings
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_plain_join(spark, as_if_huge, how):
-    rows = spark.range(900).selectExpr("CASE id % 4 WHEN 0 THEN 0 WHEN 1 THEN 1 ELSE id END key", "id")
+    rows = spark.range(900).selectExpr("if(id % 4 < 2, id % 4, id) AS key", "id")
     lookup = spark.range(0, 900, 2).selectExpr("id AS key", "explode(array('x', 'y')) AS label")
     salted = skew.salted_join(rows, lookup, ["key"], how)
     assert "_salt" in physical_plan(salted)
@@ -59,7 +59,8 @@ def test_percentiles_take_the_nearest_rank(spark):
 
 
 def test_ranking_orders_text_by_code_point(spark):
-    rows = spark.createDataFrame([(1, "\U0001f44d"), (1, "ｅ"), (2, "z"), (0, "a")], "n INT, t STRING")
+    values = [(1, "\U0001f44d"), (1, "ｅ"), (2, "z"), (0, "a")]
+    rows = spark.createDataFrame(values, "n INT, t STRING")
     ranked = first_ranked(rows, 3, [-F.col("n"), "t"])
     assert rows_of(ranked) == [(1, 2, "z"), (2, 1, "ｅ"), (3, 1, "\U0001f44d")]
 

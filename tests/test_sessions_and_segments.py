@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from dwelltrace.operators.clocks import correct_times
 from dwelltrace.operators.mapping import as_events
 from dwelltrace.operators.segments import build_segments
 from dwelltrace.operators.sessions import summarize_sessions
@@ -33,6 +34,11 @@ _EXAMPLES = {
         "view 0 20, click 20 40, view 40 40",
     ),
     "run across batches": ("view@0 click@10 / click@30", "0 30 active", "view 0 10, click 10 30"),
+    "goes on after a segment without length": (
+        "view@0 click@10 / play@20",
+        "0 20 active",
+        "view 0 10, click 10 20, play 20 20",
+    ),
     "explicit end": ("view@0 end@10", "0 10 end", "view 0 10, end 10 10"),
     "event after the end in its batch": (
         "view@0 end@10 click@20",
@@ -156,6 +162,27 @@ def test_repairing_timelines_twice_fixes_nothing_more(spark, awkward_dir):
     assert repair_timelines(once, clock_ms).where("bounds_fixed OR status_fixed").isEmpty()
 
 
+def test_impossible_times_are_corrected_once_and_slow_deliveries_never(spark):
+    now, hour = dataset.EVENTS_CLOCK_MS, 3_600_000
+    cases = [
+        ("sound", now - hour, now - hour, None),
+        ("sound", now + 5_000, now + 5_000, None),
+        ("sound", now + 5_001, now, "future"),
+        ("sound", 2**63 - 1, now, "future"),
+        ("sound", -(2**63), now, "unset"),
+        ("sound", now // 1_000 - 2, now - 2_000, "seconds"),
+        ("fast", now + hour - 700, now - 700, "fast_clock"),
+        ("fast", now + hour, now, "fast_clock"),
+        ("fast", 0, now, "unset"),
+    ]
+    events = [Event(seq, case[0], None, "view", case[1], now) for seq, case in enumerate(cases)]
+    corrected = correct_times(event_frame(spark, events))
+    assert rows_of(corrected, "seq", "session_id", "sent_ms", "ts_ms", "correction") == [
+        (seq, *case) for seq, case in enumerate(cases)
+    ]
+    assert correct_times(corrected.select(*Event._fields)).dropna(subset="correction").isEmpty()
+
+
 def test_filling_users_twice_changes_no_user(spark, awkward_dir):
     once = fill_users(dataset.events(spark, awkward_dir))
     assert rows_of(fill_users(once), "seq", "user_id") == rows_of(once, "seq", "user_id")

@@ -8,6 +8,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql.streaming import DataStreamReader
 
 from dwelltrace import schemas
 from dwelltrace.operators import queries
@@ -38,13 +39,26 @@ def _assert_lines_are(exported, records) -> None:
     assert sorted(map(canonical, written)) == sorted(map(canonical, records))
 
 
-def test_kafka_records_become_messages_with_a_unique_rising_seq(spark):
+def test_kafka_records_become_messages_with_a_unique_rising_seq(spark, monkeypatch):
     records = spark.sql(
         "SELECT binary('k') AS key, binary('é') AS value, topic, partition, bigint(at) AS offset, "
         "timestamp_millis(1234) AS timestamp FROM VALUES ('web'), ('app') AS t(topic), "
         "VALUES (0), (16383) AS p(partition), VALUES (0), (1), (1099511627776) AS o(at)"
     )
-    messages = broker.from_kafka_records(records, ["web", "app"])
+    requested = {}
+
+    def connector(_reader, **options):
+        requested.update(options)
+        return records
+
+    monkeypatch.setattr(DataStreamReader, "load", connector)
+    messages = broker.kafka_messages(spark, "host:1", ["web", "app"], startingOffsets="earliest")
+    assert requested == {
+        "format": "kafka",
+        "kafka.bootstrap.servers": "host:1",
+        "subscribe": "web,app",
+        "startingOffsets": "earliest",
+    }
     assert messages.dtypes == spark.createDataFrame([], schemas.MESSAGE).dtypes
     assert set(rows_of(messages, "received_ms", "msg_key", "msg_value")) == {(1234, "k", "é")}
     seqs = rows_of(messages, "topic", "shard_no", "offset_no", "seq")
@@ -99,7 +113,8 @@ def test_exported_timelines_keep_null_lists_and_elements(spark, awkward_dir, tmp
     for row in _stored(awkward_dir, "stored_timelines"):
         items = row["segments"]
         nested = items and [_record(i, **_SPAN_KEYS, activityType="activity_type") for i in items]
-        records.append(_record(row, **_SPAN_KEYS, status="status") | {"activityDurationList": nested})
+        session = _record(row, **_SPAN_KEYS, status="status")
+        records.append(session | {"activityDurationList": nested})
         lengths[row["session_id"]] = None if items is None else len(items)
     _assert_lines_are(exported, records)
     assert dict(rows_of(exported, "session_id", "segment_count")) == lengths
