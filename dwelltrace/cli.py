@@ -89,7 +89,8 @@ def _backfill(args: Namespace) -> None:
 def _migrate(args: Namespace) -> None:
     """Start the tables from an earlier job's sessions and segments, repairing their flaws."""
     sessions = _read(args, args.sessions, schemas.SESSION)
-    _seed(args, materialize(implied_events(sessions, _read(args, args.segments, schemas.SEGMENT))))
+    segments = _read(args, args.segments, schemas.SEGMENT)
+    _seed(args, materialize(implied_events(sessions, segments), columnar=True))
 
 
 def _seed(args: Namespace, events: DataFrame) -> None:

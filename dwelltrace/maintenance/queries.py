@@ -16,7 +16,7 @@ from dwelltrace.maintenance.preview import preview_table, register_files
 from dwelltrace.operators.history import session_versions, sessions_as_of
 from dwelltrace.operators.timelines import repair_timelines
 from dwelltrace.plans.concurrency import side_by_side
-from dwelltrace.plans.scratch import materialize, scratch_folder, unique_name
+from dwelltrace.plans.scratch import materialize, scratch_folder, unique_name, write_and_read
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.schemas import SEGMENT, SEGMENT_COLUMNS, SESSION, SESSION_COLUMNS
 from dwelltrace.sources import dataset
@@ -51,7 +51,7 @@ def migrate_stored_tables(
     """Publish sound tables from the flawed stored ones; return each session with segment totals."""
     tables = PublishedTables(warehouse or Warehouse.scratch(spark))
     stored = dataset.stored_sessions(spark, data_dir), dataset.stored_segments(spark, data_dir)
-    tables.rebuild(materialize(implied_events(*stored)), clock_ms)
+    tables.rebuild(materialize(implied_events(*stored), columnar=True), clock_ms)
     return _sessions_with_segment_totals(tables)
 
 
@@ -148,7 +148,7 @@ def late_event_repair(
     tables.rebuild(events.where(is_earlier), published_until_ms)
     before, changes = side_by_side(
         spark,
-        lambda: materialize(tables.segments.read()),
+        lambda: materialize(tables.segments.read(), columnar=True),
         lambda: tables.sessions.changes(events.where(~is_earlier), EVENTS_CLOCK_MS, "repair"),
     )
     tables.absorb(changes, history=lambda _: events)
@@ -232,5 +232,4 @@ def repair_stored_timelines(
     """Write the stored timelines with corrected bounds and statuses; report what was fixed."""
     folder = folder or scratch_folder(spark, "repaired_timelines")
     repaired = repair_timelines(dataset.stored_timelines(spark, data_dir), clock_ms)
-    repaired.write.parquet(folder)
-    return spark.read.schema(repaired.schema).parquet(folder).drop("segments")
+    return write_and_read(repaired, folder).drop("segments")

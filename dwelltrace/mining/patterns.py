@@ -31,7 +31,8 @@ def frequent_sequences(
             "segment_no",
             "activity_type",
             (F.col("session_segments") > long_session).alias("is_long"),
-        )
+        ),
+        columnar=True,
     )
     sessions = steps.where(F.col("segment_no") == 1).count()
     min_sessions = _share_of(sessions, min_support)
@@ -87,7 +88,7 @@ def association_rules(
     events: DataFrame, min_support: float = 0.01, min_confidence: float = 0.5
 ) -> DataFrame:
     """Rules from one or two activities of a session to another, whatever their order."""
-    members = materialize(events.select("session_id", "activity_type").distinct())
+    members = materialize(events.select("session_id", "activity_type").distinct(), columnar=True)
     sessions = members.select("session_id").distinct().count()
     min_sessions = _share_of(sessions, min_support)
     frequent = _frequent_activities(members, min_sessions)

@@ -52,7 +52,8 @@ class Scripts:
             .where(F.col("session_segments") >= min_triples + 2)
             .dropna(subset=list(_TRIPLE))
             .select("session_id", F.xxhash64(*_TRIPLE).alias("triple"))
-            .distinct()
+            .distinct(),
+            columnar=True,
         )
         self._members = materialize(_script_members(triples, min_triples))
         self._scripts = self._members.where(F.col("member_no") == 1)

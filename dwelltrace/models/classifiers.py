@@ -35,12 +35,18 @@ def purchase_scores(
             (F.min("ts_ms") < train_until_ms).alias("is_training"),
         )
         .where((F.size("opening") == opening) & ~F.array_contains("opening.activity_type", goal))
+        .selectExpr(
+            "* EXCEPT (opening)",
+            "opening.activity_type AS activities",
+            "opening.ts_ms AS times",
+            "opening.no_user",
+        )
     )
 
-    activities, times = F.col("opening.activity_type"), F.col("opening.ts_ms")
+    activities, times = F.col("activities"), F.col("times")
     features = [F.log1p(times[place] - times[place - 1]) for place in range(1, opening)]
-    features += [F.array_min("opening.no_user"), F.array_max("opening.no_user")]
-    seen = sessions.where("is_training").select(F.inline("opening"))
+    features += [F.array_min("no_user"), F.array_max("no_user")]
+    seen = sessions.where("is_training").select(F.explode(activities).alias("activity_type"))
     for activity in most_common_activities(seen, _VOCABULARY):
         features += [
             F.array_contains(activities, activity),

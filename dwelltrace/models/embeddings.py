@@ -19,6 +19,10 @@ from dwelltrace.plans.skew import Lookup
 
 # Flattening the neighbours' frequencies keeps rare neighbours from dominating a vector.
 _CONTEXT_SMOOTHING = 0.75
+# A misspelling is this many times rarer than its name, at most so many edits away, and this alike.
+_TYPO_RARITY = 5
+_TYPO_EDITS = 2
+_TYPO_SIMILARITY = 0.35
 
 
 def embed_activities(events: DataFrame, dimensions: int = 128) -> DataFrame:
@@ -57,29 +61,52 @@ def embed_activities(events: DataFrame, dimensions: int = 128) -> DataFrame:
 
 
 def with_related_activity(embeddings: DataFrame, established: int = 256) -> DataFrame:
-    """Add the most similar other name among the `established` most common ones.
+    """Compare each name with the `established` most common ones, which bound the work per name.
 
-    That is the name which a rare variant most likely stands for. `similarity` is the cosine of
-    the two vectors, and `edit_distance` tells a misspelling from a mere relative.
+    Adds the `related_activity` with the most similar vector, with the cosine as `similarity` and
+    their `edit_distance`, and `misspelling_of`, the name that this one stands for, if any.
     """
     embeddings = materialize(embeddings)
     known = (
         embeddings.orderBy(F.desc("segment_count"), "activity_type")
         .limit(established)
-        .agg(F.collect_list(F.struct("activity_type", "embedding")))
+        .agg(F.collect_list(F.struct("activity_type", "segment_count", "embedding")))
         .scalar()
     )
 
     def closeness(other: Column) -> Column:
         products = F.zip_with("embedding", other["embedding"], lambda own, theirs: own * theirs)
         cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-        match = F.struct(cosine.alias("cosine"), other["activity_type"].alias("name"))
-        return F.when(other["activity_type"] != F.col("activity_type"), match)
+        name, uses = other["activity_type"], other["segment_count"]
+        return F.struct(cosine.alias("cosine"), name.alias("name"), uses.alias("uses"))
 
-    best = F.array_max(F.transform("known", closeness))
-    return evaluate_once(evaluate_once(embeddings, "known", known), "best", best).select(
+    others = F.filter("known", lambda other: other["activity_type"] != F.col("activity_type"))
+    matched = evaluate_once(
+        evaluate_once(embeddings, "known", known), "matches", F.transform(others, closeness)
+    )
+    best = F.array_max("matches")
+    return matched.select(
         *embeddings.columns,
-        F.col("best.name").alias("related_activity"),
-        F.round("best.cosine", SCORE_DIGITS).alias("similarity"),
-        F.levenshtein("activity_type", "best.name").cast("long").alias("edit_distance"),
+        best["name"].alias("related_activity"),
+        F.round(best["cosine"], SCORE_DIGITS).alias("similarity"),
+        F.levenshtein("activity_type", best["name"]).cast("long").alias("edit_distance"),
+        F.array_max(F.filter("matches", _is_meant))["name"].alias("misspelling_of"),
+    )
+
+
+def _is_meant(match: Column) -> Column:
+    """Whether a much more common name is the same word as this one, or a typo away from it.
+
+    The same word may differ in case, accents, width and surrounding spaces. A typo must also be
+    used alike, and may not lie in a digit, since numbered names are different things.
+    """
+    names = (F.col("activity_type"), match["name"])
+    own_word, other_word = (F.collate(F.trim(name), "UNICODE_CI_AI") for name in names)
+    own_digits, other_digits = (F.regexp_replace(name, "[^0-9]", "") for name in names)
+    is_typo = (
+        (match["cosine"] >= _TYPO_SIMILARITY)
+        & (F.levenshtein(*names, threshold=_TYPO_EDITS) >= 0)
+        & (own_digits == other_digits)
     )
+    is_more_common = match["uses"] >= _TYPO_RARITY * F.col("segment_count")
+    return is_more_common & ((own_word == other_word) | is_typo)

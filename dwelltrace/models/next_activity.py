@@ -35,7 +35,8 @@ def predict_next_activities(events: DataFrame, train_until_ms: int) -> DataFrame
             "activity_type",
             "next_activity",
             (F.col("session_start_ms") < train_until_ms).alias("is_training"),
-        )
+        ),
+        columnar=True,
     )
     by_activity, by_context = _learn(moves.where("is_training"))
     unseen = moves.where(~F.col("is_training"))

@@ -58,5 +58,5 @@ def activity_recommendations(
 
 
 def activity_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn a vector for each activity name, and find the common name that it is closest to."""
+    """Learn a vector for each activity name, and find related names and misspellings."""
     return with_related_activity(embed_activities(dataset.events(spark, data_dir)))

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.plans.scratch import cached
+from dwelltrace.plans.scratch import cached, materialize
 from dwelltrace.plans.skew import shuffle_partitions
 
 # Tasks finish in any order, which moves the last bits of a sum. Scores are cut off above those.
@@ -39,15 +39,16 @@ def with_probability(
     The model learns from the rows whose label is not null and scores all rows. If they do not
     show both outcomes, every row gets their smoothed rate. Null features count as 0.
     """
-    vector = array_to_vector(F.array(*(F.coalesce(f.cast("double"), F.lit(0.0)) for f in features)))
-    rows = sessions.withColumns({"features": vector, "label": label.cast("double")})
-    examples = rows.dropna(subset="label").select("session_id", "features", "label")
-    total, positives = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    values = F.array(*(F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features))
+    rows = materialize(sessions.withColumns({"features": values, "label": label.cast("double")}))
+    total, positives = rows.agg(F.count("label"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, total):
         return sessions.withColumn(name, F.lit((positives + 1) / (total + 2)))
 
-    regression = LogisticRegression(regParam=10 / total, maxIter=50, tol=1e-4)
-    model = regression.fit(_in_fixed_layout(examples, "session_id", total))
+    rows = rows.withColumn("features", array_to_vector(F.col("features")))
+    examples = rows.dropna(subset="label").select("session_id", "features", "label")
+    with cached(_in_fixed_layout(examples, "session_id", total)) as examples:
+        model = LogisticRegression(regParam=10 / total, maxIter=50, tol=1e-4).fit(examples)
     probability = F.round(vector_to_array(F.col("probability"))[1], SCORE_DIGITS)
     return model.transform(rows).select(*sessions.columns, probability.alias(name))
 

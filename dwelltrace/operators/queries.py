@@ -13,7 +13,7 @@ from dwelltrace.operators.salvage import salvage_events
 from dwelltrace.operators.sampling import sample_whole_sessions
 from dwelltrace.operators.segments import build_segments
 from dwelltrace.operators.sessions import summarize_sessions
-from dwelltrace.plans.scratch import scratch_folder
+from dwelltrace.plans.scratch import scratch_folder, write_and_read
 from dwelltrace.rules import DEFAULT_RULES
 from dwelltrace.schemas import SEGMENT_COLUMNS, SESSION_COLUMNS
 from dwelltrace.sources import dataset
@@ -35,11 +35,8 @@ def rejected_events(spark: SparkSession, data_dir: str, folder: str | None = Non
     """Write each message that cannot become an event to a quarantine folder, with the reason."""
     folder = folder or scratch_folder(spark, "quarantine")
     validated = decode.validate_messages(dataset.messages_to_parse(spark, data_dir))
-    rejects = decode.rejected_messages(validated).select(
-        "seq", "topic", "msg_value", "reject_reason"
-    )
-    rejects.write.parquet(folder)
-    return spark.read.schema(rejects.schema).parquet(folder)
+    rejects = decode.rejected_messages(validated)
+    return write_and_read(rejects.select("seq", "topic", "msg_value", "reject_reason"), folder)
 
 
 def recover_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,17 +36,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder and cut their lineage."""
+def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    """Write `rows` as Parquet into a folder that does not exist yet, and read them from there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
+    """Compute `rows` once into the shared folder and cut their lineage.
+
+    By default they become a checkpoint, which is quick to set up and which Spark can remove once
+    it is unused. `columnar` writes Parquet instead, which pays off for rows as many as the events:
+    it is far smaller, and a reader skips the columns that it does not need.
+    """
+    if columnar:
+        return write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and compute small aggregates over all the rows in the same pass."""
-    observation = Observation()
-    named = (total.alias(name) for name, total in totals.items())
-    return materialize(rows.observe(observation, *named)), observation.get
+def materialize_with_totals(
+    rows: DataFrame, columnar: bool = False, **totals: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and also return the values of small aggregates over all the rows.
+
+    An `Observation` would save the second pass, but it waits for an event that a busy application
+    may drop, and in Spark 4.1 it breaks the session's regression models.
+    """
+    rows = materialize(rows, columnar)
+    return rows, dict(zip(totals, rows.agg(*totals.values()).collect()[0]))
 
 
 @contextmanager

@@ -102,7 +102,7 @@ class Lookup:
 
     Attributes:
         rows: The materialized rows. Their columns are scalars or lists of numbers.
-        totals: The values of the aggregates given by keyword, from the same pass as the size.
+        totals: The values of the aggregates given by keyword, computed along with the size.
         is_empty: Whether there is no row.
     """
 

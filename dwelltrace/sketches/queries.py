@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwelltrace.operators.segments import build_segments
-from dwelltrace.plans.scratch import scratch_folder
+from dwelltrace.plans.scratch import scratch_folder, write_and_read
 from dwelltrace.sketches.audience import audience_overlaps, daily_sketches, estimate_audiences
 from dwelltrace.sketches.distributions import dwell_quantiles, heavy_hitters
 from dwelltrace.sources import dataset
@@ -15,8 +15,7 @@ def approx_audience(spark: SparkSession, data_dir: str, folder: str | None = Non
     """Save daily sketches, and estimate each activity's users and sessions from them alone."""
     folder = folder or scratch_folder(spark, "audience_sketches")
     sketches = daily_sketches(dataset.events(spark, data_dir))
-    sketches.write.parquet(folder)
-    return estimate_audiences(spark.read.schema(sketches.schema).parquet(folder))
+    return estimate_audiences(write_and_read(sketches, folder))
 
 
 def approx_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

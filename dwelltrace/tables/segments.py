@@ -90,10 +90,10 @@ class SegmentsTable:
         """
         bounds = {name: F.collect_set(self._periods.of(name)) for name in ("start_ms", "end_ms")}
         newer = linked_segments(events).select(*schemas.SEGMENT_COLUMNS)
-        newer, newer_bounds = materialize_with_totals(newer, **bounds)
+        newer, newer_bounds = materialize_with_totals(newer, columnar=True, **bounds)
         touched = Lookup(newer.where("segment_no = 1").select("session_id"), "session_id")
         older = touched.attach(self.read(), "left_semi")
-        older, older_bounds = materialize_with_totals(older, **bounds)
+        older, older_bounds = materialize_with_totals(older, columnar=True, **bounds)
 
         periods = set().union(*newer_bounds.values(), *older_bounds.values())
         kept = touched.attach(self.table.read(periods), "left_anti")

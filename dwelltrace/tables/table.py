@@ -8,10 +8,11 @@ from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.scratch import unique_name
 from dwelltrace.plans.skew import Lookup, may_broadcast
 from dwelltrace.sources.files import SharedPath
@@ -135,9 +136,14 @@ class Table:
 
     def overwrite(self, partitions: Partitions, *parts: DataFrame) -> None:
         """Make the rows of `parts`, which may read this table, the content of `partitions`."""
-        if partitions:
-            rows = reduce(DataFrame.union, (part.select(*self.columns) for part in parts))
-            self._exchange(self._names(partitions), rows)
+        if not partitions:
+            return
+        rows = reduce(DataFrame.union, (part.select(*self.columns) for part in parts))
+        checked_time = F.when(self._partition.isin(sorted(partitions)), F.col(self.time)).otherwise(
+            F.raise_error(f"rows would overwrite other partitions of {self.name}")
+        )
+        replaced = self._names(partitions) & self.partitions()
+        self._exchange(replaced, rows.withColumn(self.time, checked_time))
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make `rows` the table's whole content."""
@@ -159,29 +165,31 @@ class Table:
         return rows.distinct().join(stored_keys, same_key, "left_anti")
 
     def _exchange(self, replaced: set[str], rows: DataFrame) -> None:
-        stored = self.partitions()
-        if not replaced & stored:
+        if not replaced:
             self.append(rows)
             return
-
-        work, staged = self._staging.new_work_folder(unique_name("overwrite")), Observation()
-        rows = rows.observe(staged, F.collect_set(self._partition).alias("partitions"))
-        rows.write.parquet(str(work / "rows"))
-        filled = self._names(staged.get["partitions"])
-        if others := (filled & stored) - replaced:
+        work = self._staging.new_work_folder(unique_name("overwrite"))
+        try:
+            rows.write.parquet(str(work / "rows"))
+        except Exception:
             work.discard()
-            raise ValueError(f"rows would overwrite other partitions of {self.name}: {others}")
-        emptied = sorted((replaced & stored) - filled)
+            raise
         with self._writing():
-            (work / _READY).write_text(json.dumps({"emptied": emptied}))
+            (work / _READY).write_text(json.dumps({"replaced": sorted(replaced)}))
             self._publish(work)
         work.discard()
 
     def _publish(self, work: SharedPath) -> None:
+        """Overwrite the partitions of the staged rows, and clear the other replaced ones."""
         rows = self.spark.read.schema(self._schema).parquet(str(work / "rows"))
-        self._insert(rows, overwrite=True)
-        for partition in json.loads((work / _READY).read_text())["emptied"]:
-            self._clear(partition)
+        _, filled = side_by_side(
+            self.spark,
+            lambda: self._insert(rows, overwrite=True),
+            lambda: self._names(self._partitions_of(rows)),
+        )
+        for partition in json.loads((work / _READY).read_text())["replaced"]:
+            if partition not in filled:
+                self._clear(partition)
         (work / _READY).move_to(work / "published.json")
 
     def _clear(self, partition: str) -> None:

@@ -206,4 +206,7 @@ def test_a_planted_misspelling_is_traced_to_its_activity(spark, data_root):
     found = {row[0]: row for row in with_related_activity(embed_activities(events)).collect()}
     assert {found[wrong].related_activity: wrong for wrong in typos.values()} == typos
     assert found["chekout"].edit_distance == 1
+    assert {found[wrong].misspelling_of: wrong for wrong in typos.values()} == typos
+    assert found["END"].misspelling_of == "end"
+    assert not any(row.misspelling_of for name, row in found.items() if name.startswith("widget"))
     assert np.linalg.norm(found["view"].embedding) == pytest.approx(1, abs=1e-4)

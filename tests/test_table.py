@@ -7,6 +7,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.plans.skew import Lookup
@@ -70,10 +71,11 @@ def test_overwriting_leaves_the_files_of_other_partitions_alone(spark, warehouse
     assert not list(Path(warehouse.path("notes"), "_staging").iterdir())
 
 
-def test_rows_may_not_overwrite_a_partition_that_was_not_named(spark, table):
-    with pytest.raises(ValueError, match="other partitions"):
+def test_rows_may_not_overwrite_a_partition_that_was_not_named(spark, warehouse, table):
+    with pytest.raises(PySparkException, match="other partitions"):
         table.overwrite([_MONDAY], _rows(spark, ("a", _TUESDAY, "new")))
     assert rows_of(table.read()) == _FIRST_ROWS
+    assert not list(Path(warehouse.path("notes"), "_staging").iterdir())
 
 
 def test_a_row_that_moves_leaves_nothing_behind(spark, warehouse, table):
