@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwelltrace.functions.barrier import evaluate_once
+
 _JSON_TYPES = {
     "STRING": "string",
     "BIGINT": "integer",
@@ -35,11 +37,6 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     )
 
 
-def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column so that later filters reuse it rather than compute it again."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def json_type(value: Column | str) -> Column:
     """The JSON type of a variant; 'integer' is a literal of 64 bits, 'number' any other."""
     names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))

@@ -52,7 +52,7 @@ class SessionArchive:
             periods=F.collect_set(sessions.partitioning.of("end_ms")),
         )
         due = outdated.rows.where(is_due).withColumn("status", status)
-        ends = outdated.narrowed(due.selectExpr("session_id", "end_ms AS session_end_ms"))
+        ends = outdated.select(F.col("end_ms").alias("session_end_ms"), where=is_due)
 
         copies = [partial(self.archived_sessions.insert_missing, due)]
         if live.segments:

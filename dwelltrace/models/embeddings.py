@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.functions.strict_json import evaluate_once
+from dwelltrace.functions.barrier import evaluate_once
 from dwelltrace.models.training import SCORE_DIGITS
 from dwelltrace.operators.segments import linked_segments
 from dwelltrace.plans.scratch import materialize

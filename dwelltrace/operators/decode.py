@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.functions.strict_json import evaluate_once, with_json_object
+from dwelltrace.functions.barrier import evaluate_once
+from dwelltrace.functions.strict_json import with_json_object
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.sources.json_lines import EVENT_JSON
 

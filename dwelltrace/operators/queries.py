@@ -82,7 +82,8 @@ def flatten_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapped_table_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build segments from the `events` table, which has other columns and no session ids.
 
-    Each user gets one session per three days, and a purchase serves as the end marker.
+    Each user gets one session per three days, and a purchase serves as the end marker. Repeated
+    rows are dropped first, since copies that tie in everything cannot be spread over tasks.
     """
     kind = F.col("event_type")
     activity = F.when(kind == "purchase", DEFAULT_RULES.end_activity).otherwise(kind)
@@ -94,7 +95,7 @@ def mapped_table_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         seq=F.struct("event_id", activity.alias("activity_type")),
         session_period_ms=3 * DAY_MS,
     )
-    return build_segments(events).select(*SEGMENT_COLUMNS)
+    return build_segments(events.distinct()).select(*SEGMENT_COLUMNS)
 
 
 def session_reopen(spark: SparkSession, data_dir: str) -> DataFrame:

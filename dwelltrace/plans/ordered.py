@@ -21,6 +21,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from dwelltrace.functions.barrier import evaluate_once
 from dwelltrace.functions.epoch import as_column, floor_div
 from dwelltrace.plans import skew
 from dwelltrace.plans.scratch import materialize
@@ -311,4 +312,5 @@ def _with_chunks(
         step = 1 << bit
         is_past = F.get("_cuts", chunk + (step - 1))["_key"] < sort_key
         frame = frame.withColumn(_CHUNK, chunk + F.when(is_past, step).otherwise(0))
-    return frame.select(*rows.columns, _IS_SPLIT, _CHUNK)
+    # The optimizer would trace this join key back to the scan, in a time that doubles per step.
+    return evaluate_once(frame.select(*rows.columns, _IS_SPLIT, _CHUNK), _CHUNK, chunk)

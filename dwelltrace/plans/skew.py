@@ -22,7 +22,7 @@ CHUNKS_PER_HOT_KEY = 4
 SAMPLES_PER_CHUNK = 16
 SAMPLES_PER_HOT_KEY = CHUNKS_PER_HOT_KEY * SAMPLES_PER_CHUNK
 
-_MAX_CHUNKS = 32_768
+_MAX_CHUNKS = 262_144
 _DEFAULTS = {MIN_CHUNK_ROWS_SETTING: 16_384, MAX_BROADCAST_BYTES_SETTING: 64 * 1024 * 1024}
 _CHUNKS_PER_PARTITION = 8
 _BYTES_PER_FIELD = 16
@@ -97,8 +97,8 @@ def salted_join(
 class Lookup:
     """Few rows per key, computed and measured once, then attached to any number of larger frames.
 
-    Up to `spark.dwelltrace.maxBroadcastBytes` it is broadcast, which spares the larger frame a
-    shuffle; beyond that it is joined with salt.
+    It is broadcast if the columns that a join needs fit `spark.dwelltrace.maxBroadcastBytes`,
+    which spares the larger frame a shuffle. Beyond that it is joined with salt.
 
     Attributes:
         rows: The materialized rows. Their columns are scalars or lists of numbers.
@@ -107,23 +107,30 @@ class Lookup:
     """
 
     def __init__(self, rows: DataFrame, *keys: str, **totals: Column) -> None:
-        size = F.sum(_row_bytes(rows))
-        self.rows, self.totals = materialize_with_totals(rows, _bytes=size, **totals)
+        sizes = [F.sum(size).alias(name) for name, size in _variable_bytes(rows).items()]
+        measures = F.struct(F.count("*").alias("_rows"), *sizes)
+        self.rows, self.totals = materialize_with_totals(rows, _measures=measures, **totals)
         self._keys = list(keys)
-        self._bytes = self.totals.pop("_bytes") or 0
-        self.is_empty = self._bytes == 0
+        self._bytes = self.totals.pop("_measures").asDict()
+        self._count = self._bytes.pop("_rows")
+        self.is_empty = self._count == 0
 
-    def narrowed(self, rows: DataFrame) -> Lookup:
-        """A lookup of `rows` that are no more and no wider than these, without measuring again."""
+    def select(self, *columns: Column | str, where: Column | str = "true") -> Lookup:
+        """The keys and some columns, of some rows. Texts and lists must be taken as they are."""
         narrowed = copy.copy(self)
-        narrowed.rows = rows
+        narrowed.rows = self.rows.where(where).select(*self._keys, *columns)
         return narrowed
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+    def attach(self, rows: DataFrame, how: str = "inner", has_hot_keys: bool = True) -> DataFrame:
         """Join `rows`, on the left, to this lookup."""
-        if may_broadcast(rows.sparkSession, self._bytes):
-            return rows.join(F.broadcast(self.rows), self._keys, how)
-        return salted_join(rows, self.rows, self._keys, how)
+        lookup = self.rows.select(*self._keys) if how in ("left_semi", "left_anti") else self.rows
+        size = self._count * (len(lookup.columns) + 1) * _BYTES_PER_FIELD
+        size += sum(self._bytes[name] or 0 for name, kind in lookup.dtypes if _is_variable(kind))
+        if may_broadcast(rows.sparkSession, size):
+            return rows.join(F.broadcast(lookup), self._keys, how)
+        if has_hot_keys:
+            return salted_join(rows, lookup, self._keys, how)
+        return rows.join(lookup, self._keys, how)
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
@@ -142,11 +149,17 @@ def _salts_per_hot_key(sample: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
-    lists = [name for name, data_type in rows.dtypes if data_type.startswith("array")]
-    fields = sum((F.greatest(F.size(name), F.lit(0)) for name in lists), len(rows.columns) + 1)
-    return F.octet_length(F.concat_ws("", *texts)) + _BYTES_PER_FIELD * fields
+def _is_variable(data_type: str) -> bool:
+    return data_type.startswith(("string", "array"))
+
+
+def _variable_bytes(rows: DataFrame) -> dict[str, Column]:
+    """The size of each text and list in a row."""
+    return {
+        name: F.array_size(name) * _BYTES_PER_FIELD if "array" in kind else F.octet_length(name)
+        for name, kind in rows.dtypes
+        if _is_variable(kind)
+    }
 
 
 def _setting(spark: SparkSession, name: str) -> int:

@@ -2,29 +2,38 @@
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dwelltrace.plans.scratch import scratch_folder
 from dwelltrace.plans.skew import shuffle_partitions
 from dwelltrace.sources.files import SharedPath
 
+_MAX_ROWS_PER_FILE = 5_000_000
+
 
 def replay(rows: DataFrame, order: Sequence[str] = ("seq",), refreshes: int = 3) -> DataFrame:
-    """A stream that delivers all of `rows` in `order`, over about `refreshes` micro-batches.
+    """A stream that delivers all of a stored table's `rows` in `order`.
+
+    It takes about `refreshes` micro-batches, or more where a core would get too many rows in one.
+    No micro-batch holds a row that sorts before a row of an earlier one; within a micro-batch
+    there is no order.
 
     The rows are laid out in the shared folder as files of consecutive ranges, with enough files
     per micro-batch to keep the cluster busy. A file stream takes the oldest files first, so they
-    are moved into the watched folder and stamped one after the other. No micro-batch holds a row
-    that sorts before a row of an earlier one; within a micro-batch there is no order.
+    are moved into the watched folder and stamped one after the other.
     """
     spark = rows.sparkSession
     files_per_refresh = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    files = max(refreshes * files_per_refresh, math.ceil(rows.count() / _MAX_ROWS_PER_FILE))
     folder = SharedPath(spark, scratch_folder(spark, "replay"))
     ranges, inbox = folder / "ranges", folder / "inbox"
-    rows.repartitionByRange(refreshes * files_per_refresh, *order).write.parquet(str(ranges))
+    input_split = F.spark_partition_id()  # Divides a flood of rows that tie in `order`.
+    rows.repartitionByRange(files, *order, input_split).write.parquet(str(ranges))
 
     names = sorted((name for name in ranges.names() if name.endswith(".parquet")), key=_task_no)
     first_ms = int(time.time() - len(names)) * 1_000

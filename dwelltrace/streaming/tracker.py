@@ -95,6 +95,6 @@ class SessionTracker(PublishedTables):
         if self.drop_redeliveries:
             events = self.journal.insert_missing(entries).where(F.col("refresh_id") == refresh_id)
         elif self.segments:
-            steps.append(lambda: self.journal.append(entries))
+            steps.append(lambda: self.journal.append(entries.distinct()))
         steps.append(lambda: self.sessions.changes(events, now_ms(self.clock_ms), refresh_id))
         return side_by_side(self.spark, *steps)[-1]

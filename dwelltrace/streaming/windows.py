@@ -74,7 +74,7 @@ class ActivityWindows:
             )
         )
         periods = touched.totals["after_0"]
-        kept = touched.attach(self.windows.read(periods), "left_anti")
+        kept = touched.attach(self.windows.read(periods), "left_anti", has_hot_keys=False)
         self.windows.overwrite(periods, kept, counts)
 
     def _touched_windows(self, events: DataFrame) -> Lookup:

@@ -36,13 +36,12 @@ class SessionChanges(Lookup):
 
     def with_events(self, *columns: Column | str) -> Lookup:
         """A lookup of the given columns for the sessions that have new events."""
-        return self.narrowed(self.rows.dropna(subset="since_ms").select("session_id", *columns))
+        return self.select(*columns, where="since_ms IS NOT NULL")
 
     def event_periods(self, from_ms: Column | str) -> set[int]:
         """The `periods` of the sessions with new events, each from that of its `from_ms` on."""
         if not self.longest_tail:
             return set()
-        periods = self.with_events(
-            F.explode("periods").alias("period"), self._periods.of(from_ms).alias("first")
-        )
-        return set(periods.rows.where("period >= first").agg(F.collect_set("period")).first()[0])
+        periods = self.rows.where("since_ms IS NOT NULL").withColumn("period", F.explode("periods"))
+        wanted = periods.where(F.col("period") >= self._periods.of(from_ms))
+        return set(wanted.agg(F.collect_set("period")).first()[0])

@@ -57,8 +57,8 @@ class SessionsTable:
         new = arrived.rows.selectExpr("*", "start_ms AS since_ms", "event_count AS new_events")
         is_repeat = F.col("refresh_id") == refresh_id
         stored = (
-            arrived.narrowed(arrived.rows.selectExpr("session_id", "true AS has_events"))
-            .attach(self.table.read(), "left")
+            arrived.select(F.lit(True).alias("has_events"))
+            .attach(self.table.read(), "left", has_hot_keys=False)
             .where(F.col("has_events") | is_repeat | self.rules.expires(clock_ms))
         )
         end_before = F.when(is_repeat, F.col("previous_end_ms")).otherwise(F.col("end_ms"))
@@ -80,7 +80,8 @@ class SessionsTable:
 
     def absorb(self, changes: SessionChanges) -> None:
         """Put the changed sessions in place of the stored ones."""
-        kept = changes.attach(self.table.read(changes.end_periods), "left_anti")
+        stored = self.table.read(changes.end_periods)
+        kept = changes.attach(stored, "left_anti", has_hot_keys=False)
         self.table.overwrite(changes.end_periods, kept, changes.rows)
 
     def _states(self, events: DataFrame) -> DataFrame:

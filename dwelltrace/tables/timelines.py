@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dwelltrace import schemas
 from dwelltrace.operators.timelines import nest_timelines
+from dwelltrace.rules import ENDED
 from dwelltrace.tables.changes import SessionChanges
 from dwelltrace.tables.segments import SegmentsTable
 from dwelltrace.tables.warehouse import Warehouse
@@ -27,10 +28,10 @@ class TimelinesTable:
 
         A session that only timed out keeps its list.
         """
-        updates = changes.rows.selectExpr("session_id", "since_ms", "status AS new_status")
-        stored = changes.narrowed(updates).attach(self.table.read(changes.end_periods), "left")
-        status = F.coalesce("new_status", "status")
-        kept = stored.where("since_ms IS NULL").withColumn("status", status)
+        changed = changes.select(F.col("since_ms").isNull().alias("timed_out"))
+        stored = changed.attach(self.table.read(changes.end_periods), "left", has_hot_keys=False)
+        status = F.when(F.col("timed_out"), ENDED).otherwise(F.col("status"))
+        kept = stored.where("timed_out IS NOT FALSE").withColumn("status", status)
 
         sessions = changes.with_events("user_id", "start_ms", "end_ms", "status")
         nearby = segments.table.read(changes.event_periods("start_ms"))

@@ -41,6 +41,16 @@ def test_lookup_is_broadcast_only_within_the_size_limit(spark):
             assert joined.count() == 10
 
 
+def test_only_the_columns_that_a_join_needs_count_towards_the_limit(spark):
+    rows = spark.range(100)
+    lookup = skew.Lookup(spark.range(10).selectExpr("id", "sequence(1, 100) AS numbers"), "id")
+    limits = {skew.MAX_BROADCAST_BYTES_SETTING: "5000"}
+    with settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Broadcast" not in physical_plan(lookup.attach(rows))
+        assert "Broadcast" in physical_plan(lookup.attach(rows, "left_anti"))
+        assert "Broadcast" in physical_plan(lookup.select(F.size("numbers")).attach(rows))
+
+
 def test_ranges_expand_completely_and_empty_ones_vanish(spark):
     ranges = spark.createDataFrame([(-2, 9_000), (5, 5), (7, 6)], "low LONG, high LONG")
     numbers = rows_of(explode_range(ranges, "n", F.col("low"), F.col("high")), "low", "n")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 import pytest
 
@@ -59,6 +60,16 @@ def test_splitting_a_hot_session_takes_at_most_one_more_scan(
     assert plan.count("FileScan") == scans
 
 
+def test_planning_stays_quick_with_the_partitions_of_a_large_cluster(
+    spark, awkward_dir, as_if_huge
+):
+    with settings(spark, {"spark.sql.shuffle.partitions": "40000"}):
+        segments = all_queries()["activity_segments"](spark, awkward_dir)
+        start = time.monotonic()
+        assert len(physical_plan(segments)) < 50_000
+        assert time.monotonic() - start < 45
+
+
 def test_reading_part_of_a_table_prunes_partitions(spark, warehouse):
     table = warehouse.table("times", "id BIGINT", key=["id"], time="id")
     table.replace_all(spark.range(EVENTS_CLOCK_MS, EVENTS_CLOCK_MS + 3 * DAY_MS, DAY_MS // 2))

@@ -75,6 +75,17 @@ def test_replay_delivers_every_row_once_and_in_order(spark, awkward_dir, tmp_pat
     assert [row for batch in batches for row in batch] == rows_of(events)
 
 
+def test_replay_spreads_a_flood_of_copies_over_files(spark, tmp_path):
+    rows, sizes = spark.range(0, 9_000, numPartitions=30).selectExpr("id * sign(id % 3) AS seq"), []
+
+    def note_sizes(batch, _):
+        sizes.extend(size for (size,) in rows_of(batch.groupBy("file").count(), "count"))
+
+    stream = replay(rows).selectExpr("_metadata.file_name AS file")
+    Schedule(str(tmp_path), interval_ms=None).start(stream, note_sizes).awaitTermination()
+    assert sum(sizes) == 9_000 and max(sizes) < 2_000
+
+
 def test_exported_events_load_back_without_loss(spark, awkward_dir):
     exported = queries.export_events_json(spark, awkward_dir)
     columns = EVENT_JSON.columns
