@@ -29,7 +29,7 @@ from dwelltrace.streaming.retirement import SessionRetirement
 from dwelltrace.streaming.schedule import Schedule
 from dwelltrace.streaming.tracker import SessionTracker
 from dwelltrace.streaming.windows import ActivityWindows
-from dwelltrace.tables.published import DEFAULT_TABLES, TABLES, PublishedTables
+from dwelltrace.tables.published import DEFAULT_TABLES, TABLES
 from dwelltrace.tables.warehouse import Warehouse
 
 _EVENT_JOBS = {
@@ -112,8 +112,9 @@ def _purge(args: Namespace) -> None:
 
 def _audit(args: Namespace) -> int:
     """Count the flaws in the published tables; exit with status 1 if there are any."""
-    tables = PublishedTables(_warehouse(args))
-    issues = audit_tables(tables.sessions.read(), tables.segments.read())
+    warehouse = _warehouse(args)
+    sessions = _read(args, warehouse.path("sessions"), schemas.SESSION)
+    issues = audit_tables(sessions, _read(args, warehouse.path("segments"), schemas.SEGMENT))
     counts = sorted(issues.groupBy("issue").count().collect())
     for issue, sessions in counts:
         print(f"{issue}: {sessions}")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from dwelltrace.operators.segments import linked_segments, starts_segment
 from dwelltrace.plans.ordered import group_count
 from dwelltrace.plans.scratch import materialize
-from dwelltrace.plans.skew import Lookup, salted_join, shuffle_partitions
+from dwelltrace.plans.skew import Lookup, salted_join
+from dwelltrace.session import parallel_tasks
 
 _MAX_STEPS = 4
 
@@ -156,7 +157,7 @@ def _frequent_subsequences(
     matches = materialize(
         lists.groupBy(F.col("items").alias("rest"))
         .agg(F.count("*").alias("sessions"))
-        .repartition(shuffle_partitions(lists.sparkSession))
+        .repartition(parallel_tasks(lists.sparkSession))
     )
     found, steps = [], []
     for length in range(1, max_length + 1):

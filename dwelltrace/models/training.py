@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace.plans.scratch import cached, materialize
-from dwelltrace.plans.skew import shuffle_partitions
+from dwelltrace.session import parallel_tasks
 
 # Tasks finish in any order, which moves the last bits of a sum. Scores are cut off above those.
 SCORE_DIGITS = 6
@@ -27,7 +27,7 @@ def most_common_activities(events: DataFrame, count: int) -> list[str]:
 
 def _in_fixed_layout(rows: DataFrame, key: str, row_count: int) -> DataFrame:
     """Lay rows out by a unique key alone, so that seeded algorithms see them alike in every run."""
-    tasks = min(shuffle_partitions(rows.sparkSession), 1 + row_count // _ROWS_PER_TASK)
+    tasks = min(parallel_tasks(rows.sparkSession), 1 + row_count // _ROWS_PER_TASK)
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 

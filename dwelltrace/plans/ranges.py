@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.plans.skew import shuffle_partitions
+from dwelltrace.session import parallel_tasks
 
 _PIECE = 4_096
 
@@ -21,6 +21,6 @@ def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> Da
     return (
         rows.where(first <= last)
         .withColumn(name, piece_start)
-        .repartition(shuffle_partitions(rows.sparkSession))
+        .repartition(parallel_tasks(rows.sparkSession))
         .withColumn(name, F.explode(F.sequence(name, piece_end)))
     )

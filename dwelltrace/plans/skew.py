@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwelltrace.plans.scratch import materialize, materialize_with_totals
+from dwelltrace.session import shuffle_partitions
 
 MIN_CHUNK_ROWS_SETTING = "spark.dwelltrace.minChunkRows"
 MAX_BROADCAST_BYTES_SETTING = "spark.dwelltrace.maxBroadcastBytes"
@@ -28,11 +29,6 @@ _CHUNKS_PER_PARTITION = 8
 _BYTES_PER_FIELD = 16
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def most_chunks(spark: SparkSession) -> int:
     """Into how many chunks an input is cut at most, whatever its size."""
     return min(_CHUNKS_PER_PARTITION * shuffle_partitions(spark), _MAX_CHUNKS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,22 @@ _LOCAL_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def parallel_tasks(spark: SparkSession) -> int:
+    """Over how many tasks to spread work whose small partitions Spark cannot merge."""
+    tasks = shuffle_partitions(spark)
+    return min(tasks, spark.sparkContext.defaultParallelism) if is_local(spark) else tasks
+
+
 def build_session(
     local_cores: int | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

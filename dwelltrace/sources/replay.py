@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace.plans.scratch import scratch_folder
-from dwelltrace.plans.skew import shuffle_partitions
+from dwelltrace.session import parallel_tasks
 from dwelltrace.sources.files import SharedPath
 
 _MAX_ROWS_PER_FILE = 5_000_000
@@ -28,7 +28,7 @@ def replay(rows: DataFrame, order: Sequence[str] = ("seq",), refreshes: int = 3)
     are moved into the watched folder and stamped one after the other.
     """
     spark = rows.sparkSession
-    files_per_refresh = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    files_per_refresh = parallel_tasks(spark)
     files = max(refreshes * files_per_refresh, math.ceil(rows.count() / _MAX_ROWS_PER_FILE))
     folder = SharedPath(spark, scratch_folder(spark, "replay"))
     ranges, inbox = folder / "ranges", folder / "inbox"

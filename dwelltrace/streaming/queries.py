@@ -119,8 +119,9 @@ def archive_to_stream_handover(
 def live_clock_tracking(spark: SparkSession, data_dir: str, interval_ms: int = 500) -> DataFrame:
     """Track sessions by the wall clock, refreshing the tables even while no message arrives.
 
-    The job has no end of its own. Here it is stopped after the first refresh that found the
-    replayed topics silent, and the sessions table is returned as it then stands.
+    This is the job that `python -m dwelltrace track --kafka …` runs without end. Here it is stopped
+    after the first refresh that found the replayed topics silent, and the sessions table is
+    returned as it then stands.
     """
     tracker = SessionTracker(Warehouse.scratch(spark))
     messages = replay(dataset.messages(spark, data_dir))

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace.plans.scratch import cached, unique_name
+from dwelltrace.session import parallel_tasks
 
 Refresh = Callable[[DataFrame, str], None]
 
 # Defaults for the streams started here: keep state on disk rather than on the heap, and merge
 # session windows before the shuffle, so that a hot key sends one row per task.
-_STREAM_SETTINGS = {
+_STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -66,7 +67,7 @@ class Schedule:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.interval_ms} milliseconds")
-        with _default_settings(spark, _STREAM_SETTINGS):
+        with _stream_settings(spark):
             started.set_result(writer.start(checkpointLocation=self.checkpoint))
         return started.result()
 
@@ -84,17 +85,22 @@ def _cached_in(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those of `settings` that the session leaves open; a starting stream copies them."""
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Change the session's settings for as long as it takes a starting stream to copy them."""
     with _ONE_START_AT_A_TIME:
-        left_open = [key for key in settings if spark.conf.get(key, None) is None]
-        for key in left_open:
-            spark.conf.set(key, settings[key])
+        wanted = {key: spark.conf.get(key, value) for key, value in _STREAM_DEFAULTS.items()}
+        wanted["spark.sql.shuffle.partitions"] = str(parallel_tasks(spark))
+        before = {key: spark.conf.get(key, None) for key in wanted}
         try:
+            for key, value in wanted.items():
+                spark.conf.set(key, value)
             yield
         finally:
-            for key in left_open:
-                spark.conf.unset(key)
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def _request_stop(query: StreamingQuery) -> None:

@@ -30,7 +30,8 @@ class Table:
 
     Parquet files cannot be edited, so a change overwrites the partitions it touches and no others.
     Spark does not do that atomically, so their new content is first staged beside the table. If
-    the application dies during the overwrite, the next one to open the table repeats it.
+    the application dies during the overwrite, the next one to open the table repeats it. So
+    opening counts as writing; other applications read the folder or query the table's name.
 
     Args:
         spark: The session whose catalog holds the table.
@@ -96,12 +97,13 @@ class Table:
     def append(self, rows: DataFrame) -> None:
         """Add `rows`, whatever is stored."""
         self._appends += 1
-        is_due = self._compact_after is not None and self._appends % self._compact_after == 0
+        is_due = self._compact_after is not None and self._appends >= self._compact_after
         to_compact = self._partitions_of(rows) if is_due else ()
         with self._writing():
             self._insert(rows, overwrite=False)
         if to_compact:
             self.overwrite(to_compact, self.read(to_compact))
+            self._appends = 0
 
     def append_once(self, rows: DataFrame, refresh_id: str) -> None:
         """Add the rows of a stream's refresh, whose keys occur in no other refresh.
