@@ -24,6 +24,7 @@ from dwelltrace.streaming.clock import now_ms
 from dwelltrace.streaming.deduplication import Deduplication
 from dwelltrace.streaming.episodes import FloodAlerts, UserVisits
 from dwelltrace.streaming.expiry import IdleExpiry
+from dwelltrace.streaming.feed import SessionFeed
 from dwelltrace.streaming.ingest import MessageIngest
 from dwelltrace.streaming.retirement import SessionRetirement
 from dwelltrace.streaming.schedule import Schedule
@@ -33,6 +34,7 @@ from dwelltrace.tables.published import DEFAULT_TABLES, TABLES
 from dwelltrace.tables.warehouse import Warehouse
 
 _EVENT_JOBS = {
+    "feed": lambda tables, args: SessionFeed(tables, _rules(args)),
     "expiry": lambda tables, args: IdleExpiry(tables, _rules(args), args.disorder_ms),
     "retirement": lambda tables, args: SessionRetirement(tables, _rules(args), args.disorder_ms),
     "deduplication": lambda tables, _: Deduplication(tables),
@@ -139,7 +141,7 @@ def _list(_: Namespace) -> None:
 
 
 def _spark(args: Namespace) -> SparkSession:
-    return SparkSession.getActiveSession() or build_session(args.local_cores)
+    return SparkSession.getActiveSession() or build_session(args.local_cores, dict(args.conf or ()))
 
 
 def _rules(args: Namespace) -> SessionRules:
@@ -170,6 +172,9 @@ def _schedule(args: Namespace, warehouse: Warehouse, job: str) -> Schedule:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dwelltrace", description="Session analytics on Spark.")
     parser.add_argument("--local-cores", type=int, help="run on this machine, on so many cores")
+    parser.add_argument(
+        "--conf", nargs=2, action="append", metavar=("KEY", "VALUE"), help="a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable, *option_sets: Callable) -> ArgumentParser:

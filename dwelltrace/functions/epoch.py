@@ -34,6 +34,14 @@ def clamp(value: Column | str, low: Column | float, high: Column | float) -> Col
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
+def computable(ms: Column | str) -> Column:
+    """A time moved to within 73 million years of 1970, where arithmetic on it cannot overflow.
+
+    Any 64-bit time makes a valid event, and a stream would fail on the same one at every restart.
+    """
+    return clamp(ms, -(2**61), 2**61)
+
+
 def utc_day(ms: Column | str) -> Column:
     """The UTC date of a time."""
     return F.date_from_unix_date(floor_div(ms, DAY_MS).cast("int"))

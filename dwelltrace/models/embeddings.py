@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from dwelltrace.functions.barrier import evaluate_once
 from dwelltrace.models.training import SCORE_DIGITS
 from dwelltrace.operators.segments import linked_segments
-from dwelltrace.plans.scratch import materialize
+from dwelltrace.plans.scratch import materialize, materialize_with_totals
 from dwelltrace.plans.skew import Lookup
+from dwelltrace.session import parallel_tasks
 
 # Flattening the neighbours' frequencies keeps rare neighbours from dominating a vector.
 _CONTEXT_SMOOTHING = 0.75
@@ -60,16 +61,16 @@ def embed_activities(events: DataFrame, dimensions: int = 128) -> DataFrame:
     )
 
 
-def with_related_activity(embeddings: DataFrame, established: int = 256) -> DataFrame:
-    """Compare each name with the `established` most common ones, which bound the work per name.
+def with_related_activity(embeddings: DataFrame, min_share: float = 0.0002) -> DataFrame:
+    """Compare each name with the established ones, which have `min_share` of all segments.
 
-    Adds the `related_activity` with the most similar vector, with the cosine as `similarity` and
-    their `edit_distance`, and `misspelling_of`, the name that this one stands for, if any.
+    There can be only 1 / `min_share` of those, and rarer names have too few neighbours to serve as
+    a standard. Adds the `related_activity` with the most similar vector, with the cosine as
+    `similarity` and their `edit_distance`, and `misspelling_of`, the name that this one stands for.
     """
-    embeddings = materialize(embeddings)
+    embeddings, totals = materialize_with_totals(embeddings, segments=F.sum("segment_count"))
     known = (
-        embeddings.orderBy(F.desc("segment_count"), "activity_type")
-        .limit(established)
+        embeddings.where(F.col("segment_count") >= min_share * (totals["segments"] or 0))
         .agg(F.collect_list(F.struct("activity_type", "segment_count", "embedding")))
         .scalar()
     )
@@ -81,9 +82,9 @@ def with_related_activity(embeddings: DataFrame, established: int = 256) -> Data
         return F.struct(cosine.alias("cosine"), name.alias("name"), uses.alias("uses"))
 
     others = F.filter("known", lambda other: other["activity_type"] != F.col("activity_type"))
-    matched = evaluate_once(
-        evaluate_once(embeddings, "known", known), "matches", F.transform(others, closeness)
-    )
+    names = embeddings.repartition(parallel_tasks(embeddings.sparkSession))
+    names = evaluate_once(names, "known", known)
+    matched = evaluate_once(names, "matches", F.transform(others, closeness))
     best = F.array_max("matches")
     return matched.select(
         *embeddings.columns,

@@ -9,7 +9,7 @@ from dwelltrace.sources.json_lines import EVENT_JSON
 
 _RECORDS = f"ARRAY<STRUCT<{', '.join(f'{key}: VARIANT' for key in EVENT_JSON.keys.values())}>>"
 _SECOND_OBJECT = r"\}[\s,]*\{"
-_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,2})?\z"
+_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
 def salvage_events(rejected: DataFrame) -> DataFrame:
@@ -17,7 +17,8 @@ def salvage_events(rejected: DataFrame) -> DataFrame:
 
     Forgiven are single quotes, text after the JSON value, a list around the object, ids written as
     integers, and times in quotes or with a fraction, which is dropped. Nothing is guessed: a
-    message that is cut off, lacks a field or holds several events stays rejected.
+    message stays rejected if it is cut off, lacks a field, may hold several events, or gives its
+    time with an exponent, which can hide lost digits.
     """
     is_single = ~F.col("msg_value").rlike(_SECOND_OBJECT)
     records = rejected.where(is_single).select(
@@ -27,7 +28,8 @@ def salvage_events(rejected: DataFrame) -> DataFrame:
     user, session, activity, time = (record[key] for key in EVENT_JSON.keys.values())
 
     time_text = time.try_cast("string")
-    number = F.when(time_text.rlike(_NUMBER), time_text).try_cast("decimal(38, 18)")
+    is_decimal = time_text.rlike(_DECIMAL) & (F.schema_of_variant(time) != "DOUBLE")
+    number = F.when(is_decimal, time_text).try_cast("decimal(38, 18)")
     is_anonymous = user.isNull() | F.is_variant_null(user)
     event = F.struct(
         _text(session, "STRING", "BIGINT").alias("session_id"),

@@ -87,7 +87,7 @@ class CheckoutOutcomes:
     def _judge(self, steps: DataFrame, clock_ms: int) -> DataFrame:
         """Find each checkout's next purchase in one ordered pass, without pairing them all."""
         purchase_ms = F.when(F.col("activity_type") == self.purchase, F.col("ts_ms"))
-        in_time = F.col("next_ms") - F.col("checkout_ms") <= self.patience_ms
+        in_time = F.try_subtract("next_ms", "checkout_ms") <= self.patience_ms
         outcome = F.when(in_time, "purchased").when(self._is_overdue(clock_ms), "abandoned")
         return (
             in_session_order(steps)

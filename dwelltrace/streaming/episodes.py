@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwelltrace.functions.epoch import MINUTE_MS, floor_to
+from dwelltrace.functions.epoch import MINUTE_MS, computable, floor_to
 from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.scratch import materialize_with_totals
 from dwelltrace.plans.skew import Lookup
@@ -103,6 +103,7 @@ class UserVisits(_Episodes):
         """
         spans = (
             events.dropna(subset="user_id")
+            .withColumn("ts_ms", computable("ts_ms"))
             .groupBy("user_id", "session_id", floor_to("ts_ms", self.gap_ms).alias("slot_ms"))
             .agg(
                 F.min("ts_ms").alias("start_ms"),
@@ -152,7 +153,7 @@ class FloodAlerts(_Episodes):
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of events."""
         flooding = (
-            events.groupBy("session_id", floor_to("ts_ms", MINUTE_MS).alias("start_ms"))
+            events.groupBy("session_id", floor_to(computable("ts_ms"), MINUTE_MS).alias("start_ms"))
             .agg(F.count("*").alias("event_count"))
             .where(F.col("event_count") >= self.threshold)
             .withColumn("end_ms", F.col("start_ms") + MINUTE_MS)

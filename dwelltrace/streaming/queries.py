@@ -23,6 +23,7 @@ from dwelltrace.streaming.clock import closed_at, without_ticks
 from dwelltrace.streaming.deduplication import Deduplication
 from dwelltrace.streaming.episodes import FloodAlerts, UserVisits
 from dwelltrace.streaming.expiry import IdleExpiry
+from dwelltrace.streaming.feed import SessionFeed
 from dwelltrace.streaming.ingest import MessageIngest
 from dwelltrace.streaming.retirement import SessionRetirement
 from dwelltrace.streaming.schedule import Schedule
@@ -134,6 +135,15 @@ def live_clock_tracking(spark: SparkSession, data_dir: str, interval_ms: int = 5
     return tracker.sessions.read()
 
 
+def stream_session_feed(
+    spark: SparkSession, data_dir: str, clock_ms: int = EVENTS_CLOCK_MS
+) -> DataFrame:
+    """Append each change of a session to a feed, and read the current sessions off that feed."""
+    job = SessionFeed(Warehouse.scratch(spark))
+    job.start(replay(dataset.events(spark, data_dir)), _to_the_end(spark)).awaitTermination()
+    return job.sessions(clock_ms)
+
+
 def stream_ingest(
     spark: SparkSession, data_dir: str, topics: Sequence[str] = ("web", "app")
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwelltrace.functions.epoch import MINUTE_MS, floor_to
+from dwelltrace.functions.epoch import MINUTE_MS, computable, floor_to
 from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.skew import Lookup
 from dwelltrace.streaming.schedule import Schedule
@@ -53,9 +53,8 @@ class ActivityWindows:
 
     def refresh(self, events: DataFrame, refresh_id: str) -> None:
         """Count the windows of `events` anew. Repeating a refresh changes nothing."""
-        events = events.withColumns(
-            {"refresh_id": F.lit(refresh_id), "step_ms": floor_to("ts_ms", self.slide_ms)}
-        )
+        step_ms = floor_to(computable("ts_ms"), self.slide_ms)
+        events = events.withColumns({"refresh_id": F.lit(refresh_id), "step_ms": step_ms})
         seen = events.groupBy(*_VISITOR_KEY).agg(F.count("*").alias("event_count"))
         _, touched = side_by_side(
             events.sparkSession,

@@ -135,15 +135,14 @@ def test_salvage_forgives_the_form_but_guesses_nothing(spark):
         f"[{_VALID}]": plain,
         _with_time('"1000"'): plain,
         _with_time("1000.9"): plain,
-        _with_time("1e3"): plain,
         _with_time("-0.5"): ("s", None, "view", -1),
-        _with_time("1.743379344721e12"): ("s", None, "view", 1_743_379_344_721),
+        _with_time("1743379344721.5"): ("s", None, "view", 1_743_379_344_721),
         '{"sessionId":10,"userId":7,' + _REST + "}": ("10", "7", "view", 1000),
     }
     hopeless = [None, "", "null", "17", "{}", "[]", _VALID[:-1], _VALID[:-2], _VALID * 2]
     hopeless += [f"[{_VALID},{_VALID}]", '{"userId":{"id":7},' + _VALID[1:]]
     hopeless += [_VALID.replace('"view"', "true"), _VALID.replace('"s"', "1.5")]
-    hopeless += map(_with_time, ["true", '"soon"', '""', "NaN", "1e99", str(2**63)])
+    hopeless += map(_with_time, ["true", '"soon"', '""', "NaN", "1e3", "1.7434e12", str(2**63)])
 
     texts = [*expected, *hopeless]
     salvaged = salvage_events(rejected_messages(validate_messages(_messages(spark, texts))))

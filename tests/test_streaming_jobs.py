@@ -14,6 +14,7 @@ from dwelltrace.streaming.checkouts import CheckoutOutcomes
 from dwelltrace.streaming.deduplication import Deduplication
 from dwelltrace.streaming.episodes import FloodAlerts, UserVisits
 from dwelltrace.streaming.expiry import IdleExpiry
+from dwelltrace.streaming.feed import SessionFeed
 from dwelltrace.streaming.ingest import MessageIngest
 from dwelltrace.streaming.retirement import SessionRetirement
 from dwelltrace.streaming.schedule import Schedule
@@ -81,6 +82,7 @@ def _tick(clock_ms: int) -> Event:
 
 
 _JOBS_FOR_ANY_ORDER = {
+    "stream_session_feed": (SessionFeed, lambda job: job.sessions(EVENTS_CLOCK_MS)),
     "stream_activity_windows": (ActivityWindows, lambda job: job.windows.read()),
     "stream_user_visits": (UserVisits, lambda job: job.visits.read()),
     "stream_flood_alerts": (FloodAlerts, lambda job: job.alerts.read().drop("end_ms")),
@@ -101,6 +103,14 @@ def test_disorder_restart_and_repeat(runs, warehouse, awkward_dir, in_any_order,
     assert_matches_definition(read(job), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", _JOBS_FOR_ANY_ORDER)
+def test_times_at_the_ends_of_the_range_do_not_stop_a_job(runs, warehouse, name):
+    create, read = _JOBS_FOR_ANY_ORDER[name]
+    job = create(warehouse)
+    runs.feed(job, script(f"checkout@{-(2**63)} purchase@{2**63 - 1} " * 20))
+    assert not read(job).isEmpty()
+
+
 def test_deduplication_remembers_across_a_restart(runs, warehouse, awkward_dir, in_arrival_order):
     job = Deduplication(warehouse)
     first, second = in_arrival_order
