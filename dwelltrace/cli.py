@@ -115,11 +115,13 @@ def _purge(args: Namespace) -> None:
 def _audit(args: Namespace) -> int:
     """Count the flaws in the published tables; exit with status 1 if there are any."""
     warehouse = _warehouse(args)
-    sessions = _read(args, warehouse.path("sessions"), schemas.SESSION)
-    issues = audit_tables(sessions, _read(args, warehouse.path("segments"), schemas.SEGMENT))
+    if not warehouse.holds("sessions") and not warehouse.holds("segments"):
+        raise SystemExit(f"no published tables under {args.root}")
+    sessions = warehouse.look_into("sessions", schemas.SESSION)
+    issues = audit_tables(sessions, warehouse.look_into("segments", schemas.SEGMENT))
     counts = sorted(issues.groupBy("issue").count().collect())
-    for issue, sessions in counts:
-        print(f"{issue}: {sessions}")
+    for issue, session_count in counts:
+        print(f"{issue}: {session_count}")
     return 1 if counts else 0
 
 

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from dwelltrace.functions.barrier import evaluate_once
 from dwelltrace.functions.epoch import as_column, floor_div
 from dwelltrace.plans import skew
-from dwelltrace.plans.scratch import materialize
 
 _CHUNK = "_chunk"
 _IS_SPLIT = "_is_split"
@@ -196,8 +195,8 @@ class OrderedGroups:
                 gets. Unlike `previous` they need no summaries: the row before a chunk is a cut.
             sample_from: For costly `rows`, a cheaper frame in which the `by` and `order` columns
                 are distributed alike.
-            largest_group: For costly `rows`, a bound on the size of a group. If that rules out a
-                hot one, no sample is drawn; otherwise `rows` are materialized first.
+            largest_group: A bound on the size of a group, if one is known. Where it rules out a
+                hot group, no sample is drawn.
         """
         lags = lags or {}
         if lags and sample_from is not None:
@@ -205,7 +204,6 @@ class OrderedGroups:
 
         cuts = None
         if largest_group is None or skew.may_be_hot(rows.sparkSession, largest_group):
-            rows = rows if largest_group is None else materialize(rows)
             cuts = _draw_cuts(rows if sample_from is None else sample_from, by, order, lags)
         if cuts is None:
             return cls(rows, tuple(by), tuple(order))._numbered(lags)

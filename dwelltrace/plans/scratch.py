@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from dwelltrace.session import is_local
+from dwelltrace.sources.files import SharedPath
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -68,6 +69,17 @@ def materialize_with_totals(
     return rows, dict(zip(totals, rows.agg(*totals.values()).collect()[0]))
 
 
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` as Parquet in the shared folder until the end of the block."""
+    spark = rows.sparkSession
+    work = SharedPath(spark, shared_folder(spark)).new_work_folder(unique_name("stored"))
+    try:
+        yield write_and_read(rows, str(work / "rows"))
+    finally:
+        work.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached until the end of the block."""

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import copy
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwelltrace.plans.scratch import materialize, materialize_with_totals
+from dwelltrace.plans.scratch import materialize, materialize_with_totals, stored
 from dwelltrace.session import shuffle_partitions
 
 MIN_CHUNK_ROWS_SETTING = "spark.dwelltrace.minChunkRows"
@@ -39,6 +40,11 @@ def may_be_hot(spark: SparkSession, row_count: int) -> bool:
     return row_count >= CHUNKS_PER_HOT_KEY * _setting(spark, MIN_CHUNK_ROWS_SETTING)
 
 
+def stored_if_hot(rows: DataFrame, largest_group: int) -> AbstractContextManager[DataFrame]:
+    """Provide `rows`, stored if a group may be hot, since splitting it reads them several times."""
+    return stored(rows) if may_be_hot(rows.sparkSession, largest_group) else nullcontext(rows)
+
+
 def may_broadcast(spark: SparkSession, byte_count: int) -> bool:
     """Whether data of this size may be sent to every executor."""
     return byte_count <= _setting(spark, MAX_BROADCAST_BYTES_SETTING)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dwelltrace.functions.epoch import MINUTE_MS, computable, floor_to
 from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.scratch import materialize_with_totals
-from dwelltrace.plans.skew import Lookup
+from dwelltrace.plans.skew import Lookup, stored_if_hot
 from dwelltrace.plans.spans import chain_spans
 from dwelltrace.streaming.schedule import Schedule
 from dwelltrace.tables.table import Table
@@ -55,7 +55,9 @@ class _Episodes(ABC):
         in_range = F.expr("(start_ms BETWEEN from_ms AND to_ms) IS TRUE")
         spans = rebuilt.attach(self._spans.read_since(rebuilt.totals["from_ms"])).where(in_range)
         kept = rebuilt.attach(self._episodes.read(periods), "left").where(~in_range)
-        self._episodes.overwrite(periods, kept, self._chain(spans, rebuilt.totals["most_events"]))
+        most_events = rebuilt.totals["most_events"]
+        with stored_if_hot(spans, most_events) as spans:
+            self._episodes.overwrite(periods, kept, self._chain(spans, most_events))
 
     def _near(self, spans: DataFrame) -> DataFrame:
         """The stored episodes that come within the gap of the range of their key's `spans`."""

@@ -11,7 +11,7 @@ from dwelltrace import schemas
 from dwelltrace.operators.segments import combine_segments, lasting_until, linked_segments
 from dwelltrace.plans.ordered import running_max
 from dwelltrace.plans.scratch import materialize_with_totals
-from dwelltrace.plans.skew import Lookup
+from dwelltrace.plans.skew import Lookup, stored_if_hot
 from dwelltrace.tables.changes import SessionChanges
 from dwelltrace.tables.warehouse import Warehouse
 
@@ -72,16 +72,10 @@ class SegmentsTable:
             "if(start_ms < cut_ms, segment_no - 1, 0) AS kept_count",
         )
         events = touched.attach(history(periods)).where("ts_ms >= since_ms")
-        tails = linked_segments(
-            first_events.union(events.selectExpr(*shared, "ts_ms", "seq", "0L AS kept_count")),
-            changes.longest_tail,
-            kept_count=running_max("kept_count"),
-            last_ms=running_max("last_ms"),
-        )
-        fresh = lasting_until(tails, "last_ms").withColumn(
-            "segment_no", F.col("kept_count") + F.col("segment_no")
-        )
-        self.table.overwrite(periods, stored.where(~is_outdated), fresh)
+        tails = first_events.union(events.selectExpr(*shared, "ts_ms", "seq", "0L AS kept_count"))
+        with stored_if_hot(tails, changes.longest_tail) as tails:
+            fresh = _continued_segments(tails, changes.longest_tail)
+            self.table.overwrite(periods, stored.where(~is_outdated), fresh)
 
     def extend(self, events: DataFrame) -> None:
         """Merge the segments of `events` into stored ones whose own events are gone.
@@ -100,6 +94,13 @@ class SegmentsTable:
         self.table.overwrite(periods, kept, _without_events(combine_segments(older, newer)))
 
 
+def _continued_segments(tails: DataFrame, longest_tail: int) -> DataFrame:
+    """The segments of sessions' tails, numbered on from `kept_count` and ending at `last_ms`."""
+    carried = {name: running_max(name) for name in ("kept_count", "last_ms")}
+    segments = lasting_until(linked_segments(tails, longest_tail, **carried), "last_ms")
+    return segments.withColumn("segment_no", F.col("kept_count") + F.col("segment_no"))
+
+
 def _without_events(segments: DataFrame) -> DataFrame:
     """Give segments a `first_seq` that keeps their order and precedes that of any event."""
     return segments.withColumn("first_seq", F.col("segment_no") + schemas.BEFORE_ANY_SEQ)

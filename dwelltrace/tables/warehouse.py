@@ -6,7 +6,7 @@ import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.plans.scratch import shared_folder, unique_name
@@ -57,6 +57,16 @@ class Warehouse:
         """The folder of a table, or of anything else that is kept with the tables."""
         return self.locations.get(name) or f"{self.root.rstrip('/')}/{name}"
 
+    def holds(self, name: str) -> bool:
+        """Whether a table has been created."""
+        return SharedPath(self.spark, self.path(name)).exists()
+
+    def look_into(self, name: str, schema: str) -> DataFrame:
+        """A table's rows, none if it is absent, without opening it for writing."""
+        if not self.holds(name):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
     def table(self, name: str, schema: str, key: Sequence[str], time: str) -> Table:
         """Open a table partitioned by the period of the column `time`."""
         self._pin_layout(name)

@@ -79,6 +79,11 @@ def test_audit_fails_on_flawed_tables(spark, warehouse, tables, capsys):
     assert capsys.readouterr().out == "no_segments: 1\nswapped_bounds: 1\n"
 
 
+def test_audit_refuses_a_folder_without_tables(spark, tables):
+    with pytest.raises(SystemExit, match="no published tables"):
+        main(["audit", *tables])
+
+
 def test_query_writes_its_result(spark, awkward_dir, tmp_path):
     main(["query", "timeout_sensitivity", awkward_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() == 5
