@@ -28,14 +28,13 @@ _HASHES_PER_BAND = 8
 class Scripts:
     """The scripts that sessions follow, and which of them are alike. Reads the events once.
 
-    Two scripts just at the threshold are missed with the chance `miss_rate` and closer ones less
-    often. Sessions with equal signatures are never missed, and no false match is returned.
+    Sessions with equal signatures are never missed, and no false match is returned.
 
     Args:
         events: The events.
         min_similarity: The Jaccard similarity from which two signatures are alike.
         min_triples: Sessions with fewer distinct triples are too short to be compared.
-        miss_rate: See above.
+        miss_rate: The chance of missing two scripts just at that similarity; it falls above it.
         page_size: About how many triples of two signatures are compared in one row.
     """
 
@@ -57,9 +56,8 @@ class Scripts:
         )
         self._members = materialize(_script_members(triples, min_triples))
         self._scripts = self._members.where(F.col("member_no") == 1)
-        signatures = materialize(
-            salted_join(triples, self._scripts, ["session_id"]).select("script", "size", "triple")
-        )
+        examples = Lookup(self._scripts.select("session_id", "script", "size"), "session_id")
+        signatures = materialize(examples.attach(triples).drop("session_id"), columnar=True)
         candidates = _candidates(signatures, min_similarity, miss_rate)
         self._alike = _compare(candidates, signatures, page_size).where(
             F.col("similarity") >= min_similarity
@@ -143,7 +141,9 @@ def _candidates(signatures: DataFrame, min_similarity: float, miss_rate: float)
         .groupBy("script", "size", "band")
         .agg(F.xxhash64(*least_hashes).alias("bucket"))
     )
-    spans = buckets.withColumn("too_large", F.ceil(F.col("size") / min_similarity) + 1)
+    shared = Lookup(buckets.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
+    too_large = F.ceil(F.col("size") / min_similarity) + 1
+    spans = materialize(shared.attach(buckets, "left_semi").withColumn("too_large", too_large))
     return (
         overlapping_spans(spans, "bucket", "script", start="size", end="too_large")
         .select("earlier.script", "earlier.size", "later.script", "later.size")

@@ -13,7 +13,7 @@ from dwelltrace.operators.salvage import salvage_events
 from dwelltrace.operators.sampling import sample_whole_sessions
 from dwelltrace.operators.segments import build_segments
 from dwelltrace.operators.sessions import summarize_sessions
-from dwelltrace.plans.scratch import scratch_folder, write_and_read
+from dwelltrace.plans.scratch import materialize, scratch_folder, write_and_read
 from dwelltrace.rules import DEFAULT_RULES
 from dwelltrace.schemas import SEGMENT_COLUMNS, SESSION_COLUMNS
 from dwelltrace.sources import dataset
@@ -95,7 +95,7 @@ def mapped_table_segments(spark: SparkSession, data_dir: str) -> DataFrame:
         seq=F.struct("event_id", activity.alias("activity_type")),
         session_period_ms=3 * DAY_MS,
     )
-    return build_segments(events.distinct()).select(*SEGMENT_COLUMNS)
+    return build_segments(materialize(events.distinct(), columnar=True)).select(*SEGMENT_COLUMNS)
 
 
 def session_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
