@@ -1,5 +1,9 @@
 """Session analytics for tables and streams of user activity, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from dwelltrace.operators.decode import decode_messages
 from dwelltrace.operators.mapping import as_events
 from dwelltrace.operators.segments import build_segments
@@ -12,6 +16,9 @@ from dwelltrace.streaming.schedule import Schedule
 from dwelltrace.streaming.tracker import SessionTracker
 from dwelltrace.tables.warehouse import Warehouse
 
+# Code that runs in tasks travels with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "Schedule",
     "SessionRules",

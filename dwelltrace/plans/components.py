@@ -8,6 +8,8 @@ they happen to hold together, which settles short chains without a further shuff
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace.plans.scratch import materialize
-from dwelltrace.plans.skew import salted_join
+from dwelltrace.plans.skew import min_chunk_rows, with_salted_totals
+
+_CHUNKS_PER_CONTRACTION = 16
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -27,52 +31,70 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
-    links = materialize(_contract_batches(links))
+    links = _contract(materialize(links))
     while not _are_stars(links):
-        links = materialize(_contract_batches(_small_star(materialize(_large_star(links)))))
+        links = _contract(materialize(_small_star(materialize(_large_star(links)))))
     centres = links.select(F.col("low").alias("high"), "low").distinct()
     return links.unionByName(centres).toDF("node", "component")
 
 
+def least_reachable(one_end: np.ndarray, other_end: np.ndarray, node_count: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ... of a graph that one task holds, the least one it reaches."""
+    root = np.arange(node_count)
+    while (root[one_end] != root[other_end]).any():
+        first, second = root[one_end], root[other_end]
+        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node is either a centre or has one link only, to its centre."""
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("is_high").alias("high"))
-    return degrees.where((F.col("high") == 1) & (F.col("links") > 1)).isEmpty()
-
-
-def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+    return degrees.where((F.col("high") == 1) & (F.col("links") > 1)).count() == 0
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    least = _least_neighbours(links).withColumnRenamed("high", "low")
-    moved = salted_join(links, least, ["low"], "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    both_ways = links.select("high", "low").union(links.select("low", "high")).toDF("node", "other")
+    around = with_salted_totals(both_ways, ["node"], "other", least=F.min("other"))
+    return (
+        around.where(F.col("other") > F.col("node"))
+        .select(F.col("other").alias("high"), F.least("least", "node").alias("low"))
+        .distinct()
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    moved = salted_join(links, _least_neighbours(links), ["high"])
+    around = with_salted_totals(links, ["high"], "low", least=F.min("low"))
     high = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
+    return around.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _contract_batches(links: DataFrame) -> DataFrame:
-    """Replace the links of each Arrow batch by stars that connect the same nodes."""
+def _contract(links: DataFrame) -> DataFrame:
+    """Replace links, a bounded number at a time, by stars that connect the same nodes."""
+    at_a_time = _CHUNKS_PER_CONTRACTION * min_chunk_rows(links.sparkSession)
 
-    def contract(batches):
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            nodes = pc.unique(pa.concat_arrays(batch.columns)).sort()
-            high, low = (pc.index_in(column, nodes).to_numpy() for column in batch.columns)
-            root = np.arange(len(nodes))
-            while (root[high] != root[low]).any():
-                first, second = root[high], root[low]
-                np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-                while (root[root] != root).any():
-                    root = root[root]
-            leaves = np.flatnonzero(root != np.arange(len(nodes)))
-            yield pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], batch.schema)
-
-    return links.mapInArrow(contract, links.schema)
+            held.append(batch)
+            if sum(map(len, held)) >= at_a_time:
+                yield _stars(pa.concat_batches(held))
+                held = []
+        if held:
+            yield _stars(pa.concat_batches(held))
+
+    tasks = links.count() // at_a_time + 1
+    return materialize(links.coalesce(tasks).mapInArrow(contract, links.schema))
+
+
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    nodes = pc.unique(pa.concat_arrays(links.columns)).sort()
+    high, low = (pc.index_in(column, nodes).to_numpy() for column in links.columns)
+    root = least_reachable(high, low, len(nodes))
+    leaves = np.flatnonzero(root != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(leaves), nodes.take(root[leaves])], links.schema)

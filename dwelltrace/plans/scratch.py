@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -80,6 +80,13 @@ def stored(rows: DataFrame) -> Iterator[DataFrame]:
         work.discard()
 
 
+@contextmanager
+def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Provide a function that keeps any number of frames `stored` until the end of the block."""
+    with ExitStack() as stack:
+        yield lambda rows: stack.enter_context(stored(rows))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached until the end of the block."""

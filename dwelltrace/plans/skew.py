@@ -28,6 +28,7 @@ _MAX_CHUNKS = 262_144
 _DEFAULTS = {MIN_CHUNK_ROWS_SETTING: 16_384, MAX_BROADCAST_BYTES_SETTING: 64 * 1024 * 1024}
 _CHUNKS_PER_PARTITION = 8
 _BYTES_PER_FIELD = 16
+_SALTS = 1_024
 
 
 def most_chunks(spark: SparkSession) -> int:
@@ -35,9 +36,14 @@ def most_chunks(spark: SparkSession) -> int:
     return min(_CHUNKS_PER_PARTITION * shuffle_partitions(spark), _MAX_CHUNKS)
 
 
+def min_chunk_rows(spark: SparkSession) -> int:
+    """The fewest rows that are worth a task of their own."""
+    return _setting(spark, MIN_CHUNK_ROWS_SETTING)
+
+
 def may_be_hot(spark: SparkSession, row_count: int) -> bool:
     """Whether so many rows are worth dividing, should they all share one key."""
-    return row_count >= CHUNKS_PER_HOT_KEY * _setting(spark, MIN_CHUNK_ROWS_SETTING)
+    return row_count >= CHUNKS_PER_HOT_KEY * min_chunk_rows(spark)
 
 
 def stored_if_hot(rows: DataFrame, largest_group: int) -> AbstractContextManager[DataFrame]:
@@ -56,7 +62,7 @@ def chunk_sample(rows: DataFrame) -> DataFrame | None:
     total = rows.count()
     if not may_be_hot(spark, total):
         return None
-    chunks = min(total // _setting(spark, MIN_CHUNK_ROWS_SETTING), most_chunks(spark))
+    chunks = min(total // min_chunk_rows(spark), most_chunks(spark))
     return rows.sample(fraction=min(1.0, chunks * SAMPLES_PER_CHUNK / total), seed=0)
 
 
@@ -142,6 +148,23 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return Lookup(per_group, *keys).attach(rows)
 
 
+def with_salted_totals(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: Column
+) -> DataFrame:
+    """Like `with_group_totals`, for about as many groups as rows: no sample and no broadcast.
+
+    Every group is salted by the column `spread_by`, and its totals are copied only to the salts
+    that it uses. `rows` are read twice, and those with a null key are left out.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
+    per_salt = (
+        salted.groupBy(*keys)
+        .agg(F.collect_set("_salt").alias("_salt"), *(t.alias(name) for name, t in totals.items()))
+        .withColumn("_salt", F.explode("_salt"))
+    )
+    return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
+
+
 def _salts_per_hot_key(sample: DataFrame, keys: list[str]) -> DataFrame:
     return (
         sample.groupBy(*keys)
