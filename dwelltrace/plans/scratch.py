@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from dwelltrace.session import is_local
 from dwelltrace.sources.files import SharedPath
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -81,7 +83,7 @@ def stored(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def workspace() -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace() -> Iterator[Keep]:
     """Provide a function that keeps any number of frames `stored` until the end of the block."""
     with ExitStack() as stack:
         yield lambda rows: stack.enter_context(stored(rows))
