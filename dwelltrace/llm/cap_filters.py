@@ -61,7 +61,8 @@ class CapFilters:
 
     def passed_by(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all filters that each unit vector passes, and the bounds of its list."""
-        rows, filters = map(np.concatenate, zip(*(self.decode(units, c) for c in range(self.codes))))
+        per_code = [self.decode(units, code) for code in range(self.codes)]
+        rows, filters = map(np.concatenate, zip(*per_code))
         lengths = np.bincount(rows, minlength=len(units))
         return filters[np.argsort(rows, kind="stable")], bounds_of(lengths)
 

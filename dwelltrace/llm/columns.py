@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,32 +25,6 @@ def words(text: Column | str) -> Column:
     return matches(or_empty(text), WORD)
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, with `value` computed once per row even where a lambda refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element of a list of non-negative numbers combined with all before it.
-
-    The reach doubles at each step, so n elements cost n log n, where appending would cost n * n.
-    """
-
-    def scan(array: Column) -> Column:
-        steps = F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1)).cast("int"))
-        return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), array, widen)
-
-    def widen(so_far: Column, reach: Column) -> Column:
-        return F.transform(so_far, lambda own, i: combine(own, at(so_far, i - reach)))
-
-    return bind(values, scan)
-
-
-def at(numbers: Column, index: Column) -> Column:
-    """The element at a place counted from 0, or 0 outside the list."""
-    return F.coalesce(F.get(numbers, index), F.lit(0))
-
-
 def group_key(value: Column | str) -> Column:
     """A never-null text to group and join by, which keeps null apart from every value."""
     return or_empty(F.concat(F.lit("="), as_column(value).cast("string")))

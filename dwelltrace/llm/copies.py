@@ -26,7 +26,7 @@ def with_representatives(rows: DataFrame, id_column: str) -> DataFrame:
 
 
 def representatives(rows: DataFrame, id_column: str) -> DataFrame:
-    """The rows that stand for their fingerprint. A repeated row appears as often as it was given."""
+    """The rows that stand for their fingerprint. A repeated row appears each time."""
     is_least = F.col(id_column) == F.col("representative")
     return rows.where(is_least & F.col("fingerprint").isNotNull())
 

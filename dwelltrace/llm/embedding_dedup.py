@@ -21,10 +21,10 @@ from dwelltrace.llm.batches import lists
 from dwelltrace.llm.cap_filters import CapFilters
 from dwelltrace.llm.copies import representatives, with_components, with_representatives
 from dwelltrace.llm.overlaps import overlap_sizes
-from dwelltrace.llm.tiles import Tile, deal_tiles, map_tiles
 from dwelltrace.plans.components import connected_components, least_reachable
 from dwelltrace.plans.scratch import materialize, workspace
 from dwelltrace.plans.skew import salted_join
+from dwelltrace.plans.tiles import Tile, deal_tiles, map_tiles
 from dwelltrace.session import parallel_tasks
 
 _VECTOR = ["vec_id", "variant"]
@@ -62,9 +62,10 @@ def near_duplicate_vectors(
     with workspace() as keep:
         rows = keep(with_representatives(_fingerprinted(embeddings), "vec_id"))
         distinct = representatives(rows, "vec_id")
+        counts = distinct.groupBy("dimension").count().where(F.col("count") > 1)
         designs = {
             dimension: CapFilters.design(dimension, count, min_cosine, miss_rate, seed)
-            for dimension, count in distinct.groupBy("dimension").count().where("count > 1").collect()
+            for dimension, count in counts.collect()
         }
         decoded = keep(_with_filters(distinct, designs))
         found = keep(_compare_within_filters(decoded, min_cosine, chunk_vectors))
@@ -106,7 +107,8 @@ def _with_filters(vectors: DataFrame, designs: Mapping[int, CapFilters]) -> Data
                 alike = batch.filter(pc.equal(batch["dimension"], dimension))
                 for first in range(0, len(alike), _DECODED_AT_ONCE):
                     part = alike.slice(first, _DECODED_AT_ONCE)
-                    matrix = _rescaled(part["embedding"].flatten().to_numpy().reshape(-1, dimension))
+                    components = part["embedding"].flatten().to_numpy()
+                    matrix = _rescaled(components.reshape(-1, dimension))
                     units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
                     yield part.append_column("filters", lists(*design.passed_by(units)))
 
@@ -128,7 +130,8 @@ def _compare_within_filters(decoded: DataFrame, min_cosine: float, chunk_vectors
         .withColumn("earlier", F.filter("filters", lambda other: other < F.col("filter")))
         .drop("filters")
     )
-    return map_tiles(dealt, _BUCKET, partial(_links_of_tile, min_cosine), [*_VECTOR, "links", "root"])
+    compare = partial(_links_of_tile, min_cosine)
+    return map_tiles(dealt, _BUCKET, compare, [*_VECTOR, "links", "root"])
 
 
 def _links_of_tile(min_cosine: float, tile: Tile) -> tuple[np.ndarray, ...]:

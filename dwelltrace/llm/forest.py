@@ -68,9 +68,8 @@ def likeliest_pairs(placed: DataFrame, neighbours: int) -> DataFrame:
     """
     deepest = F.max(F.struct("crowding", "doc_id"))
     nearest = F.sort_array(F.collect_list(F.struct("common", "neighbour")), asc=False)["neighbour"]
-    others = F.array_append(
-        F.slice(F.array_distinct(F.array_compact(nearest)), 1, neighbours), F.max("deepest")["doc_id"]
-    )
+    nearest = F.slice(F.array_distinct(F.array_compact(nearest)), 1, neighbours)
+    others = F.array_append(nearest, F.max("deepest")["doc_id"])
     return (
         with_salted_totals(placed, ["region"], "doc_id", deepest=deepest)
         .groupBy("doc_id")

@@ -66,7 +66,7 @@ class KneserNeyPair:
 
     @classmethod
     def estimate(cls, counts: Sequence[Counts], vocabulary: int) -> KneserNeyPair:
-        """Smooth the counts of orders 1, 2, ... over so many tokens, one standing for the unseen."""
+        """Smooth the counts of orders 1, 2, ... over so many tokens, one for all unseen ones."""
         sizes = counts[0].by_class.sum(axis=0) + 1.0
         shares = sizes / sizes.sum()
         orders, distinctive = [], np.zeros(0, np.uint64)
@@ -89,7 +89,8 @@ class KneserNeyPair:
         for length, order in enumerate(self.orders, 1):
             ngram = order.ngrams.get_indexer(hash_rows(tokens[-length:], rows))
             context = order.contexts.get_indexer(hash_rows(tokens[-length:-1], rows))
-            result = order.chances.take(ngram, axis=0) + order.weights.take(context, axis=0) * result
+            result *= order.weights.take(context, axis=0)
+            result += order.chances.take(ngram, axis=0)
         return result
 
 

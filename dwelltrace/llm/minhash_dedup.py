@@ -11,7 +11,6 @@ So any two similar documents that share a region in some tree end up in one comp
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,17 +18,15 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.llm.columns import bind
+from dwelltrace.functions.arrays import bind
 from dwelltrace.llm.copies import representatives, with_components, with_representatives
 from dwelltrace.llm.forest import likeliest_pairs, place_in_forest, with_crowding
 from dwelltrace.llm.overlaps import overlap_sizes
 from dwelltrace.llm.shingles import shingle_sets, signatures
-from dwelltrace.llm.tiles import Tile, deal_tiles, map_tiles
 from dwelltrace.plans.components import connected_components, least_reachable
-from dwelltrace.plans.scratch import materialize, workspace
+from dwelltrace.plans.scratch import Keep, materialize, workspace
 from dwelltrace.plans.skew import Lookup, salted_join, with_salted_totals
-
-Keep = Callable[[DataFrame], DataFrame]
+from dwelltrace.plans.tiles import Tile, deal_tiles, map_tiles
 
 
 @dataclass(frozen=True)

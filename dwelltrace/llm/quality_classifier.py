@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from dwelltrace.llm.batches import (
     Words,
@@ -92,17 +91,18 @@ class QualityModel:
         counts = sums[:, 0, 0]
         priors = np.log((counts + 1) / (counts.sum() + 2))
         if not counts.all():
-            return cls(*(Gaussian(np.zeros(len(FEATURES)), np.eye(len(FEATURES)), p) for p in priors))
+            mean, factor = np.zeros(len(FEATURES)), np.eye(len(FEATURES))
+            return cls(*(Gaussian(mean, factor, prior) for prior in priors))
 
         means, covariances = zip(*map(_moments, sums))
         pooled = np.average(covariances, axis=0, weights=counts)
         variances = np.diag(np.diag(_moments(sums.sum(axis=0))[1]) + _MIN_VARIANCE)
 
-        def factor(own: np.ndarray) -> np.ndarray:
+        def factorise(own: np.ndarray) -> np.ndarray:
             blended = (1 - pooling) * own + pooling * pooled
             return np.linalg.cholesky((1 - shrinkage) * blended + shrinkage * variances)
 
-        return cls(*map(Gaussian, means, map(factor, covariances), priors))
+        return cls(*map(Gaussian, means, map(factorise, covariances), priors))
 
     def chance_of_good(self, features: np.ndarray) -> np.ndarray:
         """The posterior for each row of `document_features`."""

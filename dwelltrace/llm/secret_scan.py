@@ -13,13 +13,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwelltrace.functions.arrays import at, bind, running
 from dwelltrace.functions.barrier import evaluate_once
 from dwelltrace.llm.character_model import CharacterModel
-from dwelltrace.llm.columns import at, bind, matches, or_empty, packed, running, unpacked
+from dwelltrace.llm.columns import matches, or_empty, packed, unpacked
 from dwelltrace.llm.sampling import bounded_sample
 
 # The fixed kinds of secret: a value assigned to a telling name, a cloud access key, a hex string.
-ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ACCESS = r"AKIA[A-Z0-9]{12,}"
 HEX = r"[0-9a-f]{32,}"
 BASE_KINDS = ("assign", "access", "hex")
@@ -27,6 +30,7 @@ KINDS = (*BASE_KINDS, "random")
 
 _MIN_ASSIGNED_CHARS = 8
 _IDENTIFIER_CHAR = r"[A-Za-z0-9+/_-]"
+_SORTABLE_SPAN = "struct<start: int, order: int, end: int, kind: string>"
 
 
 @dataclass(frozen=True)
@@ -46,7 +50,7 @@ class SecretScanner:
     min_score: float = 0.75
 
     def spans(self, text: Column | str) -> Column:
-        """A list of (`kind`, `start`, `end`) in code points, by start and then kind.
+        """A list of (`start`, `end`, `kind`) in code points, by start and then kind.
 
         Ends are exclusive. An assignment's span is its value. Spans of fixed kinds may overlap
         each other; a `random` one is listed only where no other span contains it.
@@ -61,12 +65,12 @@ class SecretScanner:
         )
 
         def without_contained(ordered: Column, reach: Column) -> Column:
-            return F.filter(
-                ordered, lambda span, i: (span["kind"] != "random") | (span["end"] > at(reach, i - 1))
-            )
+            def is_listed(span: Column, i: Column) -> Column:
+                return (span["kind"] != "random") | (span["end"] > at(reach, i - 1))
 
-        listed = _with_reach(F.sort_array(found), without_contained)
-        return F.transform(listed, lambda s: F.struct(*(s[f].alias(f) for f in ("kind", "start", "end"))))
+            return F.transform(F.filter(ordered, is_listed), lambda span: span.dropFields("order"))
+
+        return _with_reach(F.sort_array(found), without_contained)
 
     def _looks_random(self, run: Column) -> Column:
         is_varied = F.size(F.array_distinct(F.split(run, ""))) >= self.min_distinct
@@ -117,7 +121,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 2_000) -> DataFrame:
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")
     text, fixed = or_empty("text"), f"{ACCESS}|{HEX}"
 
-    def styled(words: Column) -> Column:
+    def with_next(words: Column) -> Column:
         return F.transform(words, lambda word, i: F.array(word, F.get(words, i + 1)))
 
     def tagged(samples: Column, is_random: bool) -> Column:
@@ -125,7 +129,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = 2_000) -> DataFrame:
         return F.transform(samples, lambda sample: F.struct(sample.alias("sample"), flag))
 
     words = matches(F.regexp_replace(text, f"{fixed}|{ASSIGN}", " "), f"{_IDENTIFIER_CHAR}+")
-    pairs = texts.select(F.explode(bind(F.array_distinct(words), styled)).alias("pair"))
+    pairs = texts.select(F.explode(bind(F.array_distinct(words), with_next)).alias("pair"))
     pairs = pairs.groupBy(F.col("pair")[0].alias("word")).agg(F.max(F.col("pair")[1]).alias("next"))
     word, following = F.col("word"), F.coalesce("next", "word")
     made = F.concat(
@@ -183,9 +187,8 @@ def _spans(
 
     def placed(lengths: Column) -> Column:
         def span(length: Column, end: Column) -> Column:
-            order = F.lit(KINDS.index(kind)).alias("order")
-            fields = ((end - length).alias("start"), order, end.alias("end"), F.lit(kind).alias("kind"))
-            return F.when(length.isNotNull(), F.struct(*fields))
+            fields = F.struct(end - length, F.lit(KINDS.index(kind)), end, F.lit(kind))
+            return F.when(length.isNotNull(), fields.cast(_SORTABLE_SPAN))
 
         spans = F.array_compact(F.zip_with(lengths, running(strides, operator.add), span))
         return F.when(F.array_max(lengths).isNotNull(), spans).otherwise(F.array())

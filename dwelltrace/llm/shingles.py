@@ -49,6 +49,7 @@ def signatures(docs: DataFrame, width: int, keys: int, seed: int) -> DataFrame:
             sizes = np.array([len(shingles) for shingles in sets])
             firsts = np.stack([_first_ranked(shingles, rankings) for shingles in sets])
             labels = (firsts * labellings >> np.uint64(64 - LABEL_BITS)).astype(np.uint16)
+            packed = labels.view(np.int64).ravel()
             is_alone = (sizes == 0) | part["doc_id"].is_null().to_numpy(zero_copy_only=False)
             digests = [xxhash.xxh3_128_digest(shingles) for shingles in sets]
             yield pa.record_batch(
@@ -56,7 +57,7 @@ def signatures(docs: DataFrame, width: int, keys: int, seed: int) -> DataFrame:
                     "doc_id": part["doc_id"],
                     "n_shingles": sizes,
                     "fingerprint": pa.array(digests, pa.binary(), mask=is_alone),
-                    "signature": lists(labels.view(np.int64).ravel(), bounds_of([keys] * len(sets))),
+                    "signature": lists(packed, bounds_of([keys] * len(sets))),
                 }
             )
 

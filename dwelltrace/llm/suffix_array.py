@@ -29,7 +29,8 @@ class Patterns:
         least = np.zeros(is_letter.shape, "<u4")
         least[is_letter] = code_points("".join(patterns))
         greatest = np.where(is_letter, least, np.uint32(sys.maxunicode + 1))
-        self._least, self._greatest = (m.view(f"<U{self._width}").ravel() for m in (least, greatest))
+        self._least = least.view(f"<U{self._width}").ravel()
+        self._greatest = greatest.view(f"<U{self._width}").ravel()
 
     def find(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and the pattern number of every occurrence in these `code_points`."""

@@ -7,7 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dwelltrace.llm.columns import WORD, bind, matches, or_empty, words
+from dwelltrace.functions.arrays import bind
+from dwelltrace.llm.columns import WORD, matches, or_empty, words
 
 _WINDOW_WORDS = 3
 _PLACE_BITS = 32
@@ -57,8 +58,8 @@ def _words_in_repeated_windows(all_words: Column) -> Column:
         return F.struct(F.concat_ws(" ", *window(place)).alias("words"), place.alias("place"))
 
     def covered(starts: Column) -> Column:
-        new = F.transform(starts, lambda s, i: F.least(s - F.get(starts, i - 1), F.lit(_WINDOW_WORDS)))
-        return F.aggregate(new, F.lit(0), lambda total, count: total + count)
+        gaps = F.transform(starts, lambda start, i: start - F.get(starts, i - 1))
+        return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(_WINDOW_WORDS)))
 
     last = F.size(all_words) - _WINDOW_WORDS
     numbers = F.transform(F.sequence(F.lit(0), last), hash_and_place)

@@ -8,7 +8,6 @@ edge kept at its start. The ids equal those of the SentencePiece library, and no
 
 from __future__ import annotations
 
-import codecs
 from functools import lru_cache
 from itertools import pairwise
 
@@ -18,12 +17,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.llm.batches import bounds_of, byte_strings, lists, text_function, text_slices, utf8_bytes
+from dwelltrace.llm.batches import (
+    bounds_of,
+    byte_strings,
+    lists,
+    text_function,
+    text_slices,
+    utf8_bytes,
+)
 from dwelltrace.llm.columns import packed, unpacked
 from dwelltrace.llm.piece_model import NO_PIECE, SPACE_MARK, PieceModel
 from dwelltrace.llm.suffix_array import Patterns, code_points
 
 _SPACE = ord(" ")
+_IDS = pa.list_(pa.int32())
 _TEXT_BYTES_AT_ONCE = 4 * 2**20
 _INDEXED_BYTES_AT_ONCE = 2**19
 _DECODED_ROWS_AT_ONCE = 1_024
@@ -49,7 +56,8 @@ class PieceCodec:
         data, bounds = utf8_bytes(plain)
         if self._model.adds_space:
             is_filled = np.diff(bounds) > 0
-            data, bounds = np.insert(data, bounds[:-1][is_filled], _SPACE), bounds + bounds_of(is_filled)
+            data = np.insert(data, bounds[:-1][is_filled], _SPACE)
+            bounds = bounds + bounds_of(is_filled)
 
         is_cut = np.zeros(len(data) + 1, bool)
         if self._model.splits_words:
@@ -58,9 +66,9 @@ class PieceCodec:
         cuts = np.flatnonzero(is_cut)
         words = byte_strings(data, cuts).dictionary_encode()
 
-        distinct = text_slices([pa.record_batch({"text": words.dictionary})], _INDEXED_BYTES_AT_ONCE)
-        encoded = [self._encode_words(part["text"]) for part in distinct]
-        per_word = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks().take(words.indices)
+        parts = text_slices([pa.record_batch({"text": words.dictionary})], _INDEXED_BYTES_AT_ONCE)
+        encoded = pa.chunked_array([self._encode_words(part["text"]) for part in parts], _IDS)
+        per_word = encoded.combine_chunks().take(words.indices)
         offsets = per_word.offsets.take(np.searchsorted(cuts, bounds))
         return pa.ListArray.from_arrays(offsets, per_word.values, mask=texts.is_null())
 
@@ -77,7 +85,7 @@ class PieceCodec:
         if self._model.adds_space:
             first_visible = np.searchsorted(piece_bounds, starts[starts < ends], "right") - 1
             starts[starts < ends] += self._has_mark[ids[first_visible]]
-        texts = [codecs.decode(data[start:end], "utf-8", "replace") for start, end in zip(starts, ends)]
+        texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, ends)]
         return pa.array(texts, pa.string(), mask=is_lost)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
