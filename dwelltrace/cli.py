@@ -12,20 +12,23 @@ from pyspark.sql import DataFrame, SparkSession
 from dwelltrace import catalog, schemas
 from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.maintenance.archive import SessionArchive
+from dwelltrace.maintenance.compaction import ArchiveCompaction
+from dwelltrace.maintenance.erasure import RETENTION_MS, erase_absent_users
 from dwelltrace.maintenance.migration import implied_events
 from dwelltrace.operators.decode import decode_messages
-from dwelltrace.plans.scratch import materialize
+from dwelltrace.plans.scratch import stored
 from dwelltrace.quality.audit import audit_tables
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.session import build_session
 from dwelltrace.sources import broker
 from dwelltrace.streaming.checkouts import CheckoutOutcomes
 from dwelltrace.streaming.clock import now_ms
+from dwelltrace.streaming.current_activity import CurrentActivity
 from dwelltrace.streaming.deduplication import Deduplication
 from dwelltrace.streaming.episodes import FloodAlerts, UserVisits
 from dwelltrace.streaming.expiry import IdleExpiry
 from dwelltrace.streaming.feed import SessionFeed
-from dwelltrace.streaming.ingest import MessageIngest
+from dwelltrace.streaming.ingest import MessageIngest, event_archive
 from dwelltrace.streaming.retirement import SessionRetirement
 from dwelltrace.streaming.schedule import Schedule
 from dwelltrace.streaming.tracker import SessionTracker
@@ -35,8 +38,9 @@ from dwelltrace.tables.warehouse import Warehouse
 
 _EVENT_JOBS = {
     "feed": lambda tables, args: SessionFeed(tables, _rules(args)),
-    "expiry": lambda tables, args: IdleExpiry(tables, _rules(args), args.disorder_ms),
-    "retirement": lambda tables, args: SessionRetirement(tables, _rules(args), args.disorder_ms),
+    "expiry": lambda tables, args: IdleExpiry(tables, *_arrival_clock(args)),
+    "retirement": lambda tables, args: SessionRetirement(tables, *_arrival_clock(args)),
+    "current": lambda tables, args: CurrentActivity(tables, *_arrival_clock(args)),
     "deduplication": lambda tables, _: Deduplication(tables),
     "windows": lambda tables, _: ActivityWindows(tables),
     "visits": lambda tables, _: UserVisits(tables),
@@ -85,18 +89,29 @@ def _watch(args: Namespace) -> None:
 
 def _backfill(args: Namespace) -> None:
     """Rebuild the sessions and segments tables from archived events."""
-    _seed(args, _read(args, args.events, schemas.EVENT))
+    _tracker(args).seed(_read(args, args.events, schemas.EVENT))
 
 
 def _migrate(args: Namespace) -> None:
     """Start the tables from an earlier job's sessions and segments, repairing their flaws."""
     sessions = _read(args, args.sessions, schemas.SESSION)
     segments = _read(args, args.segments, schemas.SEGMENT)
-    _seed(args, materialize(implied_events(sessions, segments), columnar=True))
+    with stored(implied_events(sessions, segments)) as events:
+        _tracker(args).seed(events, sessions)
 
 
-def _seed(args: Namespace, events: DataFrame) -> None:
-    SessionTracker(_warehouse(args), args.tables, _rules(args), args.clock_ms).seed(events)
+def _erase(args: Namespace) -> None:
+    """Erase long-absent users from the event archive, the live tables and the journal."""
+    archive, tracker = event_archive(_warehouse(args)), _tracker(args)
+    clock_ms = now_ms(args.clock_ms)
+    losses = erase_absent_users(archive, tracker, clock_ms, args.retention_ms, [tracker.journal])
+    print(f"sessions that lost events: {losses.count()}")
+
+
+def _compact(args: Namespace) -> None:
+    """Merge each finished day of the event archive into few files, sorted by session."""
+    for day in ArchiveCompaction(event_archive(_warehouse(args)), args.rows_per_file).run():
+        print(f"compacted {day}")
 
 
 def _archive(args: Namespace) -> None:
@@ -150,6 +165,14 @@ def _rules(args: Namespace) -> SessionRules:
     return SessionRules(args.timeout_ms, args.end_activity, args.batch_ms)
 
 
+def _arrival_clock(args: Namespace) -> tuple[SessionRules, int, bool]:
+    return _rules(args), args.disorder_ms, args.clock_ms is None
+
+
+def _tracker(args: Namespace) -> SessionTracker:
+    return SessionTracker(_warehouse(args), args.tables, _rules(args), args.clock_ms)
+
+
 def _warehouse(args: Namespace) -> Warehouse:
     locations = dict(args.location or ())
     return Warehouse(_spark(args), args.root, args.prefix, locations, args.period_ms)
@@ -222,6 +245,14 @@ def _parser() -> ArgumentParser:
         "--retention-ms", type=int, default=DAY_MS, help="idle time after which a session moves"
     )
 
+    erase = command("erase", _erase, *maintenance)
+    erase.add_argument(
+        "--retention-ms", type=int, default=RETENTION_MS, help="absence after which a user goes"
+    )
+
+    compact = command("compact", _compact, _table_options)
+    compact.add_argument("--rows-per-file", type=int, default=1_000_000, help="events in a file")
+
     purge = command("purge", _purge, _table_options, _kept_tables_option)
     purge.add_argument("--sessions", required=True, help="Parquet data with a session_id column")
 

@@ -11,6 +11,11 @@ MINUTE_MS = 60 * SECOND_MS
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
+# Any 64-bit time makes a valid event.
+FIRST_MS, LAST_MS = -(2**63), 2**63 - 1
+
+# Within so many days of 1970, a date and the difference of two dates fit their types.
+_DATABLE_DAYS = 1_000_000_000
 
 
 def as_column(value: Column | str) -> Column:
@@ -19,14 +24,24 @@ def as_column(value: Column | str) -> Column:
 
 
 def floor_to(value: Column | str, width: int) -> Column:
-    """The greatest multiple of `width` that does not exceed `value`."""
+    """The greatest multiple of `width` that does not exceed `value`, or else `FIRST_MS`."""
     value = as_column(value)
-    return value - F.pmod(value, F.lit(width))
+    least_multiple = FIRST_MS + -FIRST_MS % width
+    return F.when(value < least_multiple, FIRST_MS).otherwise(value - F.pmod(value, F.lit(width)))
 
 
 def floor_div(value: Column | str, divisor: int) -> Column:
     """Integer division towards minus infinity, without a detour through floating point."""
-    return F.call_function("div", floor_to(value, divisor), F.lit(divisor))
+    value = as_column(value)
+    return F.call_function("div", value, F.lit(divisor)) - (value % divisor < 0).cast("long")
+
+
+def shifted(ms: Column | str, by_ms: int) -> Column:
+    """A time moved by `by_ms`, which stops at the end of the range instead of overflowing."""
+    ms = as_column(ms)
+    if by_ms < 0:
+        return F.when(ms < FIRST_MS - by_ms, FIRST_MS).otherwise(ms + by_ms)
+    return F.when(ms > LAST_MS - by_ms, LAST_MS).otherwise(ms + by_ms)
 
 
 def clamp(value: Column | str, low: Column | float, high: Column | float) -> Column:
@@ -34,17 +49,10 @@ def clamp(value: Column | str, low: Column | float, high: Column | float) -> Col
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def computable(ms: Column | str) -> Column:
-    """A time moved to within 73 million years of 1970, where arithmetic on it cannot overflow.
-
-    Any 64-bit time makes a valid event, and a stream would fail on the same one at every restart.
-    """
-    return clamp(ms, -(2**61), 2**61)
-
-
 def utc_day(ms: Column | str) -> Column:
-    """The UTC date of a time."""
-    return F.date_from_unix_date(floor_div(ms, DAY_MS).cast("int"))
+    """The UTC date of a time; null for one that no date can hold, such as a time in nanoseconds."""
+    day = floor_div(ms, DAY_MS)
+    return F.date_from_unix_date(F.when(F.abs(day) <= _DATABLE_DAYS, day.cast("int")))
 
 
 def monday_of(day: Column | str) -> Column:

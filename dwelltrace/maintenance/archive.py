@@ -12,6 +12,7 @@ from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.skew import Lookup
 from dwelltrace.tables.published import PublishedTables
 from dwelltrace.tables.segments import SEGMENT_KEY
+from dwelltrace.tables.sessions import is_open
 from dwelltrace.tables.warehouse import Warehouse
 
 
@@ -46,11 +47,8 @@ class SessionArchive:
         live, sessions = self.live, self.live.sessions.table
         is_due = F.col("end_ms") < clock_ms - retention_ms
         status = live.rules.expired_status(clock_ms)
-        outdated = Lookup(
-            live.sessions.read("event_count").where(is_due | live.rules.expires(clock_ms)),
-            "session_id",
-            periods=F.collect_set(sessions.partitioning.of("end_ms")),
-        )
+        changing = sessions.read().where(is_due | live.rules.expires(clock_ms))
+        outdated = Lookup(changing, "session_id")
         due = outdated.rows.where(is_due).withColumn("status", status)
         ends = outdated.select(F.col("end_ms").alias("session_end_ms"), where=is_due)
 
@@ -61,6 +59,5 @@ class SessionArchive:
         side_by_side(live.spark, *copies)
         side_by_side(live.spark, *(partial(table.delete, ends) for table in live.derived_tables()))
 
-        periods = outdated.totals["periods"]
-        staying = sessions.read(periods).where(~is_due)
-        sessions.overwrite(periods, staying.withColumn("status", status))
+        expired = outdated.rows.where(~is_due).withColumn("status", status)
+        sessions.replace(outdated, expired, is_open(live.rules.recent_from(clock_ms)))

@@ -16,7 +16,8 @@ def implied_events(
     These are the first event of every segment and the last event of every session. Tables that
     are built from them are sound whatever `quality.audit` finds in the stored ones, and a tracker
     can carry on from there. A session spans all the time that either table gives it, and keeps its
-    stored user. Time before its first stored segment goes to `unknown_activity`.
+    stored user. Time before its first stored segment goes to `unknown_activity`. The events say
+    nothing about its status, so pass `sessions` along with them when the tables are built.
     """
     last = F.max(F.struct("start_ms", "segment_no", "activity_type", "user_id"))
     covered = segments.groupBy("session_id").agg(

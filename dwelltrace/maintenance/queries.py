@@ -9,21 +9,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwelltrace.functions.epoch import SECOND_MS, WEEK_MS, utc_day
+from dwelltrace.functions.epoch import (
+    DAY_MS,
+    HOUR_MS,
+    SECOND_MS,
+    WEEK_MS,
+    floor_div,
+    floor_to,
+    utc_day,
+)
 from dwelltrace.maintenance.archive import SessionArchive
+from dwelltrace.maintenance.compaction import ArchiveCompaction
+from dwelltrace.maintenance.erasure import erase_absent_users
 from dwelltrace.maintenance.migration import implied_events
 from dwelltrace.maintenance.preview import preview_table, register_files
 from dwelltrace.operators.history import session_versions, sessions_as_of
 from dwelltrace.operators.timelines import repair_timelines
 from dwelltrace.plans.concurrency import side_by_side
-from dwelltrace.plans.scratch import materialize, scratch_folder, unique_name, write_and_read
+from dwelltrace.plans.scratch import (
+    materialize,
+    scratch_folder,
+    stored,
+    unique_name,
+    write_and_read,
+)
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.schemas import SEGMENT, SEGMENT_COLUMNS, SESSION, SESSION_COLUMNS
+from dwelltrace.session import parallel_tasks
 from dwelltrace.sources import dataset
 from dwelltrace.sources.dataset import EVENTS_CLOCK_MS, SNAPSHOT_CLOCK_MS, TIMELINES_CLOCK_MS
+from dwelltrace.streaming.ingest import event_archive
 from dwelltrace.tables.published import PublishedTables
 from dwelltrace.tables.segments import SEGMENT_KEY, SegmentsTable
 from dwelltrace.tables.sessions import SessionsTable
+from dwelltrace.tables.table import FileLayout, Table
 from dwelltrace.tables.warehouse import Warehouse
 
 _MID_ARCHIVE_MS = EVENTS_CLOCK_MS - 2 * WEEK_MS
@@ -50,8 +69,9 @@ def migrate_stored_tables(
 ) -> DataFrame:
     """Publish sound tables from the flawed stored ones; return each session with segment totals."""
     tables = PublishedTables(warehouse or Warehouse.scratch(spark))
-    stored = dataset.stored_sessions(spark, data_dir), dataset.stored_segments(spark, data_dir)
-    tables.rebuild(materialize(implied_events(*stored), columnar=True), clock_ms)
+    sessions = dataset.stored_sessions(spark, data_dir)
+    with stored(implied_events(sessions, dataset.stored_segments(spark, data_dir))) as events:
+        tables.rebuild(events, clock_ms, sessions)
     return _sessions_with_segment_totals(tables)
 
 
@@ -65,6 +85,51 @@ def purge_bot_sessions(
     return _sessions_with_segment_totals(tables)
 
 
+def erase_user_data(
+    spark: SparkSession, data_dir: str, clock_ms: int = EVENTS_CLOCK_MS
+) -> DataFrame:
+    """Erase the users absent for over two weeks from an archive and from both published tables.
+
+    Returns each session that is left, with its events in the archive, its segments and its losses.
+    """
+    warehouse = Warehouse.scratch(spark)
+    archive, tables = event_archive(warehouse), PublishedTables(warehouse)
+    events = _archived_events(spark, data_dir)
+    side_by_side(spark, lambda: archive.append(events), lambda: tables.rebuild(events, clock_ms))
+    losses = erase_absent_users(archive, tables, clock_ms)
+
+    def counted(table: Table, name: str) -> DataFrame:
+        return table.read().groupBy("session_id").agg(F.count("*").alias(name))
+
+    return (
+        tables.sessions.read()
+        .join(counted(archive, "event_count"), "session_id", "full")
+        .join(counted(tables.segments.table, "segment_count"), "session_id", "full")
+        .join(losses, "session_id", "left")
+        .fillna({"erased_events": 0})
+    )
+
+
+def compact_event_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the events in hourly files, then merge each finished day into few sorted ones.
+
+    Returns each event as read back, with its day and the number of its file there.
+    """
+    archive = event_archive(Warehouse.scratch(spark))
+    hours = max(DAY_MS // HOUR_MS, parallel_tasks(spark))
+    task_no = F.pmod(floor_div("received_ms", HOUR_MS), F.lit(hours))
+    archive.append(_archived_events(spark, data_dir), FileLayout(task_no, hours, ["seq"]))
+    compaction = ArchiveCompaction(archive)
+    compaction.run()
+    day_ms = floor_to("received_ms", DAY_MS).alias("day_ms")
+    events = compaction.events_with_files()
+    return events.select(*archive.columns, day_ms, "compacted", "file_no").drop("topic")
+
+
+def _archived_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dataset.events(spark, data_dir).withColumn("topic", F.lit(None).cast("string"))
+
+
 def _sessions_with_segment_totals(tables: PublishedTables) -> DataFrame:
     totals = (
         tables.segments.read()
@@ -110,9 +175,9 @@ def merge_sessions(
 
     `origin` tells whether a session is 'new', only 'stored', or 'both'.
     """
-    stored = dataset.stored_sessions(spark, data_dir)
+    before = dataset.stored_sessions(spark, data_dir)
     sessions = SessionsTable(Warehouse.scratch(spark))
-    sessions.replace_all(stored)
+    sessions.replace_all(before)
     events = dataset.events(spark, data_dir)
     sessions.absorb(sessions.changes(events, clock_ms, refresh_id=f"archive until {clock_ms}"))
     origin = (
@@ -122,7 +187,7 @@ def merge_sessions(
     )
     return (
         sessions.read("event_count")
-        .join(stored.select("session_id", F.lit(True).alias("was_stored")), "session_id", "left")
+        .join(before.select("session_id", F.lit(True).alias("was_stored")), "session_id", "left")
         .select(*SESSION_COLUMNS, origin.alias("origin"))
     )
 
@@ -146,12 +211,11 @@ def late_event_repair(
     is_earlier = F.col("received_ms") < published_until_ms
     tables = PublishedTables(Warehouse.scratch(spark))
     tables.rebuild(events.where(is_earlier), published_until_ms)
-    before, changes = side_by_side(
-        spark,
-        lambda: materialize(tables.segments.read(), columnar=True),
-        lambda: tables.sessions.changes(events.where(~is_earlier), EVENTS_CLOCK_MS, "repair"),
-    )
-    tables.absorb(changes, history=lambda _: events)
+    changes = tables.sessions.changes(events.where(~is_earlier), EVENTS_CLOCK_MS, "repair")
+    cuts, in_tail = changes.with_events("cut_ms"), F.expr("(end_ms >= cut_ms) IS TRUE")
+    before = cuts.attach(tables.segments.table.read_within(changes.tail_times)).where(in_tail)
+    before = materialize(before, columnar=True)
+    tables.absorb(changes, history=lambda times: events.where(times.hold("ts_ms")))
 
     content = F.struct("user_id", "activity_type", "start_ms", "end_ms")
     change_type = (
@@ -159,10 +223,12 @@ def late_event_repair(
         .when(F.col("before") == content, "same")
         .otherwise("changed")
     )
+    after = cuts.attach(tables.segments.read(), "left")
     return (
-        tables.segments.read()
+        after.where(in_tail)
         .join(before.select(*SEGMENT_KEY, content.alias("before")), list(SEGMENT_KEY), "left")
         .select(*SEGMENT_COLUMNS, change_type.alias("change_type"))
+        .union(after.where(~in_tail).select(*SEGMENT_COLUMNS, F.lit("same")))
     )
 
 
@@ -184,8 +250,8 @@ def session_change_log(
 def sessions_at_time(
     spark: SparkSession, data_dir: str, clock_ms: int = _MID_ARCHIVE_MS
 ) -> DataFrame:
-    """Show the sessions table as it stood at an earlier time, from the change history."""
-    return sessions_as_of(session_versions(dataset.events(spark, data_dir)), clock_ms)
+    """Show the sessions table as it stood at an earlier time, from what had arrived by then."""
+    return sessions_as_of(dataset.events(spark, data_dir), clock_ms)
 
 
 def expire_and_archive_sessions(

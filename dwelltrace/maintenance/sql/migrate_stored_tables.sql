@@ -10,7 +10,7 @@ WITH covered AS (
           FROM stored_segments)
     GROUP BY session_id
 ), bounded AS (
-    SELECT session_id, if(start_ms IS NULL, last_user, user_id) AS user_id,
+    SELECT session_id, if(start_ms IS NULL, last_user, user_id) AS user_id, status AS stored,
            least(start_ms, end_ms, first_ms) AS from_ms,
            greatest(start_ms, end_ms, last_ms) AS to_ms,
            if(from_ms IS DISTINCT FROM first_ms, 'unknown', first_stored) AS first_activity,
@@ -19,6 +19,7 @@ WITH covered AS (
     FROM stored_sessions FULL JOIN covered USING (session_id)
 )
 SELECT session_id, user_id, from_ms AS start_ms, to_ms AS end_ms,
-       if(last_activity = 'end' OR 1740960000000 - to_ms > 60000, 'end', 'active') AS status,
+       if(coalesce(stored, last_activity) = 'end'
+          OR 1740960000000 - to_ms > 60000, 'end', 'active') AS status,
        segment_count, first_activity, last_activity, to_ms - from_ms AS segment_ms
 FROM bounded

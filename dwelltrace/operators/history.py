@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.operators.sessions import session_states
+from dwelltrace.operators.sessions import session_states, summarize_sessions
 from dwelltrace.plans.ordered import (
     OrderedGroups,
     earlier_max,
@@ -20,6 +20,7 @@ from dwelltrace.plans.ordered import (
     running_sum,
 )
 from dwelltrace.rules import ACTIVE, DEFAULT_RULES, SessionRules
+from dwelltrace.schemas import SESSION_COLUMNS
 
 
 def _states_per_refresh(events: DataFrame, rules: SessionRules) -> OrderedGroups:
@@ -54,16 +55,13 @@ def session_versions(events: DataFrame, rules: SessionRules = DEFAULT_RULES) ->
 
 
 def sessions_as_of(
-    versions: DataFrame, clock_ms: int, rules: SessionRules = DEFAULT_RULES
+    events: DataFrame, clock_ms: int, rules: SessionRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The sessions table as it stood at `clock_ms`, looked up in `session_versions`."""
+    """The sessions table as it stood at `clock_ms`. Later arrivals are not even read."""
     refresh_ms = clock_ms - clock_ms % rules.batch_ms
-    is_current = F.col("next_refresh_ms").isNull() | (F.col("next_refresh_ms") > refresh_ms)
-    return (
-        versions.where((F.col("refresh_ms") <= refresh_ms) & is_current)
-        .withColumn("status", rules.expired_status(refresh_ms))
-        .select("session_id", "user_id", "start_ms", "end_ms", "status", "event_count")
-    )
+    handled = events.where(F.col("received_ms") < refresh_ms)
+    handled = handled.withColumn("batch_id", rules.batch_id())
+    return summarize_sessions(handled, refresh_ms, rules).select(*SESSION_COLUMNS, "event_count")
 
 
 def session_reopenings(events: DataFrame, rules: SessionRules = DEFAULT_RULES) -> DataFrame:

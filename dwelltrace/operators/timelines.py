@@ -14,7 +14,7 @@ from dwelltrace.schemas import SESSION_COLUMNS
 _ELEMENT_FIELDS = ("user_id", "segment_no", "activity_type", "start_ms", "end_ms")
 
 
-def _segment_lists(segments: DataFrame, *by: str) -> DataFrame:
+def segment_lists(segments: DataFrame, *by: str) -> DataFrame:
     """Nest segments in order. The session id joins each element only after the shuffle."""
     packed = F.struct("segment_no", "user_id", "activity_type", "start_ms", "end_ms")
     lists = segments.groupBy(*by).agg(F.sort_array(F.collect_list(packed)).alias("segments"))
@@ -33,7 +33,7 @@ def nest_timelines(sessions: DataFrame, segments: DataFrame) -> DataFrame:
     A timeline is a single value, so its segments, though never its events, meet in one task. For
     sessions with more segments than a row can hold, use `page_timelines`.
     """
-    lists = _segment_lists(segments, "session_id")
+    lists = segment_lists(segments, "session_id")
     return sessions.select(*SESSION_COLUMNS).join(lists, "session_id")
 
 
@@ -47,7 +47,7 @@ def build_timelines(
 def page_timelines(segments: DataFrame, page_size: int = 1_000) -> DataFrame:
     """Nest segments in pages numbered from 1, so that no session makes a row or a task large."""
     paged = segments.withColumn("page_no", floor_div(F.col("segment_no") - 1, page_size) + 1)
-    return _segment_lists(paged, "session_id", "page_no")
+    return segment_lists(paged, "session_id", "page_no")
 
 
 def unnest_timelines(timelines: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -19,17 +21,23 @@ Keep = Callable[[DataFrame], DataFrame]
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder until it exits.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder and not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="dwelltrace-"))
+        context.setCheckpointDir(folder or _own_local_folder())
     return context.getCheckpointDir()
 
 
+def _own_local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="dwelltrace-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def unique_name(label: str) -> str:
     """A table or folder name that no other run uses."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
@@ -40,6 +48,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(label)}"
 
 
+def temporary_folder(spark: SparkSession, label: str) -> str:
+    """A fresh path in the shared folder that is removed when the application ends."""
+    work = SharedPath(spark, shared_folder(spark)).new_work_folder(unique_name(label))
+    work.discard_at_exit()
+    return str(work / label)
+
+
 def write_and_read(rows: DataFrame, folder: str) -> DataFrame:
     """Write `rows` as Parquet into a folder that does not exist yet, and read them from there."""
     rows.write.parquet(folder)
@@ -54,7 +69,7 @@ def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
     it is far smaller, and a reader skips the columns that it does not need.
     """
     if columnar:
-        return write_and_read(rows, scratch_folder(rows.sparkSession, "rows"))
+        return write_and_read(rows, temporary_folder(rows.sparkSession, "rows"))
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwelltrace.functions.epoch import shifted
 from dwelltrace.plans.ordered import OrderedGroups, earlier_max, running_count, running_sum
 from dwelltrace.plans.ranges import explode_range
 from dwelltrace.plans.scratch import materialize
@@ -24,7 +25,7 @@ def chain_spans(
     `ties` are the columns that tell apart a key's spans of equal start, and `largest_group` is a
     bound on the spans of one key, if one is known.
     """
-    continues = F.col("start_ms") - gap_ms <= F.col("_reach_ms")
+    continues = shifted("start_ms", -gap_ms) <= F.col("_reach_ms")
     return (
         OrderedGroups.of(spans, [key], ["start_ms", *ties], largest_group=largest_group)
         .add(_reach_ms=earlier_max("end_ms"))

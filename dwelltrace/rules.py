@@ -7,11 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dwelltrace.functions.epoch import floor_div, floor_to
+from dwelltrace.functions.epoch import MINUTE_MS, floor_div, floor_to
 
 ACTIVE = "active"
 ENDED = "end"
 
+_SETTLING_MS = 5 * MINUTE_MS
+
 
 @dataclass(frozen=True)
 class SessionRules:
@@ -62,6 +64,13 @@ class SessionRules:
         """A stored `status` brought up to the clock: idle sessions end, others stay as they are."""
         return F.when(self.is_idle(clock_ms), ENDED).otherwise(F.col("status"))
 
+    def recent_from(self, clock_ms: int) -> int:
+        """The time from which rows are likely to change again: a little before the timeout.
+
+        It moves in steps of five minutes, so that rows settle in few and large files.
+        """
+        return (clock_ms - self.timeout_ms - MINUTE_MS) // _SETTLING_MS * _SETTLING_MS
+
     def batch_id(self, received_ms: Column | str = "received_ms") -> Column:
         """The number of the batch in which an event arrived."""
         return floor_div(received_ms, self.batch_ms)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from dwelltrace import schemas
-from dwelltrace.sources.files import SharedPath
 
 # The times at which the dataset's consecutive periods close. Queries judge idleness against
 # these by default, so that their results do not depend on when they run.
@@ -14,9 +13,6 @@ SNAPSHOT_CLOCK_MS = 1_740_960_000_000  # 2025-03-03 00:00 UTC
 EVENTS_CLOCK_MS = 1_743_379_200_000  # 2025-03-31 00:00 UTC
 MESSAGES_CLOCK_MS = 1_743_638_400_000  # 2025-04-03 00:00 UTC
 
-# The sizes of a file that is likely to be one row group, yet worth more than one task's parsing.
-_ONE_ROW_GROUP_BYTES = range(2**20, 2**27)
-
 
 def table_path(data_dir: str, name: str) -> str:
     """The file or folder of one table."""
@@ -37,14 +33,6 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "activity_messages", schemas.MESSAGE)
 
 
-def messages_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """`messages`, dealt out over all cores where the scan would leave them to a single task."""
-    rows = messages(spark, data_dir)
-    if SharedPath(spark, table_path(data_dir, "activity_messages")).size() in _ONE_ROW_GROUP_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
-
-
 def stored_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions table as an earlier job left it."""
     return _read(spark, data_dir, "stored_sessions", schemas.SESSION)

@@ -24,11 +24,6 @@ class SharedPath:
         """Whether a file or folder is there."""
         return self._system.exists(self._path)
 
-    def size(self) -> int:
-        """The length of this file in bytes; 0 for a folder."""
-        status = self._system.getFileStatus(self._path)
-        return status.getLen() if status.isFile() else 0
-
     def make_folder(self) -> None:
         """Create this folder and its parents, if absent."""
         self._system.mkdirs(self._path)
@@ -81,3 +76,7 @@ class WorkFolder(SharedPath):
     def discard(self) -> None:
         """Remove the folder with all that this run put into it."""
         self._system.delete(self._path, True)
+
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._system.deleteOnExit(self._path)

@@ -9,43 +9,55 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.plans.scratch import scratch_folder
+from dwelltrace.plans.scratch import temporary_folder, unique_name
 from dwelltrace.session import parallel_tasks
 from dwelltrace.sources.files import SharedPath
 
 _MAX_ROWS_PER_FILE = 5_000_000
+_READY = "ready.txt"
 
 
-def replay(rows: DataFrame, order: Sequence[str] = ("seq",), refreshes: int = 3) -> DataFrame:
+def replay(
+    rows: DataFrame, order: Sequence[str] = ("seq",), refreshes: int = 3, folder: str | None = None
+) -> DataFrame:
     """A stream that delivers all of a stored table's `rows` in `order`.
 
     It takes about `refreshes` micro-batches, or more where a core would get too many rows in one.
     No micro-batch holds a row that sorts before a row of an earlier one; within a micro-batch
     there is no order.
 
-    The rows are laid out in the shared folder as files of consecutive ranges, with enough files
-    per micro-batch to keep the cluster busy. A file stream takes the oldest files first, so they
-    are moved into the watched folder and stamped one after the other.
+    The rows are laid out as files of consecutive ranges, with enough files per micro-batch to keep
+    the cluster busy. By default they lie in the shared folder until the application ends. Those in
+    a given `folder` stay and are used again, so that a job can resume on them.
     """
     spark = rows.sparkSession
     files_per_refresh = parallel_tasks(spark)
-    files = max(refreshes * files_per_refresh, math.ceil(rows.count() / _MAX_ROWS_PER_FILE))
-    folder = SharedPath(spark, scratch_folder(spark, "replay"))
-    ranges, inbox = folder / "ranges", folder / "inbox"
+    root = SharedPath(spark, folder or temporary_folder(spark, "replay"))
+    if not (root / _READY).exists():
+        name = unique_name("ranges")
+        _lay_out(rows, order, refreshes * files_per_refresh, root / name)
+        (root / _READY).write_text(name)
+
+    inbox = root / (root / _READY).read_text()
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_refresh)
+    return reader.option("maxCachedFiles", len(inbox.names())).parquet(str(inbox))
+
+
+def _lay_out(rows: DataFrame, order: Sequence[str], least_files: int, folder: SharedPath) -> None:
+    """Write the ranges and stamp them in order, since a file stream takes the oldest first."""
+    files = max(least_files, math.ceil(rows.count() / _MAX_ROWS_PER_FILE))
     input_split = F.spark_partition_id()  # Divides a flood of rows that tie in `order`.
-    rows.repartitionByRange(files, *order, input_split).write.parquet(str(ranges))
+    drafts = folder / "_drafts"
+    rows.repartitionByRange(files, *order, input_split).write.parquet(str(drafts))
 
-    names = sorted((name for name in ranges.names() if name.endswith(".parquet")), key=_task_no)
+    # A store whose times cannot be set orders files by when they were moved, so they go in turn.
+    names = sorted((name for name in drafts.names() if name.endswith(".parquet")), key=_task_no)
     first_ms = int(time.time() - len(names)) * 1_000
-    inbox.make_folder()
     for place, name in enumerate(names):
-        delivered = inbox / f"{place:09d}.parquet"
-        (ranges / name).move_to(delivered)
+        delivered = folder / f"{place:09d}.parquet"
+        (drafts / name).move_to(delivered)
         delivered.set_modified(first_ms + place * 1_000)
 
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_refresh)
-    return reader.option("maxCachedFiles", len(names)).parquet(str(inbox))
-
 
 def _task_no(file_name: str) -> int:
     """The range that a file such as `part-00012-….parquet` holds."""

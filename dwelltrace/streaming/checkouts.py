@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace import schemas
-from dwelltrace.functions.epoch import MINUTE_MS
+from dwelltrace.functions.epoch import HOUR_MS, MINUTE_MS, shifted
 from dwelltrace.operators.segments import in_session_order
 from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.ordered import following
 from dwelltrace.plans.skew import Lookup
 from dwelltrace.streaming.clock import keep_ticking, now_ms, without_ticks
 from dwelltrace.streaming.schedule import Schedule
+from dwelltrace.tables.partitioning import HEAD
+from dwelltrace.tables.ranges import TimeRanges
 from dwelltrace.tables.warehouse import Warehouse
 
 
@@ -22,7 +24,7 @@ class CheckoutOutcomes:
 
     A checkout is 'purchased' if its session's next purchase comes within `patience_ms`. Without
     one it is 'pending' until the clock has passed that time, and then 'abandoned'. `clock_ms`
-    fixes the clock; by default it is the wall clock.
+    fixes the clock; by default it is the wall clock. Pending checkouts lie in the table's head.
     """
 
     def __init__(
@@ -45,7 +47,6 @@ class CheckoutOutcomes:
             key=["seq"],
             time="checkout_ms",
         )
-        self._periods = warehouse.periods
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of events."""
@@ -63,26 +64,26 @@ class CheckoutOutcomes:
         if touched.is_empty:
             return
 
-        periods, length_ms = touched.totals["periods"], self._periods.length_ms
-        ahead = range(0, self.patience_ms + length_ms, length_ms)
-        nearby = self.steps.read({period + offset for period in periods for offset in ahead})
+        times = TimeRanges.covering(touched.rows, "from_ms", "to_ms")
+        nearby = self.steps.read_within(times.widened(0, self.patience_ms))
         judged = self._judge(touched.attach(nearby, "left_semi"), clock_ms)
-        self.outcomes.overwrite(
-            periods,
-            touched.attach(self.outcomes.read(periods), "left_anti"),
-            judged.where(self._periods.of("checkout_ms").isin(periods)),
-        )
+        judged = Lookup(judged.where(times.hold("checkout_ms")), "seq")
+        recent_ms = (clock_ms - self.patience_ms) // HOUR_MS * HOUR_MS
+        self.outcomes.replace(judged, judged.rows, F.col("checkout_ms") >= recent_ms, times)
 
     def _touched_sessions(self, steps: DataFrame, clock_ms: int) -> Lookup:
-        """The sessions whose outcomes may change, and as a total the `periods` of those."""
-        reached = F.explode(self._periods.leading_up_to("ts_ms", self.patience_ms))
-        overdue = self.outcomes.read().where(
+        """The sessions whose checkouts from `from_ms` to `to_ms` may change."""
+        overdue = self.outcomes.read([HEAD]).where(
             (F.col("outcome") == "pending") & self._is_overdue(clock_ms)
         )
-        places = steps.select("session_id", reached.alias("period")).union(
-            overdue.select("session_id", self._periods.of("checkout_ms"))
+        places = (
+            steps.select("session_id", shifted("ts_ms", -self.patience_ms), "ts_ms")
+            .union(overdue.select("session_id", "checkout_ms", "checkout_ms"))
+            .toDF("session_id", "from_ms", "to_ms")
+            .groupBy("session_id", self.outcomes.partitioning.of("to_ms").alias("period"))
+            .agg(F.min("from_ms").alias("from_ms"), F.max("to_ms").alias("to_ms"))
         )
-        return Lookup(places.distinct(), "session_id", periods=F.collect_set("period"))
+        return Lookup(places, "session_id")
 
     def _judge(self, steps: DataFrame, clock_ms: int) -> DataFrame:
         """Find each checkout's next purchase in one ordered pass, without pairing them all."""

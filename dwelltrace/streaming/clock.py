@@ -6,10 +6,14 @@ that makes it run one and, where arrival time serves as the clock, says how late
 
 from __future__ import annotations
 
+import json
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from dwelltrace.streaming.schedule import Refresh, Schedule
 
 
 def now_ms(clock_ms: int | None = None) -> int:
@@ -40,3 +44,35 @@ def closed_at(events: DataFrame, clock_ms: int) -> DataFrame:
 def without_ticks(rows: DataFrame) -> DataFrame:
     """The rows of a micro-batch that stem from events."""
     return rows.where(F.col("session_id").isNotNull())
+
+
+class SilenceTicks:
+    """Lets the wall clock stand in for arrival time while a live stream is silent.
+
+    A tick is sent only for a time at which all input had been read, so a job that is working off
+    a backlog is never overtaken by its own clock. As with `keep_ticking`, a checkpoint serves
+    either a job with `wall_clock` or one without.
+    """
+
+    def __init__(self, spark: SparkSession, schedule: Schedule, wall_clock: bool) -> None:
+        self._schedule = schedule
+        self._folder = schedule.own_input(spark, "ticks") if wall_clock else None
+
+    def added_to(self, events: DataFrame) -> DataFrame:
+        """The stream of `events` and of the ticks."""
+        if self._folder is None:
+            return events
+        reader = events.sparkSession.readStream.schema("received_ms BIGINT")
+        ticks = reader.json(str(self._folder), pathGlobFilter="*.json")
+        return events.unionByName(ticks, allowMissingColumns=True)
+
+    def start(self, stream: DataFrame, refresh: Refresh) -> StreamingQuery:
+        """Start a job on a stream that builds on `added_to`."""
+        if self._folder is None:
+            return self._schedule.start(stream, refresh)
+        return self._schedule.start(keep_ticking(stream, None), refresh, on_silence=self._tick)
+
+    def _tick(self, clock_ms: int) -> None:
+        file = self._folder / f"{clock_ms}.json"
+        if self._schedule.interval_ms is not None and not file.exists():
+            file.write_text(json.dumps({"received_ms": clock_ms}))

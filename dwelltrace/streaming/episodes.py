@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwelltrace.functions.epoch import MINUTE_MS, computable, floor_to
+from dwelltrace.functions.epoch import HOUR_MS, LAST_MS, MINUTE_MS, floor_to, shifted
 from dwelltrace.plans.concurrency import side_by_side
-from dwelltrace.plans.scratch import materialize_with_totals
+from dwelltrace.plans.scratch import materialize, materialize_with_totals
 from dwelltrace.plans.skew import Lookup, stored_if_hot
 from dwelltrace.plans.spans import chain_spans
 from dwelltrace.streaming.schedule import Schedule
+from dwelltrace.tables.partitioning import HEAD
+from dwelltrace.tables.ranges import TimeRanges
 from dwelltrace.tables.table import Table
 from dwelltrace.tables.warehouse import Warehouse
 
@@ -22,7 +25,8 @@ class _Episodes(ABC):
     """Chains the spans of a key that follow each other within `gap_ms` into episodes.
 
     Spans are only ever added. Both tables have the columns `start_ms`, `end_ms` and `event_count`;
-    the spans are partitioned by their start and the episodes by their end.
+    the spans are partitioned by their start, and the episodes by their end unless they are recent
+    enough for the table's head. No span is longer than the gap or a minute, whichever is more.
     """
 
     def __init__(self, spans: Table, episodes: Table, key: str, gap_ms: int) -> None:
@@ -30,6 +34,7 @@ class _Episodes(ABC):
         self._spans = spans
         self._episodes = episodes
         self._key = key
+        self._reach_ms = gap_ms + max(gap_ms, MINUTE_MS)
 
     @abstractmethod
     def _chain(self, spans: DataFrame, largest_group: int) -> DataFrame:
@@ -37,44 +42,73 @@ class _Episodes(ABC):
 
     def _absorb(self, new_spans: DataFrame, refresh_id: str) -> None:
         """Store new spans and rebuild the episodes within their reach. Safe to repeat."""
-        end_periods = F.collect_set(self._episodes.partitioning.of("end_ms"))
-        new_spans, new = materialize_with_totals(new_spans, periods=end_periods)
-        if not new["periods"]:
+        new_spans, new = materialize_with_totals(new_spans, arrived_ms=F.max("received_ms"))
+        if new["arrived_ms"] is None:
             return
-
-        def find_outdated() -> tuple[Lookup, set[int]]:
-            outdated, old = materialize_with_totals(self._near(new_spans), periods=end_periods)
-            both = outdated.unionByName(new_spans, allowMissingColumns=True)
-            return self._ranges(both), {*old["periods"], *new["periods"]}
-
-        (rebuilt, periods), _ = side_by_side(
+        bounds = (self._key, "start_ms", "end_ms", "event_count")
+        changing = self._near(new_spans).select(*bounds).union(new_spans.select(*bounds))
+        changing, _ = side_by_side(
             new_spans.sparkSession,
-            find_outdated,
-            lambda: self._spans.append_once(new_spans, refresh_id),
+            partial(materialize, changing),
+            partial(self._spans.append_once, new_spans, refresh_id),
         )
-        in_range = F.expr("(start_ms BETWEEN from_ms AND to_ms) IS TRUE")
-        spans = rebuilt.attach(self._spans.read_since(rebuilt.totals["from_ms"])).where(in_range)
-        kept = rebuilt.attach(self._episodes.read(periods), "left").where(~in_range)
+        rebuilt, times = self._ranges(changing)
+        in_range = _in_any_range(F.col("start_ms"), F.col("start_ms"))
+        outdated = self._episodes.locate(lambda rows: rebuilt.attach(rows).where(in_range), times)
+        partitions = {HEAD, *outdated}
+
+        spans = rebuilt.attach(self._spans.read_within(times)).where(in_range)
+        kept = rebuilt.attach(self._episodes.read(partitions), "left").where(~in_range)
+        is_recent = F.col("end_ms") >= (new["arrived_ms"] - self._reach_ms) // HOUR_MS * HOUR_MS
         most_events = rebuilt.totals["most_events"]
-        with stored_if_hot(spans, most_events) as spans:
-            self._episodes.overwrite(periods, kept, self._chain(spans, most_events))
+        with stored_if_hot(spans.select(*self._spans.columns), most_events) as spans:
+            fresh = self._chain(spans, most_events)
+            self._episodes.rewrite(partitions, kept, fresh, head=is_recent)
 
     def _near(self, spans: DataFrame) -> DataFrame:
-        """The stored episodes that come within the gap of the range of their key's `spans`."""
-        touched = self._ranges(spans)
-        recent = self._episodes.read_since(touched.totals["from_ms"] - self.gap_ms)
-        return touched.attach(recent).where(
-            (F.col("end_ms") >= F.col("from_ms") - self.gap_ms)
-            & (F.col("start_ms") - self.gap_ms <= F.col("to_ms"))
+        """The stored episodes that come within the gap of a range of their key's `spans`."""
+        touched, times = self._ranges(spans)
+        times, periods = times.widened(self.gap_ms, self.gap_ms), self._spans.periods()
+        ends = TimeRanges((low, self._latest_end(high, periods)) for low, high in times.bounds)
+        meets = times.any(lambda low, high: (F.col("end_ms") >= low) & (F.col("start_ms") <= high))
+        is_near = _in_any_range(shifted("start_ms", -self.gap_ms), shifted("end_ms", self.gap_ms))
+        return touched.attach(self._episodes.read_within(ends).where(meets)).where(is_near)
+
+    def _latest_end(self, ms: int, periods: list[int]) -> int:
+        """How long an episode that has begun by `ms` can last: until a period without spans."""
+        partitioning = self._spans.partitioning
+        for period in periods:
+            if period <= partitioning.at(ms + self._reach_ms):
+                ms = max(ms, partitioning.clip(period)[1])
+        return ms + self._reach_ms
+
+    def _ranges(self, spans: DataFrame) -> tuple[Lookup, TimeRanges]:
+        """Per key, the `lows` and `highs` of its spans in each period, and all their times."""
+        ends = F.struct(F.min("start_ms").alias("low"), F.max("end_ms").alias("high"))
+        ranges = (
+            spans.groupBy(self._key, self._spans.partitioning.of("start_ms"))
+            .agg(ends.alias("ends"), F.sum("event_count").alias("events"))
+            .groupBy(self._key)
+            .agg(F.collect_list("ends").alias("ends"), F.sum("events").alias("events"))
+            .selectExpr(self._key, "ends.low AS lows", "ends.high AS highs", "events")
         )
-
-    def _ranges(self, spans: DataFrame) -> Lookup:
-        ranges = spans.groupBy(self._key).agg(
-            F.min("start_ms").alias("from_ms"),
-            F.max("end_ms").alias("to_ms"),
-            F.sum("event_count").alias("events"),
+        return side_by_side(
+            spans.sparkSession,
+            lambda: Lookup(ranges, self._key, most_events=F.max("events")),
+            lambda: TimeRanges.covering(spans, "start_ms", "end_ms"),
         )
-        return Lookup(ranges, self._key, from_ms=F.min("from_ms"), most_events=F.max("events"))
+
+
+def _in_any_range(start_ms: Column, end_ms: Column) -> Column:
+    """Whether a span meets one of the ranges from `lows` to `highs`; false without any."""
+    meets = F.zip_with("lows", "highs", lambda low, high: (end_ms >= low) & (start_ms <= high))
+    return F.array_contains(meets, True).eqNullSafe(True)
+
+
+def _end_of_minute(ms: str) -> Column:
+    """The start of the next minute, or the end of the range of times."""
+    left_ms = MINUTE_MS - F.pmod(ms, F.lit(MINUTE_MS))
+    return F.coalesce(F.try_add(ms, left_ms), F.lit(LAST_MS))
 
 
 class UserVisits(_Episodes):
@@ -105,12 +139,12 @@ class UserVisits(_Episodes):
         """
         spans = (
             events.dropna(subset="user_id")
-            .withColumn("ts_ms", computable("ts_ms"))
             .groupBy("user_id", "session_id", floor_to("ts_ms", self.gap_ms).alias("slot_ms"))
             .agg(
                 F.min("ts_ms").alias("start_ms"),
                 F.max("ts_ms").alias("end_ms"),
                 F.count("*").alias("event_count"),
+                F.max("received_ms").alias("received_ms"),
                 F.lit(refresh_id).alias("refresh_id"),
             )
         )
@@ -155,10 +189,10 @@ class FloodAlerts(_Episodes):
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of events."""
         flooding = (
-            events.groupBy("session_id", floor_to(computable("ts_ms"), MINUTE_MS).alias("start_ms"))
-            .agg(F.count("*").alias("event_count"))
+            events.groupBy("session_id", floor_to("ts_ms", MINUTE_MS).alias("start_ms"))
+            .agg(F.count("*").alias("event_count"), F.max("received_ms").alias("received_ms"))
             .where(F.col("event_count") >= self.threshold)
-            .withColumn("end_ms", F.col("start_ms") + MINUTE_MS)
+            .withColumn("end_ms", _end_of_minute("start_ms"))
         )
         return schedule.start(flooding, self._absorb, mode="update")
 

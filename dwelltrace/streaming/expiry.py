@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace.functions.epoch import DAY_MS, clamp
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
-from dwelltrace.streaming.clock import without_ticks
-from dwelltrace.streaming.schedule import Schedule
+from dwelltrace.streaming.arrivals import WatermarkedJob
 from dwelltrace.tables.warehouse import Warehouse
 
 # Event times beyond this do not fit a timestamp, and no clock will reach them anyway.
@@ -55,11 +53,15 @@ def expiries(
     ).select("session_id", "expired_ms", "end_ms")
 
 
-class IdleExpiry:
+class IdleExpiry(WatermarkedJob):
     """Writes each notice of `expiries` once to the `expiry_notices` table."""
 
     def __init__(
-        self, warehouse: Warehouse, rules: SessionRules = DEFAULT_RULES, disorder_ms: int = 0
+        self,
+        warehouse: Warehouse,
+        rules: SessionRules = DEFAULT_RULES,
+        disorder_ms: int = 0,
+        wall_clock: bool = False,
     ) -> None:
         self.rules = rules
         self.disorder_ms = disorder_ms
@@ -69,10 +71,10 @@ class IdleExpiry:
             key=["expired_ms", "session_id"],
             time="expired_ms",
         )
+        super().__init__(warehouse, "expiry", self.notices, wall_clock)
 
-    def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Follow a stream of events, and possibly ticks, in order of arrival."""
-        return schedule.start(expiries(events, self.rules, self.disorder_ms), self._write)
+    def _records(self, events: DataFrame) -> DataFrame:
+        return expiries(events, self.rules, self.disorder_ms)
 
-    def _write(self, notices: DataFrame, refresh_id: str) -> None:
-        self.notices.append_once(without_ticks(notices), refresh_id)
+    def _watermarked_ms(self) -> Column:
+        return self.rules.refresh_after("received_ms")

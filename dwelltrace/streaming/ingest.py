@@ -15,14 +15,22 @@ from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.sources.broker import subscribe
 from dwelltrace.streaming.schedule import Schedule
+from dwelltrace.tables.table import Table
 from dwelltrace.tables.warehouse import Warehouse
 
+_BY_ARRIVAL = {"key": ["seq"], "time": "received_ms", "day": "arrival_day"}
+
+
+def event_archive(warehouse: Warehouse) -> Table:
+    """Open the `archive` table: events with their `topic`, by day of arrival."""
+    return warehouse.dated_table("archive", f"{schemas.EVENT}, topic STRING", **_BY_ARRIVAL)
+
 
 class MessageIngest:
     """Writes each message once, to the `archive` or the `quarantine` table, by day of arrival.
 
-    Copies of a message agree in `seq` and arrival time, so a look into one partition finds an
-    earlier copy however old it is. The job needs no state for that.
+    Copies of a message agree in `seq` and arrival time, so a look at those times finds an earlier
+    copy however old it is. The job needs no state for that. Small files are merged as they pile up.
     """
 
     def __init__(
@@ -33,12 +41,9 @@ class MessageIngest:
     ) -> None:
         self.topics = topics
         self.rules = rules
-        self.archive, self.quarantine = (
-            warehouse.dated_table(name, schema, key=["seq"], time="received_ms", day="arrival_day")
-            for name, schema in (
-                ("archive", f"{schemas.EVENT}, topic STRING"),
-                ("quarantine", f"{schemas.MESSAGE}, reject_reason STRING"),
-            )
+        self.archive = event_archive(warehouse)
+        self.quarantine = warehouse.dated_table(
+            "quarantine", f"{schemas.MESSAGE}, reject_reason STRING", **_BY_ARRIVAL
         )
 
     def start(self, messages: DataFrame, schedule: Schedule) -> StreamingQuery:

@@ -18,8 +18,10 @@ from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.sources import dataset
 from dwelltrace.sources.dataset import EVENTS_CLOCK_MS, MESSAGES_CLOCK_MS
 from dwelltrace.sources.replay import replay
+from dwelltrace.streaming.arrivals import ARRIVAL_COLUMNS
 from dwelltrace.streaming.checkouts import CheckoutOutcomes
-from dwelltrace.streaming.clock import closed_at, without_ticks
+from dwelltrace.streaming.clock import closed_at
+from dwelltrace.streaming.current_activity import CurrentActivity
 from dwelltrace.streaming.deduplication import Deduplication
 from dwelltrace.streaming.episodes import FloodAlerts, UserVisits
 from dwelltrace.streaming.expiry import IdleExpiry
@@ -37,6 +39,10 @@ def _to_the_end(spark: SparkSession) -> Schedule:
     return Schedule(scratch_folder(spark, "checkpoint"), interval_ms=None)
 
 
+def _in_order_of_arrival(events: DataFrame, clock_ms: int) -> DataFrame:
+    return replay(closed_at(events.select(*ARRIVAL_COLUMNS), clock_ms), ["received_ms", "seq"])
+
+
 def stream_session_tracker(
     spark: SparkSession,
     data_dir: str,
@@ -44,16 +50,25 @@ def stream_session_tracker(
     rules: SessionRules = DEFAULT_RULES,
     clock_ms: int = MESSAGES_CLOCK_MS,
     warehouse: Warehouse | None = None,
+    checkpoint: str | None = None,
+    interval_ms: int | None = None,
 ) -> DataFrame:
     """Keep the sessions and segments tables current from one stream of raw messages.
 
-    Returns each segment beside its session. `python -m dwelltrace track` runs the same job on a
-    live stream, every five seconds and from its checkpoint.
+    Returns each segment beside its session. The checkpoint, by default in the warehouse, also keeps
+    the replayed messages, so a second run resumes and changes nothing. With `interval_ms` the
+    refreshes keep that pace; `python -m dwelltrace track` follows a live stream every five seconds.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
+    checkpoint = checkpoint or warehouse.path("checkpoints/replay")
     tracker = SessionTracker(warehouse, rules=rules, clock_ms=clock_ms, preview_rows=20)
-    messages = replay(dataset.messages(spark, data_dir))
-    tracker.start_on_messages(messages, _to_the_end(spark), topics).awaitTermination()
+    messages = replay(dataset.messages(spark, data_dir), folder=f"{checkpoint}/messages")
+    schedule = Schedule(checkpoint, interval_ms)
+    job = tracker.start_on_messages(messages, schedule, topics)
+    if interval_ms is not None:
+        job.processAllAvailable()
+        job.stop()
+    job.awaitTermination()
     sessions = tracker.sessions.read().withColumnsRenamed(
         {name: f"session_{name}" for name in ("user_id", "start_ms", "end_ms")}
     )
@@ -121,16 +136,12 @@ def live_clock_tracking(spark: SparkSession, data_dir: str, interval_ms: int = 5
     """Track sessions by the wall clock, refreshing the tables even while no message arrives.
 
     This is the job that `python -m dwelltrace track --kafka …` runs without end. Here it is stopped
-    after the first refresh that found the replayed topics silent, and the sessions table is
-    returned as it then stands.
+    once the replayed topics have no unread message and one more refresh has run, and the sessions
+    table is returned as it then stands.
     """
     tracker = SessionTracker(Warehouse.scratch(spark))
     messages = replay(dataset.messages(spark, data_dir))
-    until_silent = Schedule(
-        scratch_folder(spark, "checkpoint"),
-        interval_ms,
-        stop_after=lambda rows: without_ticks(rows).isEmpty(),
-    )
+    until_silent = Schedule(scratch_folder(spark, "checkpoint"), interval_ms, until_silent=True)
     tracker.start_on_messages(messages, until_silent).awaitTermination()
     return tracker.sessions.read()
 
@@ -160,21 +171,30 @@ def stream_idle_expiry(
     """Write a notice each time a session falls silent, for the refreshes up to `clock_ms`."""
     job = IdleExpiry(Warehouse.scratch(spark))
     arrived = dataset.events(spark, data_dir).where(F.col("received_ms") < clock_ms)
-    events = replay(closed_at(arrived, clock_ms), order=["received_ms", "seq"])
-    job.start(events, _to_the_end(spark)).awaitTermination()
+    job.start(_in_order_of_arrival(arrived, clock_ms), _to_the_end(spark)).awaitTermination()
     return job.notices.read()
 
 
+def stream_current_activity(
+    spark: SparkSession, data_dir: str, clock_ms: int = EVENTS_CLOCK_MS
+) -> DataFrame:
+    """Count the sessions active in each activity, and write each change up to `clock_ms`."""
+    job = CurrentActivity(Warehouse.scratch(spark))
+    arrived = dataset.events(spark, data_dir).where(F.col("received_ms") < clock_ms)
+    job.start(_in_order_of_arrival(arrived, clock_ms), _to_the_end(spark)).awaitTermination()
+    return job.history.read()
+
+
 def stream_retire_sessions(
     spark: SparkSession, data_dir: str, clock_ms: int = EVENTS_CLOCK_MS
 ) -> DataFrame:
     """Write out and forget sessions after 30 minutes of absence; add those open at `clock_ms`."""
     job = SessionRetirement(Warehouse.scratch(spark))
     schedule = _to_the_end(spark)
-    arrived = closed_at(dataset.events(spark, data_dir), clock_ms)
-    job.start(replay(arrived, order=["received_ms", "seq"]), schedule).awaitTermination()
+    events = _in_order_of_arrival(dataset.events(spark, data_dir), clock_ms)
+    job.start(events, schedule).awaitTermination()
     job.publish_open(schedule)
-    return job.all_records()
+    return job.all_records(clock_ms)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

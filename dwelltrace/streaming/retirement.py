@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace.functions.epoch import MINUTE_MS
+from dwelltrace.plans.skew import with_group_totals
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
+from dwelltrace.streaming.arrivals import WatermarkedJob
 from dwelltrace.streaming.clock import without_ticks
 from dwelltrace.streaming.schedule import Schedule
 from dwelltrace.tables.warehouse import Warehouse
@@ -21,7 +22,7 @@ _TOTALS = (
 _STATE = f"STRUCT<stay: STRUCT<start: TIMESTAMP, end: TIMESTAMP>, session_id: STRING, {_TOTALS}>"
 
 
-class SessionRetirement:
+class SessionRetirement(WatermarkedJob):
     """Keeps one record per stay of a session, with arrival time as the clock.
 
     When nothing has arrived for more than `absence_ms`, the record goes to the `retired_sessions`
@@ -34,6 +35,7 @@ class SessionRetirement:
         warehouse: Warehouse,
         rules: SessionRules = DEFAULT_RULES,
         disorder_ms: int = 0,
+        wall_clock: bool = False,
         absence_ms: int = 30 * MINUTE_MS,
     ) -> None:
         self.absence_ms = absence_ms
@@ -43,10 +45,10 @@ class SessionRetirement:
             warehouse.table(name, f"session_id STRING, {_TOTALS}", _KEY, time="last_received_ms")
             for name in ("retired_sessions", "open_sessions")
         )
+        super().__init__(warehouse, "retirement", self.retired, wall_clock)
 
-    def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
-        """Follow a stream of events, and possibly ticks, in order of arrival."""
-        records = (
+    def _records(self, events: DataFrame) -> DataFrame:
+        return (
             events.withColumn("arrival", F.timestamp_millis("received_ms"))
             .withWatermark("arrival", f"{self.disorder_ms + 1} milliseconds")
             .groupBy(F.session_window("arrival", f"{self.absence_ms} milliseconds"), "session_id")
@@ -58,11 +60,11 @@ class SessionRetirement:
                 F.count("*").alias("event_count"),
                 F.bool_or(self.rules.is_marker()).alias("marked"),
             )
+            .select(*self.retired.columns)
         )
-        return schedule.start(records.select(*self.retired.columns), self._write)
 
-    def _write(self, records: DataFrame, refresh_id: str) -> None:
-        self.retired.append_once(without_ticks(records), refresh_id)
+    def _watermarked_ms(self) -> Column:
+        return F.col("received_ms")
 
     def publish_open(self, schedule: Schedule) -> None:
         """Replace the `open_sessions` table by the records held as state at the last checkpoint."""
@@ -70,7 +72,15 @@ class SessionRetirement:
         records = state.select(F.col("value").cast(_STATE)).select("value.*")
         self.open.replace_all(without_ticks(records))
 
-    def all_records(self) -> DataFrame:
-        """The retired records and the published open ones, told apart by `retired`."""
-        retired = self.retired.read().withColumn("retired", F.lit(True))
-        return retired.unionByName(self.open.read().withColumn("retired", F.lit(False)))
+    def all_records(self, clock_ms: int) -> DataFrame:
+        """The records of both tables. One is `retired` by `clock_ms` or by a later record only.
+
+        Arrivals after `clock_ms` are kept, but do not count as time passing for other sessions.
+        """
+        records = self.retired.read().unionByName(self.open.read())
+        is_absent = F.col("last_received_ms") < clock_ms - self.absence_ms
+        newest_ms = F.max("last_received_ms")
+        recent = with_group_totals(records.where(~is_absent), ["session_id"], newest_ms=newest_ms)
+        recent = recent.withColumn("retired", F.col("last_received_ms") < F.col("newest_ms"))
+        absent = records.where(is_absent).withColumn("retired", F.lit(True))
+        return absent.unionByName(recent.drop("newest_ms"))

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import threading
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace.plans.scratch import cached, unique_name
 from dwelltrace.session import parallel_tasks
+from dwelltrace.sources.files import SharedPath
 
 Refresh = Callable[[DataFrame, str], None]
 
@@ -28,6 +31,9 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 _ONE_START_AT_A_TIME = threading.Lock()
+_OWN_INPUTS = "own_inputs"
+# Parts of the descriptions of sources that bring no messages.
+_INTERNAL_SOURCES = ("RatePerMicroBatchStream", f"/{_OWN_INPUTS}/")
 
 
 @dataclass(frozen=True)
@@ -40,17 +46,26 @@ class Schedule:
             there when it starts, as fast as it can, and then ends.
         stop_after: Asked after each refresh, with its rows, whether to stop and leave the rest
             of the input to a later run.
+        until_silent: Whether to stop one refresh after the first that found no unread input.
     """
 
     checkpoint: str
     interval_ms: int | None = 5_000
     stop_after: Callable[[DataFrame], bool] | None = None
-
-    def start(self, stream: DataFrame, refresh: Refresh, mode: str = "append") -> StreamingQuery:
+    until_silent: bool = False
+
+    def start(
+        self,
+        stream: DataFrame,
+        refresh: Refresh,
+        mode: str = "append",
+        on_silence: Callable[[int], None] | None = None,
+    ) -> StreamingQuery:
         """Call `refresh(rows, refresh_id)` with each micro-batch, cached.
 
         After a stop or a failure the last refresh may come again, with the same rows and the same
-        id. No two different refreshes share an id, even across checkpoints.
+        id. No two different refreshes share an id, even across checkpoints. `on_silence` is told
+        each time at which the stream's sources were found to have no unread input, valid or not.
         """
         spark = stream.sparkSession
         started: Future[StreamingQuery] = Future()
@@ -59,7 +74,10 @@ class Schedule:
             with _cached_in(spark, batch) as rows:
                 refresh(rows, f"{started.result().id}/{batch_no}")
                 should_stop = self.stop_after is not None and self.stop_after(rows)
-            if should_stop:
+            silent_ms = _last_silence_ms(started.result())
+            if silent_ms is not None and on_silence:
+                on_silence(silent_ms)
+            if should_stop or (silent_ms is not None and self.until_silent):
                 _request_stop(started.result())
 
         writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
@@ -71,6 +89,38 @@ class Schedule:
             started.set_result(writer.start(checkpointLocation=self.checkpoint))
         return started.result()
 
+    def own_input(self, spark: SparkSession, name: str) -> SharedPath:
+        """A folder in the checkpoint through which a job can feed rows into its own stream."""
+        folder = SharedPath(spark, self.checkpoint) / _OWN_INPUTS / name
+        folder.make_folder()
+        return folder
+
+    def has_issued(self, spark: SparkSession, refresh_id: str) -> bool:
+        """Whether a refresh stems from this checkpoint."""
+        metadata = SharedPath(spark, self.checkpoint) / "metadata"
+        return metadata.exists() and refresh_id.startswith(json.loads(metadata.read_text())["id"])
+
+    def watermark_before(self, spark: SparkSession, refresh_id: str) -> int:
+        """The time up to which a refresh counts rows as late: the watermark of the one before."""
+        previous = int(refresh_id.rpartition("/")[2]) - 1
+        if previous < 0:
+            return 0
+        entry = (SharedPath(spark, self.checkpoint) / "offsets" / str(previous)).read_text()
+        return json.loads(entry.splitlines()[1])["batchWatermarkMs"]
+
+
+def _last_silence_ms(query: StreamingQuery) -> int | None:
+    """When the last finished refresh began, if no source of messages had anything new then."""
+    progress = query.lastProgress
+    if progress is None:
+        return None
+    for source in progress.sources:
+        is_internal = any(part in source.description for part in _INTERNAL_SOURCES)
+        if source.startOffset != source.endOffset and not is_internal:
+            return None
+    began = datetime.fromisoformat(progress.timestamp.replace("Z", "+00:00"))
+    return round(began.timestamp() * 1_000)
+
 
 @contextmanager
 def _cached_in(spark: SparkSession, batch: DataFrame) -> Iterator[DataFrame]:

@@ -1,8 +1,9 @@
 """The tracking job: one stream keeps the sessions, segments and timelines tables current.
 
-The tables are the job's state, so it holds nothing in memory between refreshes however many
-sessions it has seen. Each refresh also records its events in the `journal` table, among which
-events of any lateness can be sorted into place.
+The tables are the job's state. A refresh rewrites their heads, which hold the open sessions, and
+finds any other session through a register of ids, so its cost follows its events and not the
+history. Each refresh also records its events in the `journal` table, among which events of any
+lateness can be sorted into place.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.sources.broker import subscribe
 from dwelltrace.streaming.clock import keep_ticking, now_ms, without_ticks
+from dwelltrace.streaming.register import SessionRegister
 from dwelltrace.streaming.schedule import Schedule
 from dwelltrace.tables.changes import SessionChanges
 from dwelltrace.tables.published import DEFAULT_TABLES, PublishedTables
@@ -60,9 +62,9 @@ class SessionTracker(PublishedTables):
             "journal", f"{schemas.EVENT}, refresh_id STRING", key=_DELIVERY_KEY, time="ts_ms"
         )
 
-    def seed(self, events: DataFrame) -> None:
-        """Replace the tables by those of earlier events, for a stream to carry on from."""
-        steps = [lambda: self.rebuild(events, now_ms(self.clock_ms))]
+    def seed(self, events: DataFrame, stored: DataFrame | None = None) -> None:
+        """`rebuild` the tables and the journal from earlier events, for a stream to carry on."""
+        steps = [lambda: self.rebuild(events, now_ms(self.clock_ms), stored)]
         if self.segments:
             entries = events.withColumn("refresh_id", F.lit(None).cast("string"))
             steps.append(lambda: self.journal.replace_all(entries))
@@ -70,7 +72,13 @@ class SessionTracker(PublishedTables):
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of decoded events."""
-        return schedule.start(keep_ticking(events, self.clock_ms), self.refresh)
+        register = SessionRegister(self.sessions, schedule)
+
+        def refresh(rows: DataFrame, refresh_id: str) -> None:
+            self.refresh(rows.select(*events.columns), refresh_id, register.sightings_in(rows))
+
+        rows = keep_ticking(register.added_to(events), self.clock_ms)
+        return schedule.start(rows, refresh, mode="update")
 
     def start_on_messages(
         self, messages: DataFrame, schedule: Schedule, topics: Sequence[str] | None = None
@@ -78,9 +86,12 @@ class SessionTracker(PublishedTables):
         """Follow the given topics of a stream of raw messages, skipping the invalid ones."""
         return self.start(decode_messages(subscribe(messages, topics), self.rules), schedule)
 
-    def refresh(self, events: DataFrame, refresh_id: str) -> None:
+    def refresh(
+        self, events: DataFrame, refresh_id: str, sightings: DataFrame | None = None
+    ) -> None:
         """Bring every table up to date. Repeating the last refresh, even a failed one, is safe."""
-        self.absorb(self._record(without_ticks(events), refresh_id), self.journal.read)
+        changes = self._record(without_ticks(events), refresh_id, sightings)
+        self.absorb(changes, self.journal.read_within)
         if self.preview_rows:
             self.preview(self.preview_rows)
 
@@ -88,7 +99,9 @@ class SessionTracker(PublishedTables):
         """The tables that hold rows of a session beside the sessions table, the journal too."""
         return [*super().derived_tables(), self.journal]
 
-    def _record(self, events: DataFrame, refresh_id: str) -> SessionChanges:
+    def _record(
+        self, events: DataFrame, refresh_id: str, sightings: DataFrame | None
+    ) -> SessionChanges:
         """Add events to the journal, where it is needed, and work out what they change."""
         entries = events.withColumn("refresh_id", F.lit(refresh_id))
         steps = []
@@ -96,5 +109,6 @@ class SessionTracker(PublishedTables):
             events = self.journal.insert_missing(entries).where(F.col("refresh_id") == refresh_id)
         elif self.segments:
             steps.append(lambda: self.journal.append(entries.distinct()))
-        steps.append(lambda: self.sessions.changes(events, now_ms(self.clock_ms), refresh_id))
+        clock_ms = now_ms(self.clock_ms)
+        steps.append(lambda: self.sessions.changes(events, clock_ms, refresh_id, sightings))
         return side_by_side(self.spark, *steps)[-1]

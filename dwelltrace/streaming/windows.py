@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dwelltrace.functions.epoch import MINUTE_MS, computable, floor_to
+from dwelltrace.functions.epoch import MINUTE_MS, floor_to, shifted
 from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.skew import Lookup
 from dwelltrace.streaming.schedule import Schedule
+from dwelltrace.tables.ranges import TimeRanges
 from dwelltrace.tables.warehouse import Warehouse
 
 _WINDOW_KEY = ("window_start_ms", "activity_type")
@@ -21,7 +22,8 @@ class ActivityWindows:
 
     Distinct counts cannot be added up, and a watermark would lose late events. So each refresh
     notes who was seen in which step of the slide, and counts the windows it touched anew from
-    those notes.
+    those notes. The windows around the newest arrival lie in the table's head. Those that would
+    start before the least 64-bit time are reported as one that starts at it.
     """
 
     def __init__(
@@ -29,6 +31,7 @@ class ActivityWindows:
     ) -> None:
         if slide_ms <= 0 or length_ms <= 0 or length_ms % slide_ms:
             raise ValueError("length_ms must be a positive multiple of slide_ms")
+        self.length_ms = length_ms
         self.slide_ms = slide_ms
         self.visitors = warehouse.table(
             "activity_visitors",
@@ -44,8 +47,6 @@ class ActivityWindows:
             key=_WINDOW_KEY,
             time="window_start_ms",
         )
-        self._periods = warehouse.periods
-        self._step_offsets = range(0, length_ms, slide_ms)
 
     def start(self, events: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Follow a stream of events."""
@@ -53,7 +54,7 @@ class ActivityWindows:
 
     def refresh(self, events: DataFrame, refresh_id: str) -> None:
         """Count the windows of `events` anew. Repeating a refresh changes nothing."""
-        step_ms = floor_to(computable("ts_ms"), self.slide_ms)
+        step_ms = floor_to("ts_ms", self.slide_ms)
         events = events.withColumns({"refresh_id": F.lit(refresh_id), "step_ms": step_ms})
         seen = events.groupBy(*_VISITOR_KEY).agg(F.count("*").alias("event_count"))
         _, touched = side_by_side(
@@ -61,8 +62,11 @@ class ActivityWindows:
             lambda: self.visitors.append_once(seen, refresh_id),
             lambda: self._touched_windows(events),
         )
+        if touched.is_empty:
+            return
 
-        visitors = self.visitors.read(set().union(*touched.totals.values()))
+        starts = TimeRanges.covering(touched.rows, "window_start_ms")
+        visitors = self.visitors.read_within(starts.widened(0, self.length_ms - 1))
         counts = (
             touched.attach(self._in_windows(visitors), "left_semi")
             .groupBy(*_WINDOW_KEY)
@@ -72,20 +76,16 @@ class ActivityWindows:
                 F.count_distinct("user_id").alias("user_count"),
             )
         )
-        periods = touched.totals["after_0"]
-        kept = touched.attach(self.windows.read(periods), "left_anti", has_hot_keys=False)
-        self.windows.overwrite(periods, kept, counts)
+        recent_ms = (touched.totals["arrived_ms"] // self.length_ms - 2) * self.length_ms
+        self.windows.replace(touched, counts, F.col("window_start_ms") >= recent_ms, starts)
 
     def _touched_windows(self, events: DataFrame) -> Lookup:
-        """The windows of `events`; each total lists the periods of one of their steps."""
-        step_periods = {
-            f"after_{offset}": F.collect_set(self._periods.of(F.col("window_start_ms") + offset))
-            for offset in self._step_offsets
-        }
-        windows = self._in_windows(events).select(*_WINDOW_KEY).distinct()
-        return Lookup(windows, *_WINDOW_KEY, **step_periods)
+        windows = self._in_windows(events).groupBy(*_WINDOW_KEY)
+        windows = windows.agg(F.max("received_ms").alias("received_ms"))
+        return Lookup(windows, *_WINDOW_KEY, arrived_ms=F.max("received_ms"))
 
     def _in_windows(self, steps: DataFrame) -> DataFrame:
         """Repeat each row for every window that covers its step."""
-        starts = F.array(*(F.col("step_ms") - offset for offset in self._step_offsets))
+        offsets = range(0, self.length_ms, self.slide_ms)
+        starts = F.array_distinct(F.array(*(shifted("step_ms", -offset) for offset in offsets)))
         return steps.withColumn("window_start_ms", F.explode(starts))

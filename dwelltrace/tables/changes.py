@@ -2,46 +2,60 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace.plans.skew import Lookup
 from dwelltrace.tables.partitioning import Periods
+from dwelltrace.tables.ranges import TimeRanges
 
 
 class SessionChanges(Lookup):
     """The new row of each session that a refresh brings events for or ends by timeout.
 
     Beside the columns of the sessions table, a row has the number of its new events, `new_events`,
-    and the earliest of their times, `since_ms`. Both are null for a session that only timed out.
+    the earliest of their times, `since_ms`, and `cut_ms`: its segments that end before that stay
+    as they are. All three are null for a session that only timed out.
 
     Attributes:
-        end_periods: The periods in which these sessions ended before, or end now.
+        recent_ms: Rows from this time on belong in the heads of the tables.
+        refresh_id: The refresh.
+        settled_periods: The periods, outside the head, in which the sessions' stored rows lie.
         longest_tail: A bound on the rows needed to rebuild one session from its `since_ms` on.
     """
 
-    def __init__(self, rows: DataFrame, periods: Periods) -> None:
+    def __init__(self, rows: DataFrame, periods: Periods, recent_ms: int, refresh_id: str) -> None:
         is_late = F.col("since_ms") <= F.col("previous_end_ms")
         tail = F.when(is_late, 2 * F.col("event_count")).otherwise(F.col("new_events") + 1)
+        cut_ms = F.when(F.col("since_ms").isNotNull(), F.least("since_ms", "previous_end_ms"))
         super().__init__(
-            rows,
+            rows.withColumn("cut_ms", cut_ms),
             "session_id",
-            before=F.collect_set(periods.of(F.coalesce("previous_end_ms", "end_ms"))),
-            now=F.collect_set(periods.of("end_ms")),
+            settled_periods=F.collect_set("settled_period"),
             longest_tail=F.max(tail),
         )
         self._periods = periods
-        self.end_periods: set[int] = {*self.totals["before"], *self.totals["now"]}
+        self.recent_ms = recent_ms
+        self.refresh_id = refresh_id
+        self.settled_periods: list[int] = self.totals["settled_periods"]
         self.longest_tail: int = self.totals["longest_tail"] or 0
 
     def with_events(self, *columns: Column | str) -> Lookup:
         """A lookup of the given columns for the sessions that have new events."""
         return self.select(*columns, where="since_ms IS NOT NULL")
 
-    def event_periods(self, from_ms: Column | str) -> set[int]:
-        """The `periods` of the sessions with new events, each from that of its `from_ms` on."""
+    @cached_property
+    def tail_times(self) -> TimeRanges:
+        """When the sessions with new events have any event, each from its `cut_ms` on."""
         if not self.longest_tail:
-            return set()
-        periods = self.rows.where("since_ms IS NOT NULL").withColumn("period", F.explode("periods"))
-        wanted = periods.where(F.col("period") >= self._periods.of(from_ms))
-        return set(wanted.agg(F.collect_set("period")).first()[0])
+            return TimeRanges([])
+        per_period = (
+            self.rows.where("since_ms IS NOT NULL")
+            .withColumn("period", F.explode("periods"))
+            .where(F.col("period") >= self._periods.of("cut_ms"))
+            .groupBy("period")
+            .agg(F.min("cut_ms"), F.max("end_ms"))
+        )
+        return TimeRanges(self._periods.clip(*row) for row in per_period.collect())

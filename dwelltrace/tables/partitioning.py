@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 from typing import ClassVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from dwelltrace.functions.epoch import DAY_MS, clamp, floor_to, utc_day
+from dwelltrace.functions.epoch import DAY_MS, FIRST_MS, LAST_MS, clamp, floor_to, utc_day
+
+# The partition for rows that are likely to change again. It sorts after every period.
+HEAD = LAST_MS
 
 # Times before 2000 or after 2099 come from broken clocks. They share the first and the last
 # period, so that a faulty producer cannot create partitions without end.
@@ -29,10 +33,20 @@ class Periods:
         """The period that holds a time."""
         return floor_to(clamp(time, *_PLAUSIBLE_MS), self.length_ms)
 
-    def leading_up_to(self, time: Column | str, span_ms: int) -> Column:
-        """The list of periods that hold a time and the `span_ms` before it."""
-        earliest = F.greatest(time, F.lit(0)) - span_ms
-        return F.sequence(self.of(earliest), self.of(time), F.lit(self.length_ms))
+    def at(self, ms: int) -> int:
+        """`of`, for a known time."""
+        return _clamped(ms, *_PLAUSIBLE_MS) // self.length_ms * self.length_ms
+
+    def clip(self, period: int, low_ms: int = FIRST_MS, high_ms: int = LAST_MS) -> tuple[int, int]:
+        """The part of a range of time that belongs to `period`."""
+        first_ms = low_ms if self.at(low_ms) == period else period
+        last_ms = high_ms if self.at(high_ms) == period else period + self.length_ms - 1
+        return first_ms, last_ms
+
+    def may_hold(self, low_ms: int, high_ms: int) -> Column:
+        """Whether a partition can hold a time in this range. The head always can."""
+        period = F.col(self.column)
+        return period.between(self.at(low_ms), self.at(high_ms)) | (period == HEAD)
 
 
 @dataclass(frozen=True)
@@ -45,3 +59,12 @@ class Days:
     def of(self, time: Column | str) -> Column:
         """The date of a time."""
         return utc_day(clamp(time, *_DATABLE_MS))
+
+    def may_hold(self, low_ms: int, high_ms: int) -> Column:
+        """Whether a partition can hold a time in this range."""
+        days = (timedelta(_clamped(ms, *_DATABLE_MS) // DAY_MS) for ms in (low_ms, high_ms))
+        return F.col(self.column).between(*(date(1970, 1, 1) + day for day in days))
+
+
+def _clamped(ms: int, low_ms: int, high_ms: int) -> int:
+    return min(max(ms, low_ms), high_ms)

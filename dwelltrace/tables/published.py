@@ -7,14 +7,15 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from dwelltrace.operators.segments import linked_segments
 from dwelltrace.operators.timelines import nest_timelines
 from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.skew import Lookup
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.sources.json_lines import SEGMENT_JSON, SESSION_JSON
 from dwelltrace.tables.changes import SessionChanges
-from dwelltrace.tables.segments import History, SegmentsTable
-from dwelltrace.tables.sessions import SessionsTable
+from dwelltrace.tables.segments import History, SegmentsTable, is_recent
+from dwelltrace.tables.sessions import SessionsTable, is_open
 from dwelltrace.tables.table import Table
 from dwelltrace.tables.timelines import TimelinesTable
 from dwelltrace.tables.warehouse import Warehouse
@@ -46,15 +47,31 @@ class PublishedTables:
         self.segments = SegmentsTable(warehouse) if "segments" in tables else None
         self.timelines = TimelinesTable(warehouse) if "timelines" in tables else None
 
-    def rebuild(self, events: DataFrame, clock_ms: int) -> None:
-        """Replace the whole content by that of `events`. A second run gives the same tables."""
-        steps = [lambda: self.sessions.rebuild(events, clock_ms)]
+    def rebuild(self, events: DataFrame, clock_ms: int, stored: DataFrame | None = None) -> None:
+        """Replace the whole content by that of `events`. A second run gives the same tables.
+
+        Where `stored` has a `status` for a session, that counts instead of its end markers.
+        """
+        recent_ms = self.rules.recent_from(clock_ms)
+        steps = [lambda: self.sessions.rebuild(events, clock_ms, stored)]
         if self.segments:
-            steps.append(lambda: self.segments.rebuild(events))
+            steps.append(lambda: self.segments.rebuild(events, recent_ms))
         side_by_side(self.spark, *steps)
         if self.timelines:
             timelines = nest_timelines(self.sessions.read(), self.segments.read())
-            self.timelines.table.replace_all(timelines)
+            self.timelines.table.replace_all(timelines, is_open(recent_ms))
+
+    def rebuild_some(self, keys: Lookup, events: DataFrame, clock_ms: int) -> None:
+        """Replace the sessions of `keys` by those of `events`, all that is left of them."""
+        recent_ms = self.rules.recent_from(clock_ms)
+        sessions, segments = self.sessions.rows_of(events, clock_ms), linked_segments(events)
+        contents = (
+            (self.sessions, sessions, is_open(recent_ms)),
+            (self.segments, segments, is_recent(recent_ms)),
+            (self.timelines, nest_timelines(sessions, segments), is_open(recent_ms)),
+        )
+        steps = (partial(t.table.replace, keys, rows, head) for t, rows, head in contents if t)
+        side_by_side(self.spark, *steps)
 
     def absorb(self, changes: SessionChanges, history: History | None) -> None:
         """Apply the result of `sessions.changes`; `history` is needed only for segments.

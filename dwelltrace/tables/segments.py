@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace import schemas
 from dwelltrace.operators.segments import combine_segments, lasting_until, linked_segments
 from dwelltrace.plans.ordered import running_max
-from dwelltrace.plans.scratch import materialize_with_totals
+from dwelltrace.plans.scratch import workspace
 from dwelltrace.plans.skew import Lookup, stored_if_hot
 from dwelltrace.tables.changes import SessionChanges
+from dwelltrace.tables.partitioning import HEAD
+from dwelltrace.tables.ranges import TimeRanges
 from dwelltrace.tables.warehouse import Warehouse
 
 SEGMENT_KEY = ("session_id", "segment_no")
 
-# Given some periods, at least all events whose time lies in one of them.
-History = Callable[[Collection[int]], DataFrame]
+# Given some ranges of time, at least all events whose time lies in one of them.
+History = Callable[[TimeRanges], DataFrame]
 
 _SCHEMA = f"{schemas.SEGMENT}, first_seq BIGINT"
 
 
+def is_recent(recent_ms: int) -> Column:
+    """Whether a segment belongs in the head of the table, as the last of an open session does."""
+    return F.col("end_ms") >= recent_ms
+
+
 class SegmentsTable:
-    """Segments, partitioned by their end, so that a running session changes only the newest.
+    """Segments: the recent ones in the table's head, the others by the time of their end.
 
     Beside the published columns, a row holds the `first_seq` of its first event, with which it can
     stand in for that event.
@@ -38,9 +45,9 @@ class SegmentsTable:
         """The published columns."""
         return self.table.read().select(*schemas.SEGMENT_COLUMNS)
 
-    def rebuild(self, events: DataFrame) -> None:
+    def rebuild(self, events: DataFrame, recent_ms: int) -> None:
         """Start over from the segments of `events`."""
-        self.table.replace_all(linked_segments(events))
+        self.table.replace_all(linked_segments(events), is_recent(recent_ms))
 
     def replace_all(self, segments: DataFrame) -> None:
         """Start over from finished segments whose events are no longer kept; see `extend`."""
@@ -54,15 +61,13 @@ class SegmentsTable:
         events come in order. Where `history` lacks older events, their segments remain but may be
         cut short. Neither repeated events nor a repeated call change anything.
         """
-        cut_ms = F.least("since_ms", "previous_end_ms")
-        periods = changes.event_periods(cut_ms)
-        if not periods:
+        if not (times := changes.tail_times):
             return
-        touched = changes.with_events(
-            "since_ms", cut_ms.alias("cut_ms"), F.col("end_ms").alias("last_ms")
-        )
-        stored = touched.attach(self.table.read(periods), "left")
+        touched = changes.with_events("since_ms", "cut_ms", F.col("end_ms").alias("last_ms"))
         is_outdated = F.expr("(end_ms >= cut_ms) IS TRUE")
+        outdated_in = self.table.locate(lambda rows: touched.attach(rows).where(is_outdated), times)
+        partitions = {HEAD, *outdated_in}
+        stored = touched.attach(self.table.read(partitions), "left")
 
         shared = ("session_id", "user_id", "activity_type", "last_ms")
         first_events = stored.where(is_outdated).selectExpr(
@@ -71,27 +76,31 @@ class SegmentsTable:
             "first_seq AS seq",
             "if(start_ms < cut_ms, segment_no - 1, 0) AS kept_count",
         )
-        events = touched.attach(history(periods)).where("ts_ms >= since_ms")
+        events = touched.attach(history(times)).where("ts_ms >= since_ms")
         tails = first_events.union(events.selectExpr(*shared, "ts_ms", "seq", "0L AS kept_count"))
         with stored_if_hot(tails, changes.longest_tail) as tails:
             fresh = _continued_segments(tails, changes.longest_tail)
-            self.table.overwrite(periods, stored.where(~is_outdated), fresh)
+            kept = stored.where(~is_outdated)
+            self.table.rewrite(partitions, kept, fresh, head=is_recent(changes.recent_ms))
 
     def extend(self, events: DataFrame) -> None:
         """Merge the segments of `events` into stored ones whose own events are gone.
 
         See `combine_segments` for what that means for late events.
         """
-        bounds = {name: F.collect_set(self._periods.of(name)) for name in ("start_ms", "end_ms")}
-        newer = linked_segments(events).select(*schemas.SEGMENT_COLUMNS)
-        newer, newer_bounds = materialize_with_totals(newer, columnar=True, **bounds)
-        touched = Lookup(newer.where("segment_no = 1").select("session_id"), "session_id")
-        older = touched.attach(self.read(), "left_semi")
-        older, older_bounds = materialize_with_totals(older, columnar=True, **bounds)
-
-        periods = set().union(*newer_bounds.values(), *older_bounds.values())
-        kept = touched.attach(self.table.read(periods), "left_anti")
-        self.table.overwrite(periods, kept, _without_events(combine_segments(older, newer)))
+        with workspace() as keep:
+            newer = keep(linked_segments(events).select(*schemas.SEGMENT_COLUMNS))
+            touched = Lookup(newer.where("segment_no = 1").select("session_id"), "session_id")
+            partitions = self.table.locate(lambda rows: touched.attach(rows, "left_semi"))
+            stored = self.table.read(partitions)
+            older = keep(touched.attach(stored, "left_semi"))
+            known = Lookup(older.select("session_id").distinct(), "session_id")
+            self.table.rewrite(
+                partitions,
+                known.attach(stored, "left_anti"),
+                _without_events(combine_segments(older, keep(known.attach(newer, "left_semi")))),
+                _without_events(known.attach(newer, "left_anti")),
+            )
 
 
 def _continued_segments(tails: DataFrame, longest_tail: int) -> DataFrame:

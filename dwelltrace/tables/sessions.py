@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from urllib.parse import quote, unquote
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace import schemas
 from dwelltrace.operators.sessions import combine_states, session_states
 from dwelltrace.plans.skew import Lookup
-from dwelltrace.rules import DEFAULT_RULES, SessionRules
+from dwelltrace.rules import DEFAULT_RULES, ENDED, SessionRules
 from dwelltrace.tables.changes import SessionChanges
+from dwelltrace.tables.partitioning import HEAD
 from dwelltrace.tables.warehouse import Warehouse
 
 _SCHEMA = (
@@ -19,8 +22,13 @@ _SCHEMA = (
 _BEFORE_ANY_BATCH = -(2**63)
 
 
+def is_open(recent_ms: int) -> Column:
+    """Whether a session belongs in the head of a table: it is active or has only just ended."""
+    return (F.col("status") != ENDED) | (F.col("end_ms") >= recent_ms)
+
+
 class SessionsTable:
-    """Sessions, partitioned by the time of their last event so that old ones are left alone.
+    """Sessions: the open ones in the table's head, the others by the time of their last event.
 
     Beside the published columns and those of `session_states`, a row holds:
         periods: The periods in which the session has events. Its rows in the other tables lie in
@@ -33,32 +41,63 @@ class SessionsTable:
         self.table = warehouse.table("sessions", _SCHEMA, key=["session_id"], time="end_ms")
         self.rules = rules
         self._periods = warehouse.periods
+        self._last_writer = self.table.location / "_last_writer"
 
     def read(self, *extra_columns: str) -> DataFrame:
         """The published columns, and any others such as `event_count`."""
         return self.table.read().select(*schemas.SESSION_COLUMNS, *extra_columns)
 
-    def rebuild(self, events: DataFrame, clock_ms: int) -> None:
-        """Start over from the sessions of `events`, with their status at `clock_ms`."""
-        self._start_from(self._states(events).withColumn("status", self.rules.status(clock_ms)))
+    def last_refresh_id(self) -> str:
+        """The refresh that last began to change the table; empty if something else did."""
+        return "".join(unquote(name.removeprefix("id-")) for name in self._last_writer.names())
+
+    def rows_of(
+        self, events: DataFrame, clock_ms: int, stored: DataFrame | None = None
+    ) -> DataFrame:
+        """The table's rows for the sessions of `events`, with their status at `clock_ms`.
+
+        Where `stored` has a `status` for a session, that counts instead of its end markers.
+        """
+        states = self._states(events)
+        if stored is not None:
+            verdicts = stored.select("session_id", (F.col("status") == ENDED).alias("has_ended"))
+            states = states.join(verdicts, "session_id", "left")
+            states = states.withColumn("marked", F.coalesce("has_ended", "marked"))
+        return _as_starting_point(states.withColumn("status", self.rules.status(clock_ms)))
+
+    def rebuild(self, events: DataFrame, clock_ms: int, stored: DataFrame | None = None) -> None:
+        """Start over from `rows_of` these arguments."""
+        self._note_writer("")
+        head = is_open(self.rules.recent_from(clock_ms))
+        self.table.replace_all(self.rows_of(events, clock_ms, stored), head)
 
     def replace_all(self, sessions: DataFrame) -> None:
         """Start over from finished session rows, whose events are neither kept nor counted."""
+        self._note_writer("")
         periods = F.array(self._periods.of("end_ms"))
-        self._start_from(sessions.withColumns({"event_count": F.lit(0), "periods": periods}))
+        sessions = sessions.withColumns({"event_count": F.lit(0), "periods": periods})
+        self.table.replace_all(_as_starting_point(sessions), head=F.col("status") != ENDED)
 
-    def changes(self, events: DataFrame, clock_ms: int, refresh_id: str) -> SessionChanges:
+    def changes(
+        self, events: DataFrame, clock_ms: int, refresh_id: str, sightings: DataFrame | None = None
+    ) -> SessionChanges:
         """The sessions that `events` insert, widen or reopen, and those idle at `clock_ms`.
 
         `refresh_id` names this set of events. If the table has taken them in already, as before a
         failure, the same changes come back and no event is counted twice.
+
+        Settled sessions are read only if some of `events` belong to no open one. Then `sightings`
+        from a `SessionRegister` tell which of those are new, and in which periods the others lie.
         """
         arrived = Lookup(self._states(events), "session_id")
         new = arrived.rows.selectExpr("*", "start_ms AS since_ms", "event_count AS new_events")
         is_repeat = F.col("refresh_id") == refresh_id
+        settled = self.table.read(self._periods_to_search(arrived, refresh_id, sightings))
+        settled = settled.withColumn("settled_period", self._periods.of("end_ms"))
+        searched = settled.unionByName(self.table.read([HEAD]), allowMissingColumns=True)
         stored = (
             arrived.select(F.lit(True).alias("has_events"))
-            .attach(self.table.read(), "left", has_hot_keys=False)
+            .attach(searched, "left", has_hot_keys=False)
             .where(F.col("has_events") | is_repeat | self.rules.expires(clock_ms))
         )
         end_before = F.when(is_repeat, F.col("previous_end_ms")).otherwise(F.col("end_ms"))
@@ -69,32 +108,61 @@ class SessionsTable:
             stored.unionByName(new, allowMissingColumns=True),
             periods=F.array_distinct(F.flatten(F.collect_list("periods"))),
             counted=F.max(F.when(is_repeat, F.col("event_count"))),
+            settled_period=F.max("settled_period"),
             **{name: F.max(name) for name in ("previous_end_ms", "since_ms", "new_events")},
         )
-        settled = {
+        final = {
             "event_count": F.coalesce("counted", "event_count"),
             "status": self.rules.status(clock_ms),
             "refresh_id": F.lit(refresh_id),
         }
-        return SessionChanges(merged.withColumns(settled), self._periods)
+        recent_ms = self.rules.recent_from(clock_ms)
+        return SessionChanges(merged.withColumns(final), self._periods, recent_ms, refresh_id)
 
     def absorb(self, changes: SessionChanges) -> None:
         """Put the changed sessions in place of the stored ones."""
-        stored = self.table.read(changes.end_periods)
-        kept = changes.attach(stored, "left_anti", has_hot_keys=False)
-        self.table.overwrite(changes.end_periods, kept, changes.rows)
+        if changes.is_empty:
+            return
+        self._note_writer(changes.refresh_id)
+        partitions = {HEAD, *changes.settled_periods}
+        kept = changes.attach(self.table.read(partitions), "left_anti", has_hot_keys=False)
+        self.table.rewrite(partitions, kept, changes.rows, head=is_open(changes.recent_ms))
+
+    def _periods_to_search(
+        self, arrived: Lookup, refresh_id: str, sightings: DataFrame | None
+    ) -> list[int]:
+        periods = self.table.periods()
+        if not periods or refresh_id == self.last_refresh_id():
+            return periods
+        if arrived.is_empty:
+            return []
+        unknown = arrived.rows.join(self.table.read([HEAD]), "session_id", "left_anti")
+        if sightings is None:
+            return periods if unknown.count() else []
+        returning = unknown.join(sightings, "session_id").where("times_seen > event_count")
+        seen_in = returning.select(F.explode("seen_in").alias("period"))
+        return seen_in.agg(F.collect_set("period")).first()[0]
 
     def _states(self, events: DataFrame) -> DataFrame:
         return session_states(events, self.rules, periods=F.collect_set(self._periods.of("ts_ms")))
 
-    def _start_from(self, sessions: DataFrame) -> None:
-        """Replace the table by `sessions`. Any event absorbed later counts as newer than theirs."""
-        state = {
-            "event_count": F.col("event_count").cast("long"),
-            "batch_id": F.lit(_BEFORE_ANY_BATCH),
-            "first_seq": F.lit(None).cast("long"),
-            "marker_batch_id": F.lit(None).cast("long"),
-            "refresh_id": F.lit(None).cast("string"),
-            "previous_end_ms": F.lit(None).cast("long"),
-        }
-        self.table.replace_all(sessions.withColumns(state))
+    def _note_writer(self, refresh_id: str) -> None:
+        """Keep the id as the name of an empty folder, which can be changed in one step."""
+        name, earlier = f"id-{quote(refresh_id, safe='')}", self._last_writer.names()
+        if not earlier:
+            (self._last_writer / name).make_folder()
+        elif earlier != [name]:
+            (self._last_writer / earlier[0]).move_to(self._last_writer / name)
+
+
+def _as_starting_point(sessions: DataFrame) -> DataFrame:
+    """Session rows for which any event absorbed later counts as newer than their own."""
+    state = {
+        "event_count": F.col("event_count").cast("long"),
+        "batch_id": F.lit(_BEFORE_ANY_BATCH),
+        "first_seq": F.lit(None).cast("long"),
+        "marker_batch_id": F.lit(None).cast("long"),
+        "refresh_id": F.lit(None).cast("string"),
+        "previous_end_ms": F.lit(None).cast("long"),
+    }
+    return sessions.withColumns(state)

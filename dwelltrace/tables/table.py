@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,15 +17,25 @@ from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.plans.scratch import unique_name
 from dwelltrace.plans.skew import Lookup, may_broadcast
 from dwelltrace.sources.files import SharedPath
-from dwelltrace.tables.partitioning import Days, Periods
+from dwelltrace.tables.partitioning import HEAD, Days, Periods
+from dwelltrace.tables.ranges import TimeRanges
 
 Partitions = Collection[int] | Collection[date]
 
 _OVERWRITE_MODE = "partitionOverwriteMode"
 _READY = "ready.json"
+_TASK = "_task_no"
 _BYTES_PER_DIGEST = 16
 
 
+class FileLayout(NamedTuple):
+    """Which of so many `tasks` writes a row, and in which `order`. Files are named by task."""
+
+    task_no: Column
+    tasks: int
+    order: Sequence[str]
+
+
 class Table:
     """A catalog table at a given location, created if absent. It takes one writer at a time.
 
@@ -33,12 +44,16 @@ class Table:
     the application dies during the overwrite, the next one to open the table repeats it. So
     opening counts as writing; other applications read the folder or query the table's name.
 
+    A job may keep the rows that are likely to change again in the small partition `HEAD`, and have
+    them appended to their period once they have settled. A period is then rewritten only when a
+    settled row does change.
+
     Args:
         spark: The session whose catalog holds the table.
         name: The name under which it can be queried.
         location: Its folder. Partitions found there become part of it.
         schema: Its columns, without the partition column.
-        key: The columns that identify a row; null equals null in them.
+        key: The columns that identify a row, and so its time; null equals null in them.
         time: The never-null column by which rows are partitioned, and sorted within files.
         partitioning: How that time is divided.
         compact_after: Every so many appends, the files of the partitions at hand are merged.
@@ -53,7 +68,7 @@ class Table:
         key: Sequence[str],
         time: str,
         partitioning: Periods | Days,
-        compact_after: int | None = None,
+        compact_after: int,
     ) -> None:
         self.spark = spark
         self.name = name
@@ -79,10 +94,23 @@ class Table:
             rows = rows.where(F.col(self.partitioning.column).isin(self._stored_among(partitions)))
         return rows.select(*self.columns)
 
-    def read_since(self, ms: int) -> DataFrame:
-        """The rows whose time is `ms` or later, without opening the earlier partitions."""
-        is_recent = F.col(self.partitioning.column) >= self.partitioning.of(F.lit(ms))
-        return self._relation().where(is_recent & (F.col(self.time) >= ms)).select(*self.columns)
+    def read_within(self, times: TimeRanges) -> DataFrame:
+        """The rows at these times, without opening other partitions or other row groups."""
+        return self._within(times).select(*self.columns)
+
+    def read_with_file_names(self) -> DataFrame:
+        """The current rows, each with the name of its `file`."""
+        return self._relation().select(*self.columns, F.col("_metadata.file_name").alias("file"))
+
+    def periods(self) -> list[int]:
+        """The periods of a table that is partitioned by them, in order and without the head."""
+        return sorted({int(name.split("=")[1]) for name in self.partitions()} - {HEAD})
+
+    def locate(
+        self, pick: Callable[[DataFrame], DataFrame], within: TimeRanges | None = None
+    ) -> Partitions:
+        """The partitions with a row that `pick` lets through, of all rows or of some times."""
+        return self._partitions_of(pick(self._within(within)))
 
     def partitions(self) -> set[str]:
         """The table's partitions, each as `column=value`."""
@@ -94,16 +122,9 @@ class Table:
         columns = ", ".join(f"{column} AS {name}" for column, name in names.items())
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {self.name}")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, layout: FileLayout | None = None) -> None:
         """Add `rows`, whatever is stored."""
-        self._appends += 1
-        is_due = self._compact_after is not None and self._appends >= self._compact_after
-        to_compact = self._partitions_of(rows) if is_due else ()
-        with self._writing():
-            self._insert(rows, overwrite=False)
-        if to_compact:
-            self.overwrite(to_compact, self.read(to_compact))
-            self._appends = 0
+        self._exchange(set(), self._placed(rows, layout=layout), layout)
 
     def append_once(self, rows: DataFrame, refresh_id: str) -> None:
         """Add the rows of a stream's refresh, whose keys occur in no other refresh.
@@ -121,40 +142,86 @@ class Table:
     def insert_missing(self, rows: DataFrame) -> DataFrame:
         """Append the distinct rows whose key is not stored yet; a repeated call adds nothing.
 
-        Rows of equal key must belong to the same partition. Only the partitions of `rows`, and in
-        them only the range of the first key column, are searched. Returns what that part of the
-        table holds afterwards.
+        Only the times of `rows`, and there only the range of the first key column, are searched.
+        Returns what that part of the table holds afterwards.
         """
         rows, lead = rows.select(*self.columns), F.col(self.key[0])
-        partitions, low, high, count = rows.agg(
-            F.collect_set(self._partition), F.min(lead), F.max(lead), F.count("*")
-        ).first()
+        times, (low, high, count) = side_by_side(
+            self.spark,
+            lambda: TimeRanges.covering(rows, self.time),
+            rows.agg(F.min(lead), F.max(lead), F.count("*")).first,
+        )
         in_range = lead.between(low, high) | lead.isNull()
-        if self._stored_among(partitions):
-            self.append(self._missing(rows, count, self.read(partitions).where(in_range)))
+        if count and self.partitions():
+            self.append(self._missing(rows, count, self.read_within(times).where(in_range)))
         elif count:
             self.append(rows.distinct())
-        return self.read(partitions).where(in_range)
+        return self.read_within(times).where(in_range)
 
     def overwrite(self, partitions: Partitions, *parts: DataFrame) -> None:
         """Make the rows of `parts`, which may read this table, the content of `partitions`."""
         if not partitions:
             return
-        rows = reduce(DataFrame.union, (part.select(*self.columns) for part in parts))
         checked_time = F.when(self._partition.isin(sorted(partitions)), F.col(self.time)).otherwise(
             F.raise_error(f"rows would overwrite other partitions of {self.name}")
         )
-        replaced = self._names(partitions) & self.partitions()
-        self._exchange(replaced, rows.withColumn(self.time, checked_time))
+        self.rewrite(partitions, *(part.withColumn(self.time, checked_time) for part in parts))
+
+    def rewrite(
+        self, partitions: Partitions, *parts: DataFrame, head: Column | None = None
+    ) -> None:
+        """Empty `partitions` and add the rows of `parts`: to the head if `head` holds for them."""
+        rows = reduce(DataFrame.union, (self._placed(part, head) for part in parts))
+        self._exchange(self._names(partitions) & self.partitions(), rows)
+
+    def replace(
+        self,
+        keys: Lookup,
+        rows: DataFrame,
+        head: Column,
+        within: TimeRanges | None = None,
+    ) -> None:
+        """Put `rows` in place of those that match `keys`, which are known to lie `within`."""
+        partitions = {HEAD, *self.locate(lambda stored: keys.attach(stored, "left_semi"), within)}
+        self.rewrite(partitions, keys.attach(self.read(partitions), "left_anti"), rows, head=head)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, head: Column | None = None) -> None:
         """Make `rows` the table's whole content."""
-        self._exchange(self.partitions(), rows.select(*self.columns))
+        self._exchange(self.partitions(), self._placed(rows, head))
+
+    def rearrange(self, partitions: Partitions, rows: DataFrame, layout: FileLayout) -> None:
+        """Store the `rows` of `partitions` anew, if counts and checksums show no change."""
+
+        def checksums(frame: DataFrame) -> list:
+            digest = F.xxhash64(*self.columns).cast("decimal(38)")
+            return sorted(frame.groupBy(self._partition).agg(F.count("*"), F.sum(digest)).collect())
+
+        def check(staged: DataFrame) -> None:
+            if checksums(staged) != checksums(self.read(partitions)):
+                raise ValueError(f"the rearranged rows differ from those stored in {self.name}")
+
+        self._exchange(self._names(partitions), self._placed(rows, layout=layout), layout, check)
 
     def delete(self, keys: Lookup) -> None:
-        """Remove the rows that match `keys`."""
-        partitions = self._partitions_of(keys.attach(self.read(), "left_semi"))
-        self.overwrite(partitions, keys.attach(self.read(partitions), "left_anti"))
+        """Remove the rows that match `keys`. All others stay in their partitions."""
+        if partitions := self.locate(lambda stored: keys.attach(stored, "left_semi")):
+            stored = self._relation().where(F.col(self.partitioning.column).isin(partitions))
+            self._exchange(self._names(partitions), keys.attach(stored, "left_anti"))
+
+    def _within(self, times: TimeRanges | None) -> DataFrame:
+        if times is None:
+            return self._relation()
+        return self._relation().where(times.any(self.partitioning.may_hold) & times.hold(self.time))
+
+    def _placed(
+        self, rows: DataFrame, head: Column | None = None, layout: FileLayout | None = None
+    ) -> DataFrame:
+        """The table's columns of `rows`, each under its own name, and where they are to go."""
+        partition = self._partition
+        if head is not None:
+            partition = F.when(head, HEAD).otherwise(partition)
+        task = [] if layout is None else [layout.task_no.cast("int").alias(_TASK)]
+        return rows.select(*self.columns, partition.alias(self.partitioning.column), *task)
 
     def _missing(self, rows: DataFrame, count: int, stored: DataFrame) -> DataFrame:
         """The distinct `rows` not in `stored`, which is thinned out before it is shuffled."""
@@ -166,33 +233,73 @@ class Table:
         same_key = [F.col(name).eqNullSafe(F.col(f"_stored_{name}")) for name in self.key]
         return rows.distinct().join(stored_keys, same_key, "left_anti")
 
-    def _exchange(self, replaced: set[str], rows: DataFrame) -> None:
+    def _exchange(
+        self,
+        replaced: set[str],
+        rows: DataFrame,
+        layout: FileLayout | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Empty the `replaced` partitions and add the `_placed` rows, wholly or not at all."""
+        files = {"tasks": layout.tasks, "order": layout.order} if layout else {}
         if not replaced:
-            self.append(rows)
+            crowded = self._partitions_of(rows) if self._count_append() else ()
+            with self._writing():
+                self._insert(rows, overwrite=False, **files)
+            self._merge_files(crowded)
             return
+
+        plan = {"replaced": sorted(replaced), "kept": sorted(self.partitions() - replaced), **files}
         work = self._staging.new_work_folder(unique_name("overwrite"))
         try:
             rows.write.parquet(str(work / "rows"))
+            if check:
+                check(self._staged(work))
         except Exception:
             work.discard()
             raise
         with self._writing():
-            (work / _READY).write_text(json.dumps({"replaced": sorted(replaced)}))
-            self._publish(work)
+            (work / _READY).write_text(json.dumps(plan))
+            extended = self._publish(work, is_retry=False)
         work.discard()
-
-    def _publish(self, work: SharedPath) -> None:
-        """Overwrite the partitions of the staged rows, and clear the other replaced ones."""
-        rows = self.spark.read.schema(self._schema).parquet(str(work / "rows"))
+        if extended and self._count_append():
+            self._merge_files(extended)
+
+    def _publish(self, work: SharedPath, is_retry: bool) -> Partitions:
+        """Move staged rows into the table. Returns the kept partitions that they were added to."""
+        files = json.loads((work / _READY).read_text())
+        replaced, kept = files.pop("replaced"), files.pop("kept")
+        rows, partition = self._staged(work), F.col(self.partitioning.column)
+        is_added = partition.cast("string").isin([name.split("=")[1] for name in kept])
         _, filled = side_by_side(
             self.spark,
-            lambda: self._insert(rows, overwrite=True),
-            lambda: self._names(self._partitions_of(rows)),
+            lambda: self._insert(rows.where(~is_added), overwrite=True, **files),
+            lambda: self._partitions_of(rows),
         )
-        for partition in json.loads((work / _READY).read_text())["replaced"]:
-            if partition not in filled:
-                self._clear(partition)
+        for name in set(replaced) - self._names(filled):
+            self._clear(name)
+        if extended := [value for value in filled if self._names([value]) <= set(kept)]:
+            added = rows.where(is_added)
+            if is_retry:
+                stored = self.spark.table(self.name).where(partition.isin(extended))
+                added = self._missing(added, added.count(), stored)
+            self._insert(added, overwrite=False)
         (work / _READY).move_to(work / "published.json")
+        return extended
+
+    def _staged(self, work: SharedPath) -> DataFrame:
+        partition = f"{self.partitioning.column} {self.partitioning.sql_type}"
+        reader = self.spark.read.schema(f"{self._schema}, {partition}, {_TASK} INT")
+        return reader.parquet(str(work / "rows"))
+
+    def _count_append(self) -> bool:
+        """Note that small files are added, and tell whether it is time to merge them."""
+        self._appends += 1
+        return self._appends % self._compact_after == 0
+
+    def _merge_files(self, partitions: Partitions) -> None:
+        if settled := set(partitions) - {HEAD}:
+            self.overwrite(settled, self.read(settled))
 
     def _clear(self, partition: str) -> None:
         spec = "{} = '{}'".format(*partition.split("="))
@@ -200,13 +307,15 @@ class Table:
         self._sql(f"INSERT OVERWRITE IDENTIFIER(:name) PARTITION ({spec}) SELECT {nulls} LIMIT 0")
         self._sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({spec})")
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
-        """Write each value under its own column name, splitting large partitions over tasks."""
+    def _insert(
+        self, rows: DataFrame, overwrite: bool, tasks: int | None = None, order: Sequence[str] = ()
+    ) -> None:
+        """Write `_placed` rows. Without a layout, large partitions are split and sorted by time."""
         column = self.partitioning.column
+        dealt = rows.repartitionById(tasks, _TASK) if tasks else rows.hint("rebalance", column)
         (
-            rows.select(*self.columns, self._partition.alias(column))
-            .hint("rebalance", column)
-            .sortWithinPartitions(column, self.time)
+            dealt.select(*self.columns, column)
+            .sortWithinPartitions(column, *(order or [self.time]))
             .write.insertInto(self.name, overwrite=overwrite)
         )
 
@@ -235,7 +344,7 @@ class Table:
             self.spark.catalog.refreshTable(self.name)
         for name in self._staging.names():
             if (self._staging / name / _READY).exists():
-                self._publish(self._staging / name)
+                self._publish(self._staging / name, is_retry=True)
         self._may_be_torn = False
 
     def _create_if_absent(self) -> None:
@@ -259,7 +368,7 @@ class Table:
             raise ValueError(f"table {self.name} exists with another location or definition")
 
     def _partitions_of(self, rows: DataFrame) -> Partitions:
-        return rows.agg(F.collect_set(self._partition)).first()[0]
+        return rows.agg(F.collect_set(self.partitioning.column)).first()[0]
 
     def _names(self, partitions: Partitions) -> set[str]:
         return {f"{self.partitioning.column}={value}" for value in partitions}

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace import schemas
-from dwelltrace.operators.timelines import nest_timelines
-from dwelltrace.rules import ENDED
+from dwelltrace.operators.timelines import segment_lists
 from dwelltrace.tables.changes import SessionChanges
+from dwelltrace.tables.ranges import TimeRanges
 from dwelltrace.tables.segments import SegmentsTable
+from dwelltrace.tables.sessions import is_open
 from dwelltrace.tables.warehouse import Warehouse
 
 
@@ -24,16 +25,22 @@ class TimelinesTable:
         return self.table.read()
 
     def absorb(self, changes: SessionChanges, segments: SegmentsTable) -> None:
-        """Nest the sessions with new events anew, once `segments` has absorbed those.
+        """Give the changed sessions' lists their new tails, once `segments` has absorbed those.
 
-        A session that only timed out keeps its list.
+        The segments before a tail are neither read from their table nor sorted again.
         """
-        changed = changes.select(F.col("since_ms").isNull().alias("timed_out"))
-        stored = changed.attach(self.table.read(changes.end_periods), "left", has_hot_keys=False)
-        status = F.when(F.col("timed_out"), ENDED).otherwise(F.col("status"))
-        kept = stored.where("timed_out IS NOT FALSE").withColumn("status", status)
-
-        sessions = changes.with_events("user_id", "start_ms", "end_ms", "status")
-        nearby = segments.table.read(changes.event_periods("start_ms"))
-        nested = nest_timelines(sessions.rows, sessions.attach(nearby, "left_semi"))
-        self.table.overwrite(changes.end_periods, kept, nested)
+        if changes.is_empty:
+            return
+        tails = changes.with_events("cut_ms").attach(segments.table.read_within(changes.tail_times))
+        tails = segment_lists(tails.where("end_ms >= cut_ms"), "session_id")
+
+        ends = changes.rows.select(F.explode(F.array("previous_end_ms", "end_ms")).alias("end_ms"))
+        ends = TimeRanges.covering(ends.dropna(), "end_ms")
+        stored = changes.attach(self.table.read_within(ends), "left_semi", has_hot_keys=False)
+        unchanged = F.expr("filter(stored, item -> (item.end_ms >= cut_ms) IS NOT TRUE)")
+        fresh = (
+            changes.rows.join(tails, "session_id", "left")
+            .join(stored.selectExpr("session_id", "segments AS stored"), "session_id", "left")
+            .withColumn("segments", F.flatten(F.array_compact(F.array(unchanged, "segments"))))
+        )
+        self.table.replace(changes, fresh, within=ends, head=is_open(changes.recent_ms))

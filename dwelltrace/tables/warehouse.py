@@ -19,8 +19,8 @@ from dwelltrace.tables.table import Table
 class Warehouse:
     """A folder of tables.
 
-    A refresh rewrites the partitions that it touches. Choose `period_ms` so that one partition is
-    cheap to rewrite, and keep it for the life of the tables.
+    An event that changes a long-settled row has that row's partition rewritten. Choose `period_ms`
+    so that this is cheap, and keep it for the life of the tables.
 
     Attributes:
         spark: The session whose catalog lists the tables.
@@ -74,8 +74,9 @@ class Warehouse:
         return Table(*place, schema, key, time, self.periods, self.compact_after)
 
     def dated_table(self, name: str, schema: str, key: Sequence[str], time: str, day: str) -> Table:
-        """Open an archive split by `day`, the UTC date of `time`. Its files are never merged."""
-        return Table(self.spark, self.prefix + name, self.path(name), schema, key, time, Days(day))
+        """Open an archive split by `day`, the UTC date of `time`."""
+        place = (self.spark, self.prefix + name, self.path(name))
+        return Table(*place, schema, key, time, Days(day), self.compact_after)
 
     def _pin_layout(self, name: str) -> None:
         """Note the period beside a new table. Under another one its rows would not be found."""

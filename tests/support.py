@@ -141,6 +141,19 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def unreadable(files: Iterable[Path]):
+    """Deliberately corrupt some files until the end of the block, so that opening one fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 class Inbox:
     """A watched folder in which each delivery becomes one micro-batch."""
 

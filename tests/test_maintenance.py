@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from dwelltrace import schemas
 from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.maintenance.archive import SessionArchive
+from dwelltrace.maintenance.compaction import ArchiveCompaction
+from dwelltrace.maintenance.erasure import erase_absent_users
 from dwelltrace.maintenance.migration import implied_events
-from dwelltrace.maintenance.queries import snapshot_preview
+from dwelltrace.maintenance.queries import compact_event_archive, snapshot_preview
 from dwelltrace.quality.audit import audit_tables
 from dwelltrace.sources import dataset
 from dwelltrace.sources.dataset import SNAPSHOT_CLOCK_MS
+from dwelltrace.streaming.ingest import event_archive
 from dwelltrace.streaming.tracker import SessionTracker
-from dwelltrace.tables.published import PublishedTables
+from dwelltrace.tables.published import TABLES, PublishedTables
 from dwelltrace.tables.sessions import SessionsTable
-from tests.support import event_frame, rows_of, script
+from dwelltrace.tables.table import FileLayout, Table
+from tests.support import Event, event_frame, rows_of, script, stored_events
 
 
 def test_backfill_replaces_everything_with_sound_tables(spark, warehouse):
@@ -69,7 +76,7 @@ def test_migrated_tables_are_sound_and_stay_so_as_events_arrive(spark, warehouse
     assert audit_tables(sessions, segments).select("issue").distinct().count() == 7
 
     tracker = SessionTracker(warehouse, clock_ms=SNAPSHOT_CLOCK_MS)
-    tracker.seed(implied_events(sessions, segments))
+    tracker.seed(implied_events(sessions, segments), sessions)
     assert audit_tables(tracker.sessions.read(), tracker.segments.read()).isEmpty()
     tracker.refresh(dataset.events(spark, awkward_dir), "first")
     assert audit_tables(tracker.sessions.read(), tracker.segments.read()).isEmpty()
@@ -84,7 +91,7 @@ def test_archiving_completes_after_a_failure_and_moves_nothing_twice(spark, ware
 
     archive = SessionArchive(warehouse, tracker)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(tracker.sessions.table, "overwrite", lambda *_: 1 / 0)
+        patch.setattr(tracker.sessions.table, "replace", lambda *_: 1 / 0)
         archive.expire_and_move(clock_ms)
     for _ in range(2):
         archive.expire_and_move(clock_ms)
@@ -105,3 +112,96 @@ def test_preview_prints_both_tables_and_leaves_their_files_alone(spark, awkward_
     assert snapshot_preview(spark, awkward_dir, rows=3).count() == 6
     assert capsys.readouterr().out.count("row_no") == 2
     assert files() == before
+
+
+def test_migration_changes_a_stored_status_only_by_the_timeout(spark, warehouse):
+    sessions = [("ended", 9, "end"), ("active", 9, "active"), ("idle", 1, "active")]
+    sessions = [(name, None, 0, end_ms, status) for name, end_ms, status in sessions]
+    segments = [("ended", 1, None, "view", 0, 9), ("active", 1, None, "end", 0, 9)]
+    sessions = spark.createDataFrame(sessions, schemas.SESSION)
+    events = implied_events(sessions, spark.createDataFrame(segments, schemas.SEGMENT))
+    tables = PublishedTables(warehouse, ["sessions"])
+    tables.rebuild(events, 60_005, sessions)
+    statuses = dict(rows_of(tables.sessions.read(), "session_id", "status"))
+    assert statuses == {"ended": "end", "active": "active", "idle": "end"}
+
+
+def _archive_of(spark, warehouse, events: list[Event]) -> Table:
+    archive = event_archive(warehouse)
+    archive.append(event_frame(spark, events).withColumn("topic", F.lit("web")))
+    return archive
+
+
+def test_erasure_completes_after_a_failure_and_leaves_no_row_in_any_file(
+    spark, warehouse, monkeypatch
+):
+    shares = [("shared", "gone"), ("shared", None), ("shared", ""), ("own", "gone"), ("own", None)]
+    events = [
+        Event(seq, session, user, f"by {user}", seq, received_ms=100 * (user == ""))
+        for seq, (session, user) in enumerate([*shares, ("anonymous", None)])
+    ]
+    archive, tracker = _archive_of(spark, warehouse, events), SessionTracker(warehouse, TABLES)
+    tracker.seed(event_frame(spark, events))
+
+    def erase() -> list[tuple]:
+        return rows_of(erase_absent_users(archive, tracker, 110, 10, [tracker.journal]))
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(archive, "overwrite", lambda *_: 1 / 0)
+        erase()
+    assert erase() == [("own", 2), ("shared", 1)]
+    assert erase() == []
+    assert rows_of(archive.read(), "seq") == rows_of(tracker.journal.read(), "seq")
+    assert rows_of(archive.read(), "seq") == [(1,), (2,), (5,)]
+    assert audit_tables(tracker.sessions.read(), tracker.segments.read()).isEmpty()
+    for file in Path(warehouse.root).rglob("*.parquet"):
+        content = str(pq.ParquetFile(file).read().to_pylist())
+        assert "gone" not in content and "'own'" not in content
+
+
+def test_compaction_sorts_finished_days_once_and_survives_an_interruption(
+    spark, warehouse, as_if_huge, monkeypatch
+):
+    events = [
+        Event(seq, f"s{seq % 7 * (seq % 2)}", None, "a", -seq % 11, (seq % 3 - 1) * DAY_MS)
+        for seq in range(330)
+    ]
+    _archive_of(spark, warehouse, events[:150])
+    archive = _archive_of(spark, warehouse, events[150:300])
+    newest = Path(warehouse.path("archive"), "arrival_day=1970-01-02")
+    newest_files = set(newest.iterdir())
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Table, "_insert", lambda *_, **__: 1 / 0)
+        ArchiveCompaction(archive, rows_per_file=40).run()
+    compaction = ArchiveCompaction(event_archive(warehouse), rows_per_file=40)
+    assert len(compaction.run()) == 2
+    assert compaction.run() == []
+    assert set(newest.iterdir()) == newest_files
+
+    stored = compaction.events_with_files()
+    assert rows_of(stored, *Event._fields) == events[:300]
+    order = ("received_ms", "session_id", "ts_ms", "seq", "file_no")
+    numbers = [row[-1] for row in rows_of(stored.where("compacted"), *order)]
+    assert numbers == ([1] * 40 + [2] * 40 + [3] * 20) * 2
+
+    late = ArchiveCompaction(_archive_of(spark, warehouse, events[300::3]), rows_per_file=40)
+    assert list(map(str, late.run())) == ["1969-12-31"]
+
+
+def test_rearranged_rows_replace_nothing_if_one_is_missing(spark, warehouse):
+    archive = _archive_of(spark, warehouse, script("a@0 b@1"))
+    days, layout = archive.locate(lambda rows: rows), FileLayout(F.lit(0), 1, ["seq"])
+    with pytest.raises(ValueError, match="differ"):
+        archive.rearrange(days, archive.read().where("seq = 0"), layout)
+    assert archive.read().count() == 2
+
+
+def test_the_compacted_archive_holds_every_event_and_hourly_files_for_today(spark, awkward_dir):
+    events = sorted(stored_events(awkward_dir))
+    stored = sorted(compact_event_archive(spark, awkward_dir).collect())
+    assert [row[:7] for row in stored] == events
+    today_ms = max(event.received_ms for event in events) // DAY_MS * DAY_MS
+    assert {(row.compacted, row.file_no) for row in stored if row.day_ms < today_ms} == {(True, 1)}
+    hours = {(row.received_ms // 3_600_000, row.file_no) for row in stored if not row.compacted}
+    assert Counter(file_no for _, file_no in hours) == Counter(range(1, len(hours) + 1))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pytest
 from dwelltrace.functions.epoch import MINUTE_MS, WEEK_MS
 from dwelltrace.sources.dataset import EVENTS_CLOCK_MS
 from dwelltrace.streaming.checkouts import CheckoutOutcomes
+from dwelltrace.streaming.current_activity import CurrentActivity
 from dwelltrace.streaming.deduplication import Deduplication
 from dwelltrace.streaming.episodes import FloodAlerts, UserVisits
 from dwelltrace.streaming.expiry import IdleExpiry
@@ -23,11 +25,13 @@ from tests.support import (
     Event,
     Inbox,
     Message,
+    as_message,
     assert_matches_definition,
     database,
     rows_of,
     script,
     stored_events,
+    unreadable,
 )
 
 
@@ -103,12 +107,45 @@ def test_disorder_restart_and_repeat(runs, warehouse, awkward_dir, in_any_order,
     assert_matches_definition(read(job), name, awkward_dir)
 
 
+_EXTREMES = (-(2**63), 2**62, 2**63 - 1)
+_AT_EXTREMES = {
+    "stream_session_feed": [("s", "u", -(2**63), 2**63 - 1, "active")],
+    "stream_user_visits": [("u", ms, ms, 20, 1) for ms in _EXTREMES],
+    "stream_flood_alerts": [
+        ("s", max(ms // MINUTE_MS * MINUTE_MS, -(2**63)), 1, 20, 20) for ms in _EXTREMES
+    ],
+    "stream_activity_windows": sorted(
+        {
+            (max((ms // 300_000 - back) * 300_000, -(2**63)), "checkout", 20, 1, 1)
+            for ms in _EXTREMES
+            for back in (0, 1)
+        }
+    ),
+    "stream_checkout_outcomes": [
+        (seq, "s", "u", ms, None, "abandoned" if ms < 0 else "pending")
+        for seq, ms in enumerate(_EXTREMES * 20)
+    ],
+}
+
+
 @pytest.mark.parametrize("name", _JOBS_FOR_ANY_ORDER)
-def test_times_at_the_ends_of_the_range_do_not_stop_a_job(runs, warehouse, name):
+def test_times_at_the_ends_of_the_range_are_published_as_they_are(runs, warehouse, name):
     create, read = _JOBS_FOR_ANY_ORDER[name]
     job = create(warehouse)
-    runs.feed(job, script(f"checkout@{-(2**63)} purchase@{2**63 - 1} " * 20))
-    assert not read(job).isEmpty()
+    runs.feed(job, script(" ".join(f"checkout@{ms}" for ms in _EXTREMES * 20)))
+    assert rows_of(read(job)) == _AT_EXTREMES[name]
+
+
+@pytest.mark.parametrize("name", list(_JOBS_FOR_ANY_ORDER)[1:])
+def test_a_time_of_zero_beside_a_present_one_opens_no_partition_between(runs, warehouse, name):
+    create, read = _JOBS_FOR_ANY_ORDER[name]
+    job, old_ms = create(warehouse), EVENTS_CLOCK_MS - 4 * WEEK_MS
+    runs.feed(job, script(f"checkout@{old_ms} " * 20))
+    before = rows_of(read(job))
+    with unreadable(Path(warehouse.root).glob("*/period_ms=1*/*.parquet")):
+        runs.feed(job, script(f"checkout@0 checkout@{EVENTS_CLOCK_MS} " * 20, first_seq=20))
+    after = rows_of(read(job))
+    assert set(before) < set(after) and len(after) == 3 * len(before)
 
 
 def test_deduplication_remembers_across_a_restart(runs, warehouse, awkward_dir, in_arrival_order):
@@ -130,8 +167,8 @@ def test_expiry_notices_are_written_once(runs, warehouse, awkward_dir, in_arriva
     assert_matches_definition(job.notices.read(), "stream_idle_expiry", awkward_dir)
 
 
-def test_expiry_equals_stepping_through_every_refresh(runs, warehouse):
-    rng, clock_ms = random.Random(6), 1_000_000
+def _events_with_all_kinds_of_delay() -> list[Event]:
+    rng = random.Random(6)
     arrivals = sorted(rng.randrange(1, 400) * 2_500 for _ in range(600))
     delays = [0, 0, 2_500, 55_000, 57_500, 60_000, 200_000, -70_000]
     events = [
@@ -139,7 +176,11 @@ def test_expiry_equals_stepping_through_every_refresh(runs, warehouse):
         for seq, (at, delay) in enumerate(zip(arrivals, rng.choices(delays, k=600)))
     ]
     events += [Event(900 + n, f"x{n}", None, "a", (2**63 - 1) * n, 999_000) for n in (1, -1)]
+    return events
 
+
+def test_expiry_equals_stepping_through_every_refresh(runs, warehouse):
+    events, clock_ms = _events_with_all_kinds_of_delay(), 1_000_000
     end_ms, active, expected = {}, set(), []
     for now in range(5_000, clock_ms + 1, 5_000):
         handled = [event for event in events if now - 5_000 <= event.received_ms < now]
@@ -162,7 +203,8 @@ def test_retired_records_leave_the_state(runs, warehouse, awkward_dir, in_arriva
     runs.feed(job, first, [*second, _tick(EVENTS_CLOCK_MS)])
     runs.repeat_last_refresh(job)
     job.publish_open(runs.schedule)
-    assert_matches_definition(job.all_records(), "stream_retire_sessions", awkward_dir)
+    records = job.all_records(EVENTS_CLOCK_MS)
+    assert_matches_definition(records, "stream_retire_sessions", awkward_dir)
 
 
 def test_ingest_lands_each_message_once_by_day(spark, warehouse, awkward_dir, tmp_path):
@@ -198,3 +240,63 @@ def test_a_checkout_is_abandoned_in_time_and_revived_by_a_late_purchase(runs, wa
         runs.feed(job, [event])
         outcomes += rows_of(job.outcomes.read(), "outcome", "purchase_ms")
     assert outcomes == [("pending", None), ("abandoned", None), ("purchased", 10)]
+
+
+def test_current_activity_equals_stepping_through_every_refresh(runs, warehouse):
+    events, clock_ms = _events_with_all_kinds_of_delay(), 1_000_000
+    latest, is_marked, counts, expected = {}, {}, Counter(), []
+    for now in range(5_000, clock_ms + 1, 5_000):
+        handled = [event for event in events if now - 5_000 <= event.received_ms < now]
+        is_marked |= dict.fromkeys((event.session_id for event in handled), False)
+        for event in handled:
+            own = (event.ts_ms, event.seq, event.activity_type)
+            latest[event.session_id] = max(own, latest.get(event.session_id, own))
+            is_marked[event.session_id] |= event.activity_type == "end"
+        awake = (own for session, own in latest.items() if not is_marked[session])
+        before, counts = counts, Counter(name for ms, _, name in awake if now - ms <= 60_000)
+        changed = (name for name in before | counts if counts[name] != before[name])
+        expected += [(now, name, counts[name], counts[name] - before[name]) for name in changed]
+
+    job = CurrentActivity(warehouse)
+    runs.feed(job, events[:301], [*events[301:], _tick(clock_ms)])
+    runs.repeat_last_refresh(job)
+    assert rows_of(job.history.read()) == sorted(expected)
+    assert dict(rows_of(job.counts())) == counts
+
+
+def test_an_arrival_after_the_final_clock_retires_only_its_own_session(runs, warehouse):
+    arrivals = [("back", 990), ("open", 995), ("back", 5_000), ("later", 9_000)]
+    job = SessionRetirement(warehouse, absence_ms=100)
+    runs.feed(job, [Event(ms, session, None, "view", ms, ms) for session, ms in arrivals])
+    job.publish_open(runs.schedule)
+    records = rows_of(job.all_records(clock_ms=1_000), "first_received_ms", "retired")
+    assert records == [(990, True), (995, False), (5_000, False), (9_000, False)]
+
+
+@pytest.mark.parametrize("create", [IdleExpiry, SessionRetirement])
+def test_events_of_a_lagging_shard_are_kept_as_late(runs, warehouse, create):
+    job = create(warehouse, disorder_ms=MINUTE_MS)
+    first, in_time, lagging = (
+        Event(seq, f"s{seq}", None, "view", ms, ms)
+        for seq, ms in enumerate([WEEK_MS, WEEK_MS - MINUTE_MS // 2, WEEK_MS // 2])
+    )
+    runs.feed(job, [first], [in_time, lagging])
+    assert rows_of(job.late.read(), "session_id") == [("s2",)]
+
+
+def test_a_notice_is_written_by_the_wall_clock_while_no_message_arrives(runs, warehouse):
+    job = IdleExpiry(warehouse, wall_clock=True)
+    backlog = [Event(n, f"s{n}", None, "view", n * WEEK_MS, n * WEEK_MS) for n in (1, 2)]
+    live = Schedule(runs.schedule.checkpoint, 10, stop_after=lambda _: job.notices.read().count() > 1)
+    stream = runs.inbox.deliver(backlog[:1], [], backlog[1:]).stream
+    assert job.start(stream, live).awaitTermination(timeout=180)
+    assert rows_of(job.notices.read(), "session_id") == [("s1",), ("s2",)]
+    assert job.late.read().isEmpty()
+
+
+def test_the_files_of_the_archive_stay_few_over_many_refreshes(spark, warehouse, tmp_path):
+    job, runs = MessageIngest(replace(warehouse, compact_after=3)), Runs(spark, tmp_path, Message)
+    runs.inbox.deliver(*([as_message(event)] for event in script("a@0 " * 7)))
+    job.start(runs.inbox.stream, runs.schedule).awaitTermination()
+    assert job.archive.read().count() == 7
+    assert len(list(Path(warehouse.path("archive")).glob("*/*.parquet"))) <= 3

@@ -8,9 +8,12 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.plans.skew import Lookup
+from dwelltrace.tables.partitioning import HEAD
+from dwelltrace.tables.ranges import TimeRanges
 from dwelltrace.tables.table import Table
 from tests.support import rows_of
 
@@ -165,3 +168,28 @@ def test_a_location_may_hold_spaces_and_quotes(spark, warehouse, tmp_path):
     _delete(spark, reopened, _FIRST_ROWS[0])
     assert rows_of(reopened.read()) == _FIRST_ROWS[1:]
     assert len(_files(warehouse)) == 1
+
+
+def test_rows_leave_the_head_by_an_append_that_never_doubles(spark, warehouse, table, monkeypatch):
+    is_open = F.col("note") == "open"
+    table.rewrite([HEAD], _rows(spark, *((name, _MONDAY, "open") for name in "de")), head=is_open)
+    mondays, insert = _files(warehouse, f"period_ms={_MONDAY}"), Table._insert
+
+    def die_after_appending(self, rows, overwrite):
+        insert(self, rows, overwrite)
+        assert overwrite
+
+    fresh = [("d", _MONDAY, "closed"), ("e", _MONDAY, "open")]
+    with monkeypatch.context() as patch, pytest.raises(AssertionError):
+        patch.setattr(Table, "_insert", die_after_appending)
+        table.rewrite([HEAD], _rows(spark, *fresh), head=is_open)
+    assert rows_of(_open(warehouse).read()) == [*_FIRST_ROWS, *fresh]
+    assert rows_of(table.read([HEAD])) == fresh[1:]
+    assert mondays < _files(warehouse, f"period_ms={_MONDAY}")
+
+
+def test_time_ranges_stay_few_and_keep_a_stray_time_apart():
+    bounds = TimeRanges([(0, 0), *((_MONDAY + n * n, _MONDAY + n * n) for n in range(99))]).bounds
+    assert len(bounds) == 24
+    assert bounds[:2] == [(0, 0), (_MONDAY, _MONDAY + 76 * 76)]
+    assert TimeRanges([(5, 6), (-(2**64), 9), (10, 2**64)]).bounds == [(-(2**63), 2**63 - 1)]

@@ -7,6 +7,7 @@ import time
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -18,6 +19,7 @@ from dwelltrace.schemas import SEGMENT_COLUMNS, SESSION_COLUMNS
 from dwelltrace.sources.dataset import EVENTS_CLOCK_MS
 from dwelltrace.streaming import tracker as tracker_module
 from dwelltrace.streaming.clock import now_ms
+from dwelltrace.streaming.queries import live_clock_tracking, stream_session_tracker
 from dwelltrace.streaming.schedule import Schedule
 from dwelltrace.streaming.tracker import SessionTracker
 from dwelltrace.tables.published import TABLES
@@ -28,11 +30,13 @@ from tests.support import (
     Event,
     Inbox,
     Message,
+    arrow_table,
     as_message,
     event_frame,
     rows_of,
     script,
     stored_events,
+    unreadable,
 )
 
 
@@ -207,3 +211,65 @@ def test_a_job_that_has_caught_up_goes_on_live_from_its_checkpoint(spark, wareho
 def test_impossible_choices_of_tables_are_refused(warehouse, tables):
     with pytest.raises(ValueError):
         SessionTracker(warehouse, tables)
+
+
+@pytest.mark.parametrize("ended", [40, 4_000])
+def test_a_refresh_reads_and_writes_the_same_rows_however_long_the_history(
+    spark, warehouse, tmp_path, ended
+):
+    now = EVENTS_CLOCK_MS + DAY_MS // 2
+    events = [
+        Event(seq, f"old{seq // 2}", None, f"step{seq % 2}", now - DAY_MS + seq * 10_000)
+        for seq in range(2 * ended)
+    ]
+    events += script(f"view@{now - DAY_MS // 4} click@{now - 9}", "open", first_seq=10**5)
+    tracker = SessionTracker(warehouse, TABLES, clock_ms=now)
+    tracker.seed(event_frame(spark, events))
+    inbox = Inbox(spark, tmp_path / "inbox").deliver(script(f"view@{now}", "first", 10**6))
+    schedule = Schedule(str(tmp_path / "checkpoint"), interval_ms=None)
+    tracker.start(inbox.stream, schedule).awaitTermination()
+
+    root = Path(warehouse.root)
+    before = set(root.glob("*/*/*.parquet"))
+    arriving = script(f"play@{now}", "open", 2 * 10**6) + script(f"view@{now}", "new", 3 * 10**6)
+    with unreadable(root.glob("sessions/period_ms=1*/*.parquet")):
+        tracker.start(inbox.deliver(arriving).stream, schedule).awaitTermination()
+    written = {
+        file.parent.parent.name: pq.read_metadata(file).num_rows
+        for file in set(root.glob("*/*/*.parquet")) - before
+    }
+    assert written == {"sessions": 3, "timelines": 3, "segments": 5, "journal": 2}
+    assert len(set(root.glob("*/*/*.parquet")) - before) == 4
+    _assert_equals_batch(spark, tracker, events + script(f"view@{now}", "first", 10**6) + arriving)
+
+
+def test_sessions_that_return_after_settling_are_found_by_a_stream(spark, warehouse, tmp_path):
+    times = [EVENTS_CLOCK_MS + days * DAY_MS for days in (0, 2, 1, 4)]
+    steps = " / ".join(f"step{ms}@{ms}" for ms in times)
+    seeded, streamed = script(steps, "seeded"), script(steps, "streamed", first_seq=10)
+    tracker = SessionTracker(warehouse, clock_ms=times[-1])
+    tracker.seed(event_frame(spark, seeded[:1]))
+    inbox = Inbox(spark, tmp_path / "inbox")
+    inbox.deliver(streamed[:1], [*seeded[1:3], streamed[1]], [seeded[3], *streamed[2:]])
+    tracker.start(inbox.stream, Schedule(str(tmp_path / "checkpoint"), None)).awaitTermination()
+    _assert_equals_batch(spark, tracker, seeded + streamed)
+
+
+def _write_messages(folder: Path, messages: list[Message]) -> str:
+    pq.write_table(arrow_table(messages, Message._fields), folder / "activity_messages.parquet")
+    return str(folder)
+
+
+def test_live_tracking_goes_on_after_refreshes_of_only_invalid_messages(spark, tmp_path):
+    messages = [as_message(Event(seq, f"s{seq}", None, "view", seq)) for seq in range(120)]
+    # Invalid payloads made up for the test.
+    messages[:60] = [message._replace(msg_value="{") for message in messages[:60]]
+    assert live_clock_tracking(spark, _write_messages(tmp_path, messages), 10).count() == 60
+
+
+def test_a_second_run_on_one_warehouse_resumes_and_changes_nothing(spark, warehouse, tmp_path):
+    data_dir = _write_messages(tmp_path, list(map(as_message, script("view@0 click@5 end@9"))))
+    for pace in (10, None):
+        found = stream_session_tracker(spark, data_dir, warehouse=warehouse, interval_ms=pace)
+        assert found.count() == spark.table(warehouse.prefix + "journal").count() == 3
+        assert rows_of(spark.table(warehouse.prefix + "sessions"), "event_count") == [(3,)]
