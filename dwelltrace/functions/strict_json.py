@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwelltrace.functions.arrays import at, bind, running
 from dwelltrace.functions.barrier import evaluate_once
 
 _JSON_TYPES = {
@@ -15,6 +19,21 @@ _JSON_TYPES = {
     "ARRAY": "array",
     "OBJECT": "object",
 }
+_SPACE = r"[ \t\r\n]*+"
+_STRING_UNIT = r"""(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})"""
+
+# Spark's parser refuses over 1,000 levels or digits and keys of over 50,000 characters. No shorter
+# text can break a limit, and what is cut to the lengths below keeps its type and stays within them.
+_LEAST_BYTES_PAST_A_LIMIT = 1_000
+_KEPT_DIGITS = 100
+_KEPT_KEY_UNITS = 20_000
+
+# The groups of these patterns hold what is kept. They match other strings only to skip them.
+_ANY_STRING = r'"(?:[^"\\]++|\\.)*+"?'
+_DIGITS_OR_STRING = rf"(?s)(\d{{1,{_KEPT_DIGITS}}}+)\d*+|({_ANY_STRING})"
+_KEY_START = rf'"{_STRING_UNIT}{{{_KEPT_KEY_UNITS}}}+(?:\\u[dD][c-fC-F][0-9a-fA-F]{{2}})?+'
+_LONG_KEY_OR_STRING = rf'(?s)({_KEY_START}){_STRING_UNIT}*+("{_SPACE}:)|({_ANY_STRING})'
+_ENTRY = "struct<depth: int, place: int, text: string>"
 
 
 def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
@@ -24,17 +43,34 @@ def with_json_object(rows: DataFrame, text: str, name: str) -> DataFrame:
     element of a list whose second element is the text's own hash, which the text cannot contain:
     the hash comes back only if exactly one value stood before it.
 
-    Of a repeated key the last value counts. Spark offers that only as a session setting, which
-    this function turns on.
+    A long text that the parser refuses gets a second parse in a form that is within its limits. If
+    that succeeds, the object's own fields have their types, but nested values come back empty and
+    absurdly long numbers and keys cut short; see `whole_keys`.
+
+    Of a repeated key the last value counts. Spark offers that only as a session setting, which is
+    read when the query runs, so this function turns it on and leaves it on.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     seal = F.xxhash64(text)
     parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
     is_whole = F.try_variant_get(name, "$[1]", "long") == seal
-    is_object = F.col(text).rlike(r"^[ \t\r\n]*\{")
-    return evaluate_once(rows, name, parsed).withColumn(
-        name, F.when(is_object & is_whole, F.try_variant_get(name, "$[0]", "variant"))
+    is_object = F.col(text).rlike(rf"^{_SPACE}\{{")
+    may_be_past_a_limit = F.col(name).isNull() & (F.octet_length(text) > _LEAST_BYTES_PAST_A_LIMIT)
+    in_list = F.when(is_whole, F.col(name)).when(may_be_past_a_limit, _parse_unnested(F.col(text)))
+    value = F.when(is_object, F.try_variant_get(in_list, "$[0]", "variant"))
+    return evaluate_once(evaluate_once(rows, name, parsed), name, value)
+
+
+def whole_keys(key: Column, text: Column) -> Column:
+    """The keys in `text` that a key from `with_json_object` stands for: itself, unless cut."""
+    quoted = F.regexp_extract_all(text, F.lit(_LONG_KEY_OR_STRING), 0)
+    long_keys = F.transform(
+        F.filter(quoted, lambda match: match.endswith(":")),
+        lambda match: F.try_parse_json(match).cast("string"),
     )
+    found = F.array_distinct(F.filter(long_keys, lambda whole: whole.startswith(key)))
+    may_be_cut = F.length(key) >= _KEPT_KEY_UNITS // 2
+    return F.coalesce(F.when(may_be_cut, F.nullif(found, F.array())), F.array(key))
 
 
 def json_type(value: Column | str) -> Column:
@@ -42,3 +78,56 @@ def json_type(value: Column | str) -> Column:
     names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
     return F.coalesce(F.try_element_at(names, sql_type), F.lit("number"))
+
+
+def with_nesting(
+    text: Column, use: Callable[[Column, Column], Column], quotes: str = '"'
+) -> Column:
+    """`use(pieces, depths)`: a text cut at its brackets outside strings, and the depth after each.
+
+    Each bracket is a piece of its own, and so is a quote that is never closed with all after it.
+    """
+    strings = "|".join(rf"{quote}(?:[^{quote}\\]++|\\.)*+{quote}" for quote in quotes)
+    pieces = F.regexp_extract_all(
+        text, F.lit(rf"(?s)[\[\]{{}}]|(?:[^\[\]{{}}{quotes}]++|{strings})++|.+"), 0
+    )
+
+    def depths(own: Column) -> Column:
+        steps = F.transform(own, lambda p: _opens(p).cast("int") - _closes(p).cast("int"))
+        return running(steps, operator.add)
+
+    return bind(pieces, lambda own: bind(depths(own), lambda levels: use(own, levels)))
+
+
+def _parse_unnested(text: Column) -> Column:
+    """Parse a list of the text's object and of every container in it, each emptied of the others.
+
+    Sorting the pieces by depth brings each container's own content together. The parser then checks
+    all of it, in a list that is only three levels deep.
+    """
+    text = F.regexp_replace(text, _DIGITS_OR_STRING, "$1$2")
+    text = F.regexp_replace(text, _LONG_KEY_OR_STRING, "$1$2$3")
+
+    def as_list(pieces: Column, depths: Column) -> Column:
+        def entries(piece: Column, place: Column) -> Column:
+            before = at(depths, place - 1)
+            emptied = F.when(piece == "[", "[]").when(piece == "{", "{}").otherwise(piece)
+            opened = F.when(_opens(piece), F.concat(F.lit(","), piece))
+            return F.array(
+                F.struct(before, place, F.when(before > 0, emptied)).cast(_ENTRY),
+                F.struct(before + 1, place, opened).cast(_ENTRY),
+            )
+
+        listed = F.array_join(F.sort_array(F.flatten(F.transform(pieces, entries)))["text"], "")
+        is_one_value = F.array_position(depths, 0) == F.size(depths)
+        return F.when(is_one_value, F.concat(F.lit("["), F.substr(listed, F.lit(2)), F.lit("]")))
+
+    return F.try_parse_json(with_nesting(F.trim(text, F.lit(" \t\r\n")), as_list))
+
+
+def _opens(piece: Column) -> Column:
+    return piece.isin("[", "{")
+
+
+def _closes(piece: Column) -> Column:
+    return piece.isin("]", "}")

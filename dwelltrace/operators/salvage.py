@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwelltrace.functions.strict_json import with_nesting
 from dwelltrace.sources.json_lines import EVENT_JSON
 
 _RECORDS = f"ARRAY<STRUCT<{', '.join(f'{key}: VARIANT' for key in EVENT_JSON.keys.values())}>>"
-_SECOND_OBJECT = r"\}[\s,]*\{"
 _DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
 
 
@@ -20,7 +20,7 @@ def salvage_events(rejected: DataFrame) -> DataFrame:
     message stays rejected if it is cut off, lacks a field, may hold several events, or gives its
     time with an exponent, which can hide lost digits.
     """
-    is_single = ~F.col("msg_value").rlike(_SECOND_OBJECT)
+    is_single = ~with_nesting(F.col("msg_value"), _has_second_object, quotes="\"'")
     records = rejected.where(is_single).select(
         "seq", "received_ms", "reject_reason", F.from_json("msg_value", _RECORDS).alias("records")
     )
@@ -46,5 +46,12 @@ def salvage_events(rejected: DataFrame) -> DataFrame:
     )
 
 
+def _has_second_object(pieces: Column, depths: Column) -> Column:
+    """Whether an object opens after the first value at the top level has closed."""
+    closings = F.zip_with(pieces, depths, lambda piece, depth: piece.isin("]", "}") & (depth == 0))
+    end = F.array_position(closings, True).cast("int")
+    return (end > 0) & F.array_contains(F.slice(pieces, end + 1, F.size(pieces)), "{")
+
+
 def _text(value: Column, *sql_types: str) -> Column:
     return F.when(F.schema_of_variant(value).isin(*sql_types), value.try_cast("string"))

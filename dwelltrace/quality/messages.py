@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.functions.strict_json import json_type, with_json_object
+from dwelltrace.functions.strict_json import json_type, whole_keys, with_json_object
 from dwelltrace.plans.ordered import OrderedGroups, previous
 from dwelltrace.sources.json_lines import EVENT_JSON
 
@@ -19,7 +19,8 @@ def field_census(messages: DataFrame) -> DataFrame:
     shape = F.transform(
         F.map_entries(F.col("payload").cast("MAP<STRING, VARIANT>")),
         lambda field: F.struct(
-            field["key"].alias("field_name"), json_type(field["value"]).alias("json_type")
+            whole_keys(field["key"], F.col("msg_value")).alias("names"),
+            json_type(field["value"]).alias("json_type"),
         ),
     )
     return (
@@ -27,7 +28,7 @@ def field_census(messages: DataFrame) -> DataFrame:
         .select("seq", "topic", "received_ms", shape.alias("shape"))
         .distinct()
         .select("topic", "received_ms", F.inline_outer("shape"))
-        .dropna(subset="field_name")
+        .withColumn("field_name", F.explode("names"))
         .groupBy("topic", "field_name", "json_type")
         .agg(
             F.count("*").alias("message_count"),

@@ -138,9 +138,12 @@ def test_salvage_forgives_the_form_but_guesses_nothing(spark):
         _with_time("-0.5"): ("s", None, "view", -1),
         _with_time("1743379344721.5"): ("s", None, "view", 1_743_379_344_721),
         '{"sessionId":10,"userId":7,' + _REST + "}": ("10", "7", "view", 1000),
+        _with_time('"1000","items":[{"a":1},{"a":2}]'): plain,
+        _with_time('"1000","note":"} {",' + "'other':'}{'"): plain,
     }
     hopeless = [None, "", "null", "17", "{}", "[]", _VALID[:-1], _VALID[:-2], _VALID * 2]
-    hopeless += [f"[{_VALID},{_VALID}]", '{"userId":{"id":7},' + _VALID[1:]]
+    hopeless += [f"[{_VALID},{_VALID}]", f"{_VALID} or {_VALID}"]
+    hopeless += ['{"userId":{"id":7},' + _VALID[1:]]
     hopeless += [_VALID.replace('"view"', "true"), _VALID.replace('"s"', "1.5")]
     hopeless += map(_with_time, ["true", '"soon"', '""', "NaN", "1e3", "1.7434e12", str(2**63)])
 
@@ -165,3 +168,30 @@ def test_census_tells_every_json_type_apart(spark):
         "A": "object",
     }
     assert set(rows_of(census, "message_count")) == {(1,)}
+
+
+def test_an_ignored_field_past_the_parsers_limits_loses_no_event(spark):
+    # Extreme messages, some deliberately corrupted, made up for the test.
+    deep, key = '[{"]":' * 5_000 + "0" + "}]" * 5_000, "\\u006b" + "k" * 60_000
+    valid = [f'"x":{deep}', f'"x":{"9" * 1_100}', f'"x":[0.{"1" * 1_100}]', f'"{key}":true']
+    invalid = [f'"x":{deep[:-1]}', f'"x":{deep}]', f'"x":{deep.replace("0", "0 0")}']
+    invalid += [f'"x":{deep[:-2]}]}}', f'"x":0{"9" * 1_100}', f'"{key}\\q":1']
+    invalid += [f'"x":{deep}}}{{"y":1']
+    messages = _messages(spark, [_with_time(f"1000,{field}") for field in valid + invalid])
+    decoded = rows_of(decode_messages(messages), "seq", "session_id", "ts_ms")
+    assert decoded == [(seq, "s", 1000) for seq in range(4)]
+    census = rows_of(field_census(messages).where("NOT is_known"), "field_name", "json_type")
+    assert census == [("k" * 60_001, "boolean"), ("x", "array"), ("x", "number")]
+
+
+def test_the_second_parse_is_as_strict_as_pythons_parser(spark):
+    # A made-up message with too long a number, corrupted at random for the test.
+    rng, texts = random.Random(2), []
+    for _ in range(1_500):
+        letters = list('"x": [1.5, {"y": ["a]", null], "z": {}}], "sessionId": "s", ' + _REST + "}")
+        place = rng.randrange(len(letters) + 1)
+        letters[place : place + rng.randint(0, 2)] = rng.choice([*'{}[]",:\\ 0', ""])
+        texts.append(f'{{"big": {"7" * 1_050}, {"".join(letters)}')
+    expected = [(seq,) for seq, text in enumerate(texts) if _event_by_python(text)]
+    assert len(expected) > 100
+    assert rows_of(decode_messages(_messages(spark, texts)), "seq") == expected

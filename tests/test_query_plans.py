@@ -10,6 +10,7 @@ import pytest
 from dwelltrace.catalog import all_queries
 from dwelltrace.functions.epoch import DAY_MS
 from dwelltrace.sources.dataset import EVENTS_CLOCK_MS
+from dwelltrace.tables.ranges import TimeRanges
 from tests.support import physical_plan, settings
 
 
@@ -35,8 +36,17 @@ def test_number_of_shuffles(spark, awkward_dir, name, shuffles):
     assert _plan(spark, name, awkward_dir).count("Exchange") == shuffles
 
 
-def test_a_message_is_parsed_once(spark, awkward_dir):
-    assert _plan(spark, "decode_events", awkward_dir).count("parseJson") == 1
+def test_a_message_is_parsed_once_unless_it_is_long_and_was_refused(spark, awkward_dir):
+    lines = _plan(spark, "decode_events", awkward_dir).splitlines()
+    second, first = (line for line in lines if "parseJson" in line)
+    assert first.count("parseJson") == second.count("parseJson") == 1
+    assert re.search(r"WHEN \(isnull\(\S+\) AND \(octet_length.* THEN .*parseJson", second)
+
+
+def test_the_sessions_of_an_earlier_time_take_one_shuffle_of_what_had_arrived(spark, awkward_dir):
+    plan = _plan(spark, "sessions_at_time", awkward_dir)
+    assert plan.count("Exchange") == 1
+    assert re.search(r"PushedFilters: \[[^]]*LessThan\(received_ms", plan)
 
 
 def test_sessions_are_aggregated_before_the_shuffle(spark, awkward_dir):
@@ -73,6 +83,7 @@ def test_planning_stays_quick_with_the_partitions_of_a_large_cluster(
 def test_reading_part_of_a_table_prunes_partitions(spark, warehouse):
     table = warehouse.table("times", "id BIGINT", key=["id"], time="id")
     table.replace_all(spark.range(EVENTS_CLOCK_MS, EVENTS_CLOCK_MS + 3 * DAY_MS, DAY_MS // 2))
-    for part in (table.read([EVENTS_CLOCK_MS]), table.read_since(EVENTS_CLOCK_MS + 2 * DAY_MS)):
+    third_day = TimeRanges([(EVENTS_CLOCK_MS + 2 * DAY_MS, EVENTS_CLOCK_MS + 9 * DAY_MS)])
+    for part in (table.read([EVENTS_CLOCK_MS]), table.read_within(third_day)):
         assert re.search(r"PartitionFilters: \[[^]]*period_ms", physical_plan(part))
         assert part.count() == 2
