@@ -14,7 +14,10 @@ from dwelltrace.rules import DEFAULT_RULES, ENDED, SessionRules
 
 
 def daily_report(summaries: DataFrame) -> DataFrame:
-    """Sessions, users, bounces, explicit ends and lengths per start day, from session summaries."""
+    """Sessions, users, bounces, explicit ends and lengths per start day, from session summaries.
+
+    Sessions that start at a time that no date can hold are reported under a null day.
+    """
     sessions = materialize(
         summaries.select(
             utc_day("start_ms").alias("start_day"),
@@ -22,9 +25,9 @@ def daily_report(summaries: DataFrame) -> DataFrame:
             "user_id",
             "event_count",
             "ever_marked",
-        )
+        ).withColumn("day_key", F.array("start_day"))  # Lists of nulls are equal in a join.
     )
-    totals = sessions.groupBy("start_day").agg(
+    totals = sessions.groupBy("day_key", "start_day").agg(
         F.count("*").alias("session_count"),
         F.count_distinct("user_id").alias("user_count"),
         F.count_if(F.col("user_id").isNull()).alias("anonymous_sessions"),
@@ -34,9 +37,9 @@ def daily_report(summaries: DataFrame) -> DataFrame:
         F.avg("duration_ms").alias("mean_duration_ms"),
     )
     percentiles = exact_percentiles(
-        sessions, ["start_day"], "duration_ms", p50_duration_ms=50, p95_duration_ms=95
+        sessions, ["day_key"], "duration_ms", p50_duration_ms=50, p95_duration_ms=95
     )
-    return totals.join(percentiles, "start_day")
+    return totals.join(percentiles, "day_key").drop("day_key")
 
 
 def most_engaged(

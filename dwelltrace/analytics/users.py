@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwelltrace.functions.epoch import WEEK_MS, monday_of, utc_day
+from dwelltrace.functions.epoch import DAY_MS, WEEK_MS, floor_div, monday_of, utc_day
 from dwelltrace.plans.ordered import OrderedGroups, earlier_max, running_count
 from dwelltrace.plans.scratch import materialize
 from dwelltrace.plans.spans import count_overlaps, overlapping_spans
@@ -21,7 +21,7 @@ def engagement(events: DataFrame) -> DataFrame:
     """
     daily_spans = materialize(
         events.dropna(subset="user_id")
-        .groupBy("user_id", "session_id", utc_day("ts_ms").alias("day"))
+        .groupBy("user_id", "session_id", floor_div("ts_ms", DAY_MS).alias("day"))
         .agg(
             F.count("*").alias("event_count"),
             F.min("ts_ms").alias("start_ms"),
@@ -127,7 +127,10 @@ def _active_dates(events: DataFrame, date: Column) -> DataFrame:
 
 
 def weekly_retention(events: DataFrame) -> DataFrame:
-    """Per week of users' first event, how many of them are active so many weeks later."""
+    """Per week of users' first event, how many of them are active so many weeks later.
+
+    Activity at times that no date can hold is counted under a null week.
+    """
     cohort_week = F.min("date").over(Window.partitionBy("user_id"))
     weeks_later = (F.date_diff("date", "cohort_week") / 7).cast("long")
     return (
@@ -145,16 +148,17 @@ def active_users(events: DataFrame) -> DataFrame:
 
     On any day a user counts through their latest active day alone, so plain sums give distinct
     counts. Users who were active on the same day and stayed away equally long are counted
-    together before they are spread over the following days.
+    together before they are spread over the following days. Times that no date can hold form one
+    day of their own, which is null.
     """
     longest = max(_ACTIVE_PERIODS_DAYS)
-    history = Window.partitionBy("user_id").orderBy("date")
+    history = Window.partitionBy("user_id").orderBy(F.asc_nulls_last("date"))
     days_to_next = F.date_diff(F.lead("date").over(history), "date")
     alike = (
         _active_dates(events, utc_day("ts_ms"))
         .select(
             "date",
-            F.least(days_to_next, F.lit(longest)).alias("latest_for"),
+            F.nvl2("date", F.least(days_to_next, F.lit(longest)), F.lit(1)).alias("latest_for"),
             F.lag("date").over(history).isNull().alias("is_new"),
         )
         .groupBy("date", "latest_for", "is_new")

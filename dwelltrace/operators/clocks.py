@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace.functions.epoch import DAY_MS, SECOND_MS, floor_div
+from dwelltrace.plans.ranking import exact_percentiles
+from dwelltrace.plans.scratch import materialize
 from dwelltrace.plans.skew import Lookup
 
 _SLOWEST_DELIVERY_MS = 365 * DAY_MS
@@ -23,7 +25,7 @@ def correct_times(events: DataFrame, tolerance_ms: int = 5_000) -> DataFrame:
         seconds: The time is plausible in seconds. It is converted.
         fast_clock: All other times of the session lie more than `tolerance_ms` after their
             arrival. They are moved back together, keeping their order and spacing, until none
-            lies after its arrival.
+            lies after its arrival. Those that lead by that much more than the median stay out.
         future: This time lies that far after its arrival. It becomes the time of arrival.
     """
     sent_ms, received_ms = F.col("ts_ms"), F.col("received_ms")
@@ -33,16 +35,11 @@ def correct_times(events: DataFrame, tolerance_ms: int = 5_000) -> DataFrame:
         floor_div(received_ms + tolerance_ms, SECOND_MS),
     )
     lead_ms = sent_ms - received_ms
-    fast_clocks = (
-        events.where(~is_unset & ~is_in_seconds)
-        .groupBy("session_id")
-        .agg(F.when(F.min(lead_ms) > tolerance_ms, F.max(lead_ms)).alias("offset_ms"))
-        .dropna()
-    )
+    leads = events.where(~is_unset & ~is_in_seconds).select("session_id", lead_ms.alias("lead_ms"))
     correction = (
         F.when(is_unset, "unset")
         .when(is_in_seconds, "seconds")
-        .when(F.col("offset_ms").isNotNull(), "fast_clock")
+        .when(lead_ms <= F.col("offset_ms"), "fast_clock")
         .when(lead_ms > tolerance_ms, "future")
     )
     corrected_ms = (
@@ -52,9 +49,24 @@ def correct_times(events: DataFrame, tolerance_ms: int = 5_000) -> DataFrame:
         .otherwise(received_ms)
     )
     return (
-        Lookup(fast_clocks, "session_id")
+        _clock_offsets(leads, tolerance_ms)
         .attach(events, "left")
         .withColumns({"sent_ms": sent_ms, "correction": correction})
         .withColumn("ts_ms", corrected_ms)
         .select(*events.columns, "sent_ms", "correction")
     )
+
+
+def _clock_offsets(leads: DataFrame, tolerance_ms: int) -> Lookup:
+    """Per session whose times all lead, the greatest lead that is close to their median."""
+    least = leads.groupBy("session_id").agg(F.min("lead_ms").alias("least_ms"))
+    fast = Lookup(least.where(F.col("least_ms") > tolerance_ms), "session_id")
+    leads = materialize(fast.attach(leads, "left_semi"))
+    offsets = (
+        Lookup(exact_percentiles(leads, ["session_id"], "lead_ms", median_ms=50), "session_id")
+        .attach(leads)
+        .where(F.col("lead_ms") - tolerance_ms <= F.col("median_ms"))
+        .groupBy("session_id")
+        .agg(F.max("lead_ms").alias("offset_ms"))
+    )
+    return Lookup(offsets, "session_id")

@@ -11,7 +11,16 @@ import pytest
 
 from dwelltrace.catalog import all_queries, area_queries
 from dwelltrace.definitions import has_definition
-from tests.support import AS_IF_HUGE, assert_matches_definition, physical_plan, settings
+from dwelltrace.sources.dataset import EVENTS_CLOCK_MS
+from tests.support import (
+    AS_IF_HUGE,
+    Event,
+    arrow_table,
+    assert_matches_definition,
+    physical_plan,
+    script,
+    settings,
+)
 
 _QUERIES = all_queries()
 _DEFINED = [name for name in _QUERIES if has_definition(name)]
@@ -78,3 +87,19 @@ def on_empty_tables(request, spark, awkward_dir, tmp_path_factory) -> dict[str,
 @pytest.mark.parametrize("name", _QUERIES)
 def test_on_empty_tables(on_empty_tables, name):
     on_empty_tables[name].result()
+
+
+def test_reports_keep_an_event_whose_time_is_in_nanoseconds(spark, tmp_path):
+    events = script(f"view@{EVENTS_CLOCK_MS}") + script(f"view@{EVENTS_CLOCK_MS}000000", "ns", 1)
+    pq.write_table(arrow_table(events, Event._fields), tmp_path / "activity_events.parquet")
+    totals = {
+        "user_engagement": "sum(active_days)",
+        "daily_session_report": "sum(session_count)",
+        "longest_sessions": "count(*)",
+        "retention_cohorts": "sum(active_users)",
+        "rolling_active_users": "sum(users_28d)",
+        "activity_time_rollup": "sum(segment_count) FILTER (WHERE grain = 'day')",
+        "approx_audience": "sum(event_count) FILTER (WHERE grain = 'week')",
+    }
+    for name, total in totals.items():
+        assert _QUERIES[name](spark, str(tmp_path)).selectExpr(total).first()[0] == 2, name

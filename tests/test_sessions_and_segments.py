@@ -174,6 +174,7 @@ def test_impossible_times_are_corrected_once_and_slow_deliveries_never(spark):
         ("fast", now + hour - 700, now - 700, "fast_clock"),
         ("fast", now + hour, now, "fast_clock"),
         ("fast", 0, now, "unset"),
+        ("fast", now + 87_600 * hour, now, "future"),
     ]
     events = [Event(seq, case[0], None, "view", case[1], now) for seq, case in enumerate(cases)]
     corrected = correct_times(event_frame(spark, events))
