@@ -276,8 +276,8 @@ class OrderedGroups:
             .agg(*(measure.summary(sort_key).alias(name) for name, measure in named.items()))
             .withColumns({name: m.carry(F.col(name), across_chunks) for name, m in named.items()})
         )
-        # Sampled cuts make about `skew.most_chunks` chunks at most, however large the input.
-        return F.broadcast(carries) if is_sampled else carries
+        # The rows are already partitioned by chunk, so each task is sent only its own few carries.
+        return carries.hint("shuffle_hash")
 
 
 def _draw_cuts(

@@ -25,6 +25,7 @@ SAMPLES_PER_CHUNK = 16
 SAMPLES_PER_HOT_KEY = CHUNKS_PER_HOT_KEY * SAMPLES_PER_CHUNK
 
 _MAX_CHUNKS = 262_144
+_MAX_PINNED_BYTES = 128 * 1024 * 1024
 _DEFAULTS = {MIN_CHUNK_ROWS_SETTING: 16_384, MAX_BROADCAST_BYTES_SETTING: 64 * 1024 * 1024}
 _CHUNKS_PER_PARTITION = 8
 _BYTES_PER_FIELD = 16
@@ -69,13 +70,14 @@ def chunk_sample(rows: DataFrame) -> DataFrame | None:
 def pin(summary: DataFrame) -> DataFrame | None:
     """Fix a summary of a chunk sample, so that every task and retry sees the same rows.
 
-    Returns None for an empty summary. The result is small enough to broadcast because the sample
-    is bounded.
+    Returns None for an empty summary. The sample bounds its rows but not their length, so it is
+    measured: within `_MAX_PINNED_BYTES` it is broadcast, beyond that it is left to be shuffled.
     """
-    table = summary.toArrow()
-    if table.num_rows == 0:
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    summary, totals = materialize_with_totals(summary, size=size)
+    if totals["size"] is None:
         return None
-    return F.broadcast(summary.sparkSession.createDataFrame(table, summary.schema))
+    return F.broadcast(summary) if totals["size"] <= _MAX_PINNED_BYTES else summary
 
 
 def salted_join(
