@@ -10,15 +10,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwelltrace.operators.segments import linked_segments, starts_segment
 from dwelltrace.plans.components import connected_components
-from dwelltrace.plans.ordered import OrderedGroups, group_count, group_sum, row_number
+from dwelltrace.plans.ordered import (
+    OrderedGroups,
+    group_count,
+    group_sum,
+    next_row_number,
+    row_number,
+)
 from dwelltrace.plans.ranges import explode_range
 from dwelltrace.plans.scratch import materialize
-from dwelltrace.plans.skew import Lookup, salted_join
+from dwelltrace.plans.skew import Lookup, salted_join, with_salted_totals
 from dwelltrace.plans.spans import overlapping_spans
 
 _TRIPLE = ("previous_activity", "activity_type", "next_activity")
@@ -57,11 +63,10 @@ class Scripts:
         self._members = materialize(_script_members(triples, min_triples))
         self._scripts = self._members.where(F.col("member_no") == 1)
         examples = Lookup(self._scripts.select("session_id", "script", "size"), "session_id")
-        signatures = materialize(examples.attach(triples).drop("session_id"), columnar=True)
-        candidates = _candidates(signatures, min_similarity, miss_rate)
-        self._alike = _compare(candidates, signatures, page_size).where(
-            F.col("similarity") >= min_similarity
-        )
+        self._signatures = materialize(examples.attach(triples).drop("session_id"), columnar=True)
+        self._buckets = _shared_buckets(self._signatures, min_similarity, miss_rate)
+        self._min_similarity = min_similarity
+        self._page_size = page_size
 
     def similar_pairs(self) -> DataFrame:
         """Each pair of similar sessions, spelled out evenly over the tasks.
@@ -79,7 +84,8 @@ class Scripts:
             numbered = explode_range(counted, "member_no", first_no, F.col("members"))
             return numbered.drop("members").join(names, ["script", "member_no"])
 
-        pairs = with_sessions(materialize(self._alike).unionByName(identical), "a", F.lit(1))
+        alike = materialize(self._alike(_all_candidates(self._buckets, self._min_similarity)))
+        pairs = with_sessions(alike.unionByName(identical), "a", F.lit(1))
         pairs = with_sessions(pairs, "b", F.expr("if(script_a = script_b, member_no + 1, 1)"))
         return pairs.select(
             F.least("id_a", "id_b").alias("session_a"),
@@ -93,8 +99,14 @@ class Scripts:
 
         `family_id` is the family's least session id, `family_size` its number of sessions and
         `script_count` its number of different signatures.
+
+        Each script is first compared only with the most typical one of each of its buckets, which
+        connects a family at a cost in proportion to its size. Then just those scripts of a bucket
+        are compared that still lie in different families.
         """
-        roots = connected_components(self._alike, "script_a", "script_b").toDF("script", "family")
+        roots = _families(self._alike(_with_typical_scripts(self._buckets)))
+        across = self._alike(_across_families(self._buckets, roots)).select("script_a", "script_b")
+        roots = _families(across.union(roots))
         scripts = materialize(
             self._scripts.join(roots, "script", "left").withColumn(
                 "family", F.coalesce("family", "script")
@@ -111,6 +123,20 @@ class Scripts:
             "session_id", "family_id", "family_size", "script_count"
         )
 
+    def _alike(self, candidates: DataFrame) -> DataFrame:
+        """The similar ones among pairs of `one` and `other`, each a script's size and name."""
+        ends = (F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
+        pairs = (
+            candidates.where(F.col("one") != F.col("other"))
+            .select(*ends)
+            .where(F.col("a.size") / F.col("b.size") >= self._min_similarity)
+            .select("a.*", "b.*")
+            .toDF("size_a", "script_a", "size_b", "script_b")
+            .distinct()
+        )
+        compared = _compare(pairs, self._signatures, self._page_size)
+        return compared.where(F.col("similarity") >= self._min_similarity)
+
 
 def _script_members(triples: DataFrame, min_triples: int) -> DataFrame:
     """Each session's `script`, a 128-bit digest of its signature, and its number within it."""
@@ -127,12 +153,8 @@ def _script_members(triples: DataFrame, min_triples: int) -> DataFrame:
     )
 
 
-def _candidates(signatures: DataFrame, min_similarity: float, miss_rate: float) -> DataFrame:
-    """Pairs of scripts that agree in a whole band and are close enough in size to be similar.
-
-    Within a bucket, each script spans the sizes from its own to the largest that it can match.
-    Only overlapping spans are paired.
-    """
+def _shared_buckets(signatures: DataFrame, min_similarity: float, miss_rate: float) -> DataFrame:
+    """Each `script` once per `bucket`, a whole band in which it agrees with `count` - 1 others."""
     found_per_band = min(min_similarity**_HASHES_PER_BAND, 1 - miss_rate)
     bands = math.ceil(math.log(miss_rate) / math.log1p(-found_per_band))
     least_hashes = [F.min(F.xxhash64("triple", "band", F.lit(i))) for i in range(_HASHES_PER_BAND)]
@@ -142,14 +164,49 @@ def _candidates(signatures: DataFrame, min_similarity: float, miss_rate: float)
         .agg(F.xxhash64(*least_hashes).alias("bucket"))
     )
     shared = Lookup(buckets.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
-    too_large = F.ceil(F.col("size") / min_similarity) + 1
-    spans = materialize(shared.attach(buckets, "left_semi").withColumn("too_large", too_large))
-    return (
-        overlapping_spans(spans, "bucket", "script", start="size", end="too_large")
-        .select("earlier.script", "earlier.size", "later.script", "later.size")
-        .toDF("script_a", "size_a", "script_b", "size_b")
-        .distinct()
+    return materialize(shared.attach(buckets))
+
+
+def _sized(script: str = "") -> Column:
+    return F.struct(*(F.col(script + field) for field in ("size", "script")))
+
+
+def _all_candidates(buckets: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of a bucket's scripts that are close enough in size to be similar.
+
+    Each script spans the sizes from its own to the largest that it can match, and only
+    overlapping spans are paired.
+    """
+    spans = buckets.withColumn("too_large", F.ceil(F.col("size") / min_similarity) + 1)
+    pairs = overlapping_spans(spans, "bucket", "script", start="size", end="too_large")
+    return pairs.select(_sized("earlier.").alias("one"), _sized("later.").alias("other"))
+
+
+def _with_typical_scripts(buckets: DataFrame) -> DataFrame:
+    """Each script beside the one of each of its buckets that has the most company in all bands."""
+    company = F.sum("count").over(Window.partitionBy("script"))
+    members = materialize(buckets.withColumns({"company": company, "one": _sized()}))
+    typical = F.max(F.struct("company", "one"))["one"]
+    return with_salted_totals(members, ["bucket"], "script", other=typical)
+
+
+def _across_families(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs of a bucket's scripts that lie in different families. No other pair is formed."""
+    members = buckets.join(roots, "script", "left")
+    members = materialize(members.withColumn("family", F.coalesce("family", "script")))
+    is_first = ~F.col("family").eqNullSafe(F.col("before"))
+    numbered = materialize(
+        OrderedGroups.of(members, ["bucket"], ["family", "script"], lags={"before": "family"})
+        .add(place=row_number(), next_family=next_row_number(is_first))
+        .rows
     )
+    earlier = explode_range(numbered, "partner", F.col("next_family"), F.col("count"))
+    later = numbered.select("bucket", F.col("place").alias("partner"), _sized().alias("other"))
+    return earlier.join(later, ["bucket", "partner"]).select(_sized().alias("one"), "other")
+
+
+def _families(links: DataFrame) -> DataFrame:
+    return connected_components(links, "script_a", "script_b").toDF("script", "family")
 
 
 def _compare(candidates: DataFrame, signatures: DataFrame, page_size: int) -> DataFrame:

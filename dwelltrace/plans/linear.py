@@ -1,18 +1,21 @@
-"""Sparse linear systems of the kind that Markov chains pose, solved by block-Jacobi iteration.
+"""Sparse linear systems of the kind that Markov chains pose, solved by preconditioned GMRES.
 
 The unknowns are divided into blocks of bounded size, with the busiest ones together in the first.
-In each pass one task solves one block exactly, given the other blocks' values from the pass
-before. Only links between blocks slow convergence, and a system of one block takes one pass.
+In a *pass*, one task solves one block exactly, given the values in the other blocks. Repeating
+that converges, but slowly where walks are long. So GMRES (Saad and Schultz, 1986) combines the
+results of successive passes into the values with the least residual. All vectors stay in Spark;
+only their inner products are collected.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace.plans.ranking import first_ranked
@@ -21,81 +24,170 @@ from dwelltrace.plans.skew import Lookup, salted_join
 
 _UNKNOWN = ["system", "node"]
 _BLOCK = ["system", "block"]
+_PASSES_PER_RESTART = 40
 
 
 def solve_fixed_point(
     equations: DataFrame,
     links: DataFrame,
     block_size: int = 1_024,
-    tolerance: float = 1e-12,
-    max_passes: int = 1_000,
+    tolerance: float = 1e-13,
+    max_passes: float = math.inf,
 ) -> DataFrame:
-    """Solve `value[node] = constant[node] + sum(weight * value[neighbour])` in several systems.
+    """Solve `value[node] = constant[node] + sum(weight * value[neighbour])` in a few systems.
 
     Args:
-        equations: One row per `system` and `node`, with its `constant` and its `traffic`, which
-            tells how busy the node is.
+        equations: One row per `system`, an integer, and `node`, with its `constant` and its
+            `traffic`, which tells how busy the node is.
         links: One row per `system`, `node` and `neighbour`, with a positive `weight`. Both ends
-            must have an equation.
+            must have an equation, and repeated substitution must converge.
         block_size: About how many unknowns one task solves at once.
-        tolerance: The relative change between two passes below which values count as converged.
+        tolerance: The residual, relative to the values, at which they count as converged.
         max_passes: After how many passes to give up with an error.
 
     Returns:
         The `value` of each `system` and `node`: exactly 0 where no constant is within reach.
     """
-    equations = materialize(equations)
+    system = _BlockSystem(materialize(equations), materialize(links), block_size, max_passes)
+    values = system.first_guess()
+    if system.is_decoupled:
+        return values
+    best: dict[int, float] = {}
+    while True:
+        state = system.passed(values, with_constants=True)
+        state = state.withColumn("residual", F.col("result") - F.col("value"))
+        norms = state.groupBy("system").agg(_norm("residual"), _norm("result")).collect()
+        if all(residual <= tolerance * size for _, residual, size in norms):
+            return state.select(*_UNKNOWN, F.col("result").alias("value"))
+        best = {key: min(best.get(key, math.inf), residual) for key, residual, _ in norms}
+        searches = {key: _Search(residual, tolerance * size / 4) for key, residual, size in norms}
+        values = _improve(system, state, searches, best)
+
+
+class _BlockSystem:
+    """The equations and links, each with its block."""
+
+    def __init__(
+        self, equations: DataFrame, links: DataFrame, block_size: int, max_passes: float
+    ) -> None:
+        own_block = Lookup(_assign_blocks(equations, block_size), "node")
+        other_block = Lookup(own_block.rows.toDF("neighbour", "other_block"), "neighbour")
+        links = materialize(other_block.attach(own_block.attach(links)))
+        self._equations = materialize(own_block.attach(equations))
+        self._inner = links.where(F.col("block") == F.col("other_block"))
+        self._outer = links.where(F.col("block") != F.col("other_block"))
+        self._passes_left = max_passes
+        self.is_decoupled = self._outer.count() == 0
+
+    def first_guess(self) -> DataFrame:
+        """The values if all other blocks were 0, which leaves no residual if none are linked."""
+        return materialize(_solve_blocks(self._equations, self._inner))
+
+    def passed(self, rows: DataFrame, with_constants: bool = False) -> DataFrame:
+        """`rows` with the `result` of one pass from their `value`."""
+        self._passes_left -= 1
+        if self._passes_left < 0:
+            raise ArithmeticError("no convergence within max_passes")
+        values = rows.select("system", F.col("node").alias("neighbour"), "value")
+        inflow = (
+            salted_join(self._outer, values, ["system", "neighbour"])
+            .groupBy(*_UNKNOWN)
+            .agg(F.sum(F.col("weight") * F.col("value")).alias("inflow"))
+        )
+        constant = F.coalesce("inflow", F.lit(0.0)) + (F.col("constant") if with_constants else 0)
+        equations = self._equations.join(inflow, _UNKNOWN, "left").withColumn("constant", constant)
+        results = _solve_blocks(equations, self._inner).withColumnRenamed("value", "result")
+        return materialize(rows.join(results, _UNKNOWN))
+
+
+class _Search:
+    """What GMRES knows of one system: the result of a pass on each basis vector, in that basis."""
+
+    def __init__(self, residual: float, target: float) -> None:
+        self._start, self._target = residual, target
+        self._passes = np.zeros((1, 0))
+        self._weights = np.zeros(0)
+        self._residual = residual
+        self.scale = 1 / residual if residual > target else 0.0
+
+    def extend(self, products: list[float], length: float) -> None:
+        """Take in the last result's parts along the basis, and the length of what remains.
+
+        `scale` then turns that remainder into the next basis vector; it is 0 once none is needed.
+        """
+        if not self.scale:
+            return
+        self._passes = np.pad(self._passes, (0, 1))
+        self._passes[:, -1] = [*products, length]
+        matrix = np.eye(*self._passes.shape) - self._passes
+        start = self._start * np.eye(len(matrix))[0]
+        self._weights = np.linalg.lstsq(matrix, start, rcond=None)[0]
+        self._residual = np.linalg.norm(matrix @ self._weights - start)
+        self.scale = 1 / length if length and self._residual > self._target else 0.0
+
+    def weights(self, best_residual: float) -> list[float]:
+        """How much of each basis vector to add to the values.
+
+        GMRES can stall after a restart, and plain passes cannot. So unless it halves the best
+        residual so far, the result is that of as many plain passes.
+        """
+        if self._residual <= best_residual / 2:
+            return self._weights.tolist()
+        size = len(self._weights)
+        powers = (np.linalg.matrix_power(self._passes[:size], k)[:, 0] for k in range(size))
+        return (self._start * sum(powers, np.zeros(size))).tolist()
+
+
+def _improve(
+    system: _BlockSystem, state: DataFrame, searches: dict[int, _Search], best: dict[int, float]
+) -> DataFrame:
+    """Build an orthonormal `basis` from the residual, and correct the values within it."""
+    empty = F.array().cast("array<double>").alias("basis")
+    state = state.select(*_UNKNOWN, F.col("value").alias("guess"), "residual", empty)
+    for size in range(1, _PASSES_PER_RESTART + 1):
+        if not any(search.scale for search in searches.values()):
+            break
+        scale = _per_system({key: [search.scale] for key, search in searches.items()})[0]
+        state = state.withColumn("value", F.col("residual") * scale).drop("result")
+        state = system.passed(state.withColumn("basis", F.array_append("basis", F.col("value"))))
+
+        along = F.array(*(F.sum(F.col("result") * F.col("basis")[k]) for k in range(size)))
+        products = dict(state.groupBy("system").agg(along).collect())
+        state = state.withColumn("residual", F.col("result") - _combination(products))
+        for key, length in state.groupBy("system").agg(_norm("residual")).collect():
+            searches[key].extend(products[key], length)
+    weights = {key: search.weights(best[key]) for key, search in searches.items()}
+    return state.select(*_UNKNOWN, (F.col("guess") + _combination(weights)).alias("value"))
+
+
+def _norm(name: str) -> Column:
+    return F.sqrt(F.sum(F.col(name) * F.col(name)))
+
+
+def _per_system(numbers: Mapping[int, list[float]]) -> Column:
+    lists = {key: ", ".join(f"{number:.17e}D" for number in own) for key, own in numbers.items()}
+    entries = ", ".join(f"{key}, array({listed})" for key, listed in lists.items())
+    return F.expr(f"map({entries})").cast("map<int, array<double>>")[F.col("system")]
+
+
+def _combination(weights: Mapping[int, list[float]]) -> Column:
+    terms = F.zip_with("basis", _per_system(weights), lambda vector, weight: vector * weight)
+    return F.aggregate(F.array_compact(terms), F.lit(0.0), lambda total, term: total + term)
+
+
+def _assign_blocks(equations: DataFrame, block_size: int) -> DataFrame:
     nodes = equations.groupBy("node").agg(F.max("traffic").alias("traffic"))
-    node_count = nodes.count()
-    if node_count <= block_size:
-        in_one_block = (rows.withColumn("block", F.lit(0)) for rows in (equations, links))
-        return materialize(_solve_blocks(*in_one_block))
-
-    own_block = Lookup(_assign_blocks(nodes, node_count, block_size), "node")
-    other_block = Lookup(own_block.rows.toDF("neighbour", "other_block"), "neighbour")
-    equations = materialize(own_block.attach(equations))
-    links = materialize(other_block.attach(own_block.attach(materialize(links))))
-    inner = links.where(F.col("block") == F.col("other_block"))
-    outer = links.where(F.col("block") != F.col("other_block"))
-
-    values = materialize(_solve_blocks(equations, inner))
-    for _ in range(max_passes):
-        previous = values
-        values = materialize(_solve_blocks(_with_inflow(equations, outer, previous), inner))
-        if _largest_change(previous, values) <= tolerance:
-            return values
-    raise ArithmeticError(f"no convergence in {max_passes} passes; try a larger block_size")
-
-
-def _assign_blocks(nodes: DataFrame, node_count: int, block_size: int) -> DataFrame:
     busiest = first_ranked(nodes, block_size, [-F.col("traffic"), "node"]).select("node", "rank_no")
-    other_blocks = math.ceil(node_count / block_size) - 1
+    other_blocks = max(math.ceil(nodes.count() / block_size) - 1, 1)
     by_hash = 1 + F.pmod(F.xxhash64("node"), F.lit(other_blocks))
     return nodes.join(busiest, "node", "left").select(
         "node", F.when(F.col("rank_no").isNull(), by_hash).otherwise(0).alias("block")
     )
 
 
-def _with_inflow(equations: DataFrame, links: DataFrame, values: DataFrame) -> DataFrame:
-    """Add to each constant what `links` contribute at the given values."""
-    inflow = (
-        salted_join(links, values.withColumnRenamed("node", "neighbour"), ["system", "neighbour"])
-        .groupBy(*_UNKNOWN)
-        .agg(F.sum(F.col("weight") * F.col("value")).alias("inflow"))
-    )
-    return equations.join(inflow, _UNKNOWN, "left").withColumn(
-        "constant", F.col("constant") + F.coalesce("inflow", F.lit(0.0))
-    )
-
-
-def _largest_change(before: DataFrame, after: DataFrame) -> float:
-    both = before.withColumnRenamed("value", "before").join(after, _UNKNOWN)
-    change = F.abs(F.try_divide(F.col("value") - F.col("before"), F.col("value")))
-    return both.agg(F.max(change)).first()[0] or 0.0
-
-
 def _solve_blocks(equations: DataFrame, links: DataFrame) -> DataFrame:
     def solve(block: pa.Table, block_links: pa.Table) -> pa.Table:
+        block = block.sort_by("node")  # So that every pass rounds alike.
         nodes, constants = block["node"].combine_chunks(), block["constant"].to_numpy()
         rows, columns = (pc.index_in(block_links[end], nodes) for end in ("row", "column"))
         weights = np.zeros((len(nodes), len(nodes)))

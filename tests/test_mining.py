@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from dwelltrace.analytics.journeys import common_journeys
+from dwelltrace.mining import similarity
 from dwelltrace.mining.markov import ActivityChain
 from dwelltrace.mining.patterns import frequent_sequences
 from dwelltrace.mining.queries import similar_sessions
@@ -152,3 +153,36 @@ def test_similar_sessions_in_the_sample_dataset(spark, data_root):
     data_dir = str(data_root / "sf0.01")
     found = rows_of(similar_sessions(spark, data_dir))
     _assert_finds_the_pairs(found, _pairs_by_comparing_all(stored_events(data_dir)))
+
+
+def test_twice_as_many_near_copies_cost_about_twice_the_comparisons(spark, monkeypatch):
+    compare, comparisons = similarity._compare, Counter()
+
+    def counting(candidates, *rest):
+        comparisons[copies] += candidates.count()
+        return compare(candidates, *rest)
+
+    monkeypatch.setattr(similarity, "_compare", counting)
+    route = [f"step{n}" for n in range(60)]
+    for copies in (200, 400):
+        events = walks({f"s{n}": [*route, f"own{n}"] for n in range(copies)})
+        families = Scripts(event_frame(spark, events)).families()
+        assert set(rows_of(families, "family_size")) == {(copies,)}
+    assert comparisons[400] <= 2.5 * comparisons[200] <= 10 * 200
+
+
+def test_long_walks_over_more_names_than_a_block_holds_equal_a_dense_solution(spark):
+    rng = random.Random(12)
+    names = sorted(["purchase", *(f"a{n}" for n in range(1_499))])
+    events = walks({f"s{n}": rng.choices(names, k=200) for n in range(200)})
+    index, moves = {name: n for n, name in enumerate(names)}, np.zeros((1_500, 1_501))
+    for path in paths_of(events).values():
+        steps = [index[name] for name in path]
+        np.add.at(moves, (steps, [*steps[1:], 1_500]), 1)
+    shares = (moves / moves.sum(axis=1, keepdims=True))[:, :-1]
+    is_goal = np.eye(1_500)[index["purchase"]]
+
+    _, _, chances, steps = zip(*rows_of(ActivityChain(event_frame(spark, events)).outlook()))
+    until_goal = np.eye(1_500) - shares * (1 - is_goal[:, None])
+    assert list(chances) == _close(np.linalg.solve(until_goal, is_goal))
+    assert list(steps) == _close(np.linalg.solve(np.eye(1_500) - shares, shares.sum(axis=1)))
