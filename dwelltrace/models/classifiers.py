@@ -11,7 +11,9 @@ from dwelltrace.plans.ordered import row_number
 from dwelltrace.plans.scratch import materialize
 from dwelltrace.rules import DEFAULT_RULES
 
-_VOCABULARY = 20
+# Every activity has one of a fixed number of slots: a common one its own, any other a hashed one.
+_OWN_SLOTS = 20
+_SLOTS = 32
 
 
 def purchase_scores(
@@ -47,11 +49,13 @@ def purchase_scores(
     features = [F.log1p(times[place] - times[place - 1]) for place in range(1, opening)]
     features += [F.array_min("no_user"), F.array_max("no_user")]
     seen = sessions.where("is_training").select(F.explode(activities).alias("activity_type"))
-    for activity in most_common_activities(seen, _VOCABULARY):
+    common, slots = most_common_activities(seen, _OWN_SLOTS), F.col("slots")
+    sessions = sessions.withColumn("slots", F.transform(activities, lambda a: _slot(a, common)))
+    for slot in range(_SLOTS):
         features += [
-            F.array_contains(activities, activity),
-            opening - F.size(F.array_remove(activities, activity)),
-            activities[opening - 1] == activity,
+            F.array_contains(slots, slot),
+            opening - F.size(F.array_remove(slots, slot)),
+            slots[opening - 1] == slot,
         ]
     label = F.when(F.col("is_training"), F.col("purchased"))
     scored = with_probability(sessions, "score", features, label)
@@ -64,7 +68,8 @@ def bot_scores(events: DataFrame, labels: DataFrame, train_until_ms: int) -> Dat
     Only the labels of sessions that start before `train_until_ms` shape the model; `data_split`
     tells them from the 'test' sessions and the 'unlabelled' ones.
     """
-    traits = _behaviour(most_common_activities(events, _VOCABULARY))
+    slot = _slot(F.col("activity_type"), most_common_activities(events, _OWN_SLOTS))
+    traits = _behaviour()
     data_split = (
         F.when(F.col("is_bot").isNull(), "unlabelled")
         .when(F.col("start_ms") < train_until_ms, "train")
@@ -72,7 +77,8 @@ def bot_scores(events: DataFrame, labels: DataFrame, train_until_ms: int) -> Dat
     )
     sessions = materialize(
         with_previous_event(events)
-        .rows.groupBy("session_id")
+        .rows.withColumn("slot", slot)
+        .groupBy("session_id")
         .agg(F.min("ts_ms").alias("start_ms"), F.array(*traits).alias("traits"))
         .join(labels, "session_id", "left")
         .withColumn("data_split", data_split)
@@ -88,7 +94,13 @@ def bot_scores(events: DataFrame, labels: DataFrame, train_until_ms: int) -> Dat
     )
 
 
-def _behaviour(activities: list[str]) -> list[Column]:
+def _slot(activity: Column, common: list[str]) -> Column:
+    own = F.array_position(F.lit(common).cast("array<string>"), activity) - 1
+    hashed = len(common) + F.pmod(F.xxhash64(activity), F.lit(_SLOTS - len(common)))
+    return F.when(own >= 0, own).otherwise(hashed).cast("int")
+
+
+def _behaviour() -> list[Column]:
     """Aggregates over a session's events. Scripts keep an even pace; people pause and hurry."""
     gap_ms = F.col("ts_ms") - F.col("previous_ms")
     is_pause = gap_ms > DEFAULT_RULES.timeout_ms
@@ -110,5 +122,5 @@ def _behaviour(activities: list[str]) -> list[Column]:
         share(is_pause),
         share(gap_ms == 0),
         share(F.col("activity_type") == F.col("previous_activity")),
-        *(share(F.col("activity_type") == activity) for activity in activities),
+        *(share(F.col("slot") == slot) for slot in range(_SLOTS)),
     ]

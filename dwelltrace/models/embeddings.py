@@ -8,15 +8,18 @@ hashing (Weinberger et al., 2009). That takes aggregations only, for any number
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.functions.barrier import evaluate_once
 from dwelltrace.models.training import SCORE_DIGITS
 from dwelltrace.operators.segments import linked_segments
-from dwelltrace.plans.scratch import materialize, materialize_with_totals
-from dwelltrace.plans.skew import Lookup
-from dwelltrace.session import parallel_tasks
+from dwelltrace.plans.scratch import materialize
+from dwelltrace.plans.skew import Lookup, salted_join, with_salted_totals
+from dwelltrace.plans.tiles import Tile, deal_tiles, map_tiles
 
 # Flattening the neighbours' frequencies keeps rare neighbours from dominating a vector.
 _CONTEXT_SMOOTHING = 0.75
@@ -24,6 +27,10 @@ _CONTEXT_SMOOTHING = 0.75
 _TYPO_RARITY = 5
 _TYPO_EDITS = 2
 _TYPO_SIMILARITY = 0.35
+# Each name falls into so many buckets of similar vectors, which hold about so many names.
+_VECTOR_BUCKETS = 24
+_BUCKET_NAMES = 512
+_NO_LETTER = r"[^\p{L}\p{N}]"
 
 
 def embed_activities(events: DataFrame, dimensions: int = 128) -> DataFrame:
@@ -61,53 +68,108 @@ def embed_activities(events: DataFrame, dimensions: int = 128) -> DataFrame:
     )
 
 
-def with_related_activity(embeddings: DataFrame, min_share: float = 0.0002) -> DataFrame:
-    """Compare each name with the established ones, which have `min_share` of all segments.
+def with_related_activity(embeddings: DataFrame) -> DataFrame:
+    """Compare each name with those that share a bucket of vectors or of spellings with it.
 
-    There can be only 1 / `min_share` of those, and rarer names have too few neighbours to serve as
-    a standard. Adds the `related_activity` with the most similar vector, with the cosine as
-    `similarity` and their `edit_distance`, and `misspelling_of`, the name that this one stands for.
+    Any name can be another's match, however rare. Adds the `related_activity` with the most similar
+    vector, with the cosine as `similarity` and their `edit_distance`, and `misspelling_of`, the
+    name that this one stands for.
     """
-    embeddings, totals = materialize_with_totals(embeddings, segments=F.sum("segment_count"))
-    known = (
-        embeddings.where(F.col("segment_count") >= min_share * (totals["segments"] or 0))
-        .agg(F.collect_list(F.struct("activity_type", "segment_count", "embedding")))
-        .scalar()
+    names = materialize(embeddings.withColumn("name_id", F.xxhash64("activity_type")))
+    pairs = materialize(_nearest_vectors(names).union(_commonest_spellings(names)).distinct())
+    others = names.select(
+        F.col("name_id").alias("other_id"), F.struct(*embeddings.columns).alias("other")
     )
-
-    def closeness(other: Column) -> Column:
-        products = F.zip_with("embedding", other["embedding"], lambda own, theirs: own * theirs)
-        cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-        name, uses = other["activity_type"], other["segment_count"]
-        return F.struct(cosine.alias("cosine"), name.alias("name"), uses.alias("uses"))
-
-    others = F.filter("known", lambda other: other["activity_type"] != F.col("activity_type"))
-    names = embeddings.repartition(parallel_tasks(embeddings.sparkSession))
-    names = evaluate_once(names, "known", known)
-    matched = evaluate_once(names, "matches", F.transform(others, closeness))
-    best = F.array_max("matches")
-    return matched.select(
+    products = F.zip_with("embedding", "other.embedding", lambda own, theirs: own * theirs)
+    cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+    match = F.struct("cosine", "other.activity_type")
+    matches = (
+        salted_join(pairs, others, ["other_id"])
+        .join(names, "name_id")
+        .withColumn("cosine", F.round(cosine, SCORE_DIGITS))
+        .groupBy("name_id")
+        .agg(F.max(match).alias("best"), F.max(F.when(_is_meant(), match)).alias("meant"))
+    )
+    return names.join(matches, "name_id", "left").select(
         *embeddings.columns,
-        best["name"].alias("related_activity"),
-        F.round(best["cosine"], SCORE_DIGITS).alias("similarity"),
-        F.levenshtein("activity_type", best["name"]).cast("long").alias("edit_distance"),
-        F.array_max(F.filter("matches", _is_meant))["name"].alias("misspelling_of"),
+        F.col("best.activity_type").alias("related_activity"),
+        F.col("best.cosine").alias("similarity"),
+        F.levenshtein("activity_type", "best.activity_type").cast("long").alias("edit_distance"),
+        F.col("meant.activity_type").alias("misspelling_of"),
+    )
+
+
+def _nearest_vectors(names: DataFrame) -> DataFrame:
+    """Each name with the closest other one in each of its buckets, which random planes divide."""
+    count, dimensions = names.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    bits = math.ceil(math.log2(max(count / _BUCKET_NAMES, 2)))
+    planes = np.random.default_rng(0).standard_normal((dimensions or 1, _VECTOR_BUCKETS, bits))
+
+    @F.arrow_udf("array<long>")
+    def buckets(embedding: pa.Array) -> pa.Array:
+        vectors = embedding.flatten().to_numpy().reshape(len(embedding), -1)
+        return pa.array(list((np.tensordot(vectors, planes, 1) > 0) @ 2 ** np.arange(bits)))
+
+    bucket = F.posexplode(buckets("embedding")).alias("division", "bucket")
+    members = materialize(names.select("name_id", bucket))
+    dealt = deal_tiles(members, ["division", "bucket"], "name_id", F.lit(0.5 / _BUCKET_NAMES))
+    dealt = dealt.join(names.select("name_id", "embedding"), "name_id")
+    return map_tiles(dealt, ["division", "bucket"], _nearest_in_tile, ["name_id", "other_id"])
+
+
+def _nearest_in_tile(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(tile.members["name_id"])
+    ids, vectors = tile.members["name_id"][order], np.stack(tile.members["embedding"][order])
+    cosines = np.round(vectors @ vectors.T, SCORE_DIGITS)
+    np.fill_diagonal(cosines, -np.inf)
+    nearest = ids[cosines.argmax(axis=1)]
+    return ids[ids != nearest], nearest[ids != nearest]
+
+
+def _commonest_spellings(names: DataFrame) -> DataFrame:
+    """Each name with the most used one of each group that is spelt almost like it.
+
+    Names are in a group if they are the same word, or if their letters and digits are equal but
+    for case and for at most one character that is taken from each.
+    """
+    letters = F.col("letters")
+
+    def without(place: Column) -> Column:
+        return F.xxhash64(F.concat(F.left(letters, place), F.substr(letters, place + 2)))
+
+    shortened = F.array_distinct(F.transform(F.sequence(F.lit(0), F.length(letters)), without))
+    names = names.withColumn("letters", F.regexp_replace(F.lower("activity_type"), _NO_LETTER, ""))
+    commonest = F.max(F.struct("segment_count", "name_id"))["name_id"]
+    same_word, one_apart = (
+        with_salted_totals(
+            names.select("name_id", "segment_count", spelling.alias("spelling")),
+            ["spelling"],
+            "name_id",
+            other_id=commonest,
+        ).select("name_id", "other_id")
+        for spelling in (_word(F.col("activity_type")), F.explode(shortened))
     )
+    return same_word.union(one_apart).where(F.col("name_id") != F.col("other_id"))
+
+
+def _word(name: Column) -> Column:
+    """A name, equal to others that differ only in case, accents, width and surrounding spaces."""
+    return F.collate(F.trim(name), "UNICODE_CI_AI")
 
 
-def _is_meant(match: Column) -> Column:
-    """Whether a much more common name is the same word as this one, or a typo away from it.
+def _is_meant() -> Column:
+    """Whether the much more common `other` name is the same word as this one, or a typo away.
 
-    The same word may differ in case, accents, width and surrounding spaces. A typo must also be
-    used alike, and may not lie in a digit, since numbered names are different things.
+    A typo must also be used alike, and may not lie in a digit, since numbered names are different
+    things.
     """
-    names = (F.col("activity_type"), match["name"])
-    own_word, other_word = (F.collate(F.trim(name), "UNICODE_CI_AI") for name in names)
+    names = (F.col("activity_type"), F.col("other.activity_type"))
+    own_word, other_word = map(_word, names)
     own_digits, other_digits = (F.regexp_replace(name, "[^0-9]", "") for name in names)
     is_typo = (
-        (match["cosine"] >= _TYPO_SIMILARITY)
+        (F.col("cosine") >= _TYPO_SIMILARITY)
         & (F.levenshtein(*names, threshold=_TYPO_EDITS) >= 0)
         & (own_digits == other_digits)
     )
-    is_more_common = match["uses"] >= _TYPO_RARITY * F.col("segment_count")
+    is_more_common = F.col("other.segment_count") >= _TYPO_RARITY * F.col("segment_count")
     return is_more_common & ((own_word == other_word) | is_typo)

@@ -13,39 +13,34 @@ _DAY_HOURS = 24
 _WEEK_DAYS = 7
 
 
-def forecast_arrivals(
-    events: DataFrame, from_ms: int, days: int = 7, history_days: int = 21
-) -> DataFrame:
+def forecast_arrivals(events: DataFrame, from_ms: int, days: int = 7) -> DataFrame:
     """One row per hour of the `days` from `from_ms`, with its forecast and its actual arrivals.
 
-    The forecast is the weekday's total times the hour's share of a day, learned from the
-    `history_days` before. Both are medians, so that an outage or a surge does not come back as a
-    forecast. Days without any arrival are taken as missing rather than as quiet.
+    The forecast is the weekday's total times the hour's share of a day, learned from all earlier
+    days. Both are medians, so that an outage or a surge does not come back as a forecast. Days
+    without any arrival are taken as missing rather than as quiet.
     """
     arrivals = materialize(
         events.groupBy("session_id")
         .agg(floor_div(F.min("received_ms") - from_ms, HOUR_MS).alias("hour"))
-        .where(F.col("hour").between(-history_days * _DAY_HOURS, days * _DAY_HOURS - 1))
+        .where(F.col("hour") < days * _DAY_HOURS)
         .groupBy("hour")
         .count()
     )
-    day = floor_div("hour", _DAY_HOURS)
     calendar = (
-        events.sparkSession.range(-history_days * _DAY_HOURS, days * _DAY_HOURS, numPartitions=1)
-        .toDF("hour")
+        arrivals.select(floor_div("hour", _DAY_HOURS).alias("day"))
+        .union(events.sparkSession.range(days, numPartitions=1))
+        .distinct()
+        .withColumn("weekday", F.pmod("day", F.lit(_WEEK_DAYS)))
+        .withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(_DAY_HOURS - 1))))
+        .withColumn("hour", F.col("day") * _DAY_HOURS + F.col("hour_of_day"))
         .join(arrivals, "hour", "left")
-        .select(
-            "hour",
-            day.alias("day"),
-            F.pmod(day, F.lit(_WEEK_DAYS)).alias("weekday"),
-            F.pmod("hour", F.lit(_DAY_HOURS)).alias("hour_of_day"),
-            F.coalesce("count", F.lit(0)).alias("actual_sessions"),
-        )
+        .withColumn("actual_sessions", F.coalesce("count", F.lit(0)))
     )
     history = materialize(
-        calendar.where(F.col("hour") < 0)
-        .withColumn("day_total", F.sum("actual_sessions").over(Window.partitionBy("day")))
-        .where(F.col("day_total") > 0)
+        calendar.where(F.col("hour") < 0).withColumn(
+            "day_total", F.sum("actual_sessions").over(Window.partitionBy("day"))
+        )
     )
     totals = history.groupBy("weekday").agg(F.median("day_total").alias("total"))
     any_day_total = history.agg(F.median("day_total")).scalar()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwelltrace.definitions import definition
-from dwelltrace.functions.epoch import HOUR_MS
+from dwelltrace.functions.epoch import HOUR_MS, WEEK_MS
 from dwelltrace.models import queries
 from dwelltrace.models.behaviour import anomaly_scores, cluster_sessions
 from dwelltrace.models.classifiers import bot_scores, purchase_scores
@@ -210,3 +210,28 @@ def test_a_planted_misspelling_is_traced_to_its_activity(spark, data_root):
     assert found["END"].misspelling_of == "end"
     assert not any(row.misspelling_of for name, row in found.items() if name.startswith("widget"))
     assert np.linalg.norm(found["view"].embedding) == pytest.approx(1, abs=1e-4)
+
+
+def test_two_rare_names_with_the_same_neighbours_find_each_other(spark):
+    paths = {"busy": [f"name{n * n % 1_999}" for n in range(20_000)]}
+    paths |= {name: ["before", name, "after"] for name in ("rare", "scarce")}
+    related = with_related_activity(embed_activities(event_frame(spark, walks(paths))))
+    related = dict(rows_of(related, "activity_type", "related_activity"))
+    assert (related["rare"], related["scarce"]) == ("scarce", "rare")
+    assert None not in related.values()
+
+
+def test_the_forecast_learns_from_days_of_any_age(spark):
+    at_ms = HELD_OUT_FROM_MS - 10 * WEEK_MS + 3 * HOUR_MS
+    events = [Event(n, f"s{n}", None, "view", at_ms, at_ms) for n in range(5)]
+    forecast = forecast_arrivals(event_frame(spark, events), HELD_OUT_FROM_MS, days=1)
+    busy = rows_of(forecast.where("forecast_sessions > 0"))
+    assert busy == [(HELD_OUT_FROM_MS + 3 * HOUR_MS, 0, 5.0)]
+
+
+def test_a_rare_activity_can_give_a_bot_away(spark):
+    common = [f"common{n}" for n in range(20)] * 2
+    paths = {f"s{n}": [*common, "probe" if n % 2 else "help"] for n in range(200)}
+    labels = spark.range(200).selectExpr("'s' || id AS session_id", "id % 2 = 1 AS is_bot")
+    scored = bot_scores(event_frame(spark, walks(paths)), labels, HELD_OUT_FROM_MS)
+    assert scored.where("predicted_bot != is_bot").isEmpty()
