@@ -95,9 +95,7 @@ def salted_join(
         return rows.join(lookup, keys, how)
 
     salts = F.coalesce("_salts", F.lit(1))
-    spread = rows.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), salts)
-    )
+    spread = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(_row_hash(rows), salts))
     copied = lookup.join(hot_keys, keys, "left").withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
     )
@@ -167,6 +165,11 @@ def with_salted_totals(
     return salted.join(per_salt, [*keys, "_salt"]).drop("_salt")
 
 
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of all columns. Spark does not hash maps, so those count by their text."""
+    return F.xxhash64(*(F.col(c).cast("string") if "map<" in t else c for c, t in rows.dtypes))
+
+
 def _salts_per_hot_key(sample: DataFrame, keys: list[str]) -> DataFrame:
     return (
         sample.groupBy(*keys)
