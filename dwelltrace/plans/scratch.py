@@ -12,11 +12,13 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from dwelltrace.session import is_local
+from dwelltrace.session import is_local, parallel_tasks
 from dwelltrace.sources.files import SharedPath
 
 Keep = Callable[[DataFrame], DataFrame]
 
+_MAX_BUCKETS = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`.
@@ -97,6 +99,21 @@ def stored(rows: DataFrame) -> Iterator[DataFrame]:
         work.discard()
 
 
+@contextmanager
+def bucketed(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """Like `stored`, in buckets by `key`, so that no join on that key shuffles `rows` again."""
+    spark, name = rows.sparkSession, unique_name("bucketed")
+    buckets = min(parallel_tasks(spark), _MAX_BUCKETS)
+    work = SharedPath(spark, shared_folder(spark)).new_work_folder(name)
+    try:
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
+        writer.saveAsTable(name, "parquet", path=str(work / "rows"))
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        work.discard()
+
+
 @contextmanager
 def workspace() -> Iterator[Keep]:
     """Provide a function that keeps any number of frames `stored` until the end of the block."""

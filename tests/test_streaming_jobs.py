@@ -287,7 +287,7 @@ def test_events_of_a_lagging_shard_are_kept_as_late(runs, warehouse, create):
 def test_a_notice_is_written_by_the_wall_clock_while_no_message_arrives(runs, warehouse):
     job = IdleExpiry(warehouse, wall_clock=True)
     backlog = [Event(n, f"s{n}", None, "view", n * WEEK_MS, n * WEEK_MS) for n in (1, 2)]
-    live = Schedule(runs.schedule.checkpoint, 10, stop_after=lambda _: job.notices.read().count() > 1)
+    live = Schedule(runs.schedule.checkpoint, 10, lambda _: job.notices.read().count() > 1)
     stream = runs.inbox.deliver(backlog[:1], [], backlog[1:]).stream
     assert job.start(stream, live).awaitTermination(timeout=180)
     assert rows_of(job.notices.read(), "session_id") == [("s1",), ("s2",)]
