@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 from dataclasses import replace
 
 import pytest
@@ -99,4 +100,5 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS[:7], (5, "Twice  told")]))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert rows_of(kept) == rows_of(docs.where("doc_id IS DISTINCT FROM 5").distinct())
+    expected = docs.where("doc_id IS DISTINCT FROM 5").distinct()
+    assert Counter(kept.collect()) == Counter(expected.collect())

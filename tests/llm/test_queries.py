@@ -26,7 +26,7 @@ _QUERIES = {
 }
 
 
-@pytest.mark.parametrize("name", filter(has_definition, _QUERIES))
+@pytest.mark.parametrize("name", list(filter(has_definition, _QUERIES)))
 def test_a_query_equals_its_definition(spark, data_root, name):
     data_dir = str(data_root / "sf0.01")
     assert_matches_definition(_QUERIES[name](spark, data_dir), name, data_dir)
