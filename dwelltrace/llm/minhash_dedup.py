@@ -24,10 +24,12 @@ from dwelltrace.llm.forest import likeliest_pairs, place_in_forest, with_crowdin
 from dwelltrace.llm.overlaps import overlap_sizes
 from dwelltrace.llm.shingles import shingle_sets, signatures
 from dwelltrace.plans.components import connected_components, least_reachable
-from dwelltrace.plans.scratch import Keep, materialize, workspace
+from dwelltrace.plans.scratch import Keep, bucketed, materialize, workspace
 from dwelltrace.plans.skew import Lookup, salted_join, with_salted_totals
 from dwelltrace.plans.tiles import Tile, deal_tiles, map_tiles
 
+_DISPUTE = ["leader", "challenger"]
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -41,7 +43,7 @@ class ForestSettings:
         leaf_size: A branch with more documents is followed further down.
         neighbours: How many longest-prefix neighbours of a document are tried first.
         chunk_documents: The documents that fill half a tile of the exact comparison.
-        chunk_shingles: The shingles that do so. Like the three before, it cannot change results.
+        chunk_shingles: The shingles that do so. Like the three before, it cannot lose a link.
         seed: Chooses the hash functions.
     """
 
@@ -80,14 +82,10 @@ def near_duplicate_documents(
         placed = place_in_forest(representatives(rows, "doc_id"), settings.leaf_size)
         placed = keep(with_crowding(placed))
 
-        involved = Lookup(placed.select("doc_id").distinct(), "doc_id")
-        texts = involved.attach(docs.select("doc_id", "text"), "left_semi", has_hot_keys=False)
-        sets = shingle_sets(texts, settings.shingle_words)
-        sets = keep(sets.withColumn("size", F.size("shingles").cast("long")))
-
-        links = _confirmed(keep(likeliest_pairs(placed, settings.neighbours)), sets, settings)
-        components = keep(connected_components(links, "doc_id", "other"))
-        further = keep(_links_across(placed, sets, components, settings, keep))
+        with bucketed(_sets_of_placed(docs, placed, settings.shingle_words), "doc_id") as sets:
+            links = _confirmed(keep(likeliest_pairs(placed, settings.neighbours)), sets, settings)
+            components = keep(connected_components(links, "doc_id", "other"))
+            further = keep(_links_across(placed, sets, components, settings, keep))
         if further.count():
             components = connected_components(components.union(further), "node", "component")
 
@@ -118,6 +116,13 @@ def drop_near_duplicates(docs: DataFrame, settings: ForestSettings = ForestSetti
     return single.unionByName(chosen.select("row.*"))
 
 
+def _sets_of_placed(docs: DataFrame, placed: DataFrame, shingle_words: int) -> DataFrame:
+    """The `shingles` and `size` of just those documents that have company in some tree."""
+    involved = Lookup(placed.select("doc_id").distinct(), "doc_id")
+    texts = involved.attach(docs.select("doc_id", "text"), "left_semi", has_hot_keys=False)
+    return shingle_sets(texts, shingle_words).withColumn("size", F.size("shingles").cast("long"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, settings: ForestSettings) -> DataFrame:
     """The pairs whose whole sets are similar. Many pairs may have the same `other`."""
     others = sets.toDF("other", "other_shingles", "other_size")
@@ -132,22 +137,29 @@ def _links_across(
 ) -> DataFrame:
     """Links that connect whatever components have similar members in one region."""
     contested = keep(_contested_regions(placed, components))
-    reach = _shingles_found_elsewhere(contested, sets, keep)
-    measured = keep(contested.join(reach, "doc_id"))
+    measured = keep(contested.join(_shingles_found_elsewhere(contested, sets, keep), "doc_id"))
 
     # A partner shares at most the `reach`, and is no smaller than that or than the `smallest`.
     sized = with_salted_totals(measured, ["region"], "doc_id", smallest=F.min("size"))
     may_link = settings.is_similar(F.col("reach"), F.col("size"), F.greatest("reach", "smallest"))
-    members = keep(sized.where(F.col("settled") | may_link).drop("reach", "smallest"))
-
+    remaining = keep(sized.where(F.col("settled") | may_link))
+
+    # The same dispute recurs in many trees. Regions with one leader and first challenger are one.
+    challenger = F.min(F.when(~F.col("settled"), F.col("doc_id")))
+    disputes = keep(
+        with_salted_totals(remaining, ["region"], "doc_id", challenger=challenger)
+        .dropna(subset="challenger")
+        .select(*_DISPUTE, "doc_id", "component", "settled", "size")
+        .distinct()
+    )
     load = F.greatest(F.lit(1 / settings.chunk_documents), F.col("size") / settings.chunk_shingles)
-    dealt = deal_tiles(members, ["region"], "doc_id", F.least(load, F.lit(1.0)), F.col("settled"))
+    dealt = deal_tiles(disputes, _DISPUTE, "doc_id", F.least(load, F.lit(1.0)), F.col("settled"))
     dealt = dealt.drop("size").join(sets, "doc_id")
-    return map_tiles(dealt, ["region"], partial(_links_of_tile, settings), ["node", "component"])
+    return map_tiles(dealt, _DISPUTE, partial(_links_of_tile, settings), ["node", "component"])
 
 
 def _contested_regions(placed: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of regions with several components; those of the deepest one are `settled`."""
+    """The members of regions with several components. The deepest is the `settled` `leader`."""
     members = (
         placed.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
         .withColumn("component", F.coalesce("component", "doc_id"))
@@ -161,7 +173,7 @@ def _contested_regions(placed: DataFrame, components: DataFrame) -> DataFrame:
         leader=F.max(F.struct("crowding", "component"))["component"],
     )
     settled = (F.col("component") == F.col("leader")).alias("settled")
-    return regions.where("is_contested").select("region", "doc_id", "component", settled)
+    return regions.where("is_contested").select("region", "leader", "doc_id", "component", settled)
 
 
 def _shingles_found_elsewhere(contested: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
@@ -173,7 +185,7 @@ def _shingles_found_elsewhere(contested: DataFrame, sets: DataFrame, keep: Keep)
     documents = contested.groupBy("doc_id").agg(
         F.min("component").alias("component"), F.bool_and("settled").alias("settled")
     )
-    documents = keep(documents.join(sets, "doc_id"))
+    documents = keep(documents).join(sets, "doc_id")
     shingles = documents.withColumn("shingle", F.explode("shingles"))
     widespread = (
         shingles.groupBy("shingle")
