@@ -89,7 +89,7 @@ def _contract(links: DataFrame) -> DataFrame:
             yield _stars(pa.concat_batches(held))
 
     tasks = links.count() // at_a_time + 1
-    return materialize(links.coalesce(tasks).mapInArrow(contract, links.schema))
+    return materialize(links.coalesce(tasks).mapInArrow(contract, links.schema), columnar=True)
 
 
 def _stars(links: pa.RecordBatch) -> pa.RecordBatch:

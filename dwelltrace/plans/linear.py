@@ -97,7 +97,7 @@ class _BlockSystem:
         constant = F.coalesce("inflow", F.lit(0.0)) + (F.col("constant") if with_constants else 0)
         equations = self._equations.join(inflow, _UNKNOWN, "left").withColumn("constant", constant)
         results = _solve_blocks(equations, self._inner).withColumnRenamed("value", "result")
-        return materialize(rows.join(results, _UNKNOWN))
+        return materialize(rows.join(results, _UNKNOWN), columnar=True)
 
 
 class _Search:

@@ -68,7 +68,8 @@ def materialize(rows: DataFrame, columnar: bool = False) -> DataFrame:
 
     By default they become a checkpoint, which is quick to set up and which Spark can remove once
     it is unused. `columnar` writes Parquet instead, which pays off for rows as many as the events:
-    it is far smaller, and a reader skips the columns that it does not need.
+    it is far smaller, and a reader skips the columns that it does not need. Loops need it too: a
+    checkpoint keeps its estimated size, whose digits double with every join until planning stalls.
     """
     if columnar:
         return write_and_read(rows, temporary_folder(rows.sparkSession, "rows"))
