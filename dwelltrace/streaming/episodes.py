@@ -92,11 +92,9 @@ class _Episodes(ABC):
             .agg(F.collect_list("ends").alias("ends"), F.sum("events").alias("events"))
             .selectExpr(self._key, "ends.low AS lows", "ends.high AS highs", "events")
         )
-        return side_by_side(
-            spans.sparkSession,
-            lambda: Lookup(ranges, self._key, most_events=F.max("events")),
-            lambda: TimeRanges.covering(spans, "start_ms", "end_ms"),
-        )
+        ranges = Lookup(ranges, self._key, most_events=F.max("events"))
+        bounds = ranges.rows.select(F.inline(F.arrays_zip("lows", "highs")))
+        return ranges, TimeRanges.covering(bounds, "lows", "highs")
 
 
 def _in_any_range(start_ms: Column, end_ms: Column) -> Column:
