@@ -70,6 +70,7 @@ class PublishedTables:
             (self.segments, segments, is_recent(recent_ms)),
             (self.timelines, nest_timelines(sessions, segments), is_open(recent_ms)),
         )
+        self.sessions.note_writer()
         steps = (partial(t.table.replace, keys, rows, head) for t, rows, head in contents if t)
         side_by_side(self.spark, *steps)
 

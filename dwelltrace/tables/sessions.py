@@ -51,6 +51,14 @@ class SessionsTable:
         """The refresh that last began to change the table; empty if something else did."""
         return "".join(unquote(name.removeprefix("id-")) for name in self._last_writer.names())
 
+    def note_writer(self, refresh_id: str = "") -> None:
+        """Set `last_refresh_id`. It is the name of an empty folder, which changes in one step."""
+        name, earlier = f"id-{quote(refresh_id, safe='')}", self._last_writer.names()
+        if not earlier:
+            (self._last_writer / name).make_folder()
+        elif earlier != [name]:
+            (self._last_writer / earlier[0]).move_to(self._last_writer / name)
+
     def rows_of(
         self, events: DataFrame, clock_ms: int, stored: DataFrame | None = None
     ) -> DataFrame:
@@ -67,13 +75,13 @@ class SessionsTable:
 
     def rebuild(self, events: DataFrame, clock_ms: int, stored: DataFrame | None = None) -> None:
         """Start over from `rows_of` these arguments."""
-        self._note_writer("")
+        self.note_writer()
         head = is_open(self.rules.recent_from(clock_ms))
         self.table.replace_all(self.rows_of(events, clock_ms, stored), head)
 
     def replace_all(self, sessions: DataFrame) -> None:
         """Start over from finished session rows, whose events are neither kept nor counted."""
-        self._note_writer("")
+        self.note_writer()
         periods = F.array(self._periods.of("end_ms"))
         sessions = sessions.withColumns({"event_count": F.lit(0), "periods": periods})
         self.table.replace_all(_as_starting_point(sessions), head=F.col("status") != ENDED)
@@ -123,7 +131,7 @@ class SessionsTable:
         """Put the changed sessions in place of the stored ones."""
         if changes.is_empty:
             return
-        self._note_writer(changes.refresh_id)
+        self.note_writer(changes.refresh_id)
         partitions = {HEAD, *changes.settled_periods}
         kept = changes.attach(self.table.read(partitions), "left_anti", has_hot_keys=False)
         self.table.rewrite(partitions, kept, changes.rows, head=is_open(changes.recent_ms))
@@ -146,14 +154,6 @@ class SessionsTable:
     def _states(self, events: DataFrame) -> DataFrame:
         return session_states(events, self.rules, periods=F.collect_set(self._periods.of("ts_ms")))
 
-    def _note_writer(self, refresh_id: str) -> None:
-        """Keep the id as the name of an empty folder, which can be changed in one step."""
-        name, earlier = f"id-{quote(refresh_id, safe='')}", self._last_writer.names()
-        if not earlier:
-            (self._last_writer / name).make_folder()
-        elif earlier != [name]:
-            (self._last_writer / earlier[0]).move_to(self._last_writer / name)
-
 
 def _as_starting_point(sessions: DataFrame) -> DataFrame:
     """Session rows for which any event absorbed later counts as newer than their own."""

@@ -9,7 +9,7 @@ from dwelltrace.catalog import all_queries
 from dwelltrace.cli import main
 from dwelltrace.functions.epoch import WEEK_MS
 from dwelltrace.tables.sessions import SessionsTable
-from tests.support import Inbox, Message, as_message, rows_of, script
+from tests.support import Event, Inbox, Message, as_message, rows_of, script
 
 
 @pytest.fixture
@@ -72,6 +72,16 @@ def test_watch_runs_a_job_on_decoded_messages(spark, warehouse, tables, tmp_path
     assert rows_of(spark.table(warehouse.prefix + "visits"), "start_ms", "end_ms") == [(0, 5)]
 
 
+def test_compact_and_erase_work_on_what_ingest_and_track_leave(spark, warehouse, tables, tmp_path):
+    events = [Event(0, "s", "gone", "a", 0, 0), Event(1, "s", "here", "b", WEEK_MS, WEEK_MS)]
+    stream = _stream(spark, tmp_path / "inbox", events)
+    for command in (["ingest", *stream], ["track", *stream], ["compact"]):
+        assert main([*command, *tables]) == 0
+    assert main(["erase", *tables, "--clock-ms", str(3 * WEEK_MS)]) == 0
+    for name in ("archive", "journal", "sessions", "segments"):
+        assert rows_of(spark.read.parquet(warehouse.path(name)), "user_id") == [("here",)]
+
+
 def test_audit_fails_on_flawed_tables(spark, warehouse, tables, capsys):
     swapped = spark.createDataFrame([("s", None, 9, 1, "end")], schemas.SESSION)
     SessionsTable(warehouse).replace_all(swapped)
