@@ -175,7 +175,8 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add the `text` that each list of `ids` spells, in place of any column of that name.
 
     Control pieces spell nothing, and bytes that are no UTF-8 become U+FFFD. The text is null for
-    null ids, and where an id is null or outside the vocabulary.
+    null ids, and where an id is null or outside the vocabulary; no ids spell an empty text. Long
+    lists, repeated rows, other columns and empty tables are handled as in `encode_documents`.
     """
     codec = PieceCodec(model)
 
