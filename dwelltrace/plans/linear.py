@@ -52,16 +52,16 @@ def solve_fixed_point(
     values = system.first_guess()
     if system.is_decoupled:
         return values
-    best: dict[int, float] = {}
+    searches: dict[int, _Search] = {}
     while True:
         state = system.passed(values, with_constants=True)
         state = state.withColumn("residual", F.col("result") - F.col("value"))
         norms = state.groupBy("system").agg(_norm("residual"), _norm("result")).collect()
-        if all(residual <= tolerance * size for _, residual, size in norms):
+        for key, residual, size in norms:
+            searches[key] = _Search(residual, tolerance * size, searches.get(key))
+        if all(search.has_converged for search in searches.values()):
             return state.select(*_UNKNOWN, F.col("result").alias("value"))
-        best = {key: min(best.get(key, math.inf), residual) for key, residual, _ in norms}
-        searches = {key: _Search(residual, tolerance * size / 4) for key, residual, size in norms}
-        values = _improve(system, state, searches, best)
+        values = _improve(system, state, searches)
 
 
 class _BlockSystem:
@@ -101,14 +101,20 @@ class _BlockSystem:
 
 
 class _Search:
-    """What GMRES knows of one system: the result of a pass on each basis vector, in that basis."""
+    """What GMRES knows of one system: the result of a pass on each basis vector, in that basis.
 
-    def __init__(self, residual: float, target: float) -> None:
-        self._start, self._target = residual, target
+    The system `has_converged` if its residual is within the `limit`. It also has if the search
+    before should have brought it there and did not even halve it: only rounding is left then.
+    """
+
+    def __init__(self, residual: float, limit: float, before: _Search | None) -> None:
+        self.has_converged = residual <= limit or bool(before and before._leaves_rounding(residual))
+        self._best = min(residual, before._best) if before else residual
+        self._start, self._target = residual, limit / 4
         self._passes = np.zeros((1, 0))
         self._weights = np.zeros(0)
         self._residual = residual
-        self.scale = 1 / residual if residual > target else 0.0
+        self.scale = 0.0 if self.has_converged else 1 / residual
 
     def extend(self, products: list[float], length: float) -> None:
         """Take in the last result's parts along the basis, and the length of what remains.
@@ -125,22 +131,24 @@ class _Search:
         self._residual = np.linalg.norm(matrix @ self._weights - start)
         self.scale = 1 / length if length and self._residual > self._target else 0.0
 
-    def weights(self, best_residual: float) -> list[float]:
+    def weights(self) -> list[float]:
         """How much of each basis vector to add to the values.
 
         GMRES can stall after a restart, and plain passes cannot. So unless it halves the best
         residual so far, the result is that of as many plain passes.
         """
-        if self._residual <= best_residual / 2:
+        if self._residual <= self._best / 2:
             return self._weights.tolist()
         size = len(self._weights)
         powers = (np.linalg.matrix_power(self._passes[:size], k)[:, 0] for k in range(size))
         return (self._start * sum(powers, np.zeros(size))).tolist()
 
+    def _leaves_rounding(self, residual: float) -> bool:
+        was_exact = self._residual <= min(self._target, self._best / 2)
+        return self.has_converged or (was_exact and residual > self._start / 2)
 
-def _improve(
-    system: _BlockSystem, state: DataFrame, searches: dict[int, _Search], best: dict[int, float]
-) -> DataFrame:
+
+def _improve(system: _BlockSystem, state: DataFrame, searches: dict[int, _Search]) -> DataFrame:
     """Build an orthonormal `basis` from the residual, and correct the values within it."""
     empty = F.array().cast("array<double>").alias("basis")
     state = state.select(*_UNKNOWN, F.col("value").alias("guess"), "residual", empty)
@@ -156,7 +164,7 @@ def _improve(
         state = state.withColumn("residual", F.col("result") - _combination(products))
         for key, length in state.groupBy("system").agg(_norm("residual")).collect():
             searches[key].extend(products[key], length)
-    weights = {key: search.weights(best[key]) for key, search in searches.items()}
+    weights = {key: search.weights() for key, search in searches.items()}
     return state.select(*_UNKNOWN, (F.col("guess") + _combination(weights)).alias("value"))
 
 
