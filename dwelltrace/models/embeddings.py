@@ -23,10 +23,10 @@ from dwelltrace.plans.tiles import Tile, deal_tiles, map_tiles
 
 # Flattening the neighbours' frequencies keeps rare neighbours from dominating a vector.
 _CONTEXT_SMOOTHING = 0.75
-# A misspelling is this many times rarer than its name, at most so many edits away, and this alike.
-_TYPO_RARITY = 5
-_TYPO_EDITS = 2
+# A misspelling is this many times rarer than its name, and either this alike in use or this long.
+_TYPO_RARITY = 2
 _TYPO_SIMILARITY = 0.35
+_TYPO_LENGTH = 12
 # Each name falls into so many buckets of similar vectors, which hold about so many names.
 _VECTOR_BUCKETS = 24
 _BUCKET_NAMES = 512
@@ -82,13 +82,14 @@ def with_related_activity(embeddings: DataFrame) -> DataFrame:
     )
     products = F.zip_with("embedding", "other.embedding", lambda own, theirs: own * theirs)
     cosine = F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-    match = F.struct("cosine", "other.activity_type")
+    by_cosine = F.struct("cosine", "other.activity_type")
+    by_use = F.struct("other.segment_count", "other.activity_type")
     matches = (
         salted_join(pairs, others, ["other_id"])
         .join(names, "name_id")
         .withColumn("cosine", F.round(cosine, SCORE_DIGITS))
         .groupBy("name_id")
-        .agg(F.max(match).alias("best"), F.max(F.when(_is_meant(), match)).alias("meant"))
+        .agg(F.max(by_cosine).alias("best"), F.max(F.when(_is_meant(), by_use)).alias("meant"))
     )
     return names.join(matches, "name_id", "left").select(
         *embeddings.columns,
@@ -99,6 +100,18 @@ def with_related_activity(embeddings: DataFrame) -> DataFrame:
     )
 
 
+def respell_activities(events: DataFrame) -> DataFrame:
+    """Every event, with a misspelt activity replaced by its name; `typed_as` keeps the original."""
+    typos = with_related_activity(embed_activities(events)).dropna(subset="misspelling_of")
+    typos = Lookup(typos.select("activity_type", "misspelling_of"), "activity_type")
+    meant = F.coalesce("misspelling_of", "activity_type")
+    return (
+        typos.attach(events, "left")
+        .withColumns({"typed_as": F.col("activity_type"), "activity_type": meant})
+        .select(*events.columns, "typed_as")
+    )
+
+
 def _nearest_vectors(names: DataFrame) -> DataFrame:
     """Each name with the closest other one in each of its buckets, which random planes divide."""
     count, dimensions = names.agg(F.count("*"), F.max(F.size("embedding"))).first()
@@ -158,17 +171,20 @@ def _word(name: Column) -> Column:
 
 
 def _is_meant() -> Column:
-    """Whether the much more common `other` name is the same word as this one, or a typo away.
+    """Whether the more common `other` name is the same word as this one, or a typo away.
 
-    A typo must also be used alike, and may not lie in a digit, since numbered names are different
-    things.
+    A typo loses, adds or replaces one character, or swaps two. It may not lie in a digit, since
+    numbered names are different things. Short names are often that close by chance, so they must
+    also be used alike.
     """
     names = (F.col("activity_type"), F.col("other.activity_type"))
     own_word, other_word = map(_word, names)
     own_digits, other_digits = (F.regexp_replace(name, "[^0-9]", "") for name in names)
+    own_letters, other_letters = (F.sort_array(F.split(name, "")) for name in names)
+    edits = F.levenshtein(*names, threshold=2)
     is_typo = (
-        (F.col("cosine") >= _TYPO_SIMILARITY)
-        & (F.levenshtein(*names, threshold=_TYPO_EDITS) >= 0)
+        ((F.col("cosine") >= _TYPO_SIMILARITY) | (F.length(names[1]) >= _TYPO_LENGTH))
+        & ((edits == 1) | ((edits == 2) & (own_letters == other_letters)))
         & (own_digits == other_digits)
     )
     is_more_common = F.col("other.segment_count") >= _TYPO_RARITY * F.col("segment_count")

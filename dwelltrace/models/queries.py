@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dwelltrace.functions.epoch import WEEK_MS
 from dwelltrace.models.behaviour import anomaly_scores, cluster_sessions
 from dwelltrace.models.classifiers import bot_scores, purchase_scores
-from dwelltrace.models.embeddings import embed_activities, with_related_activity
+from dwelltrace.models.embeddings import embed_activities, respell_activities, with_related_activity
 from dwelltrace.models.forecast import forecast_arrivals
 from dwelltrace.models.next_activity import predict_next_activities
 from dwelltrace.models.recommendations import recommend_activities
@@ -60,3 +60,8 @@ def activity_recommendations(
 def activity_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a vector for each activity name, and find related names and misspellings."""
     return with_related_activity(embed_activities(dataset.events(spark, data_dir)))
+
+
+def respell_office_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the misspelt activity names of the back-office events by the ones that were meant."""
+    return respell_activities(dataset.office_events(spark, data_dir))

@@ -28,6 +28,11 @@ def events(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "activity_events", schemas.EVENT)
 
 
+def office_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the back-office tools, whose activity names are typed by hand."""
+    return _read(spark, data_dir, "office_events", schemas.EVENT)
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records as the message broker delivered them."""
     return _read(spark, data_dir, "activity_messages", schemas.MESSAGE)

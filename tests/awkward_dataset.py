@@ -48,6 +48,7 @@ def write_awkward_dataset(folder: Path, seed: int) -> None:
     labelled = _SESSIONS[::2] + ["no events"]
     tables = {
         "activity_events": arrow_table(rng.sample(events, len(events)), Event._fields),
+        "office_events": arrow_table(events, Event._fields),
         "activity_messages": arrow_table(_messages(rng), Message._fields),
         "stored_sessions": arrow_table(sessions, SESSION_COLUMNS),
         "stored_segments": arrow_table(segments, SEGMENT_COLUMNS),

@@ -235,3 +235,19 @@ def test_a_rare_activity_can_give_a_bot_away(spark):
     labels = spark.range(200).selectExpr("'s' || id AS session_id", "id % 2 = 1 AS is_bot")
     scored = bot_scores(event_frame(spark, walks(paths)), labels, HELD_OUT_FROM_MS)
     assert scored.where("predicted_bot != is_bot").isEmpty()
+
+
+def test_respelling_mends_most_odd_names_and_no_sound_one(spark, data_dir):
+    events = queries.respell_office_events(spark, data_dir).toPandas()
+    given = pd.read_parquet(dataset.table_path(data_dir, "office_events"))
+    assert sorted(zip(events.seq, events.typed_as)) == sorted(zip(given.seq, given.activity_type))
+
+    # A sound name is `area.verb_noun`, and each of its parts is used in many combinations.
+    pattern = r"\A([a-z]+)\.([a-z]+)_([a-z]+)\Z"
+    typed = events[events.typed_as.str.len().ge(12) & ~events.typed_as.str.startswith("board")]
+    parts = typed.typed_as.str.extract(pattern)
+    usual = {c: set(parts[c].value_counts().loc[lambda uses: uses >= 800].index) for c in parts}
+    was_sound = parts.isin(usual).all(axis=1)
+    is_sound = typed.activity_type.str.extract(pattern).isin(usual).all(axis=1)
+    assert (typed.activity_type == typed.typed_as)[was_sound].all()
+    assert is_sound[~was_sound].mean() >= 0.7
