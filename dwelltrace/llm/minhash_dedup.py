@@ -29,6 +29,8 @@ from dwelltrace.plans.skew import Lookup, salted_join, with_salted_totals
 from dwelltrace.plans.tiles import Tile, deal_tiles, map_tiles
 
 _DISPUTE = ["leader", "challenger"]
+_PAIRS_PER_SALT = 64
+_MAX_SALTS = 16_384
 
 
 @dataclass(frozen=True)
@@ -83,7 +85,8 @@ def near_duplicate_documents(
         placed = keep(with_crowding(placed))
 
         with bucketed(_sets_of_placed(docs, placed, settings.shingle_words), "doc_id") as sets:
-            links = _confirmed(keep(likeliest_pairs(placed, settings.neighbours)), sets, settings)
+            pairs = keep(likeliest_pairs(placed, settings.neighbours))
+            links = _confirmed(_with_other_sets(pairs, sets, keep), sets, settings)
             components = keep(connected_components(links, "doc_id", "other"))
             further = keep(_links_across(placed, sets, components, settings, keep))
         if further.count():
@@ -123,13 +126,22 @@ def _sets_of_placed(docs: DataFrame, placed: DataFrame, shingle_words: int) -> D
     return shingle_sets(texts, shingle_words).withColumn("size", F.size("shingles").cast("long"))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, settings: ForestSettings) -> DataFrame:
-    """The pairs whose whole sets are similar. Many pairs may have the same `other`."""
+def _with_other_sets(pairs: DataFrame, sets: DataFrame, keep: Keep) -> DataFrame:
+    """Add the set of `other`. Sets are wide, so an original is salted from few copies on."""
     others = sets.toDF("other", "other_shingles", "other_size")
+    salts = F.least(F.ceil(F.count("*") / _PAIRS_PER_SALT), F.lit(_MAX_SALTS))
+    counted = keep(with_salted_totals(pairs, ["other"], "doc_id", salts=salts))
+    salted = counted.withColumn("salt", F.pmod(F.xxhash64("doc_id"), "salts"))
+    usual, hot = salted.where(F.col("salts") == 1), salted.where(F.col("salts") > 1)
+    copied = hot.select("other", "salt").distinct().join(others, "other")
+    return usual.join(others, "other").unionByName(hot.join(copied, ["other", "salt"]))
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Of pairs `_with_other_sets`, those whose whole sets are similar."""
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
     is_linked = bind(shared, lambda n: settings.is_similar(n, F.col("size"), F.col("other_size")))
-    both = salted_join(pairs, others, ["other"]).join(sets, "doc_id")
-    return both.where(is_linked).select("doc_id", "other")
+    return pairs.join(sets, "doc_id").where(is_linked).select("doc_id", "other")
 
 
 def _links_across(
