@@ -25,12 +25,16 @@ def bounds_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
 def text_slices(
     batches: Iterable[pa.RecordBatch], max_bytes: int = 2**20
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices that exceed `max_bytes` of `text` by one document at most."""
+    """Cut batches into slices that exceed `max_bytes` of `text` by one document at most.
+
+    Workers outlive their tasks, so the memory that Arrow has freed is given back after each batch.
+    """
     for batch in batches:
         starts = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         cuts = np.flatnonzero(np.diff(starts // max_bytes, prepend=-1))
         for first, end in pairwise([*cuts, len(batch)]):
             yield batch.slice(first, end - first)
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(
@@ -39,9 +43,9 @@ def text_function(
     """The values of `compute` for the column `text`, which it gets in `text_slices`."""
 
     @F.arrow_udf(data_type)
-    def apply(texts: pa.Array) -> pa.Array:
-        parts = text_slices([pa.record_batch({"text": texts})], max_bytes)
-        return pa.chunked_array([compute(part["text"]) for part in parts]).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in text_slices((pa.record_batch({"text": t}) for t in batches), max_bytes):
+            yield pa.array(compute(part["text"]))
 
     return apply(F.make_valid_utf8("text"))
 

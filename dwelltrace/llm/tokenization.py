@@ -31,8 +31,8 @@ from dwelltrace.llm.suffix_array import Patterns, code_points
 
 _SPACE = ord(" ")
 _IDS = pa.list_(pa.int32())
-_TEXT_BYTES_AT_ONCE = 4 * 2**20
-_INDEXED_BYTES_AT_ONCE = 2**19
+_TEXT_BYTES_AT_ONCE = 2 * 2**20
+_INDEXED_BYTES_AT_ONCE = 2**18
 _DECODED_ROWS_AT_ONCE = 1_024
 # So many positions of all stretches are relaxed side by side; few stretches go on beyond them.
 _PARALLEL_STEPS = 64
