@@ -15,12 +15,13 @@ import numpy as np
 
 from dwelltrace.llm.batches import bounds_of
 
-_WORDS_PER_BLOCK = 256
-_MAX_BLOCKS = 6
+# Few blocks of many words make a vector's filters less alike, so that fewer are needed.
+_MIN_WORDS, _MAX_WORDS = 256, 4_096
+_MAX_BLOCKS = 4
 _MIN_BLOCK_WIDTH = 16
 _FILTERS_PER_CODE = 3
 # So many directions per vector leave unrelated vectors alone in nearly all their filters.
-_DIRECTIONS_PER_VECTOR = 256
+_DIRECTIONS_PER_VECTOR = 128
 _TRIAL_PAIRS = 2_000
 _ROTATION_STEPS = 3
 
@@ -31,10 +32,10 @@ class CapFilters:
 
     dimension: int
     blocks: int
+    words: int
     height: float
     codes: int
     seed: int = 0
-    words: int = _WORDS_PER_BLOCK
 
     @classmethod
     def design(
@@ -45,8 +46,10 @@ class CapFilters:
         After a random rotation only a pair's angle matters, so random trial pairs tell how often
         one code finds any pair. More vectors get finer codes and more of them, at equal recall.
         """
-        blocks = math.ceil(math.log(count * _DIRECTIONS_PER_VECTOR, _WORDS_PER_BLOCK))
-        draft = cls(dimension, min(max(blocks, 2), _MAX_BLOCKS), height=1.0, codes=1, seed=seed)
+        directions = count * _DIRECTIONS_PER_VECTOR
+        blocks = min(max(math.ceil(math.log(directions, _MAX_WORDS)), 2), _MAX_BLOCKS)
+        words = max(math.ceil(directions ** (1 / blocks)), _MIN_WORDS)
+        draft = cls(dimension, blocks, words, height=1.0, codes=1, seed=seed)
         one, other = _trial_pairs(draft.width, cosine, seed)
         draft = replace(draft, height=_height_for_short_lists(draft.products(one, code=0)))
         passed = (set(zip(*draft.decode(vectors, code=0))) for vectors in (one, other))
@@ -91,12 +94,13 @@ class CapFilters:
         margin = best.sum(axis=0) - self.height
         rows, spare = np.arange(len(units)), margin
         filters = np.full(len(units), code, np.int64)
-        for losses in best[:, :, None] - products:
-            owners, options = np.nonzero(losses <= margin[:, None])
+        for block, top in zip(products, best):
+            is_option = block >= (top - margin)[:, None]
+            owners, options = np.divmod(np.flatnonzero(is_option), self.words)
             first, end = np.searchsorted(owners, [rows, rows + 1])
             parent = np.repeat(np.arange(len(rows)), end - first)
             word = options[np.arange(len(parent)) + (first - bounds_of(end - first)[:-1])[parent]]
-            spare = spare[parent] - losses[rows[parent], word]
+            spare = spare[parent] - (top[rows[parent]] - block[rows[parent], word])
             parent, word, spare = parent[spare >= 0], word[spare >= 0], spare[spare >= 0]
             rows, filters = rows[parent], filters[parent] * self.words + word
         return rows, filters

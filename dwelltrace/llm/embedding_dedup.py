@@ -141,8 +141,12 @@ def _links_of_tile(min_cosine: float, tile: Tile) -> tuple[np.ndarray, ...]:
     squares = np.einsum("ij,ij->i", matrix, matrix)
     lengths = np.sqrt(np.outer(squares[tile.left], squares[tile.right]))
     is_linked = matrix[tile.left] @ matrix[tile.right].T / lengths >= min_cosine
-    is_new = overlap_sizes(members["earlier"], tile.left, tile.right) == 0
-    one, other = tile.pairs(is_linked & is_new)
+    one, other = tile.pairs(is_linked)
+    if len(one):
+        is_new = overlap_sizes(members["earlier"], tile.left, tile.right) == 0
+        one, other = tile.pairs(is_linked & is_new)
+    if not len(one):
+        return (one,) * 4
 
     ids, copies = members["vec_id"], members["copies"]
     links = np.bincount(one, copies[other], len(ids)) + np.bincount(other, copies[one], len(ids))
