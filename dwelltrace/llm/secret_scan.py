@@ -49,19 +49,25 @@ class SecretScanner:
     min_distinct: int = 6
     min_score: float = 0.75
 
-    def spans(self, text: Column | str) -> Column:
+    def spans(self, text: Column | str, with_names: bool = True) -> Column:
         """A list of (`start`, `end`, `kind`) in code points, by start and then kind.
 
-        Ends are exclusive. An assignment's span is its value. Spans of fixed kinds may overlap
-        each other; a `random` one is listed only where no other span contains it.
+        Ends are exclusive. An assignment's span starts at its name or, without `with_names`, at
+        its value. Spans of fixed kinds may overlap each other; a `random` one is listed only where
+        no other span contains it.
         """
+
+        def assigned_length(match: Column) -> Column:
+            value = F.length(F.regexp_extract(match, ASSIGN, 2))
+            return F.when(value >= _MIN_ASSIGNED_CHARS, F.length(match) if with_names else value)
+
         text = or_empty(text)
         run = f"(?<!{_IDENTIFIER_CHAR}){_IDENTIFIER_CHAR}{{{self.min_chars},}}(?:==?(?!\\w))?"
         found = F.concat(
-            _spans(text, "assign", ASSIGN, 2, lambda value: F.length(value) >= _MIN_ASSIGNED_CHARS),
+            _spans(text, "assign", ASSIGN, assigned_length),
             _spans(text, "access", ACCESS),
             _spans(text, "hex", HEX),
-            _spans(text, "random", run, 0, self._looks_random),
+            _spans(text, "random", run, self._length_if_random),
         )
 
         def without_contained(ordered: Column, reach: Column) -> Column:
@@ -72,9 +78,10 @@ class SecretScanner:
 
         return _with_reach(F.sort_array(found), without_contained)
 
-    def _looks_random(self, run: Column) -> Column:
+    def _length_if_random(self, run: Column) -> Column:
         is_varied = F.size(F.array_distinct(F.split(run, ""))) >= self.min_distinct
-        return is_varied & (self.model.score(F.rtrim(run, F.lit("="))) >= self.min_score)
+        score = self.model.score(F.rtrim(run, F.lit("=")))
+        return F.when(is_varied & (score >= self.min_score), F.length(run))
 
 
 def scan_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
@@ -90,7 +97,8 @@ def scan_secrets(docs: DataFrame, scanner: SecretScanner) -> DataFrame:
 def redact_secrets(docs: DataFrame, scanner: SecretScanner, mask: str = "[REDACTED]") -> DataFrame:
     """The same rows and columns, with each secret in `text` replaced by `mask`.
 
-    Secrets that overlap get one mask. Any other text, null and empty included, stays as it is.
+    An assignment keeps its name, and secrets that overlap get one mask. Any other text, null and
+    empty included, stays as it is.
     """
     text = F.col("text")
 
@@ -108,7 +116,7 @@ def redact_secrets(docs: DataFrame, scanner: SecretScanner, mask: str = "[REDACT
 
         return F.when(F.size(spans) > 0, bind(F.split(text, ""), rebuild)).otherwise(text)
 
-    return docs.withColumn("text", _with_reach(scanner.spans(text), masked))
+    return docs.withColumn("text", _with_reach(scanner.spans(text, with_names=False), masked))
 
 
 def labelled_samples(docs: DataFrame, max_documents: int = 2_000) -> DataFrame:
@@ -168,13 +176,9 @@ def _keys(word: Column) -> list[Column]:
 
 
 def _spans(
-    text: Column,
-    kind: str,
-    pattern: str,
-    group: int = 0,
-    accept: Callable[[Column], Column] = F.isnotnull,
+    text: Column, kind: str, pattern: str, length_of: Callable[[Column], Column] = F.length
 ) -> Column:
-    """The places of the accepted values of `group`, which ends where its match ends.
+    """The places of the last `length_of(match)` characters of each match; none where it is null.
 
     Splitting at the pattern gives the gaps between the matches, and a running sum of the lengths
     of gaps and matches gives where each match ends.
@@ -193,8 +197,7 @@ def _spans(
         spans = F.array_compact(F.zip_with(lengths, running(strides, operator.add), span))
         return F.when(F.array_max(lengths).isNotNull(), spans).otherwise(F.array())
 
-    values = matches(text, pattern, group)
-    return bind(F.transform(values, lambda value: F.when(accept(value), F.length(value))), placed)
+    return bind(F.transform(matches(text, pattern), length_of), placed)
 
 
 def _with_reach(spans: Column, use: Callable[[Column, Column], Column]) -> Column:

@@ -29,7 +29,7 @@ _FORMS = [(_NAME_AND_VALUE, 2, 8), ("AKIA[A-Z0-9]+", 0, 16), ("[0-9a-f]+", 0, 32
 
 def _base_spans(text: str | None) -> list[tuple]:
     found = sorted(
-        (match.start(group), kind, match.end(group))
+        (match.start(), kind, match.end())
         for kind, (pattern, group, shortest) in enumerate(_FORMS)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -82,6 +82,12 @@ def test_redaction_masks_each_secret_once_and_nothing_else(spark, scanner):
     assert rows_of(redacted, "doc_id", "text") == rows_of(expected)
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, scanner):
+    texts = ["é password = 1234567", "é password = 12345678", f"token:{'3f9a' * 8}"]
+    expected = [[], [(2, 21, "assign")], [(0, 38, "assign"), (6, 38, "hex")]]
+    assert _spans(spark, texts, scanner) == expected
+
+
 def test_odd_rows_have_no_spans(spark, scanner):
     scanned = scan_secrets(with_clashing_columns(documents(spark, ODD_ROWS)), scanner)
     assert rows_of(scanned, "row", "spans") == [("mine", [])] * len(ODD_ROWS)
