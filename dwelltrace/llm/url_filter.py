@@ -7,12 +7,14 @@ even very long lists take little room. The few that pass are confirmed by their
 
 from __future__ import annotations
 
+import operator
 import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwelltrace.functions.arrays import bind, running
 from dwelltrace.llm.columns import or_empty, packed, unpacked
 from dwelltrace.plans.skew import Lookup
 
@@ -29,7 +31,11 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_bytes: int = 4
+    pages: DataFrame,
+    rules: DataFrame,
+    default: str = ALLOW,
+    prefix_bytes: int = 4,
+    canonical: bool = False,
 ) -> DataFrame:
     """Add each `url`'s `host` and `path`, the `rule` that decides on it, and the `verdict`.
 
@@ -48,6 +54,9 @@ def judge_urls(
             empty. Rules with no host, another verdict or a path not starting with `/` fit nothing.
         default: The verdict without a rule.
         prefix_bytes: The length of a hash prefix, from 1 to 7. It cannot change the result.
+        canonical: Whether to undo the spellings by which a URL could slip past a rule. The host
+            then loses its user, port and spare dots. The path is unescaped if it is valid UTF-8,
+            and its `.`, `..` and empty segments are resolved.
     """
     listed = Lookup(
         _hashed_rules(rules),
@@ -58,12 +67,10 @@ def judge_urls(
     prefix = F.conv(F.substring("digest", 1, 2 * prefix_bytes), 16, 10).cast("long")
     prefixes = Lookup(listed.rows.select(prefix.alias("prefix")).distinct(), "prefix")
 
-    url = or_empty("url")
-    rows = packed(
-        pages,
-        host=_lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)),
-        path=F.regexp_extract(url, _HOST_AND_PATH, 2),
-    )
+    host, path = (F.regexp_extract(or_empty("url"), _HOST_AND_PATH, group) for group in (1, 2))
+    if canonical:
+        host, path = _bare_host(host), F.when(host != "", _resolved_path(path)).otherwise(path)
+    rows = packed(pages, host=_lower_ascii(host), path=path)
     expressions = _expressions(rows, **listed.totals).withColumn("prefix", prefix)
     suspects = prefixes.attach(expressions, "left_semi")
     fitting = listed.select("rule", "verdict", F.length("host").alias("reach")).attach(suspects)
@@ -83,6 +90,30 @@ def _lower_ascii(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def _bare_host(host: Column) -> Column:
+    without_port = F.regexp_replace(F.substring_index(host, "@", -1), r":\d*\z", "")
+    return F.array_join(F.array_remove(F.split(without_port, r"\."), ""), ".")
+
+
+def _resolved_path(path: Column) -> Column:
+    """The path that a server would serve. A segment stays unless a later `..` climbs above it."""
+    unescaped = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
+
+    def join_remaining(segments: Column) -> Column:
+        steps = F.transform(segments, lambda segment: F.when(segment == "..", 1).otherwise(-1))
+        heights = F.transform(running(steps, operator.add), lambda up: up + F.size(segments))
+
+        def never_left(own: Column) -> Column:
+            return F.zip_with(own, F.reverse(running(F.reverse(own), F.greatest)), operator.eq)
+
+        remaining = F.zip_with(segments, bind(heights, never_left), lambda s, ok: F.when(ok, s))
+        return F.concat_ws("/", F.lit(""), F.array_remove(remaining, ".."))
+
+    segments = F.filter(F.split(unescaped, "/"), lambda segment: ~segment.isin("", "."))
+    is_folder = F.substring_index(unescaped, "/", -1).isin("", ".", "..")
+    return F.concat(bind(segments, join_remaining), F.when(is_folder, "/").otherwise(""))
+
+
 def _hashed_rules(rules: DataFrame) -> DataFrame:
     """One row per distinct rule. One that is listed both ways blocks."""
     return (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import posixpath
 import random
 import re
 
@@ -59,3 +60,21 @@ def test_invalid_rules_fit_nothing(spark):
     pages = frame(spark, [("x://a.bc",), (None,)], "url string")
     judged = judge_urls(pages, frame(spark, invalid, _RULES))
     assert rows_of(judged, "rule", "verdict") == [(None, "allow")] * 2
+
+
+def test_no_other_spelling_of_a_blocked_url_slips_past_its_canonical_form(spark):
+    disguised = ["x://me@A.b:80/x/y", "x://.m..a.b./x/", "x://a.b/%78/", "x://a.b/ok/%2e%2E//./x/."]
+    others = [None, "", "x://a.b@c/x/", "x://a.b/x/../y", "x://a.b/%zz+", "x://a.b", "x://a.b/x"]
+    pages = frame(spark, enumerate(disguised + others), "page_id long, url string")
+    judged = judge_urls(pages, rule_table(spark, [("block", "a.b", "/x/")]), canonical=True)
+    verdicts = [verdict for _, verdict in rows_of(judged, "page_id", "verdict")]
+    assert verdicts == ["block"] * len(disguised) + ["allow"] * len(others)
+
+
+def test_canonical_paths_equal_those_of_a_file_system(spark):
+    rng = random.Random(7)
+    paths = ["/".join(rng.choices(["a", "b+", "", ".", "..", "..."], k=n % 12)) for n in range(300)]
+    paths = [f"/r/{path}/end" for path in [*paths, "a/" * 20_000 + "../" * 19_999]]
+    pages = frame(spark, enumerate(f"x://h{path}" for path in paths), "page_id long, url string")
+    judged = judge_urls(pages, frame(spark, [], _RULES), canonical=True)
+    assert rows_of(judged, "page_id", "path") == list(enumerate(map(posixpath.normpath, paths)))
