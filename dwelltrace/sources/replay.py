@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
 import time
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,8 @@ from dwelltrace.session import parallel_tasks
 from dwelltrace.sources.files import SharedPath
 
 _MAX_ROWS_PER_FILE = 5_000_000
-_READY = "ready.txt"
+_MOVES_AT_ONCE = 32
+_READY = "ready.json"
 
 
 def replay(
@@ -31,33 +34,46 @@ def replay(
     a given `folder` stay and are used again, so that a job can resume on them.
     """
     spark = rows.sparkSession
-    files_per_refresh = parallel_tasks(spark)
     root = SharedPath(spark, folder or temporary_folder(spark, "replay"))
     if not (root / _READY).exists():
-        name = unique_name("ranges")
-        _lay_out(rows, order, refreshes * files_per_refresh, root / name)
-        (root / _READY).write_text(name)
+        name, files_per_refresh = unique_name("ranges"), parallel_tasks(spark)
+        drafts = root / name / "_drafts"
+        _write_ranges(rows, order, refreshes * files_per_refresh, drafts)
+        _deliver(drafts, root / name, files_per_refresh)
+        (root / _READY).write_text(json.dumps([name, files_per_refresh]))
 
-    inbox = root / (root / _READY).read_text()
+    name, files_per_refresh = json.loads((root / _READY).read_text())
+    inbox = root / name
     reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_refresh)
     return reader.option("maxCachedFiles", len(inbox.names())).parquet(str(inbox))
 
 
-def _lay_out(rows: DataFrame, order: Sequence[str], least_files: int, folder: SharedPath) -> None:
-    """Write the ranges and stamp them in order, since a file stream takes the oldest first."""
-    files = max(least_files, math.ceil(rows.count() / _MAX_ROWS_PER_FILE))
+def _write_ranges(rows: DataFrame, order: Sequence[str], least: int, drafts: SharedPath) -> None:
+    """Write consecutive ranges of the rows, one to a file, as `least` files or more."""
+    files = max(least, math.ceil(rows.count() / _MAX_ROWS_PER_FILE))
     input_split = F.spark_partition_id()  # Divides a flood of rows that tie in `order`.
-    drafts = folder / "_drafts"
     rows.repartitionByRange(files, *order, input_split).write.parquet(str(drafts))
 
-    # A store whose times cannot be set orders files by when they were moved, so they go in turn.
+
+def _deliver(drafts: SharedPath, inbox: SharedPath, files_per_refresh: int) -> None:
+    """Move the ranges and stamp them in order, since a file stream takes the oldest first.
+
+    A store whose times cannot be set orders files by when they were moved. So micro-batches go in
+    turn, and only the files of one of them at once.
+    """
     names = sorted((name for name in drafts.names() if name.endswith(".parquet")), key=_task_no)
     first_ms = int(time.time() - len(names)) * 1_000
-    for place, name in enumerate(names):
-        delivered = folder / f"{place:09d}.parquet"
-        (drafts / name).move_to(delivered)
+
+    def move(place: int) -> None:
+        delivered = inbox / f"{place:09d}.parquet"
+        (drafts / names[place]).move_to(delivered)
         delivered.set_modified(first_ms + place * 1_000)
 
+    places = range(len(names))
+    with ThreadPoolExecutor(_MOVES_AT_ONCE) as pool:
+        for first in places[::files_per_refresh]:
+            list(pool.map(move, places[first : first + files_per_refresh]))
+
 
 def _task_no(file_name: str) -> int:
     """The range that a file such as `part-00012-….parquet` holds."""

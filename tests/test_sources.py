@@ -17,7 +17,7 @@ from dwelltrace.sources import broker, dataset
 from dwelltrace.sources.json_lines import EVENT_JSON, TIMELINE_JSON
 from dwelltrace.sources.replay import replay
 from dwelltrace.streaming.schedule import Schedule
-from tests.support import Event, Message, event_frame, message_frame, rows_of
+from tests.support import Event, Message, event_frame, message_frame, rows_of, settings
 
 _SESSION_KEYS = {"userId": "user_id", "sessionId": "session_id"}
 _SPAN_KEYS = {**_SESSION_KEYS, "startTime": "start_ms", "endTime": "end_ms"}
@@ -75,6 +75,17 @@ def test_replay_delivers_every_row_once_and_in_order(spark, awkward_dir, tmp_pat
     assert [row for batch in batches for row in batch] == rows_of(events)
 
 
+def test_a_kept_replay_has_the_same_micro_batches_on_another_cluster(spark, tmp_path):
+    rows, folder, batches = spark.range(600).toDF("seq"), str(tmp_path / "kept"), []
+    replay(rows, refreshes=2, folder=folder)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        stream = replay(rows, refreshes=2, folder=folder)
+    schedule = Schedule(str(tmp_path / "checkpoint"), interval_ms=None)
+    schedule.start(stream, lambda batch, _: batches.append(rows_of(batch))).awaitTermination()
+    first, second = batches
+    assert first + second == rows_of(rows)
+
+
 def test_replay_spreads_a_flood_of_copies_over_files(spark, tmp_path):
     rows, sizes = spark.range(0, 9_000, numPartitions=30).selectExpr("id * sign(id % 3) AS seq"), []
 
