@@ -26,6 +26,7 @@ from dwelltrace.plans.ranges import explode_range
 from dwelltrace.plans.scratch import materialize
 from dwelltrace.plans.skew import Lookup, salted_join, with_salted_totals
 from dwelltrace.plans.spans import overlapping_spans
+from dwelltrace.session import parallel_tasks
 
 _TRIPLE = ("previous_activity", "activity_type", "next_activity")
 _HASHES_PER_BAND = 8
@@ -63,7 +64,7 @@ class Scripts:
         self._members = materialize(_script_members(triples, min_triples))
         self._scripts = self._members.where(F.col("member_no") == 1)
         examples = Lookup(self._scripts.select("session_id", "script", "size"), "session_id")
-        self._signatures = materialize(examples.attach(triples).drop("session_id"), columnar=True)
+        self._signatures = materialize(_pages(examples.attach(triples), page_size), columnar=True)
         self._buckets = _shared_buckets(self._signatures, min_similarity, miss_rate)
         self._min_similarity = min_similarity
         self._page_size = page_size
@@ -153,18 +154,37 @@ def _script_members(triples: DataFrame, min_triples: int) -> DataFrame:
     )
 
 
+def _pages(triples: DataFrame, page_size: int) -> DataFrame:
+    """Each script's `triples`, in lists of about `page_size` at most."""
+    page = F.pmod("triple", F.ceil(F.col("size") / page_size)).alias("page")
+    lists = triples.groupBy("script", "size", page).agg(F.collect_list("triple").alias("triples"))
+    return lists.drop("page")
+
+
+def _band_buckets(signatures: DataFrame, bands: int) -> DataFrame:
+    """Each script's `bucket` in every band. Only scripts of several pages need an aggregation."""
+
+    def least_hash(number: int) -> Column:
+        hashes = F.transform("triples", lambda triple: F.xxhash64(triple, "band", F.lit(number)))
+        return F.array_min(hashes)
+
+    least = [least_hash(number) for number in range(_HASHES_PER_BAND)]
+    banded = signatures.repartition(parallel_tasks(signatures.sparkSession)).withColumn(
+        "band", F.explode(F.sequence(F.lit(1), F.lit(bands)))
+    )
+    is_whole = F.size("triples") == F.col("size")
+    whole = banded.where(is_whole).select("script", "size", F.xxhash64(*least).alias("bucket"))
+    divided = banded.where(~is_whole).groupBy("script", "size", "band")
+    return whole.union(divided.agg(F.xxhash64(*map(F.min, least))).drop("band"))
+
+
 def _shared_buckets(signatures: DataFrame, min_similarity: float, miss_rate: float) -> DataFrame:
     """Each `script` once per `bucket`, a whole band in which it agrees with `count` - 1 others."""
     found_per_band = min(min_similarity**_HASHES_PER_BAND, 1 - miss_rate)
     bands = math.ceil(math.log(miss_rate) / math.log1p(-found_per_band))
-    least_hashes = [F.min(F.xxhash64("triple", "band", F.lit(i))) for i in range(_HASHES_PER_BAND)]
-    buckets = materialize(
-        signatures.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("script", "size", "band")
-        .agg(F.xxhash64(*least_hashes).alias("bucket"))
-    )
+    buckets = materialize(_band_buckets(signatures, bands), columnar=True)
     shared = Lookup(buckets.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
-    return materialize(shared.attach(buckets))
+    return materialize(shared.attach_to_few(buckets))
 
 
 def _sized(script: str = "") -> Column:
@@ -215,6 +235,7 @@ def _compare(candidates: DataFrame, signatures: DataFrame, page_size: int) -> Da
     layouts = pairs.select(F.explode(F.array("script_a", "script_b")).alias("script"), "pages")
     pages = Lookup(
         salted_join(signatures, layouts.distinct(), ["script"])
+        .withColumn("triple", F.explode("triples"))
         .groupBy("script", "pages", F.pmod("triple", "pages").alias("page"))
         .agg(F.collect_list("triple").alias("triples")),
         "script",

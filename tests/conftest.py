@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from dwelltrace.plans import skew
 from dwelltrace.plans.scratch import unique_name
 from dwelltrace.session import build_session
 from dwelltrace.tables.warehouse import Warehouse
@@ -56,6 +57,20 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture
+def shuffled_for_lookups(spark, monkeypatch):
+    """Make some hundred keys too many to broadcast, and list the rows that each join shuffles."""
+    counts, join = [], skew.salted_join
+
+    def counting(rows, *rest):
+        counts.append(rows.count())
+        return join(rows, *rest)
+
+    monkeypatch.setattr(skew, "salted_join", counting)
+    with settings(spark, {skew.MAX_BROADCAST_BYTES_SETTING: "5000"}):
+        yield counts
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "tables"), prefix=unique_name("test") + "_")
