@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwelltrace.mining import similarity
 from dwelltrace.plans.skew import Lookup
-from tests.support import rows_of
+from tests.support import event_frame, rows_of, walks
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -29,3 +29,17 @@ def test_buckets_come_from_whole_pages_and_equal_those_of_single_triples(spark):
     banded = triples.withColumn("band", F.explode(F.lit([1, 2, 3])))
     expected = banded.groupBy("script", "size", "band").agg(F.xxhash64(*least)).drop("band")
     assert rows_of(similarity._band_buckets(pages, 3)) == rows_of(expected)
+
+
+def test_pairs_are_proposed_from_one_row_per_short_script(spark, monkeypatch):
+    shared_buckets, banded_rows = similarity._shared_buckets, []
+
+    def counting(signatures, *rest):
+        banded_rows.append(signatures.count())
+        return shared_buckets(signatures, *rest)
+
+    monkeypatch.setattr(similarity, "_shared_buckets", counting)
+    route = [f"step{n}" for n in range(52)]
+    events = event_frame(spark, walks({"a": route, "b": route[:47], "c": route[::-1]}))
+    assert rows_of(similarity.Scripts(events).similar_pairs()) == [("a", "b", 45, 0.9)]
+    assert banded_rows == [3]
