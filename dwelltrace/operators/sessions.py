@@ -8,6 +8,7 @@ which every task applies before the shuffle, so that a hot session costs one row
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,6 +52,28 @@ def session_states(
     return combine_states(single_events, by, **aggregates)
 
 
+def partial_states(events: DataFrame, rules: SessionRules, *by: Column) -> DataFrame:
+    """A few states per session, for `combine_states`: one per user and value of `by`.
+
+    All aggregates here are numbers, which Spark keeps in a hash table. For the struct that
+    `session_states` aggregates, it sorts all events of a task, on disk if they are many.
+    """
+    # A decimal has no room for two whole 64-bit numbers, so the batch's top bits join the key.
+    era = F.shiftright("batch_id", 62).alias("_era")
+    age = F.coalesce(F.bitwise_not("batch_id").bitwiseAND(2**62 - 1), F.lit(0))
+    batch_rank = age.cast("decimal(19)") * F.lit(Decimal(2**64))
+    states = events.groupBy("session_id", "user_id", era, *by).agg(
+        F.min("ts_ms").alias("start_ms"),
+        F.max("ts_ms").alias("end_ms"),
+        F.count("*").alias("event_count"),
+        F.max("batch_id").alias("batch_id"),
+        F.min(batch_rank + F.col("seq")).alias("_rank"),
+        F.max(F.when(rules.is_marker(), F.col("batch_id"))).alias("marker_batch_id"),
+    )
+    first_seq = (F.col("_rank") - batch_rank).cast("long")
+    return states.withColumn("first_seq", first_seq).drop("_era", "_rank")
+
+
 def combine_states(
     states: DataFrame, by: Sequence[str] = ("session_id",), **aggregates: Column
 ) -> DataFrame:

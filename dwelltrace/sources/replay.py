@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwelltrace.plans.scratch import temporary_folder, unique_name
+from dwelltrace.plans.scratch import COMPRESSION, temporary_folder, unique_name
 from dwelltrace.session import parallel_tasks
 from dwelltrace.sources.files import SharedPath
 
@@ -52,7 +52,8 @@ def _write_ranges(rows: DataFrame, order: Sequence[str], least: int, drafts: Sha
     """Write consecutive ranges of the rows, one to a file, as `least` files or more."""
     files = max(least, math.ceil(rows.count() / _MAX_ROWS_PER_FILE))
     input_split = F.spark_partition_id()  # Divides a flood of rows that tie in `order`.
-    rows.repartitionByRange(files, *order, input_split).write.parquet(str(drafts))
+    ranges = rows.repartitionByRange(files, *order, input_split)
+    ranges.write.parquet(str(drafts), compression=COMPRESSION)
 
 
 def _deliver(drafts: SharedPath, inbox: SharedPath, files_per_refresh: int) -> None:

@@ -108,7 +108,7 @@ class SessionTracker(PublishedTables):
         if self.drop_redeliveries:
             events = self.journal.insert_missing(entries).where(F.col("refresh_id") == refresh_id)
         elif self.segments:
-            steps.append(lambda: self.journal.append(entries.distinct()))
+            steps.append(lambda: self.journal.append_distinct(entries))
         clock_ms = now_ms(self.clock_ms)
         steps.append(lambda: self.sessions.changes(events, clock_ms, refresh_id, sightings))
         return side_by_side(self.spark, *steps)[-1]

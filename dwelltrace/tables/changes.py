@@ -20,13 +20,16 @@ class SessionChanges(Lookup):
     as they are. All three are null for a session that only timed out.
 
     Attributes:
+        events: The new events.
         recent_ms: Rows from this time on belong in the heads of the tables.
         refresh_id: The refresh.
         settled_periods: The periods, outside the head, in which the sessions' stored rows lie.
         longest_tail: A bound on the rows needed to rebuild one session from its `since_ms` on.
     """
 
-    def __init__(self, rows: DataFrame, periods: Periods, recent_ms: int, refresh_id: str) -> None:
+    def __init__(
+        self, rows: DataFrame, events: DataFrame, periods: Periods, recent_ms: int, refresh_id: str
+    ) -> None:
         is_late = F.col("since_ms") <= F.col("previous_end_ms")
         tail = F.when(is_late, 2 * F.col("event_count")).otherwise(F.col("new_events") + 1)
         cut_ms = F.when(F.col("since_ms").isNotNull(), F.least("since_ms", "previous_end_ms"))
@@ -37,6 +40,7 @@ class SessionChanges(Lookup):
             longest_tail=F.max(tail),
         )
         self._periods = periods
+        self.events = events
         self.recent_ms = recent_ms
         self.refresh_id = refresh_id
         self.settled_periods: list[int] = self.totals["settled_periods"]
@@ -46,6 +50,14 @@ class SessionChanges(Lookup):
         """A lookup of the given columns for the sessions that have new events."""
         return self.select(*columns, where="since_ms IS NOT NULL")
 
+    @cached_property
+    def continued(self) -> Lookup:
+        """`since_ms`, `cut_ms` and `last_ms` of the sessions with new events that are not new."""
+        rows = self.rows.dropna(subset=["since_ms", "previous_end_ms"])
+        return Lookup(
+            rows.selectExpr("session_id", "since_ms", "cut_ms", "end_ms AS last_ms"), "session_id"
+        )
+
     @cached_property
     def tail_times(self) -> TimeRanges:
         """When the sessions with new events have any event, each from its `cut_ms` on."""

@@ -63,24 +63,32 @@ class SegmentsTable:
         """
         if not (times := changes.tail_times):
             return
-        touched = changes.with_events("since_ms", "cut_ms", F.col("end_ms").alias("last_ms"))
+        touched = changes.with_events("cut_ms", F.col("end_ms").alias("last_ms"))
+        continued = changes.continued
         is_outdated = F.expr("(end_ms >= cut_ms) IS TRUE")
-        outdated_in = self.table.locate(lambda rows: touched.attach(rows).where(is_outdated), times)
+        outdated_in = self.table.locate(
+            lambda rows: touched.attach_to_few(rows).where(is_outdated), times
+        )
         partitions = {HEAD, *outdated_in}
-        stored = touched.attach(self.table.read(partitions), "left")
+        stored = self.table.read(partitions)
+        kept = touched.attach_to_few(stored, "left").where(~is_outdated)
 
-        shared = ("session_id", "user_id", "activity_type", "last_ms")
-        first_events = stored.where(is_outdated).selectExpr(
+        shared = ("session_id", "user_id", "activity_type")
+        outdated = touched.attach_to_few(stored).where(is_outdated)
+        first_events = outdated.selectExpr(
             *shared,
             "start_ms AS ts_ms",
             "first_seq AS seq",
             "if(start_ms < cut_ms, segment_no - 1, 0) AS kept_count",
+            "last_ms",
         )
-        events = touched.attach(history(times)).where("ts_ms >= since_ms")
-        tails = first_events.union(events.selectExpr(*shared, "ts_ms", "seq", "0L AS kept_count"))
+        as_tail = (*shared, "ts_ms", "seq", "0L AS kept_count")
+        events = continued.attach_to_few(history(times)).where("ts_ms >= since_ms")
+        tails = first_events.union(events.selectExpr(*as_tail, "last_ms"))
+        # All events of a new session are at hand, so they need no join with the history.
+        whole = continued.attach_to_few(changes.events, "left_anti").selectExpr(*as_tail, "NULL")
         with stored_if_hot(tails, changes.longest_tail) as tails:
-            fresh = _continued_segments(tails, changes.longest_tail)
-            kept = stored.where(~is_outdated)
+            fresh = _continued_segments(tails.union(whole), changes.longest_tail)
             self.table.rewrite(partitions, kept, fresh, head=is_recent(changes.recent_ms))
 
     def extend(self, events: DataFrame) -> None:
@@ -104,9 +112,11 @@ class SegmentsTable:
 
 
 def _continued_segments(tails: DataFrame, longest_tail: int) -> DataFrame:
-    """The segments of sessions' tails, numbered on from `kept_count` and ending at `last_ms`."""
+    """The segments of sessions' tails, numbered on from `kept_count`, ending at any `last_ms`."""
     carried = {name: running_max(name) for name in ("kept_count", "last_ms")}
-    segments = lasting_until(linked_segments(tails, longest_tail, **carried), "last_ms")
+    segments = linked_segments(tails, longest_tail, **carried)
+    segments = segments.withColumn("last_ms", F.coalesce("last_ms", "end_ms"))
+    segments = lasting_until(segments, "last_ms")
     return segments.withColumn("segment_no", F.col("kept_count") + F.col("segment_no"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwelltrace import schemas
-from dwelltrace.operators.sessions import combine_states, session_states
+from dwelltrace.operators.sessions import combine_states, partial_states
 from dwelltrace.plans.skew import Lookup
 from dwelltrace.rules import DEFAULT_RULES, ENDED, SessionRules
 from dwelltrace.tables.changes import SessionChanges
@@ -105,7 +105,7 @@ class SessionsTable:
         searched = settled.unionByName(self.table.read([HEAD]), allowMissingColumns=True)
         stored = (
             arrived.select(F.lit(True).alias("has_events"))
-            .attach(searched, "left", has_hot_keys=False)
+            .attach_to_few(searched, "left", has_hot_keys=False)
             .where(F.col("has_events") | is_repeat | self.rules.expires(clock_ms))
         )
         end_before = F.when(is_repeat, F.col("previous_end_ms")).otherwise(F.col("end_ms"))
@@ -125,7 +125,8 @@ class SessionsTable:
             "refresh_id": F.lit(refresh_id),
         }
         recent_ms = self.rules.recent_from(clock_ms)
-        return SessionChanges(merged.withColumns(final), self._periods, recent_ms, refresh_id)
+        rows = merged.withColumns(final)
+        return SessionChanges(rows, events, self._periods, recent_ms, refresh_id)
 
     def absorb(self, changes: SessionChanges) -> None:
         """Put the changed sessions in place of the stored ones."""
@@ -133,7 +134,7 @@ class SessionsTable:
             return
         self.note_writer(changes.refresh_id)
         partitions = {HEAD, *changes.settled_periods}
-        kept = changes.attach(self.table.read(partitions), "left_anti", has_hot_keys=False)
+        kept = changes.attach_to_few(self.table.read(partitions), "left_anti", has_hot_keys=False)
         self.table.rewrite(partitions, kept, changes.rows, head=is_open(changes.recent_ms))
 
     def _periods_to_search(
@@ -152,7 +153,8 @@ class SessionsTable:
         return seen_in.agg(F.collect_set("period")).first()[0]
 
     def _states(self, events: DataFrame) -> DataFrame:
-        return session_states(events, self.rules, periods=F.collect_set(self._periods.of("ts_ms")))
+        parts = partial_states(events, self.rules, self._periods.of("ts_ms").alias("period"))
+        return combine_states(parts, periods=F.collect_set("period"))
 
 
 def _as_starting_point(sessions: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwelltrace.plans.concurrency import side_by_side
-from dwelltrace.plans.scratch import unique_name
-from dwelltrace.plans.skew import Lookup, may_broadcast
+from dwelltrace.plans.scratch import COMPRESSION, unique_name
+from dwelltrace.plans.skew import Lookup, may_broadcast, min_chunk_rows
 from dwelltrace.sources.files import SharedPath
 from dwelltrace.tables.partitioning import HEAD, Days, Periods
 from dwelltrace.tables.ranges import TimeRanges
@@ -26,6 +26,7 @@ _OVERWRITE_MODE = "partitionOverwriteMode"
 _READY = "ready.json"
 _TASK = "_task_no"
 _BYTES_PER_DIGEST = 16
+_BYTES_PER_STORED_ROW = 16
 
 
 class FileLayout(NamedTuple):
@@ -126,6 +127,15 @@ class Table:
         """Add `rows`, whatever is stored."""
         self._exchange(set(), self._placed(rows, layout=layout), layout)
 
+    def append_distinct(self, rows: DataFrame) -> None:
+        """Add each of `rows` once. Copies meet in the shuffle and sort that lay out the files."""
+        order = [self.partitioning.column, *dict.fromkeys([self.time, *self.key, *self.columns])]
+        copy_no = F.row_number().over(Window.partitionBy(*order).orderBy(F.lit(0)))
+        placed = self._placed(rows)
+        ranges = placed.repartitionByRange(*order[:3]).withColumn("_copy_no", copy_no)
+        with self._appending(placed):
+            ranges.where("_copy_no = 1").select(*placed.columns).write.insertInto(self.name)
+
     def append_once(self, rows: DataFrame, refresh_id: str) -> None:
         """Add the rows of a stream's refresh, whose keys occur in no other refresh.
 
@@ -182,8 +192,10 @@ class Table:
         within: TimeRanges | None = None,
     ) -> None:
         """Put `rows` in place of those that match `keys`, which are known to lie `within`."""
-        partitions = {HEAD, *self.locate(lambda stored: keys.attach(stored, "left_semi"), within)}
-        self.rewrite(partitions, keys.attach(self.read(partitions), "left_anti"), rows, head=head)
+        found_in = self.locate(lambda stored: keys.attach_to_few(stored, "left_semi"), within)
+        partitions = {HEAD, *found_in}
+        kept = keys.attach_to_few(self.read(partitions), "left_anti")
+        self.rewrite(partitions, kept, rows, head=head)
 
     def replace_all(self, rows: DataFrame, head: Column | None = None) -> None:
         """Make `rows` the table's whole content."""
@@ -243,16 +255,14 @@ class Table:
         """Empty the `replaced` partitions and add the `_placed` rows, wholly or not at all."""
         files = {"tasks": layout.tasks, "order": layout.order} if layout else {}
         if not replaced:
-            crowded = self._partitions_of(rows) if self._count_append() else ()
-            with self._writing():
+            with self._appending(rows):
                 self._insert(rows, overwrite=False, **files)
-            self._merge_files(crowded)
             return
 
         plan = {"replaced": sorted(replaced), "kept": sorted(self.partitions() - replaced), **files}
         work = self._staging.new_work_folder(unique_name("overwrite"))
         try:
-            rows.write.parquet(str(work / "rows"))
+            rows.write.parquet(str(work / "rows"), compression=COMPRESSION)
             if check:
                 check(self._staged(work))
         except Exception:
@@ -271,11 +281,11 @@ class Table:
         replaced, kept = files.pop("replaced"), files.pop("kept")
         rows, partition = self._staged(work), F.col(self.partitioning.column)
         is_added = partition.cast("string").isin([name.split("=")[1] for name in kept])
-        _, filled = side_by_side(
-            self.spark,
-            lambda: self._insert(rows.where(~is_added), overwrite=True, **files),
-            lambda: self._partitions_of(rows),
-        )
+        filled = self._piece_sizes(rows)
+        least_bytes = _BYTES_PER_STORED_ROW * min_chunk_rows(self.spark)
+        gathered = [value for value, size in filled.items() if size >= least_bytes]
+        shortcut = {"gathered": gathered} if gathered and not files else {}
+        self._insert(rows.where(~is_added), overwrite=True, **files, **shortcut)
         for name in set(replaced) - self._names(filled):
             self._clear(name)
         if extended := [value for value in filled if self._names([value]) <= set(kept)]:
@@ -283,7 +293,7 @@ class Table:
             if is_retry:
                 stored = self.spark.table(self.name).where(partition.isin(extended))
                 added = self._missing(added, added.count(), stored)
-            self._insert(added, overwrite=False)
+            self._insert(added, overwrite=False, **shortcut)
         (work / _READY).move_to(work / "published.json")
         return extended
 
@@ -292,6 +302,14 @@ class Table:
         reader = self.spark.read.schema(f"{self._schema}, {partition}, {_TASK} INT")
         return reader.parquet(str(work / "rows"))
 
+    def _piece_sizes(self, staged: DataFrame) -> dict:
+        """Per partition, about how many bytes of it the average file holds that has any."""
+        column = self.partitioning.column
+        pieces = staged.groupBy(column, "_metadata.file_name", "_metadata.file_size").count()
+        share = F.col("count") / F.sum("count").over(Window.partitionBy("file_name"))
+        sized = pieces.withColumn("bytes", share * F.col("file_size"))
+        return dict(sized.groupBy(column).avg("bytes").collect())
+
     def _count_append(self) -> bool:
         """Note that small files are added, and tell whether it is time to merge them."""
         self._appends += 1
@@ -299,7 +317,8 @@ class Table:
 
     def _merge_files(self, partitions: Partitions) -> None:
         if settled := set(partitions) - {HEAD}:
-            self.overwrite(settled, self.read(settled))
+            rows = self._placed(self.read(settled)).hint("rebalance", self.partitioning.column)
+            self._exchange(self._names(settled) & self.partitions(), rows)
 
     def _clear(self, partition: str) -> None:
         spec = "{} = '{}'".format(*partition.split("="))
@@ -308,17 +327,36 @@ class Table:
         self._sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS PARTITION ({spec})")
 
     def _insert(
-        self, rows: DataFrame, overwrite: bool, tasks: int | None = None, order: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        overwrite: bool,
+        tasks: int | None = None,
+        order: Sequence[str] = (),
+        gathered: Partitions = (),
     ) -> None:
-        """Write `_placed` rows. Without a layout, large partitions are split and sorted by time."""
+        """Write `_placed` rows. Without a layout, large partitions are split and sorted by time.
+
+        The rows of the `gathered` partitions already come in large pieces and are not shuffled.
+        """
         column = self.partitioning.column
         dealt = rows.repartitionById(tasks, _TASK) if tasks else rows.hint("rebalance", column)
+        if gathered:
+            is_gathered = F.col(column).isin(gathered)
+            scattered = rows.where(~is_gathered).hint("rebalance", column)
+            dealt = rows.where(is_gathered).union(scattered)
         (
             dealt.select(*self.columns, column)
             .sortWithinPartitions(column, *(order or [self.time]))
             .write.insertInto(self.name, overwrite=overwrite)
         )
 
+    @contextmanager
+    def _appending(self, rows: DataFrame) -> Iterator[None]:
+        crowded = self._partitions_of(rows) if self._count_append() else ()
+        with self._writing():
+            yield
+        self._merge_files(crowded)
+
     @contextmanager
     def _writing(self) -> Iterator[None]:
         self._recover()
@@ -354,7 +392,8 @@ class Table:
             self._sql(
                 "CREATE EXTERNAL TABLE IF NOT EXISTS IDENTIFIER(:name) "
                 f"({self._schema}, {column} {self.partitioning.sql_type}) USING parquet "
-                f"OPTIONS ({_OVERWRITE_MODE} 'dynamic') PARTITIONED BY ({column}) LOCATION :path",
+                f"OPTIONS ({_OVERWRITE_MODE} 'dynamic', compression '{COMPRESSION}') "
+                f"PARTITIONED BY ({column}) LOCATION :path",
                 path=str(self.location),
             )
             return
