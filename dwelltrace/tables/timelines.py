@@ -31,16 +31,20 @@ class TimelinesTable:
         """
         if changes.is_empty:
             return
-        tails = changes.with_events("cut_ms").attach(segments.table.read_within(changes.tail_times))
-        tails = segment_lists(tails.where("end_ms >= cut_ms"), "session_id")
+        # Any list of an unchanged session that slips through here is dropped by the join below.
+        tails = changes.with_events().narrow(segments.table.read_within(changes.tail_times))
+        tails = changes.continued.select("cut_ms").attach_to_few(tails, "left")
+        tails = segment_lists(tails.where("(end_ms < cut_ms) IS NOT TRUE"), "session_id")
 
         ends = changes.rows.select(F.explode(F.array("previous_end_ms", "end_ms")).alias("end_ms"))
         ends = TimeRanges.covering(ends.dropna(), "end_ms")
-        stored = changes.attach(self.table.read_within(ends), "left_semi", has_hot_keys=False)
+        stored = self.table.read_within(ends)
+        stored = changes.attach_to_few(stored, "left_semi", has_hot_keys=False)
+        tail = F.when(F.col("cut_ms").isNotNull(), F.col("segments"))
         unchanged = F.expr("filter(stored, item -> (item.end_ms >= cut_ms) IS NOT TRUE)")
         fresh = (
             changes.rows.join(tails, "session_id", "left")
             .join(stored.selectExpr("session_id", "segments AS stored"), "session_id", "left")
-            .withColumn("segments", F.flatten(F.array_compact(F.array(unchanged, "segments"))))
+            .withColumn("segments", F.flatten(F.array_compact(F.array(unchanged, tail))))
         )
         self.table.replace(changes, fresh, within=ends, head=is_open(changes.recent_ms))
