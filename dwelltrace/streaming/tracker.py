@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace import schemas
+from dwelltrace.functions.barrier import computed_once
 from dwelltrace.operators.decode import decode_messages
 from dwelltrace.plans.concurrency import side_by_side
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
@@ -84,7 +85,8 @@ class SessionTracker(PublishedTables):
         self, messages: DataFrame, schedule: Schedule, topics: Sequence[str] | None = None
     ) -> StreamingQuery:
         """Follow the given topics of a stream of raw messages, skipping the invalid ones."""
-        return self.start(decode_messages(subscribe(messages, topics), self.rules), schedule)
+        events = decode_messages(subscribe(messages, topics), self.rules)
+        return self.start(computed_once(events), schedule)
 
     def refresh(
         self, events: DataFrame, refresh_id: str, sightings: DataFrame | None = None
