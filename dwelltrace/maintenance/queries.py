@@ -26,13 +26,8 @@ from dwelltrace.maintenance.preview import preview_table, register_files
 from dwelltrace.operators.history import session_versions, sessions_as_of
 from dwelltrace.operators.timelines import repair_timelines
 from dwelltrace.plans.concurrency import side_by_side
-from dwelltrace.plans.scratch import (
-    materialize,
-    scratch_folder,
-    stored,
-    unique_name,
-    write_and_read,
-)
+from dwelltrace.plans.scratch import scratch_folder, stored, unique_name, write_and_read
+from dwelltrace.plans.skew import Lookup
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.schemas import SEGMENT, SEGMENT_COLUMNS, SESSION, SESSION_COLUMNS
 from dwelltrace.session import parallel_tasks
@@ -213,23 +208,22 @@ def late_event_repair(
     tables.rebuild(events.where(is_earlier), published_until_ms)
     changes = tables.sessions.changes(events.where(~is_earlier), EVENTS_CLOCK_MS, "repair")
     cuts, in_tail = changes.with_events("cut_ms"), F.expr("(end_ms >= cut_ms) IS TRUE")
-    before = cuts.attach(tables.segments.table.read_within(changes.tail_times)).where(in_tail)
-    before = materialize(before, columnar=True)
+    before = tables.segments.table.read_within(changes.tail_times)
+    before = cuts.attach_to_few(before).where(in_tail)
+    content = ("user_id", "activity_type", "start_ms", "end_ms")
+    old_content = [F.col(name).alias(f"old_{name}") for name in content]
+    before = Lookup(before.select(*SEGMENT_KEY, *old_content), *SEGMENT_KEY)
     tables.absorb(changes, history=lambda times: events.where(times.hold("ts_ms")))
 
-    content = F.struct("user_id", "activity_type", "start_ms", "end_ms")
+    is_equal = F.expr(" AND ".join(f"{name} <=> old_{name}" for name in content))
     change_type = (
-        F.when(F.col("before").isNull(), "added")
-        .when(F.col("before") == content, "same")
+        F.when(~in_tail | is_equal, "same")
+        .when(F.col("old_end_ms").isNull(), "added")
         .otherwise("changed")
     )
-    after = cuts.attach(tables.segments.read(), "left")
-    return (
-        after.where(in_tail)
-        .join(before.select(*SEGMENT_KEY, content.alias("before")), list(SEGMENT_KEY), "left")
-        .select(*SEGMENT_COLUMNS, change_type.alias("change_type"))
-        .union(after.where(~in_tail).select(*SEGMENT_COLUMNS, F.lit("same")))
-    )
+    after = before.attach_to_few(tables.segments.read(), "left", has_hot_keys=False)
+    after = cuts.attach_to_few(after, "left")
+    return after.select(*SEGMENT_COLUMNS, change_type.alias("change_type"))
 
 
 def session_change_log(
