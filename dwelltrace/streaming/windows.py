@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dwelltrace.functions.epoch import MINUTE_MS, floor_to, shifted
 from dwelltrace.plans.concurrency import side_by_side
-from dwelltrace.plans.skew import Lookup
+from dwelltrace.plans.skew import Lookup, bounded_tasks
 from dwelltrace.streaming.schedule import Schedule
 from dwelltrace.tables.ranges import TimeRanges
 from dwelltrace.tables.warehouse import Warehouse
@@ -67,17 +67,31 @@ class ActivityWindows:
 
         starts = TimeRanges.covering(touched.rows, "window_start_ms")
         visitors = self.visitors.read_within(starts.widened(0, self.length_ms - 1))
-        counts = (
-            touched.attach(self._in_windows(visitors), "left_semi")
+        counts = touched.attach(self._counted(visitors, touched), "left_semi", has_hot_keys=False)
+        recent_ms = (touched.totals["arrived_ms"] // self.length_ms - 2) * self.length_ms
+        self.windows.replace(touched, counts, F.col("window_start_ms") >= recent_ms, starts)
+
+    def _counted(self, visitors: DataFrame, touched: Lookup) -> DataFrame:
+        """The counts of at least the `touched` windows.
+
+        Each session and user of a window is a row that some task has to remember. These rows are
+        dealt out before they are aggregated, to as many tasks as keep each one's share bounded.
+        """
+        rows = touched.narrow(self._in_windows(visitors))
+        ids = F.posexplode(F.array("session_id", "user_id")).alias("is_user", "id")
+        named = rows.select(*_WINDOW_KEY, "event_count", ids).where("is_user = 0 OR id IS NOT NULL")
+        key, is_session = (*_WINDOW_KEY, "is_user", "id"), F.col("is_user") == 0
+        return (
+            named.repartition(bounded_tasks(rows.sparkSession, 2 * rows.count()), *key)
+            .groupBy(*key)
+            .agg(F.sum("event_count").alias("event_count"))
             .groupBy(*_WINDOW_KEY)
             .agg(
-                F.sum("event_count").alias("event_count"),
-                F.count_distinct("session_id").alias("session_count"),
-                F.count_distinct("user_id").alias("user_count"),
+                F.sum(F.when(is_session, F.col("event_count"))).alias("event_count"),
+                F.count(F.when(is_session, F.col("id"))).alias("session_count"),
+                F.count(F.when(~is_session, F.col("id"))).alias("user_count"),
             )
         )
-        recent_ms = (touched.totals["arrived_ms"] // self.length_ms - 2) * self.length_ms
-        self.windows.replace(touched, counts, F.col("window_start_ms") >= recent_ms, starts)
 
     def _touched_windows(self, events: DataFrame) -> Lookup:
         windows = self._in_windows(events).groupBy(*_WINDOW_KEY)
