@@ -49,14 +49,20 @@ def erase_absent_users(
         return losses
 
     def erased(events: DataFrame) -> DataFrame:
-        return shares.attach(_with_user_key(events), "left_semi")
+        return shares.attach_to_few(_with_user_key(events), "left_semi")
 
     def spared(events: DataFrame) -> DataFrame:
-        return shares.attach(_with_user_key(events), "left_anti")
+        return shares.attach_to_few(_with_user_key(events), "left_anti")
 
     sessions = Lookup(losses, "session_id")
-    arrivals = TimeRanges.covering(sessions.attach(archive.read(), "left_semi"), archive.time)
-    with stored(spared(sessions.attach(archive.read_within(arrivals), "left_semi"))) as left:
+
+    def affected(events: DataFrame) -> DataFrame:
+        return sessions.attach_to_few(events, "left_semi")
+
+    times = archive.read().select("session_id", archive.time)
+    arrivals = TimeRanges.covering(affected(times), archive.time)
+    theirs = _with_user_key(affected(archive.read_within(arrivals)))
+    with stored(shares.attach(theirs, "left_anti")) as left:
         published.rebuild_some(sessions, left, clock_ms)
     for table, within in [*((copy, None) for copy in copies), (archive, arrivals)]:
         partitions = table.locate(erased, within)
