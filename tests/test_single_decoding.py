@@ -10,7 +10,7 @@ from dwelltrace.streaming import queries, tracker
 from tests.support import Message, arrow_table, as_message, script
 
 
-@pytest.mark.parametrize("query", [queries.stream_segments_table])
+@pytest.mark.parametrize("query", [queries.stream_segments_table, queries.stream_session_tracker])
 def test_each_message_is_decoded_once(spark, tmp_path, monkeypatch, query):
     decode, decoded = tracker.decode_messages, spark.sparkContext.accumulator(0)
 
