@@ -2,34 +2,36 @@
 
 A session's signature is its set of triples of consecutive activities. Sessions with equal
 signatures form a *script* and are compared only once. MinHash bands (Broder, 1997) propose pairs
-of scripts, and their similarity is then computed exactly. A signature is held as rows or as pages
-of bounded size, never as one value, so a session may be of any length.
+of scripts. Common triples bring scripts together by chance, in numbers that grow with the square of
+the scripts, so a pair becomes a row only if small bitmaps (Sandes et al., 2020) cannot rule it out.
+Its similarity is then computed exactly. A signature is held as rows or as pages of bounded size,
+never as one value, so a session may be of any length.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import product
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwelltrace.operators.segments import linked_segments, starts_segment
 from dwelltrace.plans.components import connected_components
-from dwelltrace.plans.ordered import (
-    OrderedGroups,
-    group_count,
-    group_sum,
-    next_row_number,
-    row_number,
-)
+from dwelltrace.plans.ordered import OrderedGroups, group_count, group_sum, row_number
 from dwelltrace.plans.ranges import explode_range
 from dwelltrace.plans.scratch import materialize
 from dwelltrace.plans.skew import Lookup, salted_join, with_salted_totals
-from dwelltrace.plans.spans import overlapping_spans
+from dwelltrace.plans.tiles import Tile, deal_tiles, map_tiles
 from dwelltrace.session import parallel_tasks
 
 _TRIPLE = ("previous_activity", "activity_type", "next_activity")
 _HASHES_PER_BAND = 8
+_TRIPLES_PER_WORD = 16
+_MIN_WORDS = 4
+_MAX_WORDS = 256
+_WORDS_PER_CHUNK = 8_192
 
 
 class Scripts:
@@ -53,19 +55,13 @@ class Scripts:
         miss_rate: float = 0.002,
         page_size: int = 4_096,
     ) -> None:
-        triples = materialize(
-            linked_segments(events, session_segments=group_count(starts_segment()))
-            .where(F.col("session_segments") >= min_triples + 2)
-            .dropna(subset=list(_TRIPLE))
-            .select("session_id", F.xxhash64(*_TRIPLE).alias("triple"))
-            .distinct(),
-            columnar=True,
-        )
+        triples = materialize(_distinct_triples(events, min_triples, page_size), columnar=True)
         self._members = materialize(_script_members(triples, min_triples))
         self._scripts = self._members.where(F.col("member_no") == 1)
         examples = Lookup(self._scripts.select("session_id", "script", "size"), "session_id")
         self._signatures = materialize(_pages(examples.attach(triples), page_size), columnar=True)
         self._buckets = _shared_buckets(self._signatures, min_similarity, miss_rate)
+        self._bitmaps = Lookup(_bitmaps(self._signatures), "script")
         self._min_similarity = min_similarity
         self._page_size = page_size
 
@@ -85,7 +81,7 @@ class Scripts:
             numbered = explode_range(counted, "member_no", first_no, F.col("members"))
             return numbered.drop("members").join(names, ["script", "member_no"])
 
-        alike = materialize(self._alike(_all_candidates(self._buckets, self._min_similarity)))
+        alike = materialize(self._alike(self._buckets))
         pairs = with_sessions(alike.unionByName(identical), "a", F.lit(1))
         pairs = with_sessions(pairs, "b", F.expr("if(script_a = script_b, member_no + 1, 1)"))
         return pairs.select(
@@ -105,9 +101,11 @@ class Scripts:
         connects a family at a cost in proportion to its size. Then just those scripts of a bucket
         are compared that still lie in different families.
         """
-        roots = _families(self._alike(_with_typical_scripts(self._buckets)))
-        across = self._alike(_across_families(self._buckets, roots)).select("script_a", "script_b")
-        roots = _families(across.union(roots))
+        is_untypical = F.col("script") != F.col("typical")
+        roots = _families(self._alike(_with_typical_scripts(self._buckets), is_untypical))
+        in_largest = F.col("family") == F.col("largest")
+        across = self._alike(_with_families(self._buckets, roots), in_largest, apart="family")
+        roots = _families(across.select("script_a", "script_b").union(roots))
         scripts = materialize(
             self._scripts.join(roots, "script", "left").withColumn(
                 "family", F.coalesce("family", "script")
@@ -124,21 +122,31 @@ class Scripts:
             "session_id", "family_id", "family_size", "script_count"
         )
 
-    def _alike(self, candidates: DataFrame) -> DataFrame:
-        """The similar ones among pairs of `one` and `other`, each a script's size and name."""
-        ends = (F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-        pairs = (
-            candidates.where(F.col("one") != F.col("other"))
-            .select(*ends)
-            .where(F.col("a.size") / F.col("b.size") >= self._min_similarity)
-            .select("a.*", "b.*")
-            .toDF("size_a", "script_a", "size_b", "script_b")
-            .distinct()
-        )
+    def _alike(
+        self, buckets: DataFrame, settled: Column | None = None, apart: str = "script"
+    ) -> DataFrame:
+        """The similar pairs of a bucket's scripts that differ in `apart`, not both `settled`."""
+        dealt = deal_tiles(buckets, ["bucket"], "script", _words() / _WORDS_PER_CHUNK, settled)
+        tiles = self._bitmaps.attach(dealt.withColumn("kin", F.xxhash64(apart)), has_hot_keys=False)
+        pairs = _candidates(tiles, self._min_similarity)
         compared = _compare(pairs, self._signatures, self._page_size)
         return compared.where(F.col("similarity") >= self._min_similarity)
 
 
+def _distinct_triples(events: DataFrame, min_triples: int, page_size: int) -> DataFrame:
+    """Each long session's triples. They stay together, so later shuffles carry a row per page."""
+    page = F.pmod("triple", F.ceil(F.col("session_segments") / page_size))
+    return (
+        linked_segments(events, session_segments=group_count(starts_segment()))
+        .where(F.col("session_segments") >= min_triples + 2)
+        .dropna(subset=list(_TRIPLE))
+        .withColumn("triple", F.xxhash64(*_TRIPLE))
+        .groupBy("session_id", page)
+        .agg(F.collect_set("triple").alias("triples"))
+        .select("session_id", F.explode("triples").alias("triple"))
+    )
+
+
 def _script_members(triples: DataFrame, min_triples: int) -> DataFrame:
     """Each session's `script`, a 128-bit digest of its signature, and its number within it."""
     digest = F.concat_ws(":", F.bit_xor("triple"), F.bit_xor(F.xxhash64("triple")))
@@ -184,45 +192,104 @@ def _shared_buckets(signatures: DataFrame, min_similarity: float, miss_rate: flo
     bands = math.ceil(math.log(miss_rate) / math.log1p(-found_per_band))
     buckets = materialize(_band_buckets(signatures, bands), columnar=True)
     shared = Lookup(buckets.groupBy("bucket").count().where(F.col("count") > 1), "bucket")
-    return materialize(shared.attach_to_few(buckets))
+    return materialize(shared.attach_to_few(buckets), columnar=True)
+
+
+def _words() -> Column:
+    """The length of a script's bitmap in 64-bit words: a power of two that grows with its size."""
+    wanted = F.pow(F.lit(2), F.ceil(F.log2(F.col("size") / _TRIPLES_PER_WORD)))
+    return F.least(F.greatest(wanted, F.lit(_MIN_WORDS)), F.lit(_MAX_WORDS)).cast("long")
 
 
-def _sized(script: str = "") -> Column:
-    return F.struct(*(F.col(script + field) for field in ("size", "script")))
+def _bitmaps(signatures: DataFrame) -> DataFrame:
+    """Each script's `bitmap`, in which every triple flips one bit."""
+    word = F.pmod(F.shiftright("triple", 6), _words()).alias("word")
+    bitmap = F.transform(
+        F.sequence(F.lit(0), _words() - 1),
+        lambda number: F.coalesce(F.try_element_at("words", number), F.lit(0)),
+    )
+    return (
+        signatures.select("script", "size", F.explode("triples").alias("triple"))
+        .groupBy("script", "size", word)
+        .agg(F.expr("bit_xor(shiftleft(1L, int(triple & 63))) AS bits"))
+        .groupBy("script", "size")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("words"))
+        .select("script", bitmap.alias("bitmap"))
+    )
 
 
-def _all_candidates(buckets: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs of a bucket's scripts that are close enough in size to be similar.
+def _differing_bits(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """In how many bits each of some bitmaps differs from each of the others.
 
-    Each script spans the sizes from its own to the largest that it can match, and only
-    overlapping spans are paired.
+    Their signatures differ in at least so many triples. The longer of two bitmaps is folded.
     """
-    spans = buckets.withColumn("too_large", F.ceil(F.col("size") / min_similarity) + 1)
-    pairs = overlapping_spans(spans, "bucket", "script", start="size", end="too_large")
-    return pairs.select(_sized("earlier.").alias("one"), _sized("later.").alias("other"))
+
+    def signs(bitmaps: np.ndarray, words: int) -> np.ndarray:
+        folded = np.bitwise_xor.reduce(np.concatenate(bitmaps).reshape(len(bitmaps), -1, words), 1)
+        return 1 - 2 * np.unpackbits(folded.view(np.uint8), axis=1).astype(np.float32)
+
+    def by_length(bitmaps: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        lengths = np.fromiter(map(len, bitmaps), int)
+        return [(words, np.flatnonzero(lengths == words)) for words in set(lengths.tolist())]
+
+    counts = np.empty((len(some), len(others)), np.int32)
+    for (own, rows), (other, columns) in product(by_length(some), by_length(others)):
+        words = min(own, other)
+        agreement = signs(some[rows], words) @ signs(others[columns], words).T
+        counts[rows[:, None], columns] = (64 * words - agreement) / 2
+    return counts
+
+
+def _candidates(tiles: DataFrame, min_similarity: float) -> DataFrame:
+    """The pairs of a tile's scripts, of different `kin`, whose sizes and bitmaps allow a match."""
+    fields = ("size", "high", "low")
+
+    def sift(tile: Tile) -> list[np.ndarray]:
+        size, kin, bitmap = (tile.members[name] for name in ("size", "kin", "bitmap"))
+        left, right = tile.left, tile.right
+        total = size[left, None] + size[right]
+        unshared = _differing_bits(bitmap[left], bitmap[right])
+        unshared = np.maximum(unshared, np.abs(size[left, None] - size[right]))
+        may_match = (total - unshared) / (total + unshared) >= min_similarity
+        ends = tile.pairs(may_match & (kin[left, None] != kin[right]))
+        return [tile.members[field][places] for places in ends for field in fields]
+
+    def script(end: str) -> Column:
+        name = F.concat_ws(":", f"{end}_high", f"{end}_low")
+        return F.struct(F.col(f"{end}_size").alias("size"), name.alias("script"))
+
+    digest = F.split("script", ":").cast("array<long>")
+    tiles = tiles.withColumns({"high": digest[0], "low": digest[1]})
+    tiles = tiles.select("bucket", "tile", "side", "kin", "bitmap", *fields)
+    names = [f"{end}_{field}" for end in ("one", "other") for field in fields]
+    both = (script("one"), script("other"))
+    return (
+        map_tiles(tiles, ["bucket"], sift, names)
+        .select(F.least(*both).alias("a"), F.greatest(*both).alias("b"))
+        .select("a.*", "b.*")
+        .toDF("size_a", "script_a", "size_b", "script_b")
+        .distinct()
+    )
 
 
 def _with_typical_scripts(buckets: DataFrame) -> DataFrame:
-    """Each script beside the one of each of its buckets that has the most company in all bands."""
+    """Add each bucket's `typical` script, the one that has the most company in all bands."""
     company = F.sum("count").over(Window.partitionBy("script"))
-    members = materialize(buckets.withColumns({"company": company, "one": _sized()}))
-    typical = F.max(F.struct("company", "one"))["one"]
-    return with_salted_totals(members, ["bucket"], "script", other=typical)
+    members = materialize(buckets.withColumn("company", company), columnar=True)
+    typical = F.max(F.struct("company", "size", "script"))["script"]
+    members = with_salted_totals(members, ["bucket"], "script", typical=typical)
+    return materialize(members, columnar=True)
 
 
-def _across_families(buckets: DataFrame, roots: DataFrame) -> DataFrame:
-    """The pairs of a bucket's scripts that lie in different families. No other pair is formed."""
+def _with_families(buckets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each script's `family`, and the `largest` one in its bucket."""
     members = buckets.join(roots, "script", "left")
-    members = materialize(members.withColumn("family", F.coalesce("family", "script")))
-    is_first = ~F.col("family").eqNullSafe(F.col("before"))
-    numbered = materialize(
-        OrderedGroups.of(members, ["bucket"], ["family", "script"], lags={"before": "family"})
-        .add(place=row_number(), next_family=next_row_number(is_first))
-        .rows
-    )
-    earlier = explode_range(numbered, "partner", F.col("next_family"), F.col("count"))
-    later = numbered.select("bucket", F.col("place").alias("partner"), _sized().alias("other"))
-    return earlier.join(later, ["bucket", "partner"]).select(_sized().alias("one"), "other")
+    members = members.withColumn("family", F.coalesce("family", "script"))
+    members = materialize(members, columnar=True)
+    sizes = members.groupBy("bucket", "family").count()
+    largest = F.max(F.struct("count", "family"))["family"].alias("largest")
+    per_bucket = Lookup(sizes.groupBy("bucket").agg(largest), "bucket")
+    return materialize(per_bucket.attach(members), columnar=True)
 
 
 def _families(links: DataFrame) -> DataFrame:

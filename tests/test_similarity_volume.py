@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,3 +47,41 @@ def test_pairs_are_proposed_from_one_row_per_short_script(spark, monkeypatch):
     events = event_frame(spark, walks({"a": route, "b": route[:47], "c": route[::-1]}))
     assert rows_of(similarity.Scripts(events).similar_pairs()) == [("a", "b", 45, 0.9)]
     assert banded_rows == [3]
+
+
+@pytest.mark.parametrize(
+    ("result", "expected"),
+    [
+        (similarity.Scripts.similar_pairs, [("near", "s0", 39, 39 / 40)]),
+        (similarity.Scripts.families, [("near", "near", 2, 2), ("s0", "near", 2, 2)]),
+    ],
+)
+def test_scripts_that_only_share_a_common_opening_are_not_paired(
+    spark, monkeypatch, result, expected
+):
+    compare, compared = similarity._compare, []
+
+    def counting(candidates, *rest):
+        compared.append(candidates.count())
+        return compare(candidates, *rest)
+
+    monkeypatch.setattr(similarity, "_compare", counting)
+    opening = [f"step{n}" for n in range(30)]
+    paths = {f"s{n}": [*opening, *(f"own{n}.{k}" for k in range(12))] for n in range(200)}
+    events = event_frame(spark, walks(paths | {"near": paths["s0"][:-1]}))
+    assert rows_of(result(similarity.Scripts(events))) == expected
+    assert sum(compared) == 1
+
+
+def test_bitmaps_of_any_length_never_overstate_a_difference(spark):
+    rng = random.Random(3)
+    pool = [rng.getrandbits(64) - 2**63 for _ in range(5_000)]
+    sets = [set(pool[n % 3 : n]) for n in (20, 64, 65, 70, 128, 135, 1_000, 4_500, 5_000)]
+    rows = [(str(n), len(own), triple) for n, own in enumerate(sets) for triple in own]
+    triples = spark.createDataFrame(rows, "script string, size long, triple long")
+    bitmaps = similarity._bitmaps(similarity._pages(triples, page_size=50)).orderBy("script")
+    bitmaps = bitmaps.toArrow()["bitmap"].to_numpy()
+    bounds = similarity._differing_bits(bitmaps, bitmaps).ravel()
+    exact = np.array([len(one ^ other) for one, other in itertools.product(sets, sets)])
+    assert (bounds <= exact).all()
+    assert (bounds >= np.minimum(exact, 100) / 2).all()
