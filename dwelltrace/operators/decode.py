@@ -7,11 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwelltrace.functions import plain_json
 from dwelltrace.functions.barrier import evaluate_once
 from dwelltrace.functions.strict_json import with_json_object
 from dwelltrace.rules import DEFAULT_RULES, SessionRules
 from dwelltrace.sources.json_lines import EVENT_JSON
 
+_KINDS = {
+    "session_id": plain_json.STRING,
+    "user_id": plain_json.STRING_OR_NULL,
+    "activity_type": plain_json.STRING,
+    "ts_ms": plain_json.INTEGER,
+}
+
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Add the four event fields and `reject_reason`, which is null for a valid message.
@@ -20,17 +28,23 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     `activityType`, a 64-bit integer literal `timestamp`, and a `userId` that is a string, null or
     absent. Nothing is coerced or trimmed, and other keys are ignored. The reason names the first
     check that fails.
+
+    Only the messages that are not plainly valid go through the costly general parser.
     """
     fields = [
         F.try_variant_get("_payload", f"$.{key}", "variant").alias(column)
         for column, key in EVENT_JSON.keys.items()
     ]
-    parsed = with_json_object(messages, "msg_value", "_payload")
-    parsed = parsed.select(*messages.columns, F.col("_payload").isNull().alias("_broken"), *fields)
+    is_plain = F.col("_plain").isNotNull()
+    rows = _with_plain_event(messages).withColumn("_text", F.when(~is_plain, F.col("msg_value")))
+    parsed = with_json_object(rows, "_text", "_payload").select(
+        *messages.columns, "_plain", F.col("_payload").isNull().alias("_broken"), *fields
+    )
 
     has_user = F.col("user_id").isNotNull() & ~F.is_variant_null("user_id")
     reason = (
-        F.when(F.col("_broken"), "malformed")
+        F.when(is_plain, None)
+        .when(F.col("_broken"), "malformed")
         .when(~_has_type("session_id", "STRING"), "bad_session_id")
         .when(has_user & ~_has_type("user_id", "STRING"), "bad_user_id")
         .when(~_has_type("activity_type", "STRING"), "bad_activity_type")
@@ -46,12 +60,26 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_plain_event(messages: DataFrame) -> DataFrame:
+    """Add `_plain`: the event fields of a valid message in plain JSON, and null for any other."""
+    kinds = {EVENT_JSON.keys[column]: kind for column, kind in _KINDS.items()}
+    rows = evaluate_once(messages, "_plain", plain_json.plain_fields("msg_value", kinds))
+    is_valid, values = plain_json.is_plain("_plain"), []
+    for place, (column, kind) in enumerate(_KINDS.items()):
+        entry = F.get("_plain", place)
+        values.append(plain_json.field_value(entry, kind).alias(column))
+        if kind != plain_json.STRING_OR_NULL:
+            is_valid &= entry != ""
+    return evaluate_once(rows, "_plain", F.when(is_valid, F.struct(*values)))
+
+
 def _has_type(field: str, sql_type: str) -> Column:
     return F.schema_of_variant(field).eqNullSafe(sql_type)
 
 
 def _if_valid(field: str, sql_type: str) -> Column:
-    return F.when(F.col("reject_reason").isNull(), F.col(field).try_cast(sql_type)).alias(field)
+    parsed = F.when(F.col("reject_reason").isNull(), F.col(field).try_cast(sql_type))
+    return F.coalesce(F.col("_plain")[field], parsed).alias(field)
 
 
 def accepted_events(
