Process each micro-batch of stream_restart only once

Symptom: After a stop, stream_restart took in its last micro-batch a second time and rewrote the journal, sessions and segments, although that refresh had finished.
Evidence: On 4.9 million events the repeat read 9.8 million table and intermediate rows to change nothing, and two steps that raced to fill the micro-batch cache read another 3.0 million.
Fix: Note when a refresh has reached every table, so that its repetition only ends idle sessions, and fill the cache before the steps that run side by side. An unfinished refresh is still redone in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3024 -> 2694 s, shuffle 6.24 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 27.76 -> 24.72 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 15763 -> 10935 s, shuffle 52.78 -> 36.53 GB, spill 16.63 -> 11.05 GB, read 244.27 -> 143.47 GB, longest task 40 -> 40 s, peak JVM execution memory of a task 1040 -> 1242 MB; with hot keys, at 1 GB of input CPU 4164 -> 3274 s, shuffle 9.85 -> 7.76 GB, spill 0.00 -> 0.00 GB, read 36.17 -> 25.31 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 638 -> 705 MB.

@@ -76,6 +76,9 @@ class SessionTracker(PublishedTables):
         register = SessionRegister(self.sessions, schedule)
 
         def refresh(rows: DataFrame, refresh_id: str) -> None:
+            # Fill the cache first, or steps that run side by side would each compute the rows. The
+            # register also needs them computed when the tables have taken them in already.
+            rows.count()
             self.refresh(rows.select(*events.columns), refresh_id, register.sightings_in(rows))
 
         rows = keep_ticking(register.added_to(events), self.clock_ms)
@@ -91,9 +94,17 @@ class SessionTracker(PublishedTables):
     def refresh(
         self, events: DataFrame, refresh_id: str, sightings: DataFrame | None = None
     ) -> None:
-        """Bring every table up to date. Repeating the last refresh, even a failed one, is safe."""
+        """Bring every table up to date. Repeating the last refresh, even a failed one, is safe.
+
+        If it had reached every table, its repetition only ends sessions that have since timed out.
+        """
+        finished_id = f"{refresh_id}/finished"
+        if self.sessions.last_refresh_id() == finished_id:
+            events, refresh_id = events.limit(0), finished_id
         changes = self._record(without_ticks(events), refresh_id, sightings)
         self.absorb(changes, self.journal.read_within)
+        if not changes.is_empty:
+            self.sessions.note_writer(finished_id)
         if self.preview_rows:
             self.preview(self.preview_rows)
 
