Rebuild the tails of stream_timelines from fewer reads

Symptom: Each refresh of stream_timelines read far more stored rows than the few session tails that it rebuilt.
Evidence: On 487,000 events the stored segments were scanned three times per update, and 0.69 million journal rows were read, including the events that the refresh already had at hand.
Fix: Keep the outdated segments that the first search finds, take new events from the micro-batch, read the journal only where late events fall, and pass only long tails through the hot-key split. Empty tables are not searched.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3211 -> 3610 s, shuffle 7.61 -> 7.54 GB, spill 0.00 -> 0.00 GB, read 31.76 -> 28.58 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; at 6 GB of input CPU 13632 -> 12282 s, shuffle 46.28 -> 45.25 GB, spill 27.10 -> 23.24 GB, read 244.69 -> 168.96 GB, longest task 38 -> 32 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from dwelltrace.plans.skew import Lookup
@@ -12,32 +12,40 @@ from dwelltrace.tables.partitioning import Periods
 from dwelltrace.tables.ranges import TimeRanges
 
 
+def is_late() -> Column:
+    """Whether a changed session has a new event that does not come after all its older ones."""
+    return F.col("since_ms") <= F.col("previous_end_ms")
+
+
 class SessionChanges(Lookup):
     """The new row of each session that a refresh brings events for or ends by timeout.
 
     Beside the columns of the sessions table, a row has the number of its new events, `new_events`,
-    the earliest of their times, `since_ms`, and `cut_ms`: its segments that end before that stay
-    as they are. All three are null for a session that only timed out.
+    the earliest of their times, `since_ms`, a bound on the rows needed to rebuild it from there,
+    `tail_rows`, and `cut_ms`: its segments that end before that stay as they are. All four are null
+    for a session that only timed out.
 
     Attributes:
         events: The new events.
         recent_ms: Rows from this time on belong in the heads of the tables.
         refresh_id: The refresh.
         settled_periods: The periods, outside the head, in which the sessions' stored rows lie.
-        longest_tail: A bound on the rows needed to rebuild one session from its `since_ms` on.
+        longest_tail: The most `tail_rows` of a session that was stored before.
+        longest_new: The most `tail_rows` of a new session.
     """
 
     def __init__(
         self, rows: DataFrame, events: DataFrame, periods: Periods, recent_ms: int, refresh_id: str
     ) -> None:
-        is_late = F.col("since_ms") <= F.col("previous_end_ms")
-        tail = F.when(is_late, 2 * F.col("event_count")).otherwise(F.col("new_events") + 1)
+        is_new = F.col("previous_end_ms").isNull()
+        tail = F.when(is_late(), 2 * F.col("event_count")).otherwise(F.col("new_events") + 1)
         cut_ms = F.when(F.col("since_ms").isNotNull(), F.least("since_ms", "previous_end_ms"))
         super().__init__(
-            rows.withColumn("cut_ms", cut_ms),
+            rows.withColumns({"cut_ms": cut_ms, "tail_rows": tail}),
             "session_id",
             settled_periods=F.collect_set("settled_period"),
-            longest_tail=F.max(tail),
+            longest_tail=F.max(F.when(~is_new, tail)),
+            longest_new=F.max(F.when(is_new, tail)),
         )
         self._periods = periods
         self.events = events
@@ -45,6 +53,7 @@ class SessionChanges(Lookup):
         self.refresh_id = refresh_id
         self.settled_periods: list[int] = self.totals["settled_periods"]
         self.longest_tail: int = self.totals["longest_tail"] or 0
+        self.longest_new: int = self.totals["longest_new"] or 0
 
     def with_events(self, *columns: Column | str) -> Lookup:
         """A lookup of the given columns for the sessions that have new events."""
@@ -52,22 +61,37 @@ class SessionChanges(Lookup):
 
     @cached_property
     def continued(self) -> Lookup:
-        """`since_ms`, `cut_ms` and `last_ms` of the sessions with new events that are not new."""
+        """The tails of the sessions with new events that are not new; each ends at `last_ms`."""
         rows = self.rows.dropna(subset=["since_ms", "previous_end_ms"])
-        return Lookup(
-            rows.selectExpr("session_id", "since_ms", "cut_ms", "end_ms AS last_ms"), "session_id"
-        )
+        times = ("since_ms", "cut_ms", "previous_end_ms", "end_ms AS last_ms")
+        return Lookup(rows.selectExpr("session_id", "tail_rows", *times), "session_id")
 
     @cached_property
     def tail_times(self) -> TimeRanges:
         """When the sessions with new events have any event, each from its `cut_ms` on."""
-        if not self.longest_tail:
-            return TimeRanges([])
-        per_period = (
+        return TimeRanges(self._periods.clip(row.period, *row.tail) for row in self._per_period)
+
+    @cached_property
+    def late_times(self) -> TimeRanges:
+        """When the sessions have older events that a new one precedes or ties with."""
+        periods = (row for row in self._per_period if None not in row.late)
+        return TimeRanges(self._periods.clip(row.period, *row.late) for row in periods)
+
+    @cached_property
+    def _per_period(self) -> list[Row]:
+        """The bounds of `tail_times` and of `late_times` in each period."""
+        if not (self.longest_tail or self.longest_new):
+            return []
+        has_older = is_late() & (F.col("period") <= self._periods.of("previous_end_ms"))
+        low, high = (F.when(has_older, F.col(name)) for name in ("since_ms", "previous_end_ms"))
+        return (
             self.rows.where("since_ms IS NOT NULL")
             .withColumn("period", F.explode("periods"))
             .where(F.col("period") >= self._periods.of("cut_ms"))
             .groupBy("period")
-            .agg(F.min("cut_ms"), F.max("end_ms"))
+            .agg(
+                F.array(F.min("cut_ms"), F.max("end_ms")).alias("tail"),
+                F.array(F.min(low), F.max(high)).alias("late"),
+            )
+            .collect()
         )
-        return TimeRanges(self._periods.clip(*row) for row in per_period.collect())

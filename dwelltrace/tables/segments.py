@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 from dwelltrace import schemas
 from dwelltrace.operators.segments import combine_segments, lasting_until, linked_segments
 from dwelltrace.plans.ordered import running_max
-from dwelltrace.plans.scratch import workspace
-from dwelltrace.plans.skew import Lookup, stored_if_hot
-from dwelltrace.tables.changes import SessionChanges
+from dwelltrace.plans.scratch import materialize, workspace
+from dwelltrace.plans.skew import (
+    CHUNKS_PER_HOT_KEY,
+    Lookup,
+    may_be_hot,
+    min_chunk_rows,
+    stored_if_hot,
+)
+from dwelltrace.tables.changes import SessionChanges, is_late
 from dwelltrace.tables.partitioning import HEAD
 from dwelltrace.tables.ranges import TimeRanges
+from dwelltrace.tables.table import Partitions
 from dwelltrace.tables.warehouse import Warehouse
 
 SEGMENT_KEY = ("session_id", "segment_no")
 
-# Given some ranges of time, at least all events whose time lies in one of them.
+# Given some ranges of time, at least all events absorbed so far whose time lies in one of them.
 History = Callable[[TimeRanges], DataFrame]
 
 _SCHEMA = f"{schemas.SEGMENT}, first_seq BIGINT"
@@ -54,7 +61,7 @@ class SegmentsTable:
         self.table.replace_all(_without_events(segments))
 
     def absorb(self, changes: SessionChanges, history: History) -> None:
-        """Sort new and late events into place; `history` holds them and the older events.
+        """Sort new and late events into place; `history` holds the older events.
 
         Only the tail of a changed session is read and rebuilt: from the last segment that starts
         before its earliest new event. So the work does not grow with the length of a session whose
@@ -63,33 +70,27 @@ class SegmentsTable:
         """
         if not (times := changes.tail_times):
             return
-        touched = changes.with_events("cut_ms", F.col("end_ms").alias("last_ms"))
-        continued = changes.continued
-        is_outdated = F.expr("(end_ms >= cut_ms) IS TRUE")
-        outdated_in = self.table.locate(
-            lambda rows: touched.attach_to_few(rows).where(is_outdated), times
-        )
+        touched = changes.with_events("cut_ms", F.isnull("previous_end_ms").alias("is_new"))
+        outdated, outdated_in = self._find_outdated(touched, times)
+        # New sessions rarely have stored rows, as after a failure, so a smaller lookup mostly does.
+        has_leftovers = outdated_in and outdated.where("is_new").count()
+        cuts = (touched if has_leftovers else changes.continued).select("cut_ms")
         partitions = {HEAD, *outdated_in}
-        stored = self.table.read(partitions)
-        kept = touched.attach_to_few(stored, "left").where(~is_outdated)
-
-        shared = ("session_id", "user_id", "activity_type")
-        outdated = touched.attach_to_few(stored).where(is_outdated)
-        first_events = outdated.selectExpr(
-            *shared,
-            "start_ms AS ts_ms",
-            "first_seq AS seq",
-            "if(start_ms < cut_ms, segment_no - 1, 0) AS kept_count",
-            "last_ms",
-        )
-        as_tail = (*shared, "ts_ms", "seq", "0L AS kept_count")
-        events = continued.attach_to_few(history(times)).where("ts_ms >= since_ms")
-        tails = first_events.union(events.selectExpr(*as_tail, "last_ms"))
-        # All events of a new session are at hand, so they need no join with the history.
-        whole = continued.attach_to_few(changes.events, "left_anti").selectExpr(*as_tail, "NULL")
-        with stored_if_hot(tails, changes.longest_tail) as tails:
-            fresh = _continued_segments(tails.union(whole), changes.longest_tail)
-            self.table.rewrite(partitions, kept, fresh, head=is_recent(changes.recent_ms))
+        kept = cuts.attach_to_few(self.table.read(partitions), "left").where(~_is_outdated())
+
+        tails = _tails(changes, outdated, history)
+        with stored_if_hot(tails.where("NOT is_new"), changes.longest_tail) as continued:
+            if may_be_hot(self.table.spark, changes.longest_tail):
+                # Splitting a long tail takes several passes, which all others are kept out of.
+                is_long = self._is_long("tail_rows")
+                others = continued.where(~is_long).union(tails.where("is_new"))
+                fresh = [
+                    _continued_segments(continued.where(is_long), changes.longest_tail),
+                    _continued_segments(others, changes.longest_new),
+                ]
+            else:
+                fresh = [_continued_segments(tails, changes.longest_new)]
+            self.table.rewrite(partitions, kept, *fresh, head=is_recent(changes.recent_ms))
 
     def extend(self, events: DataFrame) -> None:
         """Merge the segments of `events` into stored ones whose own events are gone.
@@ -110,6 +111,49 @@ class SegmentsTable:
                 _without_events(known.attach(newer, "left_anti")),
             )
 
+    def _find_outdated(self, touched: Lookup, times: TimeRanges) -> tuple[DataFrame, Partitions]:
+        """The stored rows from each session's `cut_ms` on and their partitions, by one search."""
+        outdated = touched.attach(self.table.read([]), has_hot_keys=False)
+
+        def pick(rows: DataFrame) -> DataFrame:
+            nonlocal outdated
+            outdated = materialize(touched.attach_to_few(rows).where(_is_outdated()))
+            return outdated
+
+        partitions = self.table.locate(pick, times) if self.table.partitions() else []
+        return outdated, partitions
+
+    def _is_long(self, row_count: str) -> Column:
+        """`may_be_hot`, for a column."""
+        return F.col(row_count) >= CHUNKS_PER_HOT_KEY * min_chunk_rows(self.table.spark)
+
+
+def _is_outdated() -> Column:
+    return F.expr("(end_ms >= cut_ms) IS TRUE")
+
+
+def _tails(changes: SessionChanges, outdated: DataFrame, history: History) -> DataFrame:
+    """The new events, the older ones that they precede, and the first of each outdated segment."""
+    shared = ("session_id", "user_id", "activity_type")
+    first_events = outdated.selectExpr(
+        *shared,
+        "start_ms AS ts_ms",
+        "first_seq AS seq",
+        "if(start_ms < cut_ms, segment_no - 1, 0) AS kept_count",
+    )
+    as_tail = (*shared, "ts_ms", "seq", "0L AS kept_count")
+    of_session = ("last_ms", "tail_rows")
+    at_hand = (
+        changes.continued.select(*of_session)
+        .attach_to_few(first_events.union(changes.events.selectExpr(*as_tail)), "left")
+        .withColumn("is_new", F.isnull("last_ms"))
+        .where("is_new OR ts_ms IS NOT NULL")
+    )
+    late = changes.continued.select("since_ms", "previous_end_ms", *of_session, where=is_late())
+    older = late.attach_to_few(history(changes.late_times))
+    older = older.where("ts_ms BETWEEN since_ms AND previous_end_ms")
+    return at_hand.unionByName(older.selectExpr(*as_tail, *of_session, "false AS is_new"))
+
 
 def _continued_segments(tails: DataFrame, longest_tail: int) -> DataFrame:
     """The segments of sessions' tails, numbered on from `kept_count`, ending at any `last_ms`."""

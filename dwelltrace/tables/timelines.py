@@ -37,7 +37,8 @@ class TimelinesTable:
         tails = segment_lists(tails.where("(end_ms < cut_ms) IS NOT TRUE"), "session_id")
 
         ends = changes.rows.select(F.explode(F.array("previous_end_ms", "end_ms")).alias("end_ms"))
-        ends = TimeRanges.covering(ends.dropna(), "end_ms")
+        has_rows = bool(self.table.partitions())
+        ends = TimeRanges.covering(ends.dropna(), "end_ms") if has_rows else TimeRanges([])
         stored = self.table.read_within(ends)
         stored = changes.attach_to_few(stored, "left_semi", has_hot_keys=False)
         tail = F.when(F.col("cut_ms").isNotNull(), F.col("segments"))
