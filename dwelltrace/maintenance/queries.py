@@ -205,16 +205,14 @@ def late_event_repair(
     events = dataset.events(spark, data_dir)
     is_earlier = F.col("received_ms") < published_until_ms
     tables = PublishedTables(Warehouse.scratch(spark))
-    tables.rebuild(events.where(is_earlier), published_until_ms)
+    tables.rebuild(events.where(is_earlier), published_until_ms, sessions_first=True)
     changes = tables.sessions.changes(events.where(~is_earlier), EVENTS_CLOCK_MS, "repair")
+    before = tables.absorb(changes, lambda times: events.where(is_earlier & times.hold("ts_ms")))
+
     cuts, in_tail = changes.with_events("cut_ms"), F.expr("(end_ms >= cut_ms) IS TRUE")
-    before = tables.segments.table.read_within(changes.tail_times)
-    before = cuts.attach_to_few(before).where(in_tail)
     content = ("user_id", "activity_type", "start_ms", "end_ms")
     old_content = [F.col(name).alias(f"old_{name}") for name in content]
     before = Lookup(before.select(*SEGMENT_KEY, *old_content), *SEGMENT_KEY)
-    tables.absorb(changes, history=lambda times: events.where(times.hold("ts_ms")))
-
     is_equal = F.expr(" AND ".join(f"{name} <=> old_{name}" for name in content))
     change_type = (
         F.when(~in_tail | is_equal, "same")

@@ -47,16 +47,26 @@ class PublishedTables:
         self.segments = SegmentsTable(warehouse) if "segments" in tables else None
         self.timelines = TimelinesTable(warehouse) if "timelines" in tables else None
 
-    def rebuild(self, events: DataFrame, clock_ms: int, stored: DataFrame | None = None) -> None:
+    def rebuild(
+        self,
+        events: DataFrame,
+        clock_ms: int,
+        stored: DataFrame | None = None,
+        sessions_first: bool = False,
+    ) -> None:
         """Replace the whole content by that of `events`. A second run gives the same tables.
 
         Where `stored` has a `status` for a session, that counts instead of its end markers.
+        Sessions and segments are built side by side. With `sessions_first` the segments wait, and
+        learn from the sessions table which sessions are hot, which spares passes over `events`.
         """
         recent_ms = self.rules.recent_from(clock_ms)
         steps = [lambda: self.sessions.rebuild(events, clock_ms, stored)]
-        if self.segments:
+        if self.segments and not sessions_first:
             steps.append(lambda: self.segments.rebuild(events, recent_ms))
         side_by_side(self.spark, *steps)
+        if self.segments and sessions_first:
+            self.segments.rebuild(events, recent_ms, self.sessions.read("event_count"))
         if self.timelines:
             timelines = nest_timelines(self.sessions.read(), self.segments.read())
             self.timelines.table.replace_all(timelines, is_open(recent_ms))
@@ -74,20 +84,21 @@ class PublishedTables:
         steps = (partial(t.table.replace, keys, rows, head) for t, rows, head in contents if t)
         side_by_side(self.spark, *steps)
 
-    def absorb(self, changes: SessionChanges, history: History | None) -> None:
+    def absorb(self, changes: SessionChanges, history: History | None) -> DataFrame | None:
         """Apply the result of `sessions.changes`; `history` is needed only for segments.
 
         The tables are written one by one. After a failure, compute the changes again under the
-        same refresh id and repeat the call.
+        same refresh id and repeat the call. Returns the replaced segments, if that table is kept.
         """
 
-        def segments_then_timelines() -> None:
-            if self.segments:
-                self.segments.absorb(changes, history)
+        def segments_then_timelines() -> DataFrame | None:
+            replaced = self.segments.absorb(changes, history) if self.segments else None
             if self.timelines:
                 self.timelines.absorb(changes, self.segments)
+            return replaced
 
-        side_by_side(self.spark, lambda: self.sessions.absorb(changes), segments_then_timelines)
+        steps = (lambda: self.sessions.absorb(changes), segments_then_timelines)
+        return side_by_side(self.spark, *steps)[-1]
 
     def forget(self, sessions: DataFrame) -> None:
         """Delete every row with a `session_id` of `sessions`, rewriting only where there is one.

@@ -15,6 +15,7 @@ from dwelltrace.plans.skew import (
     CHUNKS_PER_HOT_KEY,
     Lookup,
     may_be_hot,
+    may_broadcast,
     min_chunk_rows,
     stored_if_hot,
 )
@@ -30,6 +31,9 @@ SEGMENT_KEY = ("session_id", "segment_no")
 History = Callable[[TimeRanges], DataFrame]
 
 _SCHEMA = f"{schemas.SEGMENT}, first_seq BIGINT"
+# Two passes over all events and four over a share of them beat four over all only below this share.
+_MAX_SHARE_SET_APART = 0.5
+_BYTES_BESIDE_AN_ID = 32
 
 
 def is_recent(recent_ms: int) -> Column:
@@ -52,24 +56,39 @@ class SegmentsTable:
         """The published columns."""
         return self.table.read().select(*schemas.SEGMENT_COLUMNS)
 
-    def rebuild(self, events: DataFrame, recent_ms: int) -> None:
-        """Start over from the segments of `events`."""
-        self.table.replace_all(linked_segments(events), is_recent(recent_ms))
+    def rebuild(self, events: DataFrame, recent_ms: int, sizes: DataFrame | None = None) -> None:
+        """Start over from the segments of `events`.
+
+        Finding and splitting hot sessions takes several passes. If `sizes` has the `event_count`
+        of each `session_id`, those passes cover only the sessions that are long enough.
+        """
+        head = is_recent(recent_ms)
+        longest, long_ids = (None, None) if sizes is None else self._long_sessions(sizes)
+        if long_ids is None:
+            self.table.replace_all(linked_segments(events, longest), head)
+            return
+        events = events.select("session_id", "user_id", "activity_type", "ts_ms", "seq")
+        others = events.join(long_ids, "session_id", "left_anti")
+        with stored_if_hot(events.join(long_ids, "session_id", "left_semi"), longest) as long:
+            segments = linked_segments(others, largest_session=0).union(linked_segments(long))
+            self.table.replace_all(segments, head)
 
     def replace_all(self, segments: DataFrame) -> None:
         """Start over from finished segments whose events are no longer kept; see `extend`."""
         self.table.replace_all(_without_events(segments))
 
-    def absorb(self, changes: SessionChanges, history: History) -> None:
+    def absorb(self, changes: SessionChanges, history: History) -> DataFrame:
         """Sort new and late events into place; `history` holds the older events.
 
         Only the tail of a changed session is read and rebuilt: from the last segment that starts
         before its earliest new event. So the work does not grow with the length of a session whose
         events come in order. Where `history` lacks older events, their segments remain but may be
         cut short. Neither repeated events nor a repeated call change anything.
+
+        Returns the stored segments that were replaced.
         """
         if not (times := changes.tail_times):
-            return
+            return self.table.read([])
         touched = changes.with_events("cut_ms", F.isnull("previous_end_ms").alias("is_new"))
         outdated, outdated_in = self._find_outdated(touched, times)
         # New sessions rarely have stored rows, as after a failure, so a smaller lookup mostly does.
@@ -91,6 +110,7 @@ class SegmentsTable:
             else:
                 fresh = [_continued_segments(tails, changes.longest_new)]
             self.table.rewrite(partitions, kept, *fresh, head=is_recent(changes.recent_ms))
+        return outdated.select(*self.table.columns)
 
     def extend(self, events: DataFrame) -> None:
         """Merge the segments of `events` into stored ones whose own events are gone.
@@ -123,6 +143,18 @@ class SegmentsTable:
         partitions = self.table.locate(pick, times) if self.table.partitions() else []
         return outdated, partitions
 
+    def _long_sessions(self, sizes: DataFrame) -> tuple[int | None, DataFrame | None]:
+        """The most events of a session, and the long ones' ids if it pays to set them apart."""
+        count, is_long = F.col("event_count"), self._is_long("event_count")
+        longest, share, id_bytes = sizes.agg(
+            F.max(count),
+            F.sum(F.when(is_long, count)) / F.sum(count),
+            F.sum(F.when(is_long, F.octet_length("session_id") + _BYTES_BESIDE_AN_ID)),
+        ).first()
+        if id_bytes and share < _MAX_SHARE_SET_APART and may_broadcast(self.table.spark, id_bytes):
+            return longest, F.broadcast(sizes.where(is_long).select("session_id"))
+        return longest, None
+
     def _is_long(self, row_count: str) -> Column:
         """`may_be_hot`, for a column."""
         return F.col(row_count) >= CHUNKS_PER_HOT_KEY * min_chunk_rows(self.table.spark)

@@ -1,12 +1,15 @@
-"""Repairing a segments table does not shuffle the sessions that it leaves alone."""
+"""Repairing a segments table shuffles and reads no more than it must."""
 
 from __future__ import annotations
 
 import pyarrow.parquet as pq
+import pytest
 
 from dwelltrace.maintenance.queries import late_event_repair
+from dwelltrace.plans import skew
 from dwelltrace.sources.dataset import EVENTS_CLOCK_MS
-from tests.support import Event, arrow_table, assert_matches_definition, walks
+from dwelltrace.tables.table import Table
+from tests.support import Event, arrow_table, assert_matches_definition, rows_of, settings, walks
 
 
 def test_untouched_segments_are_not_shuffled(spark, tmp_path, shuffled_for_lookups):
@@ -16,3 +19,50 @@ def test_untouched_segments_are_not_shuffled(spark, tmp_path, shuffled_for_looku
     repaired = late_event_repair(spark, str(tmp_path))
     assert_matches_definition(repaired, "late_event_repair", tmp_path)
     assert max(shuffled_for_lookups) < 600
+
+
+@pytest.mark.parametrize("longest", [10, 200])
+def test_only_long_sessions_are_sampled_and_the_table_is_searched_once(
+    spark, tmp_path, monkeypatch, longest
+):
+    events = walks({"long": "aabcc" * (longest // 5), **{f"s{n}": "abba" for n in range(300)}})
+    for place in (3, 4, longest - 1, longest + 1, *range(-100, 0)):
+        events[place] = events[place]._replace(received_ms=EVENTS_CLOCK_MS, user_id="u")
+    events += events[:5]
+    pq.write_table(arrow_table(events, Event._fields), tmp_path / "activity_events.parquet")
+    sampled, searched, sample, within = [], [], skew.chunk_sample, Table._within
+
+    def counting(rows):
+        sampled.append(rows.count())
+        return sample(rows)
+
+    def noting(table, times):
+        searched.append(table.name)
+        return within(table, times)
+
+    monkeypatch.setattr(skew, "chunk_sample", counting)
+    monkeypatch.setattr(Table, "_within", noting)
+    with settings(spark, {skew.MIN_CHUNK_ROWS_SETTING: "10"}):
+        repaired = late_event_repair(spark, str(tmp_path))
+    assert_matches_definition(repaired, "late_event_repair", tmp_path)
+    assert max(sampled, default=0) <= 2 * longest
+    assert len(searched) == 1
+
+
+def test_events_without_a_session_or_an_activity_are_kept(spark, tmp_path):
+    events = walks({"long": "ab" * 50, **{f"s{n}": "a" for n in range(200)}})
+    events += [
+        Event(1_000, None, "u", "a", 0),
+        Event(1_001, None, "u", "b", 5, EVENTS_CLOCK_MS),
+        Event(1_002, "", None, "a", 0),
+        Event(1_003, "", None, None, 5, EVENTS_CLOCK_MS),
+    ]
+    pq.write_table(arrow_table(events, Event._fields), tmp_path / "activity_events.parquet")
+    with settings(spark, {skew.MIN_CHUNK_ROWS_SETTING: "10"}):
+        repaired = late_event_repair(spark, str(tmp_path))
+    assert rows_of(repaired.where("session_id IS NULL OR session_id = ''")) == [
+        (None, 1, "u", "a", 0, 0, "same"),
+        (None, 1, "u", "b", 5, 5, "same"),
+        ("", 1, None, "a", 0, 5, "changed"),
+        ("", 2, None, None, 5, 5, "added"),
+    ]
